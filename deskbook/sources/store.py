@@ -79,6 +79,27 @@ class CommittedStore:
         write_text_file(self.spark, self._marker(key), path)
         return self.committed_path(key) or path
 
+    def commit_many(self, frames: dict[str, DataFrame], key: str,
+                    partition_by: dict[str, list[str]] | None = None) -> str:
+        """Write several outputs as one batch: all become visible together
+        (one marker) or none does."""
+        done = self.committed_path(key)
+        if done:
+            return done
+        path = f"{self.root}/data/{_safe(key)}-{new_run_id()}"
+        for name, df in frames.items():
+            w = df.write.mode("errorifexists")
+            parts = (partition_by or {}).get(name)
+            if parts:
+                w = w.partitionBy(*parts)
+            w.parquet(f"{path}/{name}")
+        write_text_file(self.spark, self._marker(key), path)
+        return self.committed_path(key) or path
+
+    def read_part(self, key: str, name: str) -> DataFrame | None:
+        path = self.committed_path(key)
+        return self.spark.read.parquet(f"{path}/{name}") if path else None
+
     def keys(self) -> list[str]:
         fs, p = hadoop_fs(self.spark, f"{self.root}/_commits")
         if not fs.exists(p):
