@@ -210,16 +210,20 @@ def report_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPORT_LIFECYCLE_SQL = """
 WITH ev AS (SELECT * FROM workflow_commands WHERE object_type = 'REPORT'),
-c AS (SELECT object_id, arg_min(actor, (seq, command_id)) AS actor,
-             arg_min(ts, (seq, command_id)) AS ts, arg_min(fields, (seq, command_id)) AS fields,
+c AS (SELECT object_id, arg_min({'v': actor}, (seq, command_id)).v AS actor,
+             arg_min({'v': ts}, (seq, command_id)).v AS ts,
+             arg_min({'v': fields}, (seq, command_id)).v AS fields,
              min((seq, command_id)) AS o
       FROM ev WHERE action = 'CREATE' GROUP BY object_id),
 l AS (SELECT ev.object_id,
              arg_max(ev.action, (ev.seq, ev.command_id))
                FILTER (WHERE ev.action IN ('START', 'COMPLETE', 'FAIL')) AS last,
-             arg_max(ev.fields, (ev.seq, ev.command_id)) FILTER (WHERE ev.action = 'COMPLETE') AS cf,
-             arg_max(ev.ts, (ev.seq, ev.command_id)) FILTER (WHERE ev.action = 'COMPLETE') AS cts,
-             arg_max(ev.fields, (ev.seq, ev.command_id)) FILTER (WHERE ev.action = 'FAIL') AS ff
+             arg_max({'v': ev.fields}, (ev.seq, ev.command_id))
+               FILTER (WHERE ev.action = 'COMPLETE').v AS cf,
+             arg_max({'v': ev.ts}, (ev.seq, ev.command_id))
+               FILTER (WHERE ev.action = 'COMPLETE').v AS cts,
+             arg_max({'v': ev.fields}, (ev.seq, ev.command_id))
+               FILTER (WHERE ev.action = 'FAIL').v AS ff
       FROM ev JOIN c ON c.object_id = ev.object_id AND (ev.seq, ev.command_id) > c.o
       GROUP BY ev.object_id)
 SELECT c.object_id AS report_id, c.fields['title'] AS title, c.fields['report_type'] AS report_type,
