@@ -59,7 +59,7 @@ def contains_ci(cols: Iterable[ColumnOrName], term: str) -> Column:
 def like_ci(cols: Iterable[ColumnOrName], term: str) -> Column:
     """Case-insensitive ``LIKE '%term%'`` on any of ``cols``; ``%``/``_`` in
     ``term`` act as wildcards (SQL-string search style)."""
-    pat = F.concat(F.lit("%"), F.lower(F.lit(term)), F.lit("%"))
+    pat = "%" + term.lower() + "%"
     return any_of(F.coalesce(F.lower(col(c)).like(pat), F.lit(False)) for c in cols)
 
 
