@@ -18,11 +18,12 @@ def spark():
          .config("spark.ui.enabled", "false")
          .config("spark.sql.adaptive.enabled", "true"))
     s = b.getOrCreate()
-    s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="deskbook-tests-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+        # the setting is fixed per session: start again with a folder of our own
+        s.stop()
+        s = b.config("spark.checkpoint.dir",
+                     tempfile.mkdtemp(prefix="deskbook-tests-")).getOrCreate()
+    s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 
