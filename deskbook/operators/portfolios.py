@@ -214,14 +214,17 @@ def portfolio_history(portfolios: DataFrame, users: DataFrame,
     df = portfolios if portfolio_id is None else portfolios.where(
         F.col("portfolio_id") == portfolio_id)
     review = F.when(F.col("status").isin("REJECTED"), "REJECTED").otherwise("REVIEWED")
+
+    def entry(event, at, actor, note):
+        return F.struct(event.alias("event"), at.alias("at"), actor.cast("long").alias("actor"),
+                        note.cast("string").alias("note"))
+
     entries = F.array(
-        F.struct(F.lit("CREATED").alias("event"), F.col("created_at").alias("at"),
-                 F.col("created_by").alias("actor"), F.lit(None).cast("string").alias("note")),
-        F.struct(F.lit("SUBMITTED"), F.col("submitted_for_approval_at"), F.col("submitted_by"),
-                 F.lit(None).cast("string")),
-        F.struct(review, F.col("reviewed_at"), F.col("reviewed_by"), F.col("review_comments")),
-        F.struct(F.lit("UPDATED"), F.col("updated_at"), F.lit(None).cast("long"),
-                 F.col("status")))
+        entry(F.lit("CREATED"), F.col("created_at"), F.col("created_by"), F.lit(None)),
+        entry(F.lit("SUBMITTED"), F.col("submitted_for_approval_at"), F.col("submitted_by"),
+              F.lit(None)),
+        entry(review, F.col("reviewed_at"), F.col("reviewed_by"), F.col("review_comments")),
+        entry(F.lit("UPDATED"), F.col("updated_at"), F.lit(None), F.col("status")))
     long = df.select("portfolio_id", "code", F.explode(entries).alias("e")).select(
         "portfolio_id", "code", "e.event", "e.at", "e.actor", "e.note").where(
         F.col("at").isNotNull())

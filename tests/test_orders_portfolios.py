@@ -45,3 +45,17 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql, ordered):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), duck(d), sql, ordered=ordered)
+
+
+def test_portfolio_history_rows(spark, odd):
+    h = P.portfolio_history(spark, odd)
+    pf = spark.read.parquet(f"{odd}/portfolios.parquet")
+    assert h.where("event = 'CREATED'").count() == pf.where("created_at IS NOT NULL").count()
+    rows = h.collect()
+    assert all(rows[i]["at"] >= rows[i + 1]["at"] for i in range(len(rows) - 1))
+
+
+def test_portfolio_update_diffs_text(spark, odd):
+    rows = P.portfolio_update_diffs(spark, odd).collect()
+    assert rows and all(r["n_changed"] == len(r["changes"].split("; ")) for r in rows)
+    assert all(" → " in r["changes"] for r in rows)
