@@ -62,20 +62,28 @@ def fold(commands: DataFrame, initial: DataFrame, key: str, fields: list[StateFi
 
     def merge(acc: Column, x: Column) -> Column:
         accepted, reason, new = step(acc, x)
-        accepted = F.coalesce(accepted, F.lit(False))
-        cols = []
-        for f in fields:
-            nv = new.get(f.name)
-            v = acc[f.name] if nv is None else F.when(accepted, nv).otherwise(acc[f.name])
-            cols.append(v.cast(f.type).alias(f.name))
-        status_after = F.when(accepted, new.get("status", acc["status"])).otherwise(acc["status"])
-        exists_after = F.when(accepted, new.get("exists", acc["exists"])).otherwise(acc["exists"])
-        verdict = F.struct(x["command_id"].alias("command_id"), x["action"].alias("action"),
-                           accepted.alias("accepted"),
-                           F.when(~accepted, F.coalesce(reason, F.lit("refused")))
-                           .cast("string").alias("reason"),
-                           F.when(exists_after, status_after).cast("string").alias("status_after"))
-        return F.struct(*cols, F.concat(acc["results"], F.array(verdict)).alias("results"))
+        # The decision is computed once and bound to ``d`` through a
+        # one-element transform (a let-binding), so the rule expressions
+        # are not repeated for every state field.
+        decision = F.struct(
+            F.coalesce(accepted, F.lit(False)).alias("ok"), reason.cast("string").alias("why"),
+            *[(new[f.name] if f.name in new else acc[f.name]).cast(f.type).alias(f.name)
+              for f in fields])
+
+        def apply(d: Column) -> Column:
+            cols = [F.when(d["ok"], d[f.name]).otherwise(acc[f.name]).cast(f.type).alias(f.name)
+                    for f in fields]
+            exists_after = F.when(d["ok"], d["exists"]).otherwise(acc["exists"])
+            status_after = F.when(d["ok"], d["status"]).otherwise(acc["status"])
+            verdict = F.struct(x["command_id"].alias("command_id"), x["action"].alias("action"),
+                               d["ok"].alias("accepted"),
+                               F.when(~d["ok"], F.coalesce(d["why"], F.lit("refused")))
+                               .cast("string").alias("reason"),
+                               F.when(exists_after, status_after).cast("string")
+                               .alias("status_after"))
+            return F.struct(*cols, F.concat(acc["results"], F.array(verdict)).alias("results"))
+
+        return F.element_at(F.transform(F.array(decision), apply), 1)
 
     out = j.select(key, F.aggregate("cs", init, merge).alias("s"))
     return out.select(key, *[F.col("s")[f.name].alias(f.name) for f in fields],
