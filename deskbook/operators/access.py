@@ -207,3 +207,46 @@ def rbac_checks(users: DataFrame, members: DataFrame, rights: DataFrame) -> Data
                                  F.col("permission_name")).alias("item")))
     return bad_phone.unionByName(short).unionByName(bad_perm).unionByName(dup_m) \
         .unionByName(dup_r).distinct()
+
+
+def access_denied(matrix: DataFrame) -> DataFrame:
+    """The failing checks of a permission matrix, with their message."""
+    return matrix.where(~F.col("allowed"))
+
+
+def user_codes(members: DataFrame, rights: DataFrame) -> DataFrame:
+    """Per user, the sorted array of permission codes held (at most 45)."""
+    eff = effective_permissions(members, rights)
+    return eff.groupBy("user_id").agg(F.array_sort(F.collect_set("code")).alias("codes"))
+
+
+def has_any_permission(checks: DataFrame, members: DataFrame, rights: DataFrame) -> DataFrame:
+    """``checks`` (check_id, user_id, codes array): true when the user holds
+    any of the listed codes."""
+    held = user_codes(members, rights).withColumnRenamed("codes", "_held")
+    return checks.join(held, "user_id", "left").select(
+        *checks.columns,
+        F.coalesce(F.arrays_overlap(F.col("codes"), F.col("_held")), F.lit(False)).alias("allowed"))
+
+
+def has_any_role(checks: DataFrame, users: DataFrame, members: DataFrame) -> DataFrame:
+    """``checks`` (check_id, user_id, roles array of group names): true when
+    the active user has an active membership in any listed group."""
+    roles = (user_groups(users, members).groupBy("user_id")
+             .agg(F.collect_set("group_name").alias("_roles")))
+    return checks.join(roles, "user_id", "left").select(
+        *checks.columns,
+        F.coalesce(F.arrays_overlap(F.col("roles"), F.col("_roles")), F.lit(False)).alias("allowed"))
+
+
+def can_view_portfolio(viewer: Column) -> Column:
+    """A portfolio is visible to its creator, its reviewer, and to anyone
+    when ACTIVE."""
+    return (F.coalesce(F.col("created_by") == viewer, F.lit(False))
+            | F.coalesce(F.col("reviewed_by") == viewer, F.lit(False))
+            | (F.col("status") == "ACTIVE"))
+
+
+def approval_status_label(action: Column, status: Column) -> Column:
+    """'N/A' for actions outside the approval flow, else the status."""
+    return F.when(action.isin("SUBMIT", "APPROVE", "REJECT"), status).otherwise(F.lit("N/A"))

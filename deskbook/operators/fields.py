@@ -406,3 +406,58 @@ def apply_definition_commands(defs: DataFrame, commands: DataFrame) -> dict[str,
                           else F.split(F.col("changes")[f], ",")).cast(defs.schema[f].dataType)
                          .alias(f) for f in defs.columns]))
     return {"results": results, "definitions": updated.unionByName(created)}
+
+
+TYPED_COLUMNS = ["value_text", "value_number", "value_date", "value_datetime", "value_boolean",
+                 "value_json"]
+# Texts that read as false for a BOOLEAN field; anything else non-blank is true.
+FALSE_TEXTS = ["", "0", "false", "no", "off", "none"]
+
+
+def set_typed_value(raw: DataFrame, defs: DataFrame, def_rows: int | None = None) -> DataFrame:
+    """Route raw text values ``(udf_id, entity_type, entity_id, raw)`` to the
+    one typed column of their field's type: numbers, dates and datetimes by
+    safe casts (a bad value gives NULL instead of failing the job), booleans
+    by truthiness, list fields as JSON when the text is a JSON array, other
+    text as text with blank text stored as NULL."""
+    d = small_side(defs.select("udf_id", F.col("field_type").alias("_ft")), rows=def_rows)
+    r = raw.join(d, "udf_id", "left")
+    ft, v = F.col("_ft"), F.col("raw")
+    t = F.trim(v)
+    is_json_list = F.json_array_length(v).isNotNull()
+    return r.select(
+        "udf_id", "entity_type", "entity_id",
+        F.when(ft.isin("TEXT", "DROPDOWN") | ft.isNull()
+               | ((ft == "MULTI_SELECT") & ~is_json_list), F.nullif(v, F.lit("")))
+        .cast("string").alias("value_text"),
+        F.when(ft.isin(*NUMERIC_TYPES), t.try_cast("decimal(20,6)")).alias("value_number"),
+        F.when(ft == "DATE", F.try_to_date(t, "yyyy-MM-dd")).alias("value_date"),
+        F.when(ft == "DATETIME", F.try_to_timestamp(t)).alias("value_datetime"),
+        F.when(ft == "BOOLEAN", ~F.lower(F.coalesce(t, F.lit(""))).isin(*FALSE_TEXTS))
+        .alias("value_boolean"),
+        F.when((ft == "MULTI_SELECT") & is_json_list, v).alias("value_json"))
+
+
+def cf_value(values: DataFrame, defs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One field per requested key ``(udf_id, entity_type, entity_id)``: the
+    stored value's text when a row exists (even a NULL one), else the
+    field's default."""
+    latest = (values.groupBy(*VALUE_KEY)
+              .agg(F.max_by(value_text(), F.col("updated_at")).alias("stored"))
+              .withColumn("_has", F.lit(True)))
+    d = defs.select("udf_id", "default_value")
+    return (keys.join(latest, VALUE_KEY, "left").join(d, "udf_id", "left")
+            .select(*VALUE_KEY, F.when(F.col("_has").isNotNull(), F.col("stored"))
+                    .otherwise(F.col("default_value")).alias("value")))
+
+
+def parse_options(text: Column) -> Column:
+    """Dropdown options from comma-separated text: split, trim, drop blanks."""
+    return F.filter(F.transform(F.split(text, ","), lambda x: F.trim(x)), lambda x: x != "")
+
+
+def enforce_single_default(fields: DataFrame, group: str = "subtype") -> DataFrame:
+    """At most one default per group: the default saved last keeps the flag."""
+    w = Window.partitionBy(group, "is_default").orderBy(F.col("updated_at").desc_nulls_last())
+    ranked = fields.withColumn("_r", F.when(F.col("is_default"), F.row_number().over(w)))
+    return ranked.withColumn("is_default", F.coalesce(F.col("_r") == 1, F.lit(False))).drop("_r")

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from deskbook.functions.columns import blank, contains_ci, display_name, given
 from deskbook.functions.ordering import with_global_position
 from deskbook.operators.access import active_memberships, holders
+from deskbook.operators.relational import paginate
 
 # Order statuses, sides, order types and validities the order form accepts.
 ORDER_STATUSES = ["DRAFT", "PENDING_APPROVAL", "APPROVED", "REJECTED", "SUBMITTED",
@@ -42,31 +43,13 @@ def order_list(orders: DataFrame, users: DataFrame, status=None, side=None, orde
         .orderBy(F.col("created_at").desc(), F.col("order_id").desc())
 
 
-def parse_page(page) -> int | None:
-    """A page argument as an integer, or None when it is not one."""
-    try:
-        return int(str(page).strip())
-    except (TypeError, ValueError):
-        return None
-
-
 def order_page(orders: DataFrame, page="1", size: int = PAGE_SIZE) -> DataFrame:
     """One page of the newest-first order list; out-of-range pages clamp to
     the last page, non-integers mean page 1."""
-    order = [F.col("created_at").desc(), F.col("order_id").desc()]
     base = orders.select("order_id", "status", "created_at")
-    n_rows = base.select(F.count(F.lit(1)).alias("n"))
-    last = F.greatest(F.lit(1), F.ceil(n_rows.scalar() / F.lit(size))).cast("int")
-    p = parse_page(page)
-    chosen = F.lit(1) if p is None else F.when((F.lit(p) < 1) | (F.lit(p) > last), last) \
-        .otherwise(F.lit(p))
-    pos = with_global_position(base, order)
-    pos = pos.select("*", chosen.cast("int").alias("page"), last.alias("pages"))
-    return (pos.where((F.col("position") > (F.col("page") - 1) * size)
-                      & (F.col("position") <= F.col("page") * size))
-            .select(F.col("position").cast("bigint"), "order_id", "status", "created_at",
-                    "page", "pages")
-            .orderBy("position"))
+    out = paginate(base, [F.col("created_at").desc(), F.col("order_id").desc()], page, size)
+    return out.select(F.col("position").cast("bigint"), "order_id", "status", "created_at",
+                      "page", "pages")
 
 
 def order_action_flags(orders: DataFrame, users: DataFrame, members: DataFrame,

@@ -149,3 +149,52 @@ def reference_checks(currency_codes: DataFrame, country_codes: DataFrame,
            .select(F.lit("duplicate_key").alias("rule"), "source", "code"))
     return cur.unionByName(ctry).unionByName(cp).unionByName(dup).groupBy("rule", "source", "code") \
         .agg(F.count(F.lit(1)).alias("rows"))
+
+
+def currency_by_code(staging: DataFrame, code: str) -> DataFrame:
+    """The currency with an exact ISO code (at most one row)."""
+    return currency_list(staging.where(F.col("iso_code") == code)).limit(1)
+
+
+def country_by_code(nation: DataFrame, region: DataFrame, code: str) -> DataFrame:
+    return countries(nation, region).where(F.col("code") == code) \
+        .select("code", "name", "region").limit(1)
+
+
+def distinct_calendars(staging: DataFrame) -> DataFrame:
+    """Calendar labels in use, sorted; NULL and '' dropped."""
+    return (staging.select("calendar_label")
+            .where(F.col("calendar_label").isNotNull() & (F.col("calendar_label") != ""))
+            .distinct().orderBy("calendar_label"))
+
+
+def holidays_for_year(staging: DataFrame, label: str, year: int) -> DataFrame:
+    """A calendar's holidays between 1 January and 31 December of ``year``."""
+    return holiday_calendar_list(staging, label, dt.date(year, 1, 1), dt.date(year, 12, 31))
+
+
+def counterparty_by_code(cp: DataFrame, code: str) -> DataFrame:
+    return cp.where(F.col("is_active") & (F.col("code") == code))
+
+
+def active_dimension(df: DataFrame, order: str) -> DataFrame:
+    """Active rows of a dimension (stocks, clients, brokers, currencies), ordered."""
+    return df.where(F.col("is_active")).orderBy(order)
+
+
+def display_label(name: Column, code: Column) -> Column:
+    """'name (code)' for a counterparty or client."""
+    return F.concat(name, F.lit(" ("), code, F.lit(")"))
+
+
+def calendar_facets(calendar: DataFrame, exchange: str | None = None, year: int | None = None,
+                    day_type: str | None = None) -> DataFrame:
+    """Calendar rows by exchange, year and day type."""
+    df = calendar
+    if given(exchange):
+        df = df.where(F.col("exchange") == exchange)
+    if year is not None:
+        df = df.where(F.year("day") == year)
+    if given(day_type):
+        df = df.where(F.col("day_type") == day_type)
+    return df
