@@ -378,3 +378,9 @@ def order_stable_ids(commands: DataFrame) -> DataFrame:
         "object_id", "first_ts",
         F.concat(F.lit("ORD-"), F.date_format("first_ts", "yyyyMMdd"), F.lit("-"),
                  F.upper(F.substring(F.sha2(F.col("object_id"), 256), 1, 8))).alias("order_id"))
+
+
+def order_detail(orders: DataFrame, users: DataFrame, order_id: str) -> DataFrame:
+    """One order with every column and its maker and checker display names."""
+    one = orders.where(F.col("order_id") == order_id)
+    return one.join(actor_names(one, users), "order_id", "left")

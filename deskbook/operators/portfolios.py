@@ -304,3 +304,12 @@ def portfolio_update_diffs(commands: DataFrame, portfolios: DataFrame) -> DataFr
     return (out.where(F.size("_c") > 0)
             .select("command_id", "object_id", F.array_join("_c", "; ").alias("changes"),
                     F.size("_c").cast("int").alias("n_changed")))
+
+
+def portfolio_by_code(portfolios: DataFrame, users: DataFrame, code: str) -> DataFrame:
+    """One portfolio by exact code, with creator, submitter and reviewer names."""
+    return portfolio_list(portfolios.where(F.col("code") == code), users)
+
+
+def portfolio_by_id(portfolios: DataFrame, users: DataFrame, portfolio_id: int) -> DataFrame:
+    return portfolio_list(portfolios.where(F.col("portfolio_id") == portfolio_id), users)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.operators import reference as R
-from deskbook.session import work_dir
+from deskbook.plans.audit import audit_event_store, export_event
+from deskbook.session import new_run_id, work_dir
+from deskbook.sources.sinks import export_csv
 from deskbook.sources.store import CommittedStore, data_namespace, input_fingerprint
 from deskbook.sources.tables import read_table, table_path
 
@@ -113,8 +115,9 @@ def generate_trading_calendar(spark: SparkSession, data_dir: str, start: dt.date
         done = chain.next_key(fp)
         chain.store.commit(merged, done)
     snap = chain.store.read_batch(done)
-    in_span = snap.join(span, (snap.day >= span.start) & (snap.day <= span.end)) \
-        .where(F.col("exchange") == exchange)
+    in_span = snap.where((F.col("day") >= span.select("start").scalar())
+                         & (F.col("day") <= span.select("end").scalar())
+                         & (F.col("exchange") == exchange))
     return in_span.select("day", "exchange", "is_holiday", "holiday_name", "is_trading_day",
                           "is_settlement_day", "day_type")
 
@@ -162,3 +165,48 @@ WITH f AS (
     GROUP BY n_nationkey HAVING count(*) > 1)
 SELECT rule, source, code, count(*) AS rows FROM f GROUP BY ALL
 """
+
+
+# CSV headers of the reference exports, in column order.
+COUNTRY_CSV_HEADERS = ["Code", "Name"]
+CURRENCY_CSV_HEADERS = ["Code", "Name", "Full Name", "Symbol", "Decimal Places",
+                        "Rate Precision", "Calendar", "Spot Schedule"]
+CALENDAR_CSV_HEADERS = ["Calendar", "Description", "Holiday Date"]
+COUNTERPARTY_CSV_HEADERS = ["Code", "Name", "Type", "Status", "Risk Category", "Active",
+                            "Display"]
+
+
+def export_reference_csv(spark: SparkSession, rows: DataFrame, kind: str,
+                         headers: list[str]) -> str:
+    """Write an ordered reference list as one CSV file and record one EXPORT
+    event with its row count; returns the file path."""
+    run = new_run_id()
+    path = export_csv(spark, rows, work_dir(spark, "exports", kind, run), headers, f"{kind}.csv")
+    audit_event_store(spark, "exports").commit(export_event(spark, kind, rows.count(), run), run)
+    return path
+
+
+def export_countries_csv(spark: SparkSession, data_dir: str, search: str | None = None) -> str:
+    """The country list (code, name) as one CSV file."""
+    return export_reference_csv(spark, country_list(spark, data_dir, search).select("code", "name"),
+                                "countries", COUNTRY_CSV_HEADERS)
+
+
+def export_currencies_csv(spark: SparkSession, staging: DataFrame, search: str | None = None) -> str:
+    rows = R.currency_list(staging, search).select("code", "name", "full_name", "symbol",
+                                                   "decimal_places", "rate_precision",
+                                                   "calendar", "spot_schedule")
+    return export_reference_csv(spark, rows, "currencies", CURRENCY_CSV_HEADERS)
+
+
+def export_calendars_csv(spark: SparkSession, staging: DataFrame, label: str | None = None) -> str:
+    rows = R.holiday_calendar_list(staging, label).select(
+        "calendar_label", "calendar_description", "holiday_date")
+    return export_reference_csv(spark, rows, "calendars", CALENDAR_CSV_HEADERS)
+
+
+def export_counterparties_csv(spark: SparkSession, cp: DataFrame) -> str:
+    rows = R.counterparty_list(cp).select("code", "name", "counterparty_type", "status",
+                                          "risk_category", F.col("is_active").cast("string"),
+                                          "display_label")
+    return export_reference_csv(spark, rows, "counterparties", COUNTERPARTY_CSV_HEADERS)

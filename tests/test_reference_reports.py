@@ -79,3 +79,26 @@ def test_end_of_day_batch_resumes(spark, odd, tmp_path):
     again = {r["stage"]: r["row_count"] for r in
              B.end_of_day_batch(spark, odd, batch_root=root).collect()}
     assert full == again and len(full) == 8
+
+
+def test_country_csv_export_bytes(spark, sf001):
+    path = R.export_countries_csv(spark, sf001)
+    data = open(path.replace("file:", ""), "rb").read()
+    lines = data.split(b"\r\n")
+    assert lines[0] == b"Code,Name"
+    assert len([x for x in lines[1:] if x]) == 25
+    assert lines[1].startswith(b"0,")
+
+
+def test_lookups_by_key(spark, sf001):
+    from deskbook.operators import orders as OO
+    from deskbook.operators import portfolios as PO
+    pf = spark.read.parquet(f"{sf001}/portfolios.parquet")
+    users = spark.read.parquet(f"{sf001}/desk_users.parquet")
+    one = pf.orderBy("portfolio_id").first()
+    assert PO.portfolio_by_code(pf, users, one["code"]).count() >= 1
+    assert PO.portfolio_by_id(pf, users, one["portfolio_id"]).count() == 1
+    orders = spark.read.parquet(f"{sf001}/trade_orders.parquet")
+    oid = orders.orderBy("order_id").first()["order_id"]
+    d = OO.order_detail(orders, users, oid)
+    assert d.count() == 1 and "maker_display" in d.columns
