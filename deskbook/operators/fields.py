@@ -297,8 +297,10 @@ def upsert_values(store: DataFrame, incoming: DataFrame, defs: DataFrame,
     j = per_key.join(cur, VALUE_KEY, "left")
     action = (F.when(F.col("w").isNull(), "ERROR").when(F.col("c").isNull(), "CREATE")
               .otherwise("UPDATE"))
+    # materialised once: actions, history, errors and the merged store read it
     acts = j.select(*VALUE_KEY, action.alias("action"),
-                    F.col("w.updated_at").alias("winner_updated_at"), "w", "c", "_unknown")
+                    F.col("w.updated_at").alias("winner_updated_at"), "w", "c", "_unknown") \
+        .checkpoint(eager=True)
     actions = acts.select(*VALUE_KEY, "action", "winner_updated_at")
 
     def text_of(s: str) -> Column:

@@ -46,6 +46,13 @@ def _audit_rows(v: DataFrame, object_type: str, only_accepted: bool,
         F.concat_ws(" ", "action", F.lit(object_type), "object_id").alias("description"))
 
 
+def _materialise(folded: DataFrame) -> DataFrame:
+    """Write the folded objects once to the shared checkpoint folder: the
+    verdicts, the new table, history and audit rows all read it instead of
+    planning and running the fold again."""
+    return folded.checkpoint(eager=True)
+
+
 def _commit(spark, data_dir, name, frames: dict[str, DataFrame], *inputs: str) -> None:
     key = name + "-" + input_fingerprint(spark, *[table_path(data_dir, t) for t in inputs])
     CommittedStore.named(spark, "workflow", name, data_namespace(data_dir)) \
@@ -115,7 +122,8 @@ def portfolio_commands(spark: SparkSession, data_dir: str, write: bool = True) -
     """Apply portfolio commands under the lenient rules; one verdict per command."""
     pf, cmds = _r(spark, data_dir, "portfolios", "workflow_commands")
     pc = cmds.where(F.col("object_type") == "PORTFOLIO")
-    folded = W.fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE, W.portfolio_step)
+    folded = _materialise(W.fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE,
+                                 W.portfolio_step))
     v = W.verdicts(folded, "object_id")
     if write:
         _commit(spark, data_dir, "portfolio_commands", {
@@ -132,8 +140,8 @@ def portfolio_commands_strict(spark: SparkSession, data_dir: str, write: bool =
                                           "desk_users", "group_members", "group_rights")
     pc = (cmds.where(F.col("object_type") == "PORTFOLIO")
           .join(_approvers(users, members, rights, "portfolio"), "actor", "left"))
-    folded = W.fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE,
-                    W.portfolio_strict_step, extra=[F.col("may_approve")])
+    folded = _materialise(W.fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE,
+                                 W.portfolio_strict_step, extra=[F.col("may_approve")]))
     v = W.verdicts(folded, "object_id")
     if write:
         _commit(spark, data_dir, "portfolio_commands_strict", {
@@ -189,8 +197,8 @@ def order_commands(spark: SparkSession, data_dir: str, write: bool = True) -> Da
                                               "group_members", "group_rights")
     oc = (cmds.where(F.col("object_type") == "ORDER")
           .join(_approvers(users, members, rights, "order"), "actor", "left"))
-    folded = W.fold(oc, W.order_initial(orders), "object_id", W.ORDER_STATE, W.order_step,
-                    extra=[F.col("may_approve")])
+    folded = _materialise(W.fold(oc, W.order_initial(orders), "object_id", W.ORDER_STATE,
+                                 W.order_step, extra=[F.col("may_approve")]))
     v = W.verdicts(folded, "object_id")
     if write:
         # state change and audit events are committed together or not at all
