@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 from pyspark.sql.window import Window
 
 from deskbook.functions.columns import contains_ci, given
@@ -22,8 +23,14 @@ AUDIT_ACTIONS = ["CREATE", "READ", "UPDATE", "DELETE", "APPROVE", "REJECT", "SUB
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """One row per audit id (repeated deliveries are identical copies)."""
-    return log.dropDuplicates(["id"])
+    """One row per audit id (repeated deliveries are identical copies).
+
+    Without map columns the copies collapse with ``distinct()``, a hash
+    aggregate on the row; ``dropDuplicates`` keeps a first() buffer per
+    string column, which falls back to a sort-based aggregate."""
+    if any(isinstance(f.dataType, MapType) for f in log.schema.fields):
+        return log.dropDuplicates(["id"])
+    return log.distinct()
 
 
 def _midnight(d) -> F.Column:

@@ -151,8 +151,9 @@ def actor_names(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def distinct_fills(fills: DataFrame) -> DataFrame:
-    """One row per trade_id (repeated deliveries are identical copies)."""
-    return fills.dropDuplicates(["trade_id"])
+    """One row per trade_id (repeated deliveries are identical copies, so a
+    hash ``distinct()`` on the row collapses them)."""
+    return fills.distinct()
 
 
 def trade_value(q: Column | None = None, p: Column | None = None) -> Column:
