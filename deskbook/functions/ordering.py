@@ -33,3 +33,34 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     j = sorted_df.join(F.broadcast(offsets), "_pid")
     return (j.withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + local + 1)
             .drop("_pid", "_mid", "_off"))
+
+
+def next_in_sequence(df: DataFrame, key: list[str], ts: str, tiebreak: str,
+                     cols: list[str], bucket: str = "minute") -> DataFrame:
+    """Add ``next_<c>`` for each of ``cols``: the values of the next row of
+    the same key in (ts, tiebreak) order, NULL for the last row.
+
+    A window over the whole key would send a hot key to one task. Rows are
+    instead ordered inside (key, time bucket) partitions; the last row of a
+    bucket takes the first row of the key's next non-empty bucket, found in a
+    table with one row per (key, bucket), whose size per key is bounded by
+    the number of buckets in the time span, not by the number of rows.
+    """
+    b = F.date_trunc(bucket, F.col(ts))
+    d = df.withColumn("_b", b)
+    order = [F.col(ts), F.col(tiebreak)]
+    w = Window.partitionBy(*key, "_b").orderBy(*order)
+    inner = d.select("*", *[F.lead(c).over(w).alias(f"_n_{c}") for c in cols],
+                     F.lead(F.lit(True)).over(w).alias("_has_next"))
+    payload = F.struct(*[F.col(c).alias(c) for c in cols])
+    firsts = (d.groupBy(*key, "_b")
+              .agg(F.min_by(payload, F.struct(*order)).alias("_first")))
+    wb = Window.partitionBy(*key).orderBy("_b")
+    nxt = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in key], F.col("_b").alias("_kb"),
+                        F.lead("_first").over(wb).alias("_next_first"))
+    cond = [inner[k].eqNullSafe(nxt[f"_k_{k}"]) for k in key] + [inner["_b"] == nxt["_kb"]]
+    j = inner.join(nxt, cond, "left")
+    out = j.select(*[inner[c] for c in df.columns], *[
+        F.when(F.col("_has_next").isNotNull(), F.col(f"_n_{c}"))
+        .otherwise(F.col("_next_first")[c]).alias(f"next_{c}") for c in cols])
+    return out

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from deskbook.functions.columns import contains_ci, given
 from deskbook.functions.maps import change_text, changed_keys, drop_null_values
+from deskbook.functions.ordering import next_in_sequence
 
 # Actions an audit row may carry; anything else is a bad row on ingest.
 AUDIT_ACTIONS = ["CREATE", "READ", "UPDATE", "DELETE", "APPROVE", "REJECT", "SUBMIT", "CLOSE",
@@ -110,9 +111,8 @@ def approval_pairs(log: DataFrame) -> DataFrame:
     ev = distinct_events(log.where(F.col("object_id").isNotNull()
                                    & F.col("action").isin("SUBMIT", "APPROVE", "REJECT"))
                          .select("id", "ts", "action", "category", "object_type", "object_id"))
-    w = Window.partitionBy("object_type", "object_id").orderBy("ts", "id")
-    nxt = ev.select("*", F.lead("action").over(w).alias("next_action"),
-                    F.lead("ts").over(w).alias("next_ts"))
+    # the next event per object, without gathering a hot object in one task
+    nxt = next_in_sequence(ev, ["object_type", "object_id"], "ts", "id", ["action", "ts"])
     return (nxt.where((F.col("action") == "SUBMIT")
                       & F.col("next_action").isin("APPROVE", "REJECT"))
             .select("object_type", "object_id", "category", F.col("ts").alias("submitted_at"),

@@ -143,3 +143,21 @@ def test_reference_lookups(spark, sf001):
     assert [r[0] for r in R.distinct_calendars(st).collect()] == ["A", "B"]
     assert R.holidays_for_year(st, "B", 2025).count() == 1
     assert R.holidays_for_year(st, "A", 2025).count() == 0
+
+
+def test_next_in_sequence_matches_lead_across_buckets(spark):
+    from deskbook.functions.ordering import next_in_sequence
+    base = dt.datetime(2025, 1, 1)
+    # one hot key spread over many minutes, ties on ts, and a key with a single row
+    rows = [("A", base + dt.timedelta(seconds=17 * i), f"i{i:03d}", i) for i in range(200)]
+    rows += [("A", base + dt.timedelta(seconds=17 * 50), "i050b", 999), ("B", base, "x", 1),
+             (None, base, "n1", 5), (None, base + dt.timedelta(minutes=3), "n2", 6)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id string, v int")
+    got = {r["id"]: (r["next_v"], r["next_ts"]) for r in
+           next_in_sequence(df, ["k"], "ts", "id", ["v", "ts"]).collect()}
+    want = {}
+    for k in ("A", "B", None):
+        seq = sorted([r for r in rows if r[0] == k], key=lambda r: (r[1], r[2]))
+        for a, b in zip(seq, seq[1:] + [None]):
+            want[a[2]] = (b[3], b[1]) if b else (None, None)
+    assert got == want
