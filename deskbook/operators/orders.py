@@ -385,3 +385,17 @@ def order_detail(orders: DataFrame, users: DataFrame, order_id: str) -> DataFram
     """One order with every column and its maker and checker display names."""
     one = orders.where(F.col("order_id") == order_id)
     return one.join(actor_names(one, users), "order_id", "left")
+
+
+def broker_activity(orders: DataFrame, fills: DataFrame) -> DataFrame:
+    """Per broker and UTC month of execution: orders filled, fills, filled
+    quantity, gross notional, commission and all charges. Fills of unknown
+    orders count under a NULL broker."""
+    f = distinct_fills(fills).join(orders.select("order_id", "broker_code"), "order_id", "left")
+    return f.groupBy("broker_code", F.trunc(F.to_date("executed_at"), "month").alias("month")).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("fills"),
+        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
+        F.sum(trade_value()).alias("notional"),
+        F.sum("commission").alias("commission"),
+        F.sum(F.col("commission") + F.col("tax") + F.col("other_charges")).alias("charges"))

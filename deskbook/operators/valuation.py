@@ -162,3 +162,21 @@ def pnl_statement(holdings: DataFrame, date_from: dt.datetime, date_to: dt.datet
          + F.coalesce(F.col("realized_pnl").cast("decimal(38,2)"), zero)).cast("decimal(38,2)")
         .alias("total_pnl"),
     )
+
+
+def symbol_exposure(holdings: DataFrame) -> DataFrame:
+    """Per symbol: portfolios holding it, total quantity, market value (rows
+    with a last price) and its share of the total market value in percent.
+
+    Popular symbols hold a large share of the rows; the sums combine on the
+    map side, and the grand total is a scalar subquery, not a join."""
+    q, last = F.col("quantity"), F.col("last_price")
+    per = holdings.groupBy("symbol").agg(
+        F.count_distinct("portfolio_id").alias("portfolios"),
+        F.sum(q.cast("bigint")).alias("quantity"),
+        F.coalesce(F.sum(F.when(last.isNotNull(), q * last)), F.lit(0).cast("decimal(33,2)"))
+        .alias("market_value"))
+    total = holdings.where(last.isNotNull()).select(F.sum(q * last)).scalar()
+    share = F.when(total > 0, F.round((F.col("market_value") * 100).cast("decimal(38,2)")
+                                      / total, 2).cast("double"))
+    return per.select("symbol", "portfolios", "quantity", "market_value", share.alias("share_pct"))

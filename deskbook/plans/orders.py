@@ -352,3 +352,19 @@ SELECT object_id, min(ts) AS first_ts,
 FROM workflow_commands WHERE object_type = 'ORDER' AND action = 'CREATE'
 GROUP BY object_id
 """
+
+
+def broker_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly execution totals per broker: orders, fills, quantity, notional, charges."""
+    orders, fills = _r(spark, data_dir, "trade_orders", "fills")
+    return O.broker_activity(orders, fills)
+
+
+BROKER_ACTIVITY_SQL = """
+SELECT o.broker_code, CAST(date_trunc('month', f.executed_at) AS DATE) AS month,
+       count(DISTINCT f.order_id) AS orders, count(*) AS fills, sum(f.quantity) AS quantity,
+       sum(f.quantity * f.price) AS notional, sum(f.commission) AS commission,
+       sum(f.commission + f.tax + f.other_charges) AS charges
+FROM (SELECT DISTINCT * FROM fills) f LEFT JOIN trade_orders o USING (order_id)
+GROUP BY ALL
+"""

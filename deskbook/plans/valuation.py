@@ -134,3 +134,20 @@ def pnl_report(spark: SparkSession, data_dir: str,
                date_to: dt.datetime = DEFAULT_PNL_TO) -> DataFrame:
     """Profit and loss per portfolio: unrealized now plus realized in the window."""
     return V.pnl_statement(read_table(spark, data_dir, "holdings"), date_from, date_to)
+
+
+def symbol_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings concentration per symbol: holders, quantity, value and share."""
+    return V.symbol_exposure(read_table(spark, data_dir, "holdings"))
+
+
+SYMBOL_EXPOSURE_SQL = """
+WITH t AS (SELECT sum(quantity * last_price) AS total FROM holdings WHERE last_price IS NOT NULL),
+s AS (SELECT symbol, count(DISTINCT portfolio_id) AS portfolios, sum(quantity) AS quantity,
+             coalesce(sum(CASE WHEN last_price IS NOT NULL THEN quantity * last_price END), 0)
+               AS market_value
+      FROM holdings GROUP BY symbol)
+SELECT s.symbol, s.portfolios, s.quantity, s.market_value,
+       CASE WHEN t.total > 0 THEN round(s.market_value * 100.0 / t.total, 2)::DOUBLE END AS share_pct
+FROM s, t
+"""

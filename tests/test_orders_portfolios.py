@@ -59,3 +59,9 @@ def test_portfolio_update_diffs_text(spark, odd):
     rows = P.portfolio_update_diffs(spark, odd).collect()
     assert rows and all(r["n_changed"] == len(r["changes"].split("; ")) for r in rows)
     assert all(" → " in r["changes"] for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_broker_activity_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(O.broker_activity(spark, d), duck(d), O.BROKER_ACTIVITY_SQL)

@@ -23,3 +23,9 @@ def test_snapshot_positions_rerun_replaces_date(spark, odd, tmp_path):
     assert first == second.count()
     assert spark.read.parquet(path).count() == second.count()
     assert_same(second, duck(odd), P.SNAPSHOT_POSITIONS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_symbol_exposure_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(P.symbol_exposure(spark, d), duck(d), P.SYMBOL_EXPOSURE_SQL)
