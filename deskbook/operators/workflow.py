@@ -55,6 +55,25 @@ def fold(commands: DataFrame, initial: DataFrame, key: str, fields: list[StateFi
     """
     cmds = _sorted_commands(commands, key, extra or [])
     j = cmds.join(initial, key, "left")
+    cache_key = (commands.sparkSession.sparkContext.applicationId, step,
+                 tuple((f.name, f.type) for f in fields))
+    folded = _FOLD_CACHE.get(cache_key)
+    if folded is None:
+        folded = _FOLD_CACHE[cache_key] = _fold_column(fields, step)
+    out = j.select(key, folded.alias("s"))
+    return out.select(key, *[F.col("s")[f.name].alias(f.name) for f in fields],
+                      F.col("s")["results"].alias("results"))
+
+
+# The fold expression depends only on the rules and the state fields; it is
+# built once per Spark application (building it costs thousands of calls
+# into the JVM) and reused by every job that folds with the same rules.
+_FOLD_CACHE: dict = {}
+
+
+def _fold_column(fields: list[StateField],
+                 step: Callable[[Column, Column], tuple[Column, Column, dict[str, Column]]]
+                 ) -> Column:
     init = F.struct(
         *[F.col(f.name).cast(f.type).alias(f.name) if f.name != "exists"
           else F.coalesce(F.col("exists"), F.lit(False)).alias("exists") for f in fields],
@@ -85,9 +104,7 @@ def fold(commands: DataFrame, initial: DataFrame, key: str, fields: list[StateFi
 
         return F.element_at(F.transform(F.array(decision), apply), 1)
 
-    out = j.select(key, F.aggregate("cs", init, merge).alias("s"))
-    return out.select(key, *[F.col("s")[f.name].alias(f.name) for f in fields],
-                      F.col("s")["results"].alias("results"))
+    return F.aggregate("cs", init, merge)
 
 
 def verdicts(folded: DataFrame, key: str) -> DataFrame:

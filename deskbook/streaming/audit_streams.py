@@ -36,10 +36,16 @@ FULL_LATENESS = "30 days"
 ACTION_COUNT_LATENESS = "6 hours"
 
 
+# Delivered files taken per micro-batch: large enough that a folder of
+# thousands of files is not read one file per batch.
+FILES_PER_BATCH = 64
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A file stream over one table: a folder of delivered files, or a single
-    file (named through a one-file glob so its folder is the base path)."""
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A file stream over one table: a folder of delivered files (taken in
+    arrival order), or a single file (named through a one-file glob so its
+    folder is the base path)."""
     path = table_path(data_dir, name)
     fs, p = hadoop_fs(spark, path)
     if not fs.getFileStatus(p).isDirectory():
