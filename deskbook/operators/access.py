@@ -101,8 +101,9 @@ def holders(users: DataFrame, members: DataFrame, rights: DataFrame,
 def permission_matrix(users: DataFrame, members: DataFrame, rights: DataFrame) -> DataFrame:
     """Every (user, object, action) check: superusers always allowed, granted
     rules allowed, everything else denied with a message."""
-    pairs = F.array(*[F.struct(F.lit(o).alias("object"), F.lit(a).alias("action"))
-                      for o in OBJECTS for a in ACTIONS])
+    # one SQL literal for the 45 (object, action) pairs: one call to build
+    pairs = F.expr("array(" + ", ".join(
+        f"named_struct('object', '{o}', 'action', '{a}')" for o in OBJECTS for a in ACTIONS) + ")")
     grid = users.select("user_id", "is_superuser", F.explode(pairs).alias("p")).select(
         "user_id", "is_superuser", "p.object", "p.action")
     g = granted(users, members, rights, require_active_user=True).withColumn("g", F.lit(True))
