@@ -1,7 +1,7 @@
 """Declared schemas of the back-office tables.
 
 Every table is read with its declared schema, never an inferred one, so a
-file that drifts from the contract fails at read time instead of producing
+file that drifts from its declared schema fails at read time instead of producing
 silently different types downstream.
 """
 
