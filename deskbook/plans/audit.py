@@ -287,6 +287,8 @@ def export_audit_csv(spark: SparkSession, data_dir: str, action: str | None = No
     record one EXPORT event with the row count."""
     rows = A.export_rows(_log(spark, data_dir), action, ts_from, ts_to, search)
     if write:
+        # sorted once and kept: the file, the count and the result read it
+        rows = rows.checkpoint(eager=True)
         run = new_run_id()
         folder = work_dir(spark, "exports", "audit", run)
         export_csv(spark, rows.drop("id"), folder, AUDIT_CSV_HEADERS, "audit_log.csv")

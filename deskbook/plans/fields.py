@@ -301,6 +301,8 @@ def export_field_definitions_csv(spark: SparkSession, data_dir: str,
     """Definitions as one CSV file with display labels, plus an EXPORT event."""
     rows = C.export_definition_rows(read_table(spark, data_dir, "field_definitions"))
     if write:
+        # sorted once and kept: the file, the count and the result read it
+        rows = rows.checkpoint(eager=True)
         run = new_run_id()
         export_csv(spark, rows, work_dir(spark, "exports", "field_definitions", run),
                    DEFINITION_CSV_HEADERS, "field_definitions.csv")

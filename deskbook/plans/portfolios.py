@@ -251,6 +251,8 @@ def export_portfolios_csv(spark: SparkSession, data_dir: str, write: bool = True
     pf, users = _r(spark, data_dir, "portfolios", "desk_users")
     rows = P.export_portfolio_rows(pf, users)
     if write:
+        # sorted once and kept: the file, the count and the result read it
+        rows = rows.checkpoint(eager=True)
         run = new_run_id()
         export_csv(spark, rows, work_dir(spark, "exports", "portfolios", run),
                    PORTFOLIO_CSV_HEADERS, "portfolios.csv")
