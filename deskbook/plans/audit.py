@@ -353,3 +353,54 @@ FROM audit_trail
 WHERE ts IS NOT NULL AND action IN ('CREATE', 'READ', 'UPDATE', 'DELETE', 'APPROVE', 'REJECT',
       'SUBMIT', 'CLOSE', 'LOGIN', 'LOGOUT', 'LOGIN_FAILED', 'ACCESS_DENIED', 'EXPORT', 'IMPORT')
 """
+
+
+AUDIT_FROM_REQUESTS_STRICT_SQL = """
+WITH b AS (
+  SELECT *, string_split(trim(path, '/'), '/') AS parts,
+         CASE
+           WHEN contains(path, '/login') THEN
+             CASE WHEN method = 'POST' AND status_code IN (200, 302) THEN 'LOGIN' END
+           WHEN contains(path, '/logout') THEN 'LOGOUT'
+           WHEN method IN ('GET', 'HEAD', 'OPTIONS') THEN NULL
+           WHEN method = 'POST' THEN
+             CASE WHEN contains(path, '/create') THEN 'CREATE'
+                  WHEN contains(path, '/submit') THEN 'SUBMIT'
+                  WHEN contains(path, '/approve') THEN 'APPROVE'
+                  WHEN contains(path, '/reject') THEN 'REJECT'
+                  WHEN contains(path, '/edit') THEN 'UPDATE'
+                  WHEN contains(path, '/delete') THEN 'DELETE' ELSE 'CREATE' END
+           WHEN method IN ('PUT', 'PATCH') THEN 'UPDATE'
+           WHEN method = 'DELETE' THEN 'DELETE' END AS action
+  FROM request_log
+  WHERE username IS NOT NULL AND NOT coalesce(is_xhr, false)
+    AND NOT (starts_with(path, '/static/') OR starts_with(path, '/media/')
+             OR starts_with(path, '/admin/jsi18n/') OR starts_with(path, '/__debug__/'))),
+m AS (SELECT *, coalesce(parts[1], 'unknown') AS module,
+             regexp_replace(coalesce(parts[1], 'unknown'), 's+$', '') AS noun,
+             coalesce(substring(list_filter(parts, lambda x: length(x) = 36
+                                                   AND contains(x, '-'))[1], 1, 8), 'record') AS rec
+      FROM b WHERE action IS NOT NULL)
+SELECT ts, username, action,
+       CASE WHEN contains(path, '/orders/') THEN 'orders'
+            WHEN contains(path, '/portfolio/') THEN 'portfolio'
+            WHEN contains(path, '/reference/') THEN 'reference_data'
+            WHEN contains(path, '/udf/') THEN 'udf'
+            WHEN contains(path, '/accounts/') OR contains(path, '/login') OR contains(path, '/logout')
+              THEN 'accounts' ELSE 'system' END AS category,
+       CASE WHEN contains(path, '/login') THEN 'User logged in'
+            WHEN contains(path, '/logout') THEN 'User logged out'
+            WHEN contains(path, 'create') THEN 'Created new ' || noun || ' record'
+            WHEN contains(path, 'edit') THEN 'Edited ' || noun || ' ' || rec
+            WHEN contains(path, 'delete') THEN 'Deleted ' || noun || ' ' || rec
+            WHEN contains(path, 'submit') THEN 'Submitted ' || noun || ' ' || rec || ' for approval'
+            WHEN contains(path, 'approve') THEN 'Approved ' || noun || ' ' || rec
+            WHEN contains(path, 'reject') THEN 'Rejected ' || noun || ' ' || rec
+            ELSE method || ' ' || module END AS description,
+       coalesce(substring(CASE WHEN forwarded_for IS NOT NULL AND forwarded_for <> ''
+                               THEN split_part(forwarded_for, ',', 1) ELSE remote_addr END, 1, 45),
+                '') AS ip_address,
+       coalesce(substring(user_agent, 1, 500), '') AS user_agent, method AS request_method,
+       substring(path, 1, 500) AS request_path, status_code >= 200 AND status_code < 400 AS success
+FROM m
+"""

@@ -336,3 +336,17 @@ def field_definition_commands(spark: SparkSession, data_dir: str,
     """Apply a batch of definition commands; returns one result per command."""
     defs = read_table(spark, data_dir, "field_definitions")
     return C.apply_definition_commands(defs, commands)["results"]
+
+
+FIELD_HISTORY_SQL = f"""
+WITH t AS (SELECT udf_id, entity_type, entity_id, updated_at, updated_by,
+                  {VALUE_TEXT_SQL} AS new_value FROM field_values),
+h AS (SELECT *, lag(new_value) OVER w AS old_value, row_number() OVER w AS n FROM t
+      WINDOW w AS (PARTITION BY udf_id, entity_type, entity_id
+                   ORDER BY updated_at, new_value NULLS FIRST))
+SELECT h.udf_id, d.field_name, h.entity_type, h.entity_id,
+       CASE WHEN n = 1 THEN 'CREATE' ELSE 'UPDATE' END AS action, h.old_value, h.new_value,
+       h.updated_by, u.username AS changed_by, h.updated_at AS changed_at
+FROM h LEFT JOIN field_definitions d USING (udf_id)
+LEFT JOIN desk_users u ON u.user_id = h.updated_by
+"""

@@ -298,3 +298,38 @@ def portfolio_update_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each portfolio update request would change."""
     cmds, pf = _r(spark, data_dir, "workflow_commands", "portfolios")
     return P.portfolio_update_diffs(cmds, pf)
+
+
+_DIFF_FIELDS = ["name", "description", "currency", "manager", "portfolio_client",
+                "portfolio_group"]
+
+PORTFOLIO_UPDATE_DIFFS_SQL = """
+WITH cur AS (SELECT code, arg_min({'name': name, 'description': description, 'currency': currency,
+                                   'manager': manager, 'portfolio_client': portfolio_client,
+                                   'portfolio_group': portfolio_group}, portfolio_id) AS c
+             FROM portfolios GROUP BY code),
+u AS (SELECT w.command_id, w.object_id, w.fields, cur.c FROM workflow_commands w
+      JOIN cur ON cur.code = w.object_id
+      WHERE w.object_type = 'PORTFOLIO' AND w.action = 'UPDATE'),
+p AS (SELECT command_id, object_id, list_filter([%s], lambda x: x IS NOT NULL) AS ch FROM u)
+SELECT command_id, object_id, array_to_string(ch, '; ') AS changes,
+       CAST(len(ch) AS INTEGER) AS n_changed
+FROM p WHERE len(ch) > 0
+""" % ", ".join(
+    f"CASE WHEN map_contains(fields, '{f}') AND (c.{f} IS DISTINCT FROM fields['{f}']) "
+    f"THEN '{f}: ' || coalesce(c.{f}, 'None') || ' → ' || coalesce(fields['{f}'], 'None') END"
+    for f in _DIFF_FIELDS)
+
+PORTFOLIO_HISTORY_SQL = """
+WITH e AS (
+  SELECT portfolio_id, code, 'CREATED' AS event, created_at AS at, created_by AS actor,
+         CAST(NULL AS VARCHAR) AS note FROM portfolios
+  UNION ALL SELECT portfolio_id, code, 'SUBMITTED', submitted_for_approval_at, submitted_by, NULL
+    FROM portfolios
+  UNION ALL SELECT portfolio_id, code, CASE WHEN status = 'REJECTED' THEN 'REJECTED' ELSE 'REVIEWED' END,
+    reviewed_at, reviewed_by, review_comments FROM portfolios
+  UNION ALL SELECT portfolio_id, code, 'UPDATED', updated_at, NULL, status FROM portfolios)
+SELECT e.portfolio_id, e.code, e.event, e.at, e.actor, u.username AS actor_name, e.note
+FROM e LEFT JOIN desk_users u ON u.user_id = e.actor
+WHERE e.at IS NOT NULL
+"""

@@ -77,3 +77,48 @@ def taxonomy_choices(spark: SparkSession, data_dir: str, write: bool = True) ->
         CommittedStore.named(spark, "taxonomy_findings", data_namespace(data_dir)).commit(
             R.taxonomy_findings(pf), key)
     return R.taxonomy_choices(pf)
+
+
+# The ledger as DuckDB SQL: deposits, fills of portfolio orders, and their charges.
+_LEDGER_SQL = """
+WITH f AS (SELECT DISTINCT * FROM fills),
+fo AS (SELECT f.*, o.portfolio_id FROM f JOIN trade_orders o USING (order_id)
+       WHERE o.portfolio_id IS NOT NULL),
+ledger AS (
+  SELECT 'TXN-DEP-' || CAST(portfolio_id AS VARCHAR) AS transaction_id, portfolio_id,
+         'DEPOSIT' AS transaction_type, CAST(NULL AS VARCHAR) AS symbol,
+         CAST(NULL AS INTEGER) AS quantity, CAST(initial_capital AS DECIMAL(23,2)) AS amount,
+         created_at AS transaction_date FROM portfolios
+  UNION ALL
+  SELECT trade_id, portfolio_id, CASE WHEN upper(trim(side)) = 'SELL' THEN 'SELL' ELSE 'BUY' END,
+         symbol, quantity, CAST(quantity * price AS DECIMAL(23,2)), executed_at FROM fo
+  UNION ALL
+  SELECT trade_id || '-FEE', portfolio_id, 'FEE', symbol, NULL,
+         CAST(commission + tax + other_charges AS DECIMAL(23,2)), executed_at FROM fo)
+"""
+
+RECENT_TRANSACTIONS_SQL = _LEDGER_SQL + """
+SELECT portfolio_id, CAST(rank AS INTEGER) AS rank, transaction_id, transaction_type,
+       coalesce(symbol, '-') AS symbol, quantity, amount, transaction_date
+FROM (SELECT *, row_number() OVER (PARTITION BY portfolio_id
+                                   ORDER BY transaction_date DESC, transaction_id) AS rank
+      FROM ledger)
+WHERE rank <= 10
+"""
+
+SIGNED_CASH_FLOW_SQL = _LEDGER_SQL + """,
+s AS (SELECT portfolio_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+             CASE WHEN transaction_type IN ('DEPOSIT', 'DIVIDEND') THEN amount ELSE -amount END AS v
+      FROM ledger)
+SELECT portfolio_id, month, sum(CASE WHEN v > 0 THEN v ELSE 0 END) AS inflow,
+       sum(CASE WHEN v < 0 THEN -v ELSE 0 END) AS outflow, sum(v) AS net_flow,
+       count(*) AS transactions
+FROM s GROUP BY portfolio_id, month
+"""
+
+TRANSACTION_TYPE_REPORT_SQL = _LEDGER_SQL + """
+SELECT transaction_type, count(*) AS transactions, sum(amount) AS gross_amount,
+       sum(CASE WHEN transaction_type IN ('DEPOSIT', 'DIVIDEND') THEN amount ELSE -amount END)
+         AS signed_total
+FROM ledger GROUP BY transaction_type
+"""

@@ -151,3 +151,30 @@ SELECT s.symbol, s.portfolios, s.quantity, s.market_value,
        CASE WHEN t.total > 0 THEN round(s.market_value * 100.0 / t.total, 2)::DOUBLE END AS share_pct
 FROM s, t
 """
+
+
+PNL_REPORT_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY portfolio_id, symbol
+                                              ORDER BY updated_at DESC, quantity DESC,
+                                                       average_buy_price DESC) AS rn
+                 FROM holdings) WHERE rn = 1),
+u AS (SELECT portfolio_id, count(*) AS positions,
+             sum(quantity * (last_price - average_buy_price)) AS u FROM cur GROUP BY portfolio_id),
+v AS (SELECT *, lag(quantity) OVER w AS prev_qty, lag(average_buy_price) OVER w AS prev_avg
+      FROM holdings
+      WINDOW w AS (PARTITION BY portfolio_id, symbol
+                   ORDER BY updated_at NULLS FIRST, quantity NULLS FIRST,
+                            average_buy_price NULLS FIRST, last_price NULLS FIRST)),
+r AS (SELECT portfolio_id, sum((prev_qty - quantity) * (last_price - prev_avg)) AS r FROM v
+      WHERE updated_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+        AND updated_at <= TIMESTAMPTZ '2025-12-31 23:59:59+00'
+        AND prev_qty - quantity > 0 AND last_price IS NOT NULL
+      GROUP BY portfolio_id)
+SELECT coalesce(u.portfolio_id, r.portfolio_id) AS portfolio_id,
+       coalesce(u.positions, 0) AS positions,
+       CAST(coalesce(u.u, 0) AS DECIMAL(38,2)) AS unrealized_pnl,
+       CAST(coalesce(r.r, 0) AS DECIMAL(38,2)) AS realized_pnl,
+       CAST(coalesce(u.u, 0) + coalesce(r.r, 0) AS DECIMAL(38,2)) AS total_pnl
+FROM u FULL JOIN r USING (portfolio_id)
+"""

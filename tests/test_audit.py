@@ -80,3 +80,9 @@ def test_ingest_rerun_adds_nothing(spark, odd, tmp_path):
     second = P.ingest_audit_trail(spark, odd, store_root=root).count()
     assert first == second
     assert spark.read.parquet(root + "/data/*").count() == first
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_strict_request_rules_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(P.audit_from_requests_strict(spark, d), duck(d), P.AUDIT_FROM_REQUESTS_STRICT_SQL)

@@ -32,3 +32,9 @@ def test_wide_has_one_column_per_field(spark, odd):
     names = {r[0] for r in spark.read.parquet(f"{odd}/field_definitions.parquet")
              .select("field_name").distinct().collect() if r[0] is not None}
     assert set(wide.columns) == {"entity_type", "entity_id"} | names
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_field_history_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(P.field_history(spark, d), duck(d), P.FIELD_HISTORY_SQL)

@@ -65,3 +65,13 @@ def test_portfolio_update_diffs_text(spark, odd):
 def test_broker_activity_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(O.broker_activity(spark, d), duck(d), O.BROKER_ACTIVITY_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (P.portfolio_update_diffs, P.PORTFOLIO_UPDATE_DIFFS_SQL),
+    (P.portfolio_history, P.PORTFOLIO_HISTORY_SQL),
+], ids=["portfolio_update_diffs", "portfolio_history"])
+def test_history_and_diffs_match_sql(spark, request, which, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), duck(d), sql)

@@ -102,3 +102,14 @@ def test_lookups_by_key(spark, sf001):
     oid = orders.orderBy("order_id").first()["order_id"]
     d = OO.order_detail(orders, users, oid)
     assert d.count() == 1 and "maker_display" in d.columns
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (P.recent_transactions, P.RECENT_TRANSACTIONS_SQL),
+    (P.signed_cash_flow, P.SIGNED_CASH_FLOW_SQL),
+    (P.transaction_type_report, P.TRANSACTION_TYPE_REPORT_SQL),
+], ids=["recent_transactions", "signed_cash_flow", "transaction_type_report"])
+def test_ledger_reports_match_sql(spark, request, which, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), duck(d), sql)

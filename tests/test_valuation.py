@@ -29,3 +29,9 @@ def test_snapshot_positions_rerun_replaces_date(spark, odd, tmp_path):
 def test_symbol_exposure_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(P.symbol_exposure(spark, d), duck(d), P.SYMBOL_EXPOSURE_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_pnl_report_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(P.pnl_report(spark, d), duck(d), P.PNL_REPORT_SQL)
