@@ -219,8 +219,8 @@ def field_usage(values: DataFrame, defs: DataFrame) -> DataFrame:
 
 
 def unique_breaches(values: DataFrame, defs: DataFrame) -> DataFrame:
-    uniq = defs.where(F.col("is_unique")).select("udf_id")
-    v = (values.join(F.broadcast(uniq), "udf_id", "left_semi")
+    uniq = small_side(defs.where(F.col("is_unique")).select("udf_id"))
+    v = (values.join(uniq, "udf_id", "left_semi")
          .select("udf_id", "entity_type", "entity_id", value_text().alias("value"))
          .where(F.col("value").isNotNull()))
     return (v.groupBy("udf_id", "value")

@@ -339,7 +339,15 @@ def ingest_audit_trail(spark: SparkSession, data_dir: str,
     key = "ingest-" + input_fingerprint(spark, src)
     if not store.is_committed(key):
         stored = store.read()
-        new = good if stored is None else good.join(stored.select("id"), "id", "left_anti")
+        if stored is None:
+            new = good
+        else:
+            # copies share ts, hence month: compare ids only within the months
+            # this delivery touches (a set bounded by the calendar), so the
+            # month-partitioned store is pruned instead of read whole
+            months = F.broadcast(good.select("month").distinct())
+            seen = stored.select("month", "id").join(months, "month", "left_semi")
+            new = good.join(seen, ["month", "id"], "left_anti")
         store.commit(new, key, ["month"])
     if not quarantine.is_committed(key):
         quarantine.commit(tagged.where(F.col("reason").isNotNull()), key)
