@@ -7,9 +7,8 @@ SQL ``aggregate`` higher-order function over a struct accumulator that holds
 the object's state and the verdicts so far. The fold runs in the JVM inside
 one aggregation row per object; no Python runs per command.
 
-Limit: one object's commands are held together in one row. Objects carry a
-handful of commands in practice; an object with millions of commands would
-need a different (chunked) plan.
+Objects with more commands than ``MAX_COMMANDS_PER_ROW`` are folded in chunks
+of that size by ``run_fold``, so no row holds an unbounded list.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import blank
+from deskbook.functions.ordering import with_global_position
 
 RESULT_TYPE = ("array<struct<command_id:bigint,action:string,accepted:boolean,"
                "reason:string,status_after:string>>")
@@ -368,3 +368,50 @@ def report_lifecycle(commands: DataFrame) -> DataFrame:
         .alias("file_size"),
         F.col("error_message"),
         F.col("done.completed_at").alias("completed_at"))
+
+
+# Objects with more commands than this are folded in chunks of this size.
+MAX_COMMANDS_PER_ROW = 100_000
+
+
+def run_fold(commands: DataFrame, initial: DataFrame, key: str, fields: list[StateField],
+             step: Callable[[Column, Column], tuple[Column, Column, dict[str, Column]]],
+             extra: list[Column] | None = None,
+             max_per_object: int = MAX_COMMANDS_PER_ROW) -> tuple[DataFrame, DataFrame]:
+    """Fold every object's commands; returns (state, verdicts).
+
+    ``state`` has one row per object with commands (``key`` and the state
+    fields); ``verdicts`` one row per command. Objects with at most
+    ``max_per_object`` commands fold in one aggregation row. Larger objects
+    are cut, in command order, into chunks of that size (positions from a
+    range-partitioned sort, so no object is gathered in one task) and folded
+    chunk by chunk, each chunk starting from the state the previous one left;
+    the number of rounds is the largest object's size divided by the chunk
+    size. Every intermediate is checkpointed to the shared folder.
+    """
+    per = commands.groupBy("object_id").agg(F.count(F.lit(1)).alias("_n"))
+    big = per.where(F.col("_n") > max_per_object).select("object_id").checkpoint(eager=True)
+    n_big = big.count()
+    small = commands if n_big == 0 else commands.join(big, "object_id", "left_anti")
+    folded = fold(small, initial, key, fields, step, extra).checkpoint(eager=True)
+    state = folded.select(key, *[f.name for f in fields])
+    out = verdicts(folded, key)
+    if n_big == 0:
+        return state, out
+    hot = commands.join(big, "object_id", "left_semi")
+    pos = with_global_position(hot, [F.col("object_id"), F.col("seq"), F.col("command_id")],
+                               "_pos")
+    first = pos.groupBy("object_id").agg(F.min("_pos").alias("_p0"))
+    pos = (pos.join(first, "object_id")
+           .withColumn("_chunk", F.floor((F.col("_pos") - F.col("_p0")) / F.lit(max_per_object)))
+           .drop("_pos", "_p0").checkpoint(eager=True))
+    rounds = pos.agg(F.max("_chunk")).first()[0] + 1
+    big_keys = big.select(F.col("object_id").alias(key))
+    cur = initial.join(big_keys, key, "left_semi")
+    for r in range(int(rounds)):
+        part = pos.where(F.col("_chunk") == r).drop("_chunk")
+        f = fold(part, cur, key, fields, step, extra).checkpoint(eager=True)
+        out = out.unionByName(verdicts(f, key))
+        cur = (f.select(key, *[x.name for x in fields])
+               .unionByName(cur.join(f.select(key), key, "left_anti"))).checkpoint(eager=True)
+    return state.unionByName(cur), out

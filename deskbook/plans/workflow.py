@@ -46,13 +46,6 @@ def _audit_rows(v: DataFrame, object_type: str, only_accepted: bool,
         F.concat_ws(" ", "action", F.lit(object_type), "object_id").alias("description"))
 
 
-def _materialise(folded: DataFrame) -> DataFrame:
-    """Write the folded objects once to the shared checkpoint folder: the
-    verdicts, the new table, history and audit rows all read it instead of
-    planning and running the fold again."""
-    return folded.checkpoint(eager=True)
-
-
 def _commit(spark, data_dir, name, frames: dict[str, DataFrame], *inputs: str) -> None:
     key = name + "-" + input_fingerprint(spark, *[table_path(data_dir, t) for t in inputs])
     CommittedStore.named(spark, "workflow", name, data_namespace(data_dir)) \
@@ -118,13 +111,14 @@ def _history(v: DataFrame, cmds: DataFrame, object_type: str) -> DataFrame:
                     "status_after", "comment"))
 
 
-def portfolio_commands(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """Apply portfolio commands under the lenient rules; one verdict per command."""
+def portfolio_commands(spark: SparkSession, data_dir: str, write: bool = True,
+                       max_commands_per_row: int = W.MAX_COMMANDS_PER_ROW) -> DataFrame:
+    """Apply portfolio commands under the lenient rules; one verdict per command.
+    The folded state and verdicts are checkpointed once; every output reads them."""
     pf, cmds = _r(spark, data_dir, "portfolios", "workflow_commands")
     pc = cmds.where(F.col("object_type") == "PORTFOLIO")
-    folded = _materialise(W.fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE,
-                                 W.portfolio_step))
-    v = W.verdicts(folded, "object_id")
+    folded, v = W.run_fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE,
+                           W.portfolio_step, max_per_object=max_commands_per_row)
     if write:
         _commit(spark, data_dir, "portfolio_commands", {
             "portfolios": _new_portfolio_table(pf, folded),
@@ -134,15 +128,16 @@ def portfolio_commands(spark: SparkSession, data_dir: str, write: bool = True) -
     return v
 
 
-def portfolio_commands_strict(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+def portfolio_commands_strict(spark: SparkSession, data_dir: str, write: bool = True,
+                              max_commands_per_row: int = W.MAX_COMMANDS_PER_ROW) -> DataFrame:
     """Apply portfolio commands under the permission-checked rules."""
     pf, cmds, users, members, rights = _r(spark, data_dir, "portfolios", "workflow_commands",
                                           "desk_users", "group_members", "group_rights")
     pc = (cmds.where(F.col("object_type") == "PORTFOLIO")
           .join(_approvers(users, members, rights, "portfolio"), "actor", "left"))
-    folded = _materialise(W.fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE,
-                                 W.portfolio_strict_step, extra=[F.col("may_approve")]))
-    v = W.verdicts(folded, "object_id")
+    folded, v = W.run_fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE,
+                           W.portfolio_strict_step, extra=[F.col("may_approve")],
+                           max_per_object=max_commands_per_row)
     if write:
         _commit(spark, data_dir, "portfolio_commands_strict", {
             "portfolios": _new_portfolio_table(pf, folded),
@@ -190,16 +185,17 @@ def _new_order_table(orders: DataFrame, folded: DataFrame) -> DataFrame:
         *[F.col(c).cast(orders.schema[c].dataType).alias(c) for c in orders.columns]))
 
 
-def order_commands(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+def order_commands(spark: SparkSession, data_dir: str, write: bool = True,
+                   max_commands_per_row: int = W.MAX_COMMANDS_PER_ROW) -> DataFrame:
     """Apply order commands (create, edit, submit, approve, reject, delete)."""
     orders, cmds, users, members, rights = _r(spark, data_dir, "trade_orders",
                                               "workflow_commands", "desk_users",
                                               "group_members", "group_rights")
     oc = (cmds.where(F.col("object_type") == "ORDER")
           .join(_approvers(users, members, rights, "order"), "actor", "left"))
-    folded = _materialise(W.fold(oc, W.order_initial(orders), "object_id", W.ORDER_STATE,
-                                 W.order_step, extra=[F.col("may_approve")]))
-    v = W.verdicts(folded, "object_id")
+    folded, v = W.run_fold(oc, W.order_initial(orders), "object_id", W.ORDER_STATE,
+                           W.order_step, extra=[F.col("may_approve")],
+                           max_per_object=max_commands_per_row)
     if write:
         # state change and audit events are committed together or not at all
         _commit(spark, data_dir, "order_commands", {

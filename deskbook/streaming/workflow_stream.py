@@ -40,16 +40,15 @@ def _apply_batch(spark: SparkSession, data_dir: str, store: CommittedStore,
     members = read_table(spark, data_dir, "group_members")
     rights = read_table(spark, data_dir, "group_rights")
     pc = batch.where(F.col("object_type") == "PORTFOLIO")
-    pfold = W.fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE,
-                   W.portfolio_step).checkpoint(eager=True)
+    pfold, pver = W.run_fold(pc, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE,
+                             W.portfolio_step)
     appr = holders(users, members, rights, "order", "approve") \
         .select(F.col("user_id").alias("actor"), F.lit(True).alias("may_approve"))
     oc = batch.where(F.col("object_type") == "ORDER").join(appr, "actor", "left")
-    ofold = W.fold(oc, W.order_initial(orders), "object_id", W.ORDER_STATE, W.order_step,
-                   extra=[F.col("may_approve")]).checkpoint(eager=True)
-    verdicts = (W.verdicts(pfold, "object_id").select(F.lit("PORTFOLIO").alias("object_type"), "*")
-                .unionByName(W.verdicts(ofold, "object_id")
-                             .select(F.lit("ORDER").alias("object_type"), "*"))
+    ofold, over = W.run_fold(oc, W.order_initial(orders), "object_id", W.ORDER_STATE,
+                             W.order_step, extra=[F.col("may_approve")])
+    verdicts = (pver.select(F.lit("PORTFOLIO").alias("object_type"), "*")
+                .unionByName(over.select(F.lit("ORDER").alias("object_type"), "*"))
                 .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"))
     store.commit_many({"verdicts": verdicts,
                        "portfolios": _new_portfolio_table(pf, pfold),

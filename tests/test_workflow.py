@@ -186,3 +186,38 @@ def test_reports_match_sql(spark, request, which):
     con = duck(d)
     assert_same(P.report_lifecycle(spark, d), con, P.REPORT_LIFECYCLE_SQL)
     assert_same(P.report_list(spark, d), con, P.REPORT_LIST_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_chunked_fold_matches_brute_force(spark, request, which):
+    # a bound of two commands per row sends every longer object through the
+    # chunked path, chunk after chunk
+    d = request.getfixturevalue(which)
+    cmds = _rows(spark, d, "workflow_commands")
+    pc = [c for c in cmds if c["object_type"] == "PORTFOLIO"]
+    oc = [c for c in cmds if c["object_type"] == "ORDER"]
+    init_o = {o["order_id"]: (True, o["status"], o["created_by"])
+              for o in _rows(spark, d, "trade_orders")}
+
+    def got(df):
+        return {r["command_id"]: (r["object_id"], r["action"], r["accepted"], r["status_after"])
+                for r in df.collect()}
+
+    assert got(P.portfolio_commands(spark, d, write=False, max_commands_per_row=2)) == \
+        simulate(pc, _portfolio_initial(spark, d), lenient)
+    assert got(P.portfolio_commands_strict(spark, d, write=False, max_commands_per_row=2)) == \
+        simulate(pc, _portfolio_initial(spark, d), strict, _approvers(spark, d, "portfolio"))
+    assert got(P.order_commands(spark, d, write=False, max_commands_per_row=2)) == \
+        simulate(oc, init_o, order_rules, _approvers(spark, d, "order"))
+
+
+def test_chunked_fold_final_state_matches(spark, odd):
+    from deskbook.operators import workflow as W
+    cmds = spark.read.parquet(f"{odd}/workflow_commands.parquet").where("object_type = 'PORTFOLIO'")
+    pf = spark.read.parquet(f"{odd}/portfolios.parquet")
+    init = W.portfolio_initial(pf)
+    a, _ = W.run_fold(cmds, init, "object_id", W.PORTFOLIO_STATE, W.portfolio_step)
+    b, _ = W.run_fold(cmds, init, "object_id", W.PORTFOLIO_STATE, W.portfolio_step,
+                      max_per_object=2)
+    cols = ["object_id", "exists", "status", "created_by", "is_active", "reviewed_by"]
+    assert sorted(a.select(*cols).collect()) == sorted(b.select(*cols).collect())
