@@ -187,7 +187,8 @@ def field_values_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     values, defs = _vd(spark, data_dir)
     names = sorted(r[0] for r in defs.select("field_name").where(F.col("field_name").isNotNull())
                    .distinct().collect())
-    return C.values_wide(C.entity_field_values(values, defs), names)
+    # the definitions are counted once for every broadcast check below
+    return C.values_wide(C.entity_field_values(values, defs, def_rows=defs.count()), names)
 
 
 def field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
