@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from deskbook.functions.columns import all_of, contains_ci, given
 from deskbook.functions.ordering import with_global_position
@@ -18,19 +19,34 @@ def parse_page(page) -> int | None:
         return None
 
 
+# Pages ending within this many rows are cut from a top-k; deeper pages use
+# global positions over the whole sorted frame.
+TOP_K_PAGE_ROWS = 10_000
+
+
 def paginate(df: DataFrame, order: list[Column], page="1", size: int = 25) -> DataFrame:
     """One page of ``df`` sorted by ``order`` (a total order). A page that is
     not an integer means 1; below 1 or past the last page means the last.
-    Adds ``position``, ``page`` and ``pages``."""
-    n = df.select(F.count(F.lit(1)).alias("n"))
-    last = F.greatest(F.lit(1), F.ceil(n.scalar() / F.lit(size))).cast("int")
+    Adds ``position``, ``page`` and ``pages``.
+
+    The row count decides the page. A page ending within
+    ``TOP_K_PAGE_ROWS`` rows is cut from a top-k (each task keeps its best
+    rows, one merge of at most that many per task); deeper pages number the
+    whole frame with distributed global positions."""
+    n = df.count()
+    last = max(1, -(-n // size))
     p = parse_page(page)
-    chosen = F.lit(1) if p is None else F.when((F.lit(p) < 1) | (F.lit(p) > last), last) \
-        .otherwise(F.lit(p))
-    pos = with_global_position(df, order).select("*", chosen.cast("int").alias("page"),
-                                                 last.alias("pages"))
-    return (pos.where((F.col("position") > (F.col("page") - 1) * size)
-                      & (F.col("position") <= F.col("page") * size)).orderBy("position"))
+    chosen = 1 if p is None else (last if p < 1 or p > last else p)
+    end = chosen * size
+    if end <= TOP_K_PAGE_ROWS:
+        top = df.orderBy(*order).limit(end)
+        # the window runs over at most TOP_K_PAGE_ROWS rows kept by the limit
+        pos = top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    else:
+        pos = with_global_position(df, order)
+    return (pos.where((F.col("position") > end - size) & (F.col("position") <= end))
+            .select("*", F.lit(chosen).alias("page"), F.lit(last).alias("pages"))
+            .orderBy("position"))
 
 
 def search_and_facet(df: DataFrame, search_cols: list[str], search: str | None = None,

@@ -21,6 +21,18 @@ def test_paginate_clamps_pages(spark):
         assert [r["position"] for r in rows] == list(range(start + 1, start + 1 + len(rows)))
 
 
+def test_paginate_deep_pages_use_global_positions(spark, monkeypatch):
+    monkeypatch.setattr(L, "TOP_K_PAGE_ROWS", 30)
+    df = spark.createDataFrame([(i, i % 7) for i in range(1, 61)], "id int, g int")
+    order = [F.col("g").desc(), F.col("id")]
+    full = sorted([(i, i % 7) for i in range(1, 61)], key=lambda r: (-r[1], r[0]))
+    for page, want_page in (("1", 1), ("2", 2), ("3", 3)):
+        rows = L.paginate(df, order, page, 25).collect()
+        start = (want_page - 1) * 25
+        assert [(r["id"], r["g"]) for r in rows] == full[start:start + 25]
+        assert [r["position"] for r in rows] == list(range(start + 1, start + 1 + len(rows)))
+
+
 def test_paginate_empty_frame_has_one_page(spark):
     df = spark.createDataFrame([], "id int")
     assert L.paginate(df, [F.col("id")], "5").count() == 0
