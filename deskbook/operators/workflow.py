@@ -390,14 +390,15 @@ def run_fold(commands: DataFrame, initial: DataFrame, key: str, fields: list[Sta
     size. Every intermediate is checkpointed to the shared folder.
     """
     per = commands.groupBy("object_id").agg(F.count(F.lit(1)).alias("_n"))
+    largest = per.agg(F.max("_n")).first()[0] or 0
+    if largest <= max_per_object:
+        folded = fold(commands, initial, key, fields, step, extra).checkpoint(eager=True)
+        return folded.select(key, *[f.name for f in fields]), verdicts(folded, key)
     big = per.where(F.col("_n") > max_per_object).select("object_id").checkpoint(eager=True)
-    n_big = big.count()
-    small = commands if n_big == 0 else commands.join(big, "object_id", "left_anti")
+    small = commands.join(big, "object_id", "left_anti")
     folded = fold(small, initial, key, fields, step, extra).checkpoint(eager=True)
     state = folded.select(key, *[f.name for f in fields])
     out = verdicts(folded, key)
-    if n_big == 0:
-        return state, out
     hot = commands.join(big, "object_id", "left_semi")
     pos = with_global_position(hot, [F.col("object_id"), F.col("seq"), F.col("command_id")],
                                "_pos")
