@@ -6,7 +6,8 @@ written as a new snapshot folder and never over the folder being read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskbook.session import new_run_id
 
@@ -89,21 +90,36 @@ CSV_OPTIONS = {
 }
 
 
+def csv_field(c: Column) -> Column:
+    """One CSV field with minimal quoting: quoted only when it holds a comma,
+    a quote, CR or LF; quotes inside are doubled; NULL is written empty. The
+    value's own bytes are kept (a line break inside stays as it is)."""
+    v = F.coalesce(c.cast("string"), F.lit(""))
+    needs = v.contains(",") | v.contains('"') | v.contains("\r") | v.contains("\n")
+    return F.when(needs, F.concat(F.lit('"'), F.regexp_replace(v, '"', '""'), F.lit('"'))) \
+        .otherwise(v)
+
+
+def csv_lines(df: DataFrame) -> DataFrame:
+    """Each row as one encoded CSV line (column ``value``)."""
+    return df.select(F.concat_ws(",", *[csv_field(F.col(f"`{c}`")) for c in df.columns])
+                     .alias("value"))
+
+
 def export_csv(spark: SparkSession, df: DataFrame, folder: str, headers: list[str],
                file_name: str = "export.csv") -> str:
-    """Write ``df`` (already ordered) as one CSV file with a header row.
+    """Write ``df`` (already ordered) as one CSV file with a header row:
+    minimal quoting, doubled quotes, CRLF line ends.
 
-    Rows are written in parallel as ordered part files without header; the
-    header is written once; the parts are then concatenated into
-    ``folder/file_name``. Returns the file path.
+    Rows are encoded to lines with Spark functions and written in parallel
+    as ordered text part files; the header is written once; the parts are
+    then concatenated into ``folder/file_name``. Returns the file path.
     """
-    names = [f"c{i}" for i in range(len(headers))]
-    rows = df.toDF(*names)
-    header_df = spark.createDataFrame([tuple(headers)], names)
-    (header_df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS)
-     .csv(f"{folder}/header"))
+    header = spark.createDataFrame([tuple(headers)], [f"c{i}" for i in range(len(headers))])
+    csv_lines(header).coalesce(1).write.mode("errorifexists").option("lineSep", "\r\n") \
+        .text(f"{folder}/header")
     parts = f"{folder}/parts"
-    rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(parts)
+    csv_lines(df).write.mode("errorifexists").option("lineSep", "\r\n").text(parts)
     target = f"{folder}/{file_name}"
     _merge_header_and_parts(spark, f"{folder}/header", parts, target)
     return target

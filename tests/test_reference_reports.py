@@ -113,3 +113,17 @@ def test_lookups_by_key(spark, sf001):
 def test_ledger_reports_match_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_csv_export_quoting_bytes(spark, tmp_path):
+    from deskbook.sources.sinks import export_csv
+    # made-up rows for the test: commas, quotes, line breaks, blanks and NULLs
+    rows = [("plain", "a,b"), ('say "hi"', None), ("", "line\nbreak"), (" padded ", "x")]
+    df = spark.createDataFrame(rows, "a string, b string").coalesce(1)
+    path = export_csv(spark, df, str(tmp_path / "out"), ["A", "B"], "t.csv")
+    data = open(path.replace("file:", ""), "rb").read()
+    assert data == (b'A,B\r\n'
+                    b'plain,"a,b"\r\n'
+                    b'"say ""hi""",\r\n'
+                    b',"line\nbreak"\r\n'
+                    b' padded ,x\r\n')
