@@ -82,14 +82,6 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-CSV_OPTIONS = {
-    # Minimal quoting, doubled quotes, CRLF line ends, NULL and '' both blank.
-    "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
-    "lineSep": "\r\n", "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
 def csv_field(c: Column) -> Column:
     """One CSV field with minimal quoting: quoted only when it holds a comma,
     a quote, CR or LF; quotes inside are doubled; NULL is written empty. The
@@ -146,13 +138,13 @@ def _merge_header_and_parts(spark: SparkSession, header_dir: str, parts_dir: str
 
 
 def write_report(df: DataFrame, path: str, fmt: str) -> str:
-    """Write a report as CSV (with header) or JSON lines."""
+    """Write a report as one CSV file with header (the export encoding),
+    returning that file, or as a folder of JSON lines, returning the folder."""
     fmt = (fmt or "CSV").upper()
     if fmt == "JSON":
         df.write.mode("errorifexists").json(path)
-    else:
-        df.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", "true").csv(path)
-    return path
+        return path
+    return export_csv(df.sparkSession, df, path, df.columns, "report.csv")
 
 
 def folder_size(spark: SparkSession, path: str) -> int:
