@@ -21,6 +21,8 @@ from deskbook.session import new_run_id, work_dir
 
 SHINGLE = 5          # words
 SIMILAR_PERCENT = 80
+SKETCH_WORDS = 8     # of 64 bits, to rule out candidates without their texts
+FREQUENT_SHARE = 0.002  # shingles in more than this share of all texts make poor keys
 FILL = 0.7           # segments per shingle of the smallest text in a size band
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -77,46 +79,105 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(total)
 
 
-def _segments(shingles: np.ndarray, band: int, differ: int) -> np.ndarray:
+def _segments(shingles: np.ndarray, rare: np.ndarray, band: int, differ: int) -> np.ndarray:
     """Join keys of one text in one size band, enough for partners that differ in ``differ``
-    shingles. Fuller segments go first, as chance matches are rarer there."""
+    shingles. Only segments with a rare shingle count, those with many first, as chance matches
+    are rarer there. The order is the same for all texts, so two texts choose their common
+    segments alike."""
     count = np.uint64(max(1, int(FILL * (1 << band))))
     at = ((shingles >> np.uint64(32)) * count) >> np.uint64(32)  # rises with the hash
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    held = np.diff(np.r_[first, len(at)])
+    held = np.add.reduceat(rare, first)
     keys = _mix(np.bitwise_xor.reduceat(shingles, first) ^ _mix(at[first] + np.uint64(band << 40)))
-    keys = keys[np.lexsort((keys, -held))[:differ + 1]]
-    if len(first) > differ:
-        return keys
-    # too few segments are filled: these texts also meet on single shingles
-    return np.r_[keys, np.sort(_mix(shingles + np.uint64(1)))[:differ + 1]]
+    keys, held = keys[held > 0], held[held > 0]
+    return keys[np.lexsort((keys, -held))[:differ + 1]]
 
 
-def join_keys(shingles: np.ndarray) -> np.ndarray:
-    """The keys of a text: any text over the threshold has one of them too."""
+def join_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The keys of a text: any text over the threshold has one of them too, whatever
+    ``frequent`` (sorted shingles) holds.
+
+    If one of two texts fills more segments than they can differ in, they share one of its keys.
+    Texts that fill fewer, such as those made up of frequent passages, also meet on single
+    shingles, rare ones first: one more than a partner may lack.
+    """
     n = len(shingles)
     if not n:
         return shingles
     band = n.bit_length() - 1
+    rare = np.ones(n, np.int64)
+    if len(frequent):
+        rare[frequent[np.searchsorted(frequent, shingles).clip(max=len(frequent) - 1)] == shingles] = 0
     most = n * 100 // SIMILAR_PERCENT
     part = 100 - SIMILAR_PERCENT, 100 + SIMILAR_PERCENT
-    keys = [_segments(shingles, band, (n + most) * part[0] // part[1])]
+    bands = [(band, (n + most) * part[0] // part[1])]
     if band and n * SIMILAR_PERCENT < 100 << band:  # a smaller partner may lie in the band below
-        keys.append(_segments(shingles, band - 1, 2 * n * part[0] // part[1]))
+        bands.append((band - 1, 2 * n * part[0] // part[1]))
+    keys = [_segments(shingles, rare, b, differ) for b, differ in bands]
+    if any(len(k) <= differ for k, (_, differ) in zip(keys, bands)):
+        singles = _mix(shingles + np.uint64(1))
+        keys.append(singles[np.lexsort((singles, -rare))[:n * part[0] // 100 + 1]])
     return np.unique(np.concatenate(keys))
 
 
-SKETCH_SCHEMA = "doc_id long, text_hash long, n_shingles long, node long, keys array<long>"
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """SKETCH_WORDS * 64 bits, each the parity of the shingles dealt to it. Two sketches differ
+    in no more bits than the sets differ in shingles."""
+    bits = np.bincount((shingles % np.uint64(SKETCH_WORDS * 64)).astype(np.int64), minlength=SKETCH_WORDS * 64) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+SKETCH_SCHEMA = "doc_id long, text_hash long, n_shingles long, node long, sketch array<long>, keys array<long>"
+
 
+def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndarray:
+    """Shingles that more than ``share`` of all texts hold, sorted. Their number has a bound that does not
+    grow with the corpus: the mean number of shingles in a text, divided by half of ``share``."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, texts = np.unique(np.concatenate([shingle_set(t) for t in batch.text]), return_counts=True)
+            often = texts > max(2, share / 2 * len(batch))
+            yield pd.DataFrame({"shingle": found[often].view(np.int64), "texts": texts[often]})
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = docs.select("text").mapInPandas(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    rows = counts.where(F.col("texts") > share * docs.count()).select("shingle").toPandas()
+    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _sketches(batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[pd.DataFrame]:
+    none = np.zeros(0, np.int64)
     for batch in batches:
         sets = [shingle_set(t) for t in batch.text]
         # a set's own hash: equal sets are one node of the graph of links
-        nodes = [int(_mix(np.array([s.sum() + np.uint64(len(s))]))[0].view(np.int64)) if len(s) else None for s in sets]
-        yield pd.DataFrame({"doc_id": batch.doc_id, "text_hash": batch.text_hash,
-                            "n_shingles": [len(s) for s in sets], "node": pd.array(nodes, "Int64"),
-                            "keys": [join_keys(s).view(np.int64) for s in sets]})
+        nodes = pd.Series([int(_mix(np.array([s.sum() + np.uint64(len(s))]))[0].view(np.int64)) if len(s) else None
+                           for s in sets], dtype="Int64")
+        again = nodes.duplicated()
+        yield pd.DataFrame({"doc_id": batch.doc_id.array, "text_hash": batch.text_hash.array,
+                            "n_shingles": [len(s) for s in sets], "node": nodes.array,
+                            "sketch": [parity_sketch(s) for s in sets],
+                            "keys": [none if seen else join_keys(s, frequent).view(np.int64) for s, seen in zip(sets, again)]})
+
+
+def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From rows sorted by key and node: those whose key another node has too. The first and the
+    last key of a task always pass, as the neighbouring tasks may hold more of them."""
+    first = held = None
+    for batch in batches:
+        rows = batch[["key", "node"]].to_numpy()
+        if held is not None:
+            rows = np.concatenate([held, rows])
+        if first is None and len(rows):
+            first = rows[0, 0]
+        rows = rows[np.r_[True, (rows[1:] != rows[:-1]).any(axis=1)][:len(rows)]]
+        same = rows[1:, 0] == rows[:-1, 0]
+        keep = np.r_[False, same] | np.r_[same, False] | (rows[:, 0] == first)
+        # the last row waits for the next batch, where it may turn out to be repeated
+        held = rows[-1:]
+        yield pd.DataFrame(rows[:-1][keep[:-1]], columns=["key", "node"])
+        if len(rows) > 1 and same[-1]:
+            yield pd.DataFrame(held, columns=["key", "node"])
+    if held is not None:
+        yield pd.DataFrame(held, columns=["key", "node"])
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -143,17 +204,72 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingle sets reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    one = sketches.groupBy("node").agg(F.min(F.struct("text_hash")).alias("at")).select("node", "at.text_hash")
-    texts = (docs.select(F.xxhash64("text").alias("text_hash"), "text")
-             .join(wanted.join(one, "node"), "text_hash").dropDuplicates(["node"]))
-    sets = texts.select("node", _shingles("text").alias("set")).checkpoint()
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"))
+def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingle sets reach the threshold. The sketches rule out most
+    others; the rest are compared on their full sets."""
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                        F.col("sketch").alias(f"sketch_{side}")), side)
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda t, n: t + n)
+    both = F.col("n_a") + F.col("n_b")
+    near = (pairs.where((100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b"))
+                        & ((100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * both))
+            .select("a", "b").checkpoint())
+
+    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    # equal texts would each bring the same set
+    sets = (docs.select(F.xxhash64("text").alias("text_hash"), "text")
+            .join(wanted.select("node", "text_hash"), "text_hash").select("node", "text").distinct()
+            .select("node", _shingles("text").alias("set")).checkpoint())
+    compared = (near.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
+                .join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= SIMILAR_PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return (compared.where(100 * shared >= SIMILAR_PERCENT * (F.size("x") + F.size("y") - shared))
+            .select("a", "b").distinct())
+
+
+def _close(rows: pd.DataFrame, size: int) -> pd.DataFrame:
+    """The pairs between two blocks of one key's texts that sizes and sketches do not rule out."""
+    x, y = (rows[rows.part == p] for p in (0, 1)) if (rows.part == 1).any() else (rows, rows)
+    bits = [np.stack(t.sketch.to_numpy()).view(np.uint64) for t in (x, y)]
+    found = []
+    for i in range(0, len(x), size):
+        some = x.iloc[i:i + size]
+        differ = sum(np.bitwise_count(bits[0][i:i + size, None, w] ^ bits[1][None, :, w]).astype(np.int32)
+                     for w in range(SKETCH_WORDS))
+        n, m = some.n_shingles.to_numpy()[:, None], y.n_shingles.to_numpy()[None, :]
+        near = (((100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * (n + m))
+                & (100 * np.minimum(n, m) >= SIMILAR_PERCENT * np.maximum(n, m))
+                & (some.root.to_numpy()[:, None] != y.root.to_numpy()[None, :]))
+        a, b = np.nonzero(near)
+        found.append(pd.DataFrame({"a": some.node.to_numpy()[a], "b": y.node.to_numpy()[b]}))
+    return pd.concat(found)
+
+
+def _still_apart(rows: DataFrame, roots: DataFrame, nodes: DataFrame, few: int = 32, block: int = 1000) -> DataFrame:
+    """Pairs (a, b) of texts that share a key but no group.
+
+    Keys of up to ``few`` texts are joined with themselves. Larger ones are cut into blocks, and
+    each pair of blocks is compared by sketches in one task, which returns only what may be near.
+    """
+    placed = (rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    mixed = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("r0"), F.max("root").alias("r1"))
+             .where("r0 < r1").select("key", "n"))
+    placed = placed.join(mixed, "key").checkpoint()
+    small = placed.where(F.col("n") <= few).select("key", "node", "root")
+    pairs = (small.withColumnRenamed("node", "a")
+             .join(small.select("key", F.col("node").alias("b"), F.col("root").alias("root_b")), "key")
+             .where("a < b and root <> root_b").select("a", "b"))
+
+    large = placed.where(F.col("n") > few).join(nodes.select("node", "n_shingles", "sketch"), "node")
+    blocks = F.ceil(F.col("n") / block)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    large = (large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root",
+                     "n_shingles", "sketch", (F.col("own") > F.col("other")).cast("int").alias("part")))
+    near = large.groupBy("key", "i", "j").applyInPandas(lambda rows: _close(rows, block // 4), "a long, b long")
+    return pairs.unionAll(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -165,29 +281,31 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    frequent = frequent_shingles(docs)
     folder = work_dir(spark, "sketches", new_run_id())
     (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-     .mapInPandas(_sketches, SKETCH_SCHEMA).write.parquet(folder))
+     .mapInPandas(lambda batches: _sketches(batches, frequent), SKETCH_SCHEMA).write.parquet(folder))
     sketches = spark.read.parquet(folder)
-
-    keyed = sketches.dropDuplicates(["node"]).select("node", F.explode("keys").alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("key", "low"))
-    met = keyed.join(shared, "key").select("key", "node", "low").checkpoint()
-
-    # each text first tries the one it shares most keys with; that settles most groups
-    tries = (met.where("node <> low").groupBy("node", "low").agg(F.count("*").alias("n"))
-             .groupBy("node").agg(F.max_by("low", "n").alias("low")))
-    links = _linked(tries.select(F.col("node").alias("a"), F.col("low").alias("b")), sketches, docs).checkpoint()
-    roots = components(links)
-    # then the texts that share a key and are still apart
-    placed = (met.select("key", "node").join(roots, "node", "left")
-              .select("key", "node", F.coalesce("root", "node").alias("root")))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
-    placed = placed.join(mixed.select("key"), "key", "left_semi")
-    other = placed.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    apart = placed.join(other, "key").where("node < b and root <> root_b").select(F.col("node").alias("a"), "b")
-    roots = components(links.unionAll(_linked(apart.distinct().checkpoint(), sketches, docs)))
+    nodes = (sketches.where("node is not null").groupBy("node", "n_shingles", "sketch")
+             .agg(F.min("text_hash").alias("text_hash")).checkpoint())
+
+    # sorting by key and node splits even the key of a very large group over many tasks
+    met = (sketches.select("node", F.explode_outer("keys").alias("key")).where("key is not null")
+           .repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+           .mapInPandas(_met, "key long, node long").distinct().checkpoint())
+    # the text whose keys most others share is the likeliest original of its copies
+    sizes = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    rank = met.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("rank"))
+    open_rows = met.join(sizes.select("key"), "key", "left_semi").join(rank, "node").select("key", "node", "rank")
+
+    # first all texts of a key against its highest-ranking one, which settles most groups
+    top = open_rows.groupBy("key").agg(F.max(F.struct("rank", "node")).alias("top"))
+    tries = (open_rows.join(top, "key").where("node <> top.node")
+             .select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct())
+    links = _linked(tries, nodes, docs).checkpoint()
+    # then all texts that share a key and are still in different groups
+    rest = _linked(_still_apart(open_rows.select("key", "node"), components(links), nodes), nodes, docs)
+    roots = components(links.unionAll(rest).checkpoint())
 
     rows = (sketches.select("doc_id", "text_hash", "n_shingles", "node").join(roots, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
