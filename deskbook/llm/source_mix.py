@@ -113,8 +113,9 @@ def mix_plan(sizes: DataFrame) -> DataFrame:
     cuts = hash_thresholds(sizes, targets.select(
         "source", (F.col("target") - F.col("rounds") * F.col("source_size")).alias("budget")))
     cuts = cuts.withColumnRenamed("source", "cut_source")
+    # a source without words has no boundary
     return (targets.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-            .drop("cut_source").checkpoint())
+            .drop("cut_source").fillna(0, "threshold").checkpoint())
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
