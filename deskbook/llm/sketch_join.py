@@ -23,6 +23,7 @@ SHINGLE = 5          # words
 SIMILAR_PERCENT = 80
 SKETCH_WORDS = 8     # of 64 bits, to rule out candidates without their texts
 FREQUENT_SHARE = 0.002  # shingles in more than this share of all texts make poor keys
+FILTER_BITS = 26     # of a hash, to leave texts out of an exchange: a table of 8 MB at most
 FILL = 0.7           # segments per shingle of the smallest text in a size band
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -204,6 +205,18 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _likely_in(texts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Those of ``texts`` whose text_hash is in ``hashes``, and a few more. A bitmap of fixed size decides,
+    so that the other texts need not move."""
+    place = F.pmod("text_hash", F.lit(1 << FILTER_BITS))
+    bitmaps = (hashes.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+               .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumns({"bucket": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)})
+            .join(F.broadcast(bitmaps), "bucket")
+            .where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets reach the threshold. The sketches rule out most
     others; the rest are compared on their full sets."""
@@ -217,9 +230,9 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                         & ((100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * both))
             .select("a", "b").checkpoint())
 
-    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").checkpoint()
     # equal texts would each bring the same set
-    sets = (docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    sets = (_likely_in(docs.select(F.xxhash64("text").alias("text_hash"), "text"), wanted)
             .join(wanted.select("node", "text_hash"), "text_hash").select("node", "text").distinct()
             .select("node", _shingles("text").alias("set")).checkpoint())
     compared = (near.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")

@@ -85,3 +85,12 @@ def test_one_of_each_keeps_all_columns_and_texts_without_words(spark):
 
 def test_no_rows(spark):
     assert grouped(spark, []) == []
+
+
+def test_bitmap_lets_all_wanted_texts_through(spark):
+    texts = spark.range(-3000, 3000).selectExpr("xxhash64(id) AS text_hash", "id").unionAll(
+        spark.range(3).selectExpr("id * 67108864 AS text_hash", "id + 5000 AS id"))
+    wanted = texts.where("id % 10 = 0 or id >= 5000").checkpoint()
+    got = {r.id for r in sketch_join._likely_in(texts, wanted).collect()}
+    assert {r.id for r in wanted.collect()} <= got
+    assert len(got) < 700
