@@ -68,14 +68,14 @@ def measure(docs: DataFrame) -> DataFrame:
         "_words": words(F.col("text")),
         "_lines": F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
     })
-    return d.select(
-        *kept,
+    # as a generated row, or a filter on the measures would compute them again for each use
+    return d.select(*kept, F.inline_outer(F.array(F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
-        F.regexp_count(text, F.lit("!")).cast("long").alias("n_marks"))
+        F.regexp_count(text, F.lit("!")).cast("long").alias("n_marks")))))
 
 
 def base_failed() -> Column:
