@@ -165,8 +165,9 @@ def total_cost() -> Column:
 
 
 def trade_costs(fills: DataFrame) -> DataFrame:
-    return distinct_fills(fills).select("trade_id", "order_id", trade_value().alias("trade_value"),
-                                        total_cost().alias("total_cost"))
+    used = fills.select("trade_id", "order_id", "quantity", "price", "commission", "tax", "other_charges")
+    return distinct_fills(used).select("trade_id", "order_id", trade_value().alias("trade_value"),
+                                       total_cost().alias("total_cost"))
 
 
 def _day_window(df: DataFrame, c: str, date_from, date_to) -> DataFrame:

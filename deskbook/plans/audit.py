@@ -338,20 +338,17 @@ def ingest_audit_trail(spark: SparkSession, data_dir: str,
     quarantine = CommittedStore(spark, root + "_quarantine")
     key = "ingest-" + input_fingerprint(spark, src)
     if not store.is_committed(key):
-        stored = store.read()
-        if stored is None:
-            new = good
-        else:
-            # copies share ts, hence month: compare ids only within the months
-            # this delivery touches (a set bounded by the calendar), so the
-            # month-partitioned store is pruned instead of read whole
-            months = F.broadcast(good.select("month").distinct())
-            seen = stored.select("month", "id").join(months, "month", "left_semi")
-            new = good.join(seen, ["month", "id"], "left_anti")
+        # copies share ts, hence month: compare ids only within the months
+        # this delivery touches (a set bounded by the calendar), so the
+        # month-partitioned store is pruned instead of read whole
+        months = F.broadcast(good.select("month").distinct())
+        seen = store.read(good.schema).select("month", "id").join(months, "month", "left_semi")
+        new = good.join(seen, ["month", "id"], "left_anti")
         store.commit(new, key, ["month"])
     if not quarantine.is_committed(key):
         quarantine.commit(tagged.where(F.col("reason").isNotNull()), key)
-    return (store.read().join(good.select("id"), "id", "left_semi").select(*INGEST_COLUMNS))
+    return (store.read(good.schema).join(good.select("month", "id"), ["month", "id"], "left_semi")
+            .select(*INGEST_COLUMNS))
 
 
 INGEST_AUDIT_TRAIL_SQL = """
@@ -385,9 +382,7 @@ WITH b AS (
     AND NOT (starts_with(path, '/static/') OR starts_with(path, '/media/')
              OR starts_with(path, '/admin/jsi18n/') OR starts_with(path, '/__debug__/'))),
 m AS (SELECT *, coalesce(parts[1], 'unknown') AS module,
-             regexp_replace(coalesce(parts[1], 'unknown'), 's+$', '') AS noun,
-             coalesce(substring(list_filter(parts, lambda x: length(x) = 36
-                                                   AND contains(x, '-'))[1], 1, 8), 'record') AS rec
+             list_filter(parts, lambda x: length(x) = 36 AND contains(x, '-'))[1] AS record
       FROM b WHERE action IS NOT NULL)
 SELECT ts, username, action,
        CASE WHEN contains(path, '/orders/') THEN 'orders'
@@ -396,15 +391,7 @@ SELECT ts, username, action,
             WHEN contains(path, '/udf/') THEN 'udf'
             WHEN contains(path, '/accounts/') OR contains(path, '/login') OR contains(path, '/logout')
               THEN 'accounts' ELSE 'system' END AS category,
-       CASE WHEN contains(path, '/login') THEN 'User logged in'
-            WHEN contains(path, '/logout') THEN 'User logged out'
-            WHEN contains(path, 'create') THEN 'Created new ' || noun || ' record'
-            WHEN contains(path, 'edit') THEN 'Edited ' || noun || ' ' || rec
-            WHEN contains(path, 'delete') THEN 'Deleted ' || noun || ' ' || rec
-            WHEN contains(path, 'submit') THEN 'Submitted ' || noun || ' ' || rec || ' for approval'
-            WHEN contains(path, 'approve') THEN 'Approved ' || noun || ' ' || rec
-            WHEN contains(path, 'reject') THEN 'Rejected ' || noun || ' ' || rec
-            ELSE method || ' ' || module END AS description,
+       lower(action) || ' on ' || module || coalesce(' ' || record, '') AS description,
        coalesce(substring(CASE WHEN forwarded_for IS NOT NULL AND forwarded_for <> ''
                                THEN split_part(forwarded_for, ',', 1) ELSE remote_addr END, 1, 45),
                 '') AS ip_address,

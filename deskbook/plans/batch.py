@@ -51,9 +51,9 @@ BATCH_INPUTS = ["audit_trail", "workflow_commands", "portfolios", "trade_orders"
                 "group_rights"]
 
 
-def _stage_counts(spark: SparkSession, stage: str, data_dir: str, root: str) -> DataFrame:
+def _stage_counts(spark: SparkSession, stage: str, data_dir: str, tables: str) -> DataFrame:
     if stage == "ingest_audit_trail":
-        n = audit.ingest_audit_trail(spark, data_dir, store_root=f"{root}/audit_store").count()
+        n = audit.ingest_audit_trail(spark, data_dir, store_root=f"{tables}/audit_store").count()
         rows = [("audit_loaded", n)]
     elif stage in ("portfolio_commands", "order_commands"):
         job = workflow.portfolio_commands if stage == "portfolio_commands" \
@@ -69,7 +69,7 @@ def _stage_counts(spark: SparkSession, stage: str, data_dir: str, root: str) ->
         rows = [("field_values_merged", c["m"]), ("field_values_rejected", c["e"])]
     else:
         n = valuation.snapshot_positions(spark, data_dir,
-                                         positions_path=f"{root}/positions").count()
+                                         positions_path=f"{tables}/positions").count()
         rows = [("positions_written", n)]
     return spark.createDataFrame(rows, "stage string, row_count bigint")
 
@@ -85,12 +85,13 @@ def end_of_day_batch(spark: SparkSession, data_dir: str, batch_root: str | None
     nothing after it runs. ``stop_after`` ends the run early after a stage.
     """
     fp = input_fingerprint(spark, *[table_path(data_dir, t) for t in BATCH_INPUTS])
-    root = batch_root or work_dir(spark, "batch", data_namespace(data_dir), fp)
-    marks = CommittedStore(spark, f"{root}/stages")
+    # every night adds to the same tables; only the stage markers belong to one input
+    tables = batch_root or work_dir(spark, "batch", data_namespace(data_dir))
+    marks = CommittedStore(spark, f"{tables}/stages/{fp}")
     for i, stage in enumerate(BATCH_STAGES):
         key = f"{i}-{stage}"
         if not marks.is_committed(key):
-            marks.commit(_stage_counts(spark, stage, data_dir, root), key)
+            marks.commit(_stage_counts(spark, stage, data_dir, tables), key)
         if stage == stop_after:
             break
     return marks.read(schema=None)

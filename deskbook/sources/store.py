@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -116,7 +117,8 @@ class CommittedStore:
         return out
 
     def read(self, schema: StructType | None = None) -> DataFrame | None:
-        """All committed batches as one frame (None when nothing is committed)."""
+        """All committed batches as one frame (None when nothing is committed). Each batch is
+        read by itself, as batches may be partitioned. With ``schema``, batches may be empty."""
         paths = self.paths()
         if not paths:
             if schema is None:
@@ -125,7 +127,7 @@ class CommittedStore:
         r = self.spark.read
         if schema is not None:
             r = r.schema(schema)
-        return r.option("mergeSchema", "false").parquet(*paths)
+        return reduce(DataFrame.unionByName, [r.parquet(p) for p in paths])
 
     def read_batch(self, key: str) -> DataFrame | None:
         path = self.committed_path(key)

@@ -86,3 +86,17 @@ def test_ingest_rerun_adds_nothing(spark, odd, tmp_path):
 def test_strict_request_rules_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(P.audit_from_requests_strict(spark, d), duck(d), P.AUDIT_FROM_REQUESTS_STRICT_SQL)
+
+
+def test_deliveries_with_shared_ids_give_one_row_per_id(spark, odd, tmp_path):
+    log = spark.read.parquet(f"{odd}/audit_trail.parquet")
+    ids = log.select("id").distinct().orderBy("id")
+    low, mid = (r.id for r in ids.collect()[ids.count() // 3::ids.count() // 3][:2])
+    root = str(tmp_path / "store")
+    # the third delivery brings nothing new
+    for name, part in (("a", log.where(log.id <= mid)), ("b", log.where(log.id > low)), ("c", log.where(log.id <= low))):
+        part.write.parquet(f"{tmp_path}/{name}/audit_trail.parquet")
+        P.ingest_audit_trail(spark, f"{tmp_path}/{name}", store_root=root)
+    whole = P.ingest_audit_trail(spark, odd, store_root=str(tmp_path / "whole"))
+    stored = P.CommittedStore(spark, root).read(whole.schema)
+    assert sorted(r.id for r in stored.collect()) == sorted(r.id for r in whole.collect())
