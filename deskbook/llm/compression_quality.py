@@ -67,6 +67,14 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(float(v) for v in w)
 
 
+def sample_labels(labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """At most 2 * ``sample_texts`` of the labels (doc_id, quality) of each kind, in the order of a hash of
+    the id. So few ids can go to where the texts are."""
+    good, bad = (labels.where(F.col("quality") == kind).select("doc_id", "quality").distinct()
+                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample_texts) for kind in (1, 0))
+    return good.unionAll(bad)
+
+
 def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> QualityModel | None:
     """Fit on a bounded sample of ``labelled`` (text, quality: 1 good, 0 bad).
 
@@ -122,6 +130,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that the held-out documents had no part in."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    model = fit(docs.join(labels, "doc_id"))
+    model = fit(docs.join(F.broadcast(sample_labels(labels)), "doc_id"))
     out = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text"), model).alias("score"))
     return out.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
