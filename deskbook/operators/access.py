@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import blank, display_name, full_name
@@ -215,19 +215,13 @@ def access_denied(matrix: DataFrame) -> DataFrame:
     return matrix.where(~F.col("allowed"))
 
 
-def user_codes(members: DataFrame, rights: DataFrame) -> DataFrame:
-    """Per user, the sorted array of permission codes held (at most 45)."""
-    eff = effective_permissions(members, rights)
-    return eff.groupBy("user_id").agg(F.array_sort(F.collect_set("code")).alias("codes"))
-
-
-def has_any_permission(checks: DataFrame, members: DataFrame, rights: DataFrame) -> DataFrame:
-    """``checks`` (check_id, user_id, codes array): true when the user holds
-    any of the listed codes."""
-    held = user_codes(members, rights).withColumnRenamed("codes", "_held")
-    return checks.join(held, "user_id", "left").select(
-        *checks.columns,
-        F.coalesce(F.arrays_overlap(F.col("codes"), F.col("_held")), F.lit(False)).alias("allowed"))
+def has_any_permission(users: DataFrame, members: DataFrame, rights: DataFrame,
+                       codes: list[str]) -> DataFrame:
+    """Per user, whether they hold any of the permission ``codes``, such as approve_order."""
+    held = (effective_permissions(members, rights).where(F.col("code").isin(*codes))
+            .select("user_id").distinct().withColumn("_held", F.lit(True)))
+    return users.select("user_id").join(held, "user_id", "left").select(
+        "user_id", F.coalesce("_held", F.lit(False)).alias("allowed"))
 
 
 def has_any_role(checks: DataFrame, users: DataFrame, members: DataFrame) -> DataFrame:

@@ -228,28 +228,20 @@ def unique_breaches(values: DataFrame, defs: DataFrame) -> DataFrame:
             .where(F.col("entities") > 1))
 
 
-def value_history(values: DataFrame, defs: DataFrame, users: DataFrame,
+def value_history(history: DataFrame, defs: DataFrame, users: DataFrame,
                   entity_type: str | None = None, entity_id: int | None = None) -> DataFrame:
-    """Change history of values: each stored row is a version of its key;
-    the first is a CREATE, later ones UPDATEs with the previous text."""
-    v = values
+    """Recorded changes of values, newest first, with field and actor names; changes of unknown
+    fields stay."""
+    h = history.where(F.col("kind") == "FIELD_VALUE")
     if given(entity_type):
-        v = v.where(F.col("entity_type") == entity_type)
+        h = h.where(F.col("entity_type") == entity_type)
     if entity_id is not None:
-        v = v.where(F.col("entity_id") == entity_id)
-    txt = v.select("udf_id", "entity_type", "entity_id", "updated_at", "updated_by",
-                   value_text().alias("new_value"))
-    w = Window.partitionBy("udf_id", "entity_type", "entity_id").orderBy("updated_at", "new_value")
-    hist = txt.select("*", F.lag("new_value").over(w).alias("old_value"),
-                      F.row_number().over(w).alias("_n"))
-    d = defs.select("udf_id", "field_name")
-    u = users.select(F.col("user_id").alias("updated_by"), F.col("username").alias("changed_by"))
-    return (hist.join(d, "udf_id", "left").join(u, "updated_by", "left")
-            .select("udf_id", "field_name", "entity_type", "entity_id",
-                    F.when(F.col("_n") == 1, "CREATE").otherwise("UPDATE").alias("action"),
-                    "old_value", "new_value", "updated_by", "changed_by",
-                    F.col("updated_at").alias("changed_at"))
-            .orderBy(F.col("changed_at").desc(), "udf_id", "entity_type", "entity_id"))
+        h = h.where(F.col("entity_id") == entity_id)
+    u = users.select(F.col("user_id").alias("changed_by"), F.col("username").alias("actor_name"))
+    return (h.join(defs.select("udf_id", "field_name"), "udf_id", "left").join(u, "changed_by", "left")
+            .select("history_id", "udf_id", "field_name", "entity_type", "entity_id", "action",
+                    "old_value", "new_value", "changed_by", "actor_name", "changed_at")
+            .orderBy(F.col("changed_at").desc(), F.col("history_id").desc()))
 
 
 def export_definition_rows(defs: DataFrame) -> DataFrame:
@@ -336,78 +328,134 @@ def purge_values(values: DataFrame, defs: DataFrame, def_rows: int | None = None
     return {"deleted": history, "remaining": remaining}
 
 
-# Commands a definition batch may carry.
-DEFINITION_ACTIONS = ["CREATE", "UPDATE", "DELETE"]
-# Definition attributes an update may change.
-UPDATABLE_DEFINITION_FIELDS = ["label", "description", "field_type", "entity_type",
-                               "is_required", "is_unique", "default_value", "max_length",
-                               "display_order", "group_name", "min_value", "max_value"]
-
-
-def apply_definition_commands(defs: DataFrame, commands: DataFrame) -> dict[str, DataFrame]:
-    """Create, update and soft-delete definitions in batch.
-
-    ``commands``: (command_id, action, field_name, changes map<string,string>,
-    ts). Per field name, commands apply in command_id order; CREATE needs an
-    unused name, UPDATE and DELETE an existing one. UPDATE writes change text
-    ``f: old -> new`` for the fields it changes and the updated definition is
-    checked again by ``definition_checks``; DELETE sets is_active false.
-    Returns ``results`` and the new ``definitions``.
+# Definition attributes an update may change; others that it names are ignored.
+EDITABLE_ATTRIBUTES = ["label", "description", "is_required", "is_unique", "default_value",
+                       "dropdown_options", "min_value", "max_value", "max_length", "display_order",
+                       "group_name", "is_active"]
+# Attributes fixed when the field is created.
+FIXED_ATTRIBUTES = ["field_type", "entity_type"]
+ATTRIBUTES = EDITABLE_ATTRIBUTES + FIXED_ATTRIBUTES
+# What a new field has where its command is silent.
+NEW_FIELD = {"description": "", "is_required": "false", "is_unique": "false", "display_order": "0",
+             "group_name": "", "is_active": "true"}
+DEFINITION_RESULT = ("array<struct<command_id:bigint,action:string,accepted:boolean,reason:string,"
+                     "changes_text:string>>")
+_TEXT_MAP = "map<string,string>"
+
+
+def _attribute_texts(defs: DataFrame) -> Column:
+    """A definition's attributes as a map of texts; options as a JSON list."""
+    parts = [x for f in ATTRIBUTES for x in (F.lit(f), F.to_json(f) if f == "dropdown_options"
+                                             else F.col(f).cast("string"))]
+    return F.create_map(*parts)
+
+
+def _normal_text(defs: DataFrame, name: Column, text: Column) -> Column:
+    """A requested value in the form that ``_attribute_texts`` gives; NULL if it can't be read."""
+    out = F.when(name == "dropdown_options", F.to_json(parse_options(text)))
+    for f in ATTRIBUTES:
+        kind = defs.schema[f].dataType.simpleString()
+        if kind != "string" and f != "dropdown_options":
+            out = out.when(name == f, F.trim(text).try_cast(kind).cast("string"))
+    return out.otherwise(text)
+
+
+def _definition_step(acc: Column, x: Column) -> Column:
+    """The state after one command, with its verdict added."""
+    old, action, asked = acc["attributes"], x["action"], x["changes"]
+    create, update, delete = action == "CREATE", action == "UPDATE", action == "DELETE"
+    given_now = F.map_filter(asked, lambda k, v: create | k.isin(*EDITABLE_ATTRIBUTES))
+    base = F.when(create, F.create_map(*[F.lit(t) for kv in NEW_FIELD.items() for t in kv])) \
+        .when(delete, F.map_filter(old, lambda k, v: k != "is_active")).otherwise(old)
+    change = F.when(delete, F.create_map(F.lit("is_active"), F.lit("false"))).otherwise(given_now)
+    wanted = F.map_zip_with(base, change,
+                            lambda k, a, b: F.when(F.map_contains_key(change, k), b).otherwise(a))
+
+    def decide(new: Column) -> Column:
+        def number(f: str) -> Column:
+            return new[f].try_cast("decimal(20,6)")
+
+        def unknown(f: str, allowed: list[str]) -> Column:
+            return ~F.coalesce(new[f].isin(*allowed), F.lit(False))
+
+        empty = F.coalesce(new["dropdown_options"], F.lit("[]")) == "[]"
+        reason = (F.when(~F.coalesce(create | update | delete, F.lit(False)), "unknown action")
+                  .when(create & acc["exists"], "field name in use")
+                  .when(~create & ~acc["exists"], "no such field")
+                  .when(delete, F.lit(None).cast("string"))
+                  .when(x["unreadable"], "value of the wrong type")
+                  .when(blank(new["label"]), "label is missing")
+                  .when(unknown("field_type", FIELD_TYPES), "unknown field type")
+                  .when(unknown("entity_type", ENTITY_TYPES), "unknown entity type")
+                  .when(new["field_type"].isin(*LIST_TYPES) & empty, "options are missing")
+                  .when(number("min_value") > number("max_value"), "minimum above maximum"))
+        none = F.lit("None")
+        text = F.array_join(F.filter(F.array(*[
+            F.when(~new[f].eqNullSafe(old[f]),
+                   F.concat(F.lit(f"{f}: "), F.coalesce(old[f], none), F.lit(" -> "),
+                            F.coalesce(new[f], none))) for f in EDITABLE_ATTRIBUTES]),
+            lambda c: c.isNotNull()), "; ")
+        return F.struct(new.alias("new"), reason.alias("reason"), text.alias("text"))
+
+    def apply(d: Column) -> Column:
+        ok = d["reason"].isNull()
+        verdict = F.struct(x["command_id"].alias("command_id"), action.alias("action"), ok.alias("accepted"),
+                           d["reason"].alias("reason"), F.when(ok & update, d["text"]).alias("changes_text"))
+        return F.struct(
+            (acc["exists"] | ok).alias("exists"),
+            F.when(ok, d["new"]).otherwise(old).alias("attributes"),
+            F.when(ok & create, x["ts"]).otherwise(acc["created_at"]).alias("created_at"),
+            F.when(ok, x["ts"]).otherwise(acc["updated_at"]).alias("updated_at"),
+            F.concat(acc["results"], F.array(verdict).cast(DEFINITION_RESULT)).alias("results"))
+
+    # one-element transforms bind a value once for the expressions that use it
+    return F.element_at(F.transform(F.transform(F.array(wanted), decide), apply), 1)
+
+
+def apply_definition_commands(defs: DataFrame, static: DataFrame) -> dict[str, DataFrame]:
+    """Create, update and soft-delete field definitions by the delivered commands.
+
+    The commands of a field name apply by time, ties by record_id, each to the definition that the
+    accepted ones before it left. A command is refused when the definition would break a rule.
+    Definitions are configuration, so the commands of one name fit into one row. Returns
+    ``results``, one row per command, and the new ``definitions``.
     """
-    cur = defs.select("field_name", F.lit(True).alias("_exists"),
-                      *[F.col(c).cast("string").alias(f"o_{c}") for c in UPDATABLE_DEFINITION_FIELDS])
-    cur = cur.dropDuplicates(["field_name"])
-    c = commands.join(cur, "field_name", "left")
-    w = Window.partitionBy("field_name").orderBy("command_id")
-    c = c.withColumn("_first_create", F.min(F.when(F.col("action") == "CREATE", F.col("command_id")))
-                     .over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    exists_now = F.col("_exists").isNotNull() | (
-        F.col("_first_create").isNotNull() & (F.col("_first_create") < F.col("command_id")))
-    ok = (F.when(F.col("action") == "CREATE",
-                 F.col("_exists").isNull() & (F.col("_first_create") == F.col("command_id")))
-          .when(F.col("action").isin("UPDATE", "DELETE"), exists_now)
-          .otherwise(F.lit(False)))
-    parts = []
-    for f in UPDATABLE_DEFINITION_FIELDS:
-        new = F.col("changes")[f]
-        old = F.col(f"o_{f}")
-        ch = F.coalesce(F.map_contains_key("changes", F.lit(f)), F.lit(False)) & ~old.eqNullSafe(new)
-        parts.append(F.when(ch, F.concat(F.lit(f"{f}: "), F.coalesce(old, F.lit("None")),
-                                         F.lit(" -> "), F.coalesce(new, F.lit("None")))))
-    text = F.array_join(F.filter(F.array(*parts), lambda x: x.isNotNull()), "; ")
-    results = c.select("command_id", "field_name", "action", ok.alias("accepted"),
-                       F.when(ok & (F.col("action") == "UPDATE"), text).alias("changes_text"),
-                       F.when(~ok, F.when(~F.col("action").isin(*DEFINITION_ACTIONS),
-                                          "unknown action")
-                              .when(F.col("action") == "CREATE", "field name in use")
-                              .otherwise("no such field")).alias("reason"))
-    upd = (c.where(ok & F.col("action").isin("UPDATE", "DELETE"))
-           .groupBy("field_name")
-           .agg(F.max_by(F.col("changes"), F.when(F.col("action") == "UPDATE",
-                                                  F.col("command_id"))).alias("_ch"),
-                F.max(F.when(F.col("action") == "DELETE", 1).otherwise(0)).alias("_del")))
-    d2 = defs.join(upd, "field_name", "left")
-    out_cols = []
-    for f in defs.columns:
-        if f in UPDATABLE_DEFINITION_FIELDS:
-            nv = F.col("_ch")[f]
-            out_cols.append(F.when(nv.isNotNull(), F.trim(nv).try_cast(defs.schema[f].dataType))
-                            .otherwise(F.col(f)).alias(f))
-        elif f == "is_active":
-            out_cols.append(F.when(F.col("_del") == 1, F.lit(False)).otherwise(F.col(f)).alias(f))
-        else:
-            out_cols.append(F.col(f))
-    updated = d2.select(*out_cols)
-    created = (c.where(ok & (F.col("action") == "CREATE"))
-               .select(*[(F.abs(F.xxhash64("field_name")) if f == "udf_id"
-                          else F.col("field_name") if f == "field_name"
-                          else F.lit(True) if f == "is_active"
-                          else F.col("ts") if f in ("created_at", "updated_at")
-                          else F.trim(F.col("changes")[f]).try_cast(defs.schema[f].dataType)
-                          if f not in ("dropdown_options",)
-                          else F.split(F.col("changes")[f], ",")).cast(defs.schema[f].dataType)
-                         .alias(f) for f in defs.columns]))
-    return {"results": results, "definitions": updated.unionByName(created)}
+    changes = F.coalesce("changes", F.create_map().cast(_TEXT_MAP))
+    normal = F.transform_values(changes, lambda k, v: _normal_text(defs, k, v))
+    unreadable = F.size(F.map_filter(F.map_zip_with(changes, normal, lambda k, a, b: ~blank(a) & b.isNull()),
+                                     lambda k, lost: lost)) > 0
+    command = F.struct(F.col("updated_at").alias("ts"), F.col("record_id").alias("command_id"), "action",
+                       normal.alias("changes"), unreadable.alias("unreadable"))
+
+    def by_time(a: Column, b: Column) -> Column:
+        x, y = F.struct(a["ts"], a["command_id"]), F.struct(b["ts"], b["command_id"])
+        return F.when(x < y, -1).when(x > y, 1).otherwise(0)
+
+    batches = (static.where(F.col("kind") == "FIELD_COMMAND").groupBy(F.col("code").alias("field_name"))
+               .agg(F.array_sort(F.collect_list(command), by_time).alias("commands")))
+    state = F.struct(F.lit(True).alias("exists"), _attribute_texts(defs).alias("attributes"), "created_at",
+                     "updated_at")
+    current = defs.groupBy("field_name").agg(F.min_by(F.struct("udf_id", state.alias("s")), "udf_id").alias("d"))
+    s = F.col("d.s")
+    start = F.struct(F.coalesce(s["exists"], F.lit(False)).alias("exists"),
+                     F.coalesce(s["attributes"], F.create_map().cast(_TEXT_MAP)).alias("attributes"),
+                     s["created_at"].alias("created_at"), s["updated_at"].alias("updated_at"),
+                     F.array().cast(DEFINITION_RESULT).alias("results"))
+    folded = (batches.join(current, "field_name", "left")
+              .select("field_name", F.coalesce("d.udf_id", F.abs(F.xxhash64("field_name"))).alias("udf_id"),
+                      F.aggregate("commands", start, _definition_step).alias("s")).checkpoint())
+    results = folded.select("field_name", F.inline("s.results")).select(
+        "command_id", "field_name", "action", "accepted", "reason", "changes_text")
+
+    def typed(f: str) -> Column:
+        text, kind = F.col("s.attributes")[f], defs.schema[f].dataType
+        return (F.from_json(text, "array<string>") if f == "dropdown_options" else text.try_cast(kind)).alias(f)
+
+    touched = folded.where("s.exists").select(*[
+        typed(f) if f in ATTRIBUTES else F.col(f"s.{f}") if f in ("created_at", "updated_at") else F.col(f)
+        for f in defs.columns])
+    return {"results": results,
+            "definitions": defs.join(touched, "udf_id", "left_anti").unionByName(touched)}
 
 
 TYPED_COLUMNS = ["value_text", "value_number", "value_date", "value_datetime", "value_boolean",
@@ -440,17 +488,18 @@ def set_typed_value(raw: DataFrame, defs: DataFrame, def_rows: int | None = None
         F.when((ft == "MULTI_SELECT") & is_json_list, v).alias("value_json"))
 
 
-def cf_value(values: DataFrame, defs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One field per requested key ``(udf_id, entity_type, entity_id)``: the
-    stored value's text when a row exists (even a NULL one), else the
-    field's default."""
-    latest = (values.groupBy(*VALUE_KEY)
-              .agg(F.max_by(value_text(), F.col("updated_at")).alias("stored"))
-              .withColumn("_has", F.lit(True)))
-    d = defs.select("udf_id", "default_value")
-    return (keys.join(latest, VALUE_KEY, "left").join(d, "udf_id", "left")
-            .select(*VALUE_KEY, F.when(F.col("_has").isNotNull(), F.col("stored"))
-                    .otherwise(F.col("default_value")).alias("value")))
+def cf_value(values: DataFrame, defs: DataFrame, udf_id: int) -> DataFrame:
+    """One custom field for every entity of its kind: the latest stored value (even a NULL one),
+    or the field's default where nothing is stored."""
+    one = defs.where(F.col("udf_id") == udf_id)
+    entity_type = one.select(F.max("entity_type")).scalar()
+    default = one.select(F.max("default_value")).scalar()
+    stored = F.when(F.col("udf_id") == udf_id, F.struct("updated_at", value_text().alias("text")))
+    per = (values.where(F.col("entity_type") == entity_type).groupBy("entity_id")
+           .agg(F.max(stored).alias("s")))
+    absent = F.col("s").isNull()
+    return per.select("entity_id", F.when(absent, default).otherwise(F.col("s.text")).alias("value"),
+                      absent.alias("is_default"))
 
 
 def parse_options(text: Column) -> Column:

@@ -373,19 +373,55 @@ def assign_order_numbers(commands: DataFrame, orders: DataFrame) -> DataFrame:
                       "first_ts")
 
 
-def order_stable_ids(commands: DataFrame) -> DataFrame:
-    """ORD-yyyyMMdd-XXXXXXXX from the request's first time and a hash of its id."""
-    new = new_order_requests(commands)
-    return new.select(
-        "object_id", "first_ts",
-        F.concat(F.lit("ORD-"), F.date_format("first_ts", "yyyyMMdd"), F.lit("-"),
-                 F.upper(F.substring(F.sha2(F.col("object_id"), 256), 1, 8))).alias("order_id"))
+def stable_id(prefix: Column, key: Column, first_ts: Column) -> Column:
+    """PREFIX-yyyyMMdd-XXXXXXXX from the key's first time and a hash of the key."""
+    return F.concat(prefix, F.lit("-"), F.date_format(first_ts, "yyyyMMdd"), F.lit("-"),
+                    F.upper(F.substring(F.sha2(key, 256), 1, 8)))
 
 
-def order_detail(orders: DataFrame, users: DataFrame, order_id: str) -> DataFrame:
-    """One order with every column and its maker and checker display names."""
-    one = orders.where(F.col("order_id") == order_id)
-    return one.join(actor_names(one, users), "order_id", "left")
+def order_stable_ids(commands: DataFrame) -> DataFrame:
+    """Stable ids of new orders."""
+    return new_order_requests(commands).select(
+        "object_id", "first_ts",
+        stable_id(F.lit("ORD"), F.col("object_id"), F.col("first_ts")).alias("order_id"))
+
+
+def record_stable_ids(commands: DataFrame, fills: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Stable ids of new portfolios (PF) and reports (RPT), of trades (TRD) and of ledger
+    transactions (TXN), each from the rows of its own key alone."""
+    created = commands.where((F.col("action") == "CREATE")
+                             & F.col("object_type").isin("PORTFOLIO", "REPORT"))
+    keys = created.select(
+        F.when(F.col("object_type") == "PORTFOLIO", "PF").otherwise("RPT").alias("prefix"),
+        F.col("object_id").alias("source_key"), "ts")
+    for prefix, rows, key, ts in (("TRD", fills, "trade_id", "executed_at"),
+                                  ("TXN", transactions, "transaction_id", "transaction_date")):
+        keys = keys.unionByName(rows.select(F.lit(prefix).alias("prefix"),
+                                            F.col(key).alias("source_key"), F.col(ts).alias("ts")))
+    first = keys.groupBy("prefix", "source_key").agg(F.min("ts").alias("first_ts"))
+    return first.select("*", stable_id(F.col("prefix"), F.col("source_key"), F.col("first_ts"))
+                        .alias("stable_id"))
+
+
+def order_detail(orders: DataFrame, portfolios: DataFrame, static: DataFrame, users: DataFrame,
+                 order_id: str | None = None) -> DataFrame:
+    """Orders (or one) with portfolio code, client, broker, maker and checker by name; unknown
+    ones are NULL. When counterparties share a code, the first delivered one names it."""
+    df = orders if order_id is None else orders.where(F.col("order_id") == order_id)
+    parties = (static.where(F.col("kind") == "COUNTERPARTY").groupBy("code")
+               .agg(F.min_by("name", "record_id").alias("name")))
+
+    def names(rows: DataFrame, key: str, name: str, to: str, alias: str) -> DataFrame:
+        return rows.select(F.col(key).alias(to), F.col(name).alias(alias))
+
+    return (df.join(names(portfolios, "portfolio_id", "code", "portfolio_id", "portfolio_code"),
+                    "portfolio_id", "left")
+            .join(names(parties, "code", "name", "client_id", "client_name"), "client_id", "left")
+            .join(names(parties, "code", "name", "broker_code", "broker_name"), "broker_code", "left")
+            .join(names(users, "user_id", "username", "created_by", "maker"), "created_by", "left")
+            .join(names(users, "user_id", "username", "approved_by", "checker"), "approved_by", "left")
+            .select("order_id", "status", "symbol", "side", "order_type", "quantity", "price",
+                    "portfolio_code", "client_name", "broker_name", "maker", "checker", "created_at"))
 
 
 def broker_activity(orders: DataFrame, fills: DataFrame) -> DataFrame:

@@ -207,30 +207,27 @@ def portfolio_action_flags(portfolios: DataFrame, users: DataFrame, members: Dat
                              pend.alias("can_reject"))
 
 
-def portfolio_history(portfolios: DataFrame, users: DataFrame,
+def editable_portfolios(portfolios: DataFrame, users: DataFrame) -> DataFrame:
+    """Drafts and rejected portfolios, which their creators may still edit, with the reviewer's
+    comment."""
+    return (portfolios.where(F.col("status").isin("DRAFT", "REJECTED"))
+            .join(_names(users, "created_by", "editor"), "created_by", "left")
+            .select("portfolio_id", "code", "name", "status", "editor", "review_comments",
+                    "updated_at"))
+
+
+def portfolio_history(history: DataFrame, portfolios: DataFrame, users: DataFrame,
                       portfolio_id: int | None = None) -> DataFrame:
-    """History entries recorded on each portfolio row (created, submitted,
-    reviewed, last updated), newest first, with the acting user's name."""
-    df = portfolios if portfolio_id is None else portfolios.where(
-        F.col("portfolio_id") == portfolio_id)
-    review = F.when(F.col("status").isin("REJECTED"), "REJECTED").otherwise("REVIEWED")
-
-    def entry(event, at, actor, note):
-        return F.struct(event.alias("event"), at.alias("at"), actor.cast("long").alias("actor"),
-                        note.cast("string").alias("note"))
-
-    entries = F.array(
-        entry(F.lit("CREATED"), F.col("created_at"), F.col("created_by"), F.lit(None)),
-        entry(F.lit("SUBMITTED"), F.col("submitted_for_approval_at"), F.col("submitted_by"),
-              F.lit(None)),
-        entry(review, F.col("reviewed_at"), F.col("reviewed_by"), F.col("review_comments")),
-        entry(F.lit("UPDATED"), F.col("updated_at"), F.lit(None), F.col("status")))
-    long = df.select("portfolio_id", "code", F.explode(entries).alias("e")).select(
-        "portfolio_id", "code", "e.event", "e.at", "e.actor", "e.note").where(
-        F.col("at").isNotNull())
-    return (long.join(_names(users, "actor", "actor_name"), "actor", "left")
-            .select("portfolio_id", "code", "event", "at", "actor", "actor_name", "note")
-            .orderBy(F.col("at").desc(), "portfolio_id", "event"))
+    """Recorded changes of portfolios (or of one), newest first, with the acting user's name."""
+    df = history.where(F.col("kind") == "PORTFOLIO")
+    if portfolio_id is not None:
+        df = df.where(F.col("entity_id") == portfolio_id)
+    return (df.withColumnRenamed("entity_id", "portfolio_id")
+            .join(portfolios.select("portfolio_id", "code"), "portfolio_id", "left")
+            .join(_names(users, "changed_by", "actor_name"), "changed_by", "left")
+            .select("history_id", "portfolio_id", "code", "action", "status", "changes", "comments",
+                    "changed_by", "actor_name", "changed_at")
+            .orderBy(F.col("changed_at").desc(), F.col("history_id").desc()))
 
 
 def portfolio_checks(portfolios: DataFrame, holdings: DataFrame) -> DataFrame:

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from deskbook.functions.columns import contains_ci, given, like_ci
 
-CURRENCY_CODE_PATTERN = r"^[A-Z]{3}$"    # ISO 4217: three capital letters
-COUNTERPARTY_TYPES = ["BANK", "BROKER", "CORPORATE", "INSTITUTIONAL"]
+CURRENCY_CODE_PATTERN = r"^[A-Z]{3}\z"    # ISO 4217: three capital letters
+# Values that a counterparty may carry.
+COUNTERPARTY_TYPES = ["BANK", "BROKER", "CORPORATE", "INDIVIDUAL", "INSTITUTIONAL", "GOVERNMENT"]
+COUNTERPARTY_STATUSES = ["ACTIVE", "INACTIVE", "SUSPENDED", "CLOSED"]
+RISK_CATEGORIES = ["LOW", "MEDIUM", "HIGH"]
 
 
 def countries(nation: DataFrame, region: DataFrame) -> DataFrame:
@@ -30,12 +33,14 @@ def country_list(nation: DataFrame, region: DataFrame, search: str | None = None
     return df.select("code", "name", "region").orderBy("code")
 
 
-def sync_reference(cache: DataFrame | None, staging: DataFrame, key: str,
-                   source_system: str, synced_at: dt.datetime, source_id: Column) -> DataFrame:
+def sync_reference(cache: DataFrame | None, staging: DataFrame, key: str | list[str],
+                   source_system: str, synced_at: dt.datetime, source_id: str) -> DataFrame:
     """New cache: staging rows (stamped with source and sync time) win over
-    cached rows of the same key; cached keys absent from staging stay."""
-    incoming = staging.select("*", F.lit(source_system).alias("source_system"),
-                              source_id.alias("source_id"),
+    cached rows of the same key; cached keys absent from staging stay. The column that
+    ``source_id`` names becomes the text column of that name."""
+    kept_columns = [c for c in staging.columns if c != source_id]
+    incoming = staging.select(*kept_columns, F.lit(source_system).alias("source_system"),
+                              F.col(source_id).cast("string").alias("source_id"),
                               F.lit(synced_at).cast("timestamp").alias("last_synced_at"))
     if cache is None:
         return incoming
@@ -75,19 +80,20 @@ def generate_trading_calendar(span: DataFrame, exchange: str,
 
 
 def parse_yyyymmdd(c: Column) -> Column:
-    """A 'yyyyMMdd' text date, trimmed; blank or invalid text gives NULL."""
-    return F.try_to_date(F.nullif(F.trim(c), F.lit("")), "yyyyMMdd")
+    """A 'yyyyMMdd' text date without its outer spaces; anything but eight digits naming a
+    real date gives NULL."""
+    t = F.trim(c)
+    return F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))
 
 
-def holiday_calendar_list(staging: DataFrame, label: str | None = None,
+def holiday_calendar_list(static: DataFrame, label: str | None = None,
                           start: dt.date | None = None, end: dt.date | None = None,
                           search: str | None = None) -> DataFrame:
-    """Holidays from staging with text dates; bad dates read as missing.
-    Label equality, inclusive range on the parsed date, LIKE search on the
-    description; latest date first with missing dates first (as the
-    staging store sorts them)."""
-    df = staging.select("calendar_label", "calendar_description", "holiday_date",
-                        parse_yyyymmdd(F.col("holiday_date")).alias("parsed_date"))
+    """Delivered holidays; bad dates read as missing. Label equality, inclusive range on the
+    parsed date, LIKE search on the description; latest date first, missing dates before it."""
+    df = static.where(F.col("kind") == "HOLIDAY").select(
+        F.col("code").alias("calendar_label"), F.col("description").alias("calendar_description"),
+        "holiday_date", parse_yyyymmdd(F.col("holiday_date")).alias("parsed_date"))
     if given(label):
         df = df.where(F.col("calendar_label") == label)
     if start is not None:
@@ -100,60 +106,117 @@ def holiday_calendar_list(staging: DataFrame, label: str | None = None,
                       "calendar_description")
 
 
-def currency_list(staging: DataFrame, search: str | None = None) -> DataFrame:
-    """Currencies with renamed columns, LIKE search on name or ISO code,
-    ordered by code."""
-    df = staging
+def currency_list(static: DataFrame, search: str | None = None) -> DataFrame:
+    """Delivered currencies, LIKE search on name or code, ordered by code."""
+    df = static.where(F.col("kind") == "CURRENCY")
     if given(search):
-        df = df.where(like_ci(["name", "iso_code"], search))
-    return df.select("name", "full_name", "symbol", F.col("iso_code").alias("code"),
+        df = df.where(like_ci(["name", "code"], search))
+    return df.select("name", "full_name", "symbol", "code",
                      F.col("precision").alias("decimal_places"), "rate_precision", "calendar",
-                     "spot_schedule").orderBy(F.col("code").asc_nulls_last())
+                     "spot_schedule").orderBy("code", "name")
 
 
-def counterparty_list(cp: DataFrame, search: str | None = None,
+def counterparty_list(static: DataFrame, search: str | None = None,
                       cp_type: str | None = None) -> DataFrame:
-    """Active counterparties with search on code and name and a type filter."""
-    df = cp.where(F.col("is_active"))
+    """Active counterparties with search on code and name and a type filter. ``of_type`` counts
+    the active counterparties of the row's type, whatever the search."""
+    df = active = static.where((F.col("kind") == "COUNTERPARTY") & F.col("is_active"))
     if given(search):
         df = df.where(contains_ci(["code", "name"], search))
     if given(cp_type):
         df = df.where(F.col("counterparty_type") == cp_type)
-    return df.select("code", "name", "counterparty_type", "status", "risk_category", "is_active",
-                     F.concat(F.col("name"), F.lit(" ("), F.col("code"), F.lit(")"))
-                     .alias("display_label")).orderBy("code")
-
-
-def counterparty_type_counts(cp: DataFrame) -> DataFrame:
-    """Active counterparties per type, in one aggregation."""
-    active = cp.where(F.col("is_active"))
-    return active.agg(*[F.count_if(F.col("counterparty_type") == t).alias(t.lower() + "s")
-                        for t in COUNTERPARTY_TYPES])
-
-
-def reference_checks(currency_codes: DataFrame, country_codes: DataFrame,
-                     counterparty_codes: DataFrame) -> DataFrame:
-    """Findings: currency codes that are not three capital letters, country
-    and counterparty codes shorter than two characters, repeated keys.
-
-    Each input has columns (code, source) where source names where the code
-    is used."""
-    cur = (currency_codes.where(~F.coalesce(F.col("code").rlike(CURRENCY_CODE_PATTERN),
-                                            F.lit(False)))
-           .select(F.lit("currency_code_format").alias("rule"), "source", "code"))
-    ctry = (country_codes.where(F.coalesce(F.length("code") < 2, F.lit(True)))
-            .select(F.lit("country_code_length").alias("rule"), "source", "code"))
-    cp = (counterparty_codes.where(F.coalesce(F.length(F.trim("code")) < 2, F.lit(True)))
-          .select(F.lit("counterparty_code_length").alias("rule"), "source", "code"))
-    dup = (country_codes.groupBy("source", "code").count().where("count > 1")
-           .select(F.lit("duplicate_key").alias("rule"), "source", "code"))
-    return cur.unionByName(ctry).unionByName(cp).unionByName(dup).groupBy("rule", "source", "code") \
-        .agg(F.count(F.lit(1)).alias("rows"))
-
-
-def currency_by_code(staging: DataFrame, code: str) -> DataFrame:
-    """The currency with an exact ISO code (at most one row)."""
-    return currency_list(staging.where(F.col("iso_code") == code)).limit(1)
+    counts = active.groupBy(F.col("counterparty_type").alias("_type")).agg(
+        F.count(F.lit(1)).alias("of_type"))
+    return (df.join(counts, F.col("counterparty_type").eqNullSafe(F.col("_type")), "left")
+            .select("code", "name", "counterparty_type", "status", "risk_category",
+                    display_label(F.col("name"), F.col("code")).alias("display_label"), "of_type")
+            .orderBy("code", "name"))
+
+
+# Why a delivered row cannot become a reference row.
+BAD_CURRENCY = "code is not three capital letters"
+BAD_HOLIDAY = "date is not a real yyyyMMdd date"
+BAD_COUNTERPARTY_CODE = "code is shorter than two characters"
+BAD_COUNTERPARTY_TYPE = "unknown counterparty type"
+BAD_COUNTERPARTY_STATUS = "unknown counterparty status"
+
+# The columns that each reference table takes from its delivery.
+REFERENCE_COLUMNS = {
+    "CURRENCY": ["code", "name", "full_name", "symbol", "precision", "rate_precision", "calendar",
+                 "spot_schedule"],
+    "HOLIDAY": ["code", "day", "description"],
+    "COUNTERPARTY": ["code", "name", "legal_name", "counterparty_type", "email", "phone", "city",
+                     "country", "status", "risk_category", "is_active"],
+}
+REFERENCE_KEYS = {"CURRENCY": ["code"], "HOLIDAY": ["code", "day"], "COUNTERPARTY": ["code"]}
+
+
+def judge_deliveries(static: DataFrame) -> DataFrame:
+    """Currency, holiday and counterparty rows with ``day`` (the holiday's date) and
+    ``reject_reason``, NULL for good rows."""
+    kind, code = F.col("kind"), F.col("code")
+
+    def unless(good: Column, reason: str) -> Column:
+        return F.when(~F.coalesce(good, F.lit(False)), reason)
+
+    rows = static.where(kind.isin(*REFERENCE_COLUMNS)).withColumn(
+        "day", F.when(kind == "HOLIDAY", parse_yyyymmdd(F.col("holiday_date"))))
+    return rows.withColumn(
+        "reject_reason",
+        F.when(kind == "CURRENCY", unless(code.rlike(CURRENCY_CODE_PATTERN), BAD_CURRENCY))
+        .when(kind == "HOLIDAY", unless(F.col("day").isNotNull(), BAD_HOLIDAY))
+        .otherwise(F.coalesce(
+            unless(F.length(code) >= 2, BAD_COUNTERPARTY_CODE),
+            unless(F.col("counterparty_type").isin(*COUNTERPARTY_TYPES), BAD_COUNTERPARTY_TYPE),
+            unless(F.col("status").isin(*COUNTERPARTY_STATUSES), BAD_COUNTERPARTY_STATUS))))
+
+
+def delivery_counts(judged: DataFrame) -> DataFrame:
+    """Rows read, rejected and loaded (distinct keys of good rows) per delivery."""
+    good = F.col("reject_reason").isNull()
+    return judged.groupBy(F.col("kind").alias("table_name")).agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(~good).alias("rows_rejected"),
+        F.count_distinct(F.when(good, F.struct("code", "day"))).alias("rows_loaded"))
+
+
+def reference_rows(judged: DataFrame, kind: str) -> DataFrame:
+    """One reference row per key of the good rows: that of the greatest record_id."""
+    keys = REFERENCE_KEYS[kind]
+    columns = [c for c in REFERENCE_COLUMNS[kind] if c not in keys]
+    return (judged.where((F.col("kind") == kind) & F.col("reject_reason").isNull())
+            .groupBy(*keys).agg(F.max_by(F.struct("record_id", *columns), "record_id").alias("r"))
+            .select(*keys, "r.*"))
+
+
+def reference_checks(static: DataFrame, nation: DataFrame) -> DataFrame:
+    """Findings (rule, source, code, rows) on reference data: currency codes that are not three
+    capital letters, codes shorter than two characters, values outside the allowed lists, and
+    keys that several records share."""
+    kind, code = F.col("kind"), F.col("code")
+    is_cp = kind == "COUNTERPARTY"
+
+    def outside(c: str, allowed: list[str]) -> Column:
+        return is_cp & ~F.coalesce(F.col(c).isin(*allowed), F.lit(False))
+
+    rules = {
+        "currency_code_format": (kind == "CURRENCY")
+        & ~F.coalesce(code.rlike(CURRENCY_CODE_PATTERN), F.lit(False)),
+        "counterparty_code_length": is_cp & F.coalesce(F.length(code) < 2, F.lit(True)),
+        "counterparty_type_allowed": outside("counterparty_type", COUNTERPARTY_TYPES),
+        "counterparty_status_allowed": outside("status", COUNTERPARTY_STATUSES),
+        "risk_category_allowed": outside("risk_category", RISK_CATEGORIES),
+    }
+    broken = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in rules.items()]),
+                      lambda x: x.isNotNull())
+    rows = static.where(kind.isin("CURRENCY", "COUNTERPARTY"))
+    per_row = rows.select(F.explode(broken).alias("rule"), kind.alias("source"), "code") \
+        .groupBy("rule", "source", "code").agg(F.count(F.lit(1)).alias("rows"))
+    keys = rows.select(kind.alias("source"), "code").unionByName(
+        nation.select(F.lit("COUNTRY").alias("source"),
+                      F.col("n_nationkey").cast("string").alias("code")))
+    repeated = keys.groupBy("source", "code").agg(F.count(F.lit(1)).alias("rows")) \
+        .where(F.col("rows") > 1).select(F.lit("repeated_key").alias("rule"), "source", "code", "rows")
+    return per_row.unionByName(repeated)
 
 
 def country_by_code(nation: DataFrame, region: DataFrame, code: str) -> DataFrame:
@@ -161,25 +224,15 @@ def country_by_code(nation: DataFrame, region: DataFrame, code: str) -> DataFram
         .select("code", "name", "region").limit(1)
 
 
-def distinct_calendars(staging: DataFrame) -> DataFrame:
-    """Calendar labels in use, sorted; NULL and '' dropped."""
-    return (staging.select("calendar_label")
-            .where(F.col("calendar_label").isNotNull() & (F.col("calendar_label") != ""))
-            .distinct().orderBy("calendar_label"))
+def distinct_calendars(static: DataFrame) -> DataFrame:
+    """Labels of the delivered holiday calendars, sorted; '' dropped."""
+    return (static.where((F.col("kind") == "HOLIDAY") & (F.col("code") != ""))
+            .select(F.col("code").alias("calendar_label")).distinct().orderBy("calendar_label"))
 
 
-def holidays_for_year(staging: DataFrame, label: str, year: int) -> DataFrame:
+def holidays_for_year(static: DataFrame, label: str, year: int) -> DataFrame:
     """A calendar's holidays between 1 January and 31 December of ``year``."""
-    return holiday_calendar_list(staging, label, dt.date(year, 1, 1), dt.date(year, 12, 31))
-
-
-def counterparty_by_code(cp: DataFrame, code: str) -> DataFrame:
-    return cp.where(F.col("is_active") & (F.col("code") == code))
-
-
-def active_dimension(df: DataFrame, order: str) -> DataFrame:
-    """Active rows of a dimension (stocks, clients, brokers, currencies), ordered."""
-    return df.where(F.col("is_active")).orderBy(order)
+    return holiday_calendar_list(static, label, dt.date(year, 1, 1), dt.date(year, 12, 31))
 
 
 def display_label(name: Column, code: Column) -> Column:

@@ -1,5 +1,5 @@
-"""Reports: portfolio summary by group, cash ledger and its reports, and the
-portfolio classification taxonomy."""
+"""Reports: portfolio summary by group, the transaction ledger, and the classification
+taxonomy."""
 
 from __future__ import annotations
 
@@ -7,13 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from deskbook.functions.columns import blank
-from deskbook.operators.orders import distinct_fills
+from deskbook.operators.ledger import distinct_transactions
 from deskbook.operators.valuation import holdings_value_by_portfolio
 
 # Transaction types that bring cash in; every other type takes cash out.
 INFLOW_TYPES = ["DEPOSIT", "DIVIDEND"]
-LEDGER_AMOUNT = "decimal(23,2)"
 
 
 def portfolio_summary(portfolios: DataFrame, holdings: DataFrame, date_from=None,
@@ -39,118 +37,122 @@ def portfolio_summary(portfolios: DataFrame, holdings: DataFrame, date_from=None
         F.sum(total - F.col("initial_capital")).alias("pnl"))
 
 
-def transaction_ledger(portfolios: DataFrame, orders: DataFrame, fills: DataFrame) -> DataFrame:
-    """The cash and stock ledger of every portfolio, built from the tables:
-    the initial capital as a DEPOSIT, each fill of a portfolio's order as a
-    BUY or SELL of its gross value, and the fill's charges as a FEE."""
-    deposits = portfolios.select(
-        F.concat(F.lit("TXN-DEP-"), F.col("portfolio_id").cast("string")).alias("transaction_id"),
-        "portfolio_id", F.lit("DEPOSIT").alias("transaction_type"),
-        F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("int").alias("quantity"),
-        F.col("initial_capital").cast(LEDGER_AMOUNT).alias("amount"),
-        F.col("created_at").alias("transaction_date"))
-    f = distinct_fills(fills).join(
-        orders.where(F.col("portfolio_id").isNotNull()).select("order_id", "portfolio_id"),
-        "order_id")
-    side = F.when(F.upper(F.trim("side")) == "SELL", "SELL").otherwise("BUY")
-    trades = f.select(F.col("trade_id").alias("transaction_id"), "portfolio_id",
-                      side.alias("transaction_type"), "symbol", "quantity",
-                      (F.col("quantity") * F.col("price")).cast(LEDGER_AMOUNT).alias("amount"),
-                      F.col("executed_at").alias("transaction_date"))
-    fees = f.select(F.concat(F.col("trade_id"), F.lit("-FEE")).alias("transaction_id"),
-                    "portfolio_id", F.lit("FEE").alias("transaction_type"), "symbol",
-                    F.lit(None).cast("int").alias("quantity"),
-                    (F.col("commission") + F.col("tax") + F.col("other_charges"))
-                    .cast(LEDGER_AMOUNT).alias("amount"),
-                    F.col("executed_at").alias("transaction_date"))
-    return deposits.unionByName(trades).unionByName(fees)
-
-
 def signed_amount(kind: Column, amount: Column) -> Column:
     """+amount for deposits and dividends, −amount for every other type."""
     return F.when(kind.isin(*INFLOW_TYPES), amount).otherwise(-amount)
 
 
-def recent_transactions(ledger: DataFrame, k: int = 10) -> DataFrame:
+def recent_transactions(transactions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` newest transactions of each portfolio, symbol or '-'.
     The per-portfolio limit is applied before the shuffle."""
     w = Window.partitionBy("portfolio_id").orderBy(F.col("transaction_date").desc(),
                                                    F.col("transaction_id"))
-    return (ledger.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    rows = distinct_transactions(transactions, "portfolio_id", "transaction_type", "symbol",
+                                 "quantity", "amount", "transaction_date")
+    return (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("portfolio_id", F.col("rank").cast("int"), "transaction_id",
-                    "transaction_type", F.coalesce("symbol", F.lit("-")).alias("symbol"),
+                    "transaction_type",
+                    F.coalesce(F.nullif("symbol", F.lit("")), F.lit("-")).alias("symbol"),
                     "quantity", "amount", "transaction_date"))
 
 
-def signed_cash_flow(ledger: DataFrame) -> DataFrame:
+def signed_cash_flow(transactions: DataFrame) -> DataFrame:
+    """Cash in, cash out and their difference per portfolio and month."""
     month = F.trunc(F.to_date("transaction_date"), "month")
     s = signed_amount(F.col("transaction_type"), F.col("amount"))
-    return ledger.groupBy("portfolio_id", month.alias("month")).agg(
-        F.sum(F.when(s > 0, s).otherwise(0)).alias("inflow"),
-        F.sum(F.when(s < 0, -s).otherwise(0)).alias("outflow"),
-        F.sum(s).alias("net_flow"),
-        F.count(F.lit(1)).alias("transactions"))
+    return distinct_transactions(transactions, "portfolio_id", "transaction_type", "amount",
+                                 "transaction_date") \
+        .groupBy("portfolio_id", month.alias("month")).agg(
+            F.sum(F.when(s > 0, s).otherwise(0)).alias("inflow"),
+            F.sum(F.when(s < 0, -s).otherwise(0)).alias("outflow"),
+            F.sum(s).alias("net_flow"), F.count(F.lit(1)).alias("transactions"))
 
 
-def transaction_type_report(ledger: DataFrame, date_from=None, date_to=None) -> DataFrame:
-    df = ledger
-    d = F.to_date("transaction_date")
+def transaction_type_report(transactions: DataFrame, date_from=None, date_to=None) -> DataFrame:
+    """Count, gross and signed total per transaction type in a date window."""
+    df, d = transactions, F.to_date("transaction_date")
     if date_from is not None:
         df = df.where(d >= F.lit(date_from).cast("date"))
     if date_to is not None:
         df = df.where(d <= F.lit(date_to).cast("date"))
-    return df.groupBy("transaction_type").agg(
+    return distinct_transactions(df, "transaction_type", "amount").groupBy("transaction_type").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").alias("gross_amount"),
         F.sum(signed_amount(F.col("transaction_type"), F.col("amount"))).alias("signed_total"))
 
 
-# Portfolio attributes classified by the taxonomy: subtype -> column.
-TAXONOMY_SUBTYPES = {"GROUP": "portfolio_group", "CLIENT": "portfolio_client",
-                     "MANAGER": "manager"}
+# Subtypes of the PORTFOLIO type that classify a portfolio, over the columns that hold their codes.
+CLASSIFIED_BY = {"GROUP": "portfolio_group", "MANAGER": "manager"}
 BLANK_CHOICE = "--- Select ---"
 
 
-def _attribute_values(portfolios: DataFrame) -> DataFrame:
-    arr = F.array(*[F.struct(F.lit(s).alias("subtype"), F.col(c).alias("value"))
-                    for s, c in TAXONOMY_SUBTYPES.items()])
-    return portfolios.select("portfolio_id", "is_active", F.explode(arr).alias("a")).select(
-        "portfolio_id", "is_active", "a.subtype", "a.value")
-
-
-def taxonomy(portfolios: DataFrame) -> DataFrame:
-    """Codes per subtype (PORTFOLIO type): trimmed non-blank attribute values;
-    a code is active when an active portfolio uses it; the default is the
-    most used active code (ties by code)."""
-    v = _attribute_values(portfolios).where(~blank("value")) \
-        .select("subtype", F.trim("value").alias("code"), "is_active")
-    codes = v.groupBy("subtype", "code").agg(
-        F.count(F.lit(1)).alias("uses"),
-        F.bool_or(F.coalesce(F.col("is_active"), F.lit(False))).alias("is_active"))
-    # most uses wins; ties keep the smallest code
-    best = (codes.where("is_active").groupBy("subtype", "uses").agg(F.min("code").alias("c"))
-            .groupBy("subtype").agg(F.max_by("c", "uses").alias("_default")))
-    return (codes.join(best, "subtype", "left")
-            .select(F.lit("PORTFOLIO").alias("taxonomy_type"), "subtype", "code", "is_active",
-                    "uses", (F.col("code") == F.col("_default")).alias("is_default")))
-
-
-def taxonomy_choices(portfolios: DataFrame) -> DataFrame:
-    """Active choices per subtype in code order, after a blank first choice
-    (sort_order 0 for the blank, 1 for codes; order by subtype, sort_order,
-    code)."""
-    t = taxonomy(portfolios).where("is_active")
-    blank_rows = t.select("taxonomy_type", "subtype").distinct().select(
-        "taxonomy_type", "subtype", F.lit(0).alias("sort_order"), F.lit("").alias("code"),
+def _level(static: DataFrame, kind: str, *columns: str) -> DataFrame:
+    return static.where(F.col("kind") == kind).select("record_id", "parent_id", "code", "is_active",
+                                                      *columns)
+
+
+def taxonomy_counts(static: DataFrame) -> DataFrame:
+    """Active subtypes of every type, and active and default values of every subtype."""
+    types = _level(static, "TAXONOMY_TYPE")
+    subtypes = _level(static, "TAXONOMY_SUBTYPE")
+    values = _level(static, "TAXONOMY_VALUE", "is_default")
+
+    def children(level: DataFrame, *counts) -> DataFrame:
+        return level.groupBy(F.col("parent_id").alias("_parent")).agg(
+            F.count_if("is_active").alias("active_entries"), *counts)
+
+    def none(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+
+    defaults = F.count_if(F.col("is_active") & F.col("is_default")).alias("default_entries")
+    per_type = types.join(children(subtypes), F.col("record_id") == F.col("_parent"), "left").select(
+        F.col("record_id").alias("type_id"), F.lit(None).cast("bigint").alias("subtype_id"), "code",
+        none("active_entries"), F.lit(None).cast("bigint").alias("default_entries"))
+    per_subtype = subtypes.join(children(values, defaults), F.col("record_id") == F.col("_parent"),
+                                "left").select(
+        F.col("parent_id").alias("type_id"), F.col("record_id").alias("subtype_id"), "code",
+        none("active_entries"), none("default_entries"))
+    return per_type.unionByName(per_subtype)
+
+
+def _active_subtypes(static: DataFrame) -> DataFrame:
+    types = _level(static, "TAXONOMY_TYPE").where("is_active").select(
+        F.col("record_id").alias("type_id"), F.col("code").alias("taxonomy_type"))
+    return (_level(static, "TAXONOMY_SUBTYPE").where("is_active")
+            .join(types, F.col("parent_id") == F.col("type_id"))
+            .select("taxonomy_type", F.col("code").alias("subtype"),
+                    F.col("record_id").alias("subtype_id")))
+
+
+def taxonomy_choices(static: DataFrame) -> DataFrame:
+    """Active values of every active subtype in display order, after a blank first choice.
+    When several are flagged default, the one saved last is the default."""
+    subtypes = _active_subtypes(static)
+    values = _level(static, "TAXONOMY_VALUE", "name", "display_order", "is_default", "updated_at") \
+        .where("is_active")
+    saved = F.when(F.col("is_default"), F.struct("updated_at", "record_id"))
+    default = values.groupBy("parent_id").agg(F.max(saved)["record_id"].alias("_default"))
+    blank_rows = subtypes.select(
+        "taxonomy_type", "subtype_id", "subtype", F.lit(0).alias("sort_order"), F.lit("").alias("code"),
         F.lit(BLANK_CHOICE).alias("label"), F.lit(False).alias("is_default"))
-    choices = t.select("taxonomy_type", "subtype", F.lit(1).alias("sort_order"),
-                       "code", F.col("code").alias("label"), "is_default")
-    return blank_rows.unionByName(choices).orderBy("subtype", "sort_order", "code")
-
-
-def taxonomy_findings(portfolios: DataFrame) -> DataFrame:
-    """Portfolios whose attribute value is not exactly an active code."""
-    active = taxonomy(portfolios).where("is_active").select("subtype", F.col("code").alias("value"))
-    v = _attribute_values(portfolios)
-    return (v.join(active, ["subtype", "value"], "left_anti")
+    w = Window.partitionBy("subtype_id").orderBy("display_order", "code", "record_id")
+    choices = (values.join(default, "parent_id")
+               .join(subtypes, F.col("parent_id") == F.col("subtype_id"))
+               .select("taxonomy_type", "subtype_id", "subtype", F.row_number().over(w).alias("sort_order"),
+                       values["code"], F.col("name").alias("label"),
+                       F.coalesce(F.col("record_id") == F.col("_default"), F.lit(False))
+                       .alias("is_default")))
+    return blank_rows.unionByName(choices).orderBy("taxonomy_type", "subtype", "subtype_id", "sort_order")
+
+
+def taxonomy_findings(portfolios: DataFrame, static: DataFrame) -> DataFrame:
+    """Portfolios whose group or manager is not exactly an active code of the taxonomy."""
+    subtypes = _active_subtypes(static).where(F.col("taxonomy_type") == "PORTFOLIO")
+    active = (_level(static, "TAXONOMY_VALUE").where("is_active")
+              .join(subtypes, F.col("parent_id") == F.col("subtype_id"))
+              .select("subtype", F.col("code").alias("value")).distinct())
+    held = F.array(*[F.struct(F.lit(s).alias("subtype"), F.col(c).alias("value"))
+                     for s, c in CLASSIFIED_BY.items()])
+    return (portfolios.select("portfolio_id", F.inline(held))
+            .join(active, ["subtype", "value"], "left_anti")
             .select("portfolio_id", "subtype", "value"))

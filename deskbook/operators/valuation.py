@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def _pct(numerator, denominator):
@@ -106,62 +105,37 @@ def snapshot_positions(holdings: DataFrame, snapshot_date: dt.date) -> DataFrame
     )
 
 
-def positions_as_of(holdings: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Each (portfolio, symbol) position as last recorded at or before ``as_of``.
-
-    Holdings rows are versions of a position (``updated_at``); the latest
-    version not after the date wins, with the same tie rule as snapshots.
-    """
-    past = holdings.where(F.col("updated_at") <= F.lit(as_of))
-    pos = latest_position_rows(past)
-    q, avg, mkt = F.col("quantity"), F.col("average_buy_price"), F.col("last_price")
-    return pos.select(
-        "portfolio_id", "symbol", F.lit(as_of).cast("timestamp").alias("as_of"),
-        "quantity", avg.alias("average_price"), mkt.alias("market_price"),
-        F.col("updated_at").alias("recorded_at"),
-        (q * mkt).alias("market_value"),
-    )
-
-
-def pnl_statement(holdings: DataFrame, date_from: dt.datetime, date_to: dt.datetime) -> DataFrame:
-    """Per portfolio: unrealized P&L of current positions plus P&L realized
-    within [date_from, date_to].
-
-    Holdings versions of one (portfolio, symbol), ordered by ``updated_at``,
-    act as position snapshots. When the quantity falls from one version to the
-    next, the sold quantity realizes (new last price − previous average
-    price) × sold quantity, dated at the later version.
-    """
-    cur = latest_position_rows(holdings)
-    unreal = (cur.groupBy("portfolio_id").agg(
-        F.sum(F.col("quantity") * (F.col("last_price") - F.col("average_buy_price")))
-        .alias("unrealized_pnl"),
-        F.count(F.lit(1)).alias("positions")))
-
-    w = Window.partitionBy("portfolio_id", "symbol").orderBy(
-        "updated_at", "quantity", "average_buy_price", "last_price")
-    versions = holdings.select(
-        "portfolio_id", "symbol", "updated_at", "quantity", "last_price",
-        F.lag("quantity").over(w).alias("prev_qty"),
-        F.lag("average_buy_price").over(w).alias("prev_avg"))
-    sold = F.col("prev_qty") - F.col("quantity")
-    realized = (versions
-                .where((F.col("updated_at") >= F.lit(date_from))
-                       & (F.col("updated_at") <= F.lit(date_to))
-                       & (sold > 0) & F.col("last_price").isNotNull())
-                .groupBy("portfolio_id")
-                .agg(F.sum(sold * (F.col("last_price") - F.col("prev_avg"))).alias("realized_pnl")))
-    zero = F.lit(0).cast("decimal(38,2)")
-    out = unreal.join(realized, "portfolio_id", "full")
-    return out.select(
-        "portfolio_id",
-        F.coalesce("positions", F.lit(0).cast("bigint")).alias("positions"),
-        F.coalesce(F.col("unrealized_pnl").cast("decimal(38,2)"), zero).alias("unrealized_pnl"),
-        F.coalesce(F.col("realized_pnl").cast("decimal(38,2)"), zero).alias("realized_pnl"),
-        (F.coalesce(F.col("unrealized_pnl").cast("decimal(38,2)"), zero)
-         + F.coalesce(F.col("realized_pnl").cast("decimal(38,2)"), zero)).cast("decimal(38,2)")
-        .alias("total_pnl"),
-    )
+def positions_as_of(snapshots: DataFrame, as_of: dt.date) -> DataFrame:
+    """The latest snapshot at or before ``as_of`` of every (portfolio, symbol)."""
+    row = F.struct("snapshot_date", "quantity", "average_price", "market_price")
+    return (snapshots.where(F.col("snapshot_date") <= F.lit(as_of))
+            .groupBy("portfolio_id", "symbol").agg(F.max_by(row, "snapshot_date").alias("r"))
+            .select("portfolio_id", "symbol", "r.*",
+                    (F.col("r.quantity") * F.col("r.market_price")).alias("market_value")))
+
+
+def pnl_statement(holdings: DataFrame, snapshots: DataFrame, date_from: dt.date,
+                  date_to: dt.date) -> DataFrame:
+    """Per portfolio: unrealized profit of current positions plus the profit that the snapshots
+    within [date_from, date_to] report as realized."""
+    money = "decimal(38,2)"
+    current = latest_position_rows(holdings).select(
+        "portfolio_id", F.lit(1).alias("position"),
+        (F.col("quantity") * (F.col("last_price") - F.col("average_buy_price"))).cast(money)
+        .alias("unrealized"), F.lit(None).cast(money).alias("realized"))
+    # repeated deliveries of a snapshot are identical copies
+    past = (snapshots.where(F.col("snapshot_date").between(F.lit(date_from), F.lit(date_to)))
+            .select("portfolio_id", "symbol", "snapshot_date", "realized_pnl").distinct()
+            .select("portfolio_id", F.lit(0).alias("position"), F.lit(None).cast(money).alias("unrealized"),
+                    F.col("realized_pnl").cast(money).alias("realized")))
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast(money)
+
+    return current.unionByName(past).groupBy("portfolio_id").agg(
+        F.sum("position").alias("positions"), total("unrealized").alias("unrealized_pnl"),
+        total("realized").alias("realized_pnl"),
+        (total("unrealized") + total("realized")).cast(money).alias("total_pnl"))
 
 
 def symbol_exposure(holdings: DataFrame) -> DataFrame:

@@ -220,9 +220,17 @@ FROM v WHERE value IS NOT NULL GROUP BY udf_id, value HAVING count(DISTINCT (ent
 def field_history(spark: SparkSession, data_dir: str, entity_type: str | None = None,
                   entity_id: int | None = None) -> DataFrame:
     """Change history of values by entity (or all), newest first."""
-    values, defs = _vd(spark, data_dir)
-    return C.value_history(values, defs, read_table(spark, data_dir, "desk_users"),
-                           entity_type, entity_id)
+    return C.value_history(read_table(spark, data_dir, "change_history"),
+                           read_table(spark, data_dir, "field_definitions"),
+                           read_table(spark, data_dir, "desk_users"), entity_type, entity_id)
+
+
+DEFAULT_FIELD = 1
+
+
+def cf_value(spark: SparkSession, data_dir: str, udf_id: int = DEFAULT_FIELD) -> DataFrame:
+    """One custom field for every entity of its kind."""
+    return C.cf_value(*_vd(spark, data_dir), udf_id)
 
 
 def field_value_upsert(spark: SparkSession, data_dir: str,
@@ -332,22 +340,36 @@ ORDER BY field_definitions.entity_type, field_definitions.display_order,
 """
 
 
-def field_definition_commands(spark: SparkSession, data_dir: str,
-                              commands: DataFrame) -> DataFrame:
-    """Apply a batch of definition commands; returns one result per command."""
-    defs = read_table(spark, data_dir, "field_definitions")
-    return C.apply_definition_commands(defs, commands)["results"]
-
-
-FIELD_HISTORY_SQL = f"""
-WITH t AS (SELECT udf_id, entity_type, entity_id, updated_at, updated_by,
-                  {VALUE_TEXT_SQL} AS new_value FROM field_values),
-h AS (SELECT *, lag(new_value) OVER w AS old_value, row_number() OVER w AS n FROM t
-      WINDOW w AS (PARTITION BY udf_id, entity_type, entity_id
-                   ORDER BY updated_at, new_value NULLS FIRST))
-SELECT h.udf_id, d.field_name, h.entity_type, h.entity_id,
-       CASE WHEN n = 1 THEN 'CREATE' ELSE 'UPDATE' END AS action, h.old_value, h.new_value,
-       h.updated_by, u.username AS changed_by, h.updated_at AS changed_at
-FROM h LEFT JOIN field_definitions d USING (udf_id)
-LEFT JOIN desk_users u ON u.user_id = h.updated_by
+def field_definition_commands(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+    """Apply the delivered definition commands: one result per command; the new definitions are
+    written as a snapshot."""
+    out = C.apply_definition_commands(read_table(spark, data_dir, "field_definitions"),
+                                      read_table(spark, data_dir, "static_data"))
+    if write:
+        key = input_fingerprint(spark, table_path(data_dir, "field_definitions"),
+                                table_path(data_dir, "static_data"))
+        CommittedStore.named(spark, "field_definitions", data_namespace(data_dir)).commit(
+            out["definitions"], key)
+    return out["results"]
+
+
+FIELD_HISTORY_SQL = """
+SELECT h.history_id, h.udf_id, d.field_name, h.entity_type, h.entity_id, h.action, h.old_value,
+       h.new_value, h.changed_by, u.username AS actor_name, h.changed_at
+FROM change_history h LEFT JOIN field_definitions d USING (udf_id)
+LEFT JOIN desk_users u ON u.user_id = h.changed_by
+WHERE h.kind = 'FIELD_VALUE'
+"""
+
+CF_VALUE_SQL = f"""
+WITH d AS (SELECT * FROM field_definitions WHERE udf_id = {DEFAULT_FIELD}),
+v AS (SELECT entity_id, udf_id, updated_at, {VALUE_TEXT_SQL} AS text
+      FROM field_values WHERE entity_type = (SELECT entity_type FROM d)),
+s AS (SELECT * FROM v WHERE udf_id = {DEFAULT_FIELD}
+      QUALIFY row_number() OVER (PARTITION BY entity_id
+                                 ORDER BY updated_at DESC, text DESC NULLS LAST) = 1)
+SELECT e.entity_id,
+       CASE WHEN s.udf_id IS NULL THEN (SELECT default_value FROM d) ELSE s.text END AS value,
+       s.udf_id IS NULL AS is_default
+FROM (SELECT DISTINCT entity_id FROM v) e LEFT JOIN s USING (entity_id)
 """

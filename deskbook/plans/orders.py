@@ -354,6 +354,44 @@ GROUP BY object_id
 """
 
 
+def record_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable ids for new portfolios, reports, trades and transactions."""
+    return O.record_stable_ids(*_r(spark, data_dir, "workflow_commands", "fills", "transactions"))
+
+
+RECORD_STABLE_IDS_SQL = """
+WITH k AS (
+  SELECT CASE object_type WHEN 'PORTFOLIO' THEN 'PF' ELSE 'RPT' END AS prefix,
+         object_id AS source_key, ts FROM workflow_commands
+    WHERE action = 'CREATE' AND object_type IN ('PORTFOLIO', 'REPORT')
+  UNION ALL SELECT 'TRD', trade_id, executed_at FROM fills
+  UNION ALL SELECT 'TXN', transaction_id, transaction_date FROM transactions)
+SELECT prefix, source_key, min(ts) AS first_ts,
+       prefix || '-' || strftime(min(ts), '%Y%m%d') || '-' || upper(substring(sha256(source_key), 1, 8))
+         AS stable_id
+FROM k GROUP BY prefix, source_key
+"""
+
+
+def order_detail(spark: SparkSession, data_dir: str, order_id: str | None = None) -> DataFrame:
+    """Orders (or one) with the names of portfolio, client, broker, maker and checker."""
+    return O.order_detail(*_r(spark, data_dir, "trade_orders", "portfolios", "static_data",
+                              "desk_users"), order_id)
+
+
+ORDER_DETAIL_SQL = """
+WITH c AS (SELECT code, arg_min(name, record_id) AS name FROM static_data
+           WHERE kind = 'COUNTERPARTY' GROUP BY code)
+SELECT o.order_id, o.status, o.symbol, o.side, o.order_type, o.quantity, o.price,
+       p.code AS portfolio_code, cl.name AS client_name, br.name AS broker_name,
+       m.username AS maker, ch.username AS checker, o.created_at
+FROM trade_orders o LEFT JOIN portfolios p USING (portfolio_id)
+LEFT JOIN c cl ON cl.code = o.client_id LEFT JOIN c br ON br.code = o.broker_code
+LEFT JOIN desk_users m ON m.user_id = o.created_by
+LEFT JOIN desk_users ch ON ch.user_id = o.approved_by
+"""
+
+
 def broker_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly execution totals per broker: orders, fills, quantity, notional, charges."""
     orders, fills = _r(spark, data_dir, "trade_orders", "fills")

@@ -220,9 +220,21 @@ FROM portfolios
 
 def portfolio_history(spark: SparkSession, data_dir: str,
                       portfolio_id: int | None = None) -> DataFrame:
-    """History entries of portfolios (or one portfolio), newest first, with actor names."""
-    pf, users = _r(spark, data_dir, "portfolios", "desk_users")
-    return P.portfolio_history(pf, users, portfolio_id)
+    """Recorded changes of portfolios (or of one), newest first, with actor names."""
+    return P.portfolio_history(*_r(spark, data_dir, "change_history", "portfolios", "desk_users"),
+                               portfolio_id)
+
+
+def editable_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolios that their creators may still edit."""
+    return P.editable_portfolios(*_r(spark, data_dir, "portfolios", "desk_users"))
+
+
+EDITABLE_PORTFOLIOS_SQL = """
+SELECT p.portfolio_id, p.code, p.name, p.status, u.username AS editor, p.review_comments, p.updated_at
+FROM portfolios p LEFT JOIN desk_users u ON u.user_id = p.created_by
+WHERE p.status IN ('DRAFT', 'REJECTED')
+"""
 
 
 def portfolio_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,15 +333,9 @@ FROM p WHERE len(ch) > 0
     for f in _DIFF_FIELDS)
 
 PORTFOLIO_HISTORY_SQL = """
-WITH e AS (
-  SELECT portfolio_id, code, 'CREATED' AS event, created_at AS at, created_by AS actor,
-         CAST(NULL AS VARCHAR) AS note FROM portfolios
-  UNION ALL SELECT portfolio_id, code, 'SUBMITTED', submitted_for_approval_at, submitted_by, NULL
-    FROM portfolios
-  UNION ALL SELECT portfolio_id, code, CASE WHEN status = 'REJECTED' THEN 'REJECTED' ELSE 'REVIEWED' END,
-    reviewed_at, reviewed_by, review_comments FROM portfolios
-  UNION ALL SELECT portfolio_id, code, 'UPDATED', updated_at, NULL, status FROM portfolios)
-SELECT e.portfolio_id, e.code, e.event, e.at, e.actor, u.username AS actor_name, e.note
-FROM e LEFT JOIN desk_users u ON u.user_id = e.actor
-WHERE e.at IS NOT NULL
+SELECT h.history_id, h.entity_id AS portfolio_id, p.code, h.action, h.status, h.changes, h.comments,
+       h.changed_by, u.username AS actor_name, h.changed_at
+FROM change_history h LEFT JOIN portfolios p ON p.portfolio_id = h.entity_id
+LEFT JOIN desk_users u ON u.user_id = h.changed_by
+WHERE h.kind = 'PORTFOLIO'
 """

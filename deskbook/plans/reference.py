@@ -1,9 +1,10 @@
-"""Reference-data jobs: countries and their cached copy, trading calendar,
-and reference data-quality checks."""
+"""Reference-data jobs: countries, currencies, holidays and counterparties, their cached
+copies and CSV files, the trading calendar, and data-quality checks."""
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from deskbook.operators import reference as R
 from deskbook.plans.audit import audit_event_store, export_event
 from deskbook.session import new_run_id, work_dir
-from deskbook.sources.sinks import export_csv
+from deskbook.sources.sinks import csv_lines, export_csv
 from deskbook.sources.store import CommittedStore, data_namespace, input_fingerprint
 from deskbook.sources.tables import read_table, table_path
 
@@ -72,7 +73,7 @@ def sync_country_reference(spark: SparkSession, data_dir: str,
         cache = chain.latest()
         new = R.sync_reference(cache, staging.select("code", "name", "region", "n_nationkey"),
                                "code", "STAGING", synced_at,
-                               F.col("n_nationkey").cast("string")).drop("n_nationkey")
+                               "n_nationkey")
         done = chain.next_key(fp)
         chain.store.commit(new, done)
     return chain.store.read_batch(done).select("code", "name", "region", "source_system",
@@ -134,79 +135,189 @@ FROM d
 """
 
 
+def _static(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "static_data")
+
+
+def currency_list(spark: SparkSession, data_dir: str, search: str | None = None) -> DataFrame:
+    """Delivered currencies, ordered by code."""
+    return R.currency_list(_static(spark, data_dir), search)
+
+
+CURRENCY_LIST_SQL = """
+SELECT name, full_name, symbol, code, precision AS decimal_places, rate_precision, calendar,
+       spot_schedule
+FROM static_data WHERE kind = 'CURRENCY'
+"""
+
+
+def holiday_calendar_list(spark: SparkSession, data_dir: str, label: str | None = None,
+                          start: dt.date | None = None, end: dt.date | None = None,
+                          search: str | None = None) -> DataFrame:
+    """Delivered exchange holidays, latest first; bad dates read as missing."""
+    return R.holiday_calendar_list(_static(spark, data_dir), label, start, end, search)
+
+
+# A delivered holiday date in SQL: eight digits that name a real date, else NULL.
+_DAY_SQL = """CASE WHEN regexp_full_match(trim(holiday_date, ' '), '[0-9]{8}')
+                   THEN CAST(try_strptime(trim(holiday_date, ' '), '%Y%m%d') AS DATE) END"""
+
+HOLIDAY_CALENDAR_LIST_SQL = f"""
+SELECT code AS calendar_label, description AS calendar_description, holiday_date,
+       {_DAY_SQL} AS parsed_date
+FROM static_data WHERE kind = 'HOLIDAY'
+"""
+
+
+def counterparty_list(spark: SparkSession, data_dir: str, search: str | None = None,
+                      cp_type: str | None = None) -> DataFrame:
+    """Active counterparties, each with the number of active ones of its type."""
+    return R.counterparty_list(_static(spark, data_dir), search, cp_type)
+
+
+COUNTERPARTY_LIST_SQL = """
+SELECT code, name, counterparty_type, status, risk_category,
+       name || ' (' || code || ')' AS display_label,
+       count(*) OVER (PARTITION BY counterparty_type) AS of_type
+FROM static_data WHERE kind = 'COUNTERPARTY' AND is_active
+"""
+
+
 def reference_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reference-data rules over the codes the activity tables use:
-    three-letter currency codes (portfolios), country code length and
-    uniqueness (nation), counterparty code length (order brokers)."""
-    pf = read_table(spark, data_dir, "portfolios")
-    orders = read_table(spark, data_dir, "trade_orders")
-    nation = read_table(spark, data_dir, "nation")
-    cur = pf.select(F.col("currency").alias("code"), F.lit("portfolios.currency").alias("source"))
-    ctry = nation.select(F.col("n_nationkey").cast("string").alias("code"),
-                         F.lit("nation.n_nationkey").alias("source"))
-    cp = (orders.where(F.col("broker_code").isNotNull())
-          .select(F.col("broker_code").alias("code"),
-                  F.lit("trade_orders.broker_code").alias("source")))
-    return R.reference_checks(cur, ctry, cp)
+    """Broken rules of the delivered currencies and counterparties, and repeated keys."""
+    return R.reference_checks(_static(spark, data_dir), read_table(spark, data_dir, "nation"))
 
 
 REFERENCE_CHECKS_SQL = """
-WITH f AS (
-  SELECT 'currency_code_format' AS rule, 'portfolios.currency' AS source, currency AS code
-    FROM portfolios WHERE NOT coalesce(regexp_full_match(currency, '[A-Z]{3}'), false)
+WITH s AS (SELECT * FROM static_data WHERE kind IN ('CURRENCY', 'COUNTERPARTY')),
+k AS (SELECT kind, code FROM s UNION ALL
+      SELECT 'COUNTRY', CAST(n_nationkey AS VARCHAR) FROM nation),
+f AS (
+  SELECT 'currency_code_format' AS rule, kind AS source, code FROM s
+    WHERE kind = 'CURRENCY' AND NOT coalesce(regexp_full_match(code, '[A-Z]{3}'), false)
+  UNION ALL
+  SELECT 'counterparty_code_length', kind, code FROM s
+    WHERE kind = 'COUNTERPARTY' AND coalesce(length(code) < 2, true)
   UNION ALL
-  SELECT 'country_code_length', 'nation.n_nationkey', CAST(n_nationkey AS VARCHAR)
-    FROM nation WHERE coalesce(length(CAST(n_nationkey AS VARCHAR)) < 2, true)
+  SELECT 'counterparty_type_allowed', kind, code FROM s
+    WHERE kind = 'COUNTERPARTY' AND coalesce(counterparty_type NOT IN
+      ('BANK', 'BROKER', 'CORPORATE', 'INDIVIDUAL', 'INSTITUTIONAL', 'GOVERNMENT'), true)
   UNION ALL
-  SELECT 'counterparty_code_length', 'trade_orders.broker_code', broker_code
-    FROM trade_orders WHERE broker_code IS NOT NULL AND length(trim(broker_code)) < 2
+  SELECT 'counterparty_status_allowed', kind, code FROM s
+    WHERE kind = 'COUNTERPARTY'
+      AND coalesce(status NOT IN ('ACTIVE', 'INACTIVE', 'SUSPENDED', 'CLOSED'), true)
   UNION ALL
-  SELECT 'duplicate_key', 'nation.n_nationkey', CAST(n_nationkey AS VARCHAR) FROM nation
-    GROUP BY n_nationkey HAVING count(*) > 1)
+  SELECT 'risk_category_allowed', kind, code FROM s
+    WHERE kind = 'COUNTERPARTY' AND coalesce(risk_category NOT IN ('LOW', 'MEDIUM', 'HIGH'), true))
 SELECT rule, source, code, count(*) AS rows FROM f GROUP BY ALL
+UNION ALL
+SELECT 'repeated_key', kind, code, count(*) FROM k GROUP BY kind, code HAVING count(*) > 1
 """
 
 
-# CSV headers of the reference exports, in column order.
-COUNTRY_CSV_HEADERS = ["Code", "Name"]
-CURRENCY_CSV_HEADERS = ["Code", "Name", "Full Name", "Symbol", "Decimal Places",
-                        "Rate Precision", "Calendar", "Spot Schedule"]
-CALENDAR_CSV_HEADERS = ["Calendar", "Description", "Holiday Date"]
-COUNTERPARTY_CSV_HEADERS = ["Code", "Name", "Type", "Status", "Risk Category", "Active",
-                            "Display"]
-
+def refresh_reference_data(spark: SparkSession, data_dir: str,
+                           synced_at: dt.datetime = DEFAULT_SYNCED_AT,
+                           reference_root: str | None = None) -> DataFrame:
+    """Load the currency, holiday and counterparty deliveries into their reference tables.
+
+    Every table gets a new snapshot in which delivered rows win and other cached keys stay; bad
+    rows go to the quarantine table with their reason. Returns the rows read, rejected and
+    loaded per delivery. A rerun on the same delivery writes nothing.
+    """
+    judged = R.judge_deliveries(_static(spark, data_dir))
+    root = reference_root or work_dir(spark, "reference", "deliveries", data_namespace(data_dir))
+    key = input_fingerprint(spark, table_path(data_dir, "static_data"), extra=synced_at.isoformat())
+    CommittedStore(spark, f"{root}/quarantine").commit(
+        judged.where(F.col("reject_reason").isNotNull()), key)
+    for kind, keys in R.REFERENCE_KEYS.items():
+        chain = SnapshotChain(CommittedStore(spark, f"{root}/{kind.lower()}"))
+        if chain.find(key) is None:
+            chain.store.commit(
+                R.sync_reference(chain.latest(), R.reference_rows(judged, kind), keys, "STAGING",
+                                 synced_at, "record_id"),
+                chain.next_key(key))
+    return R.delivery_counts(judged)
+
+
+REFRESH_REFERENCE_DATA_SQL = f"""
+WITH s AS (SELECT kind, code, CASE WHEN kind = 'HOLIDAY' THEN {_DAY_SQL} END AS day,
+                  counterparty_type, status FROM static_data
+           WHERE kind IN ('CURRENCY', 'HOLIDAY', 'COUNTERPARTY')),
+g AS (SELECT *, coalesce(CASE kind
+        WHEN 'CURRENCY' THEN regexp_full_match(code, '[A-Z]{{3}}')
+        WHEN 'HOLIDAY' THEN day IS NOT NULL
+        ELSE length(code) >= 2 AND status IN ('ACTIVE', 'INACTIVE', 'SUSPENDED', 'CLOSED')
+             AND counterparty_type IN ('BANK', 'BROKER', 'CORPORATE', 'INDIVIDUAL',
+                                       'INSTITUTIONAL', 'GOVERNMENT') END, false) AS good FROM s)
+SELECT kind AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE NOT good) AS rows_rejected,
+       count(DISTINCT (code, day)) FILTER (WHERE good) AS rows_loaded
+FROM g GROUP BY kind
+"""
 
-def export_reference_csv(spark: SparkSession, rows: DataFrame, kind: str,
-                         headers: list[str]) -> str:
-    """Write an ordered reference list as one CSV file and record one EXPORT
-    event with its row count; returns the file path."""
+# Headers of the reference exports by file, over the columns that fill them.
+REFERENCE_CSV = {
+    "currencies": {"code": "Code", "name": "Name", "full_name": "Full Name", "symbol": "Symbol",
+                   "precision": "Decimal Places", "rate_precision": "Rate Precision",
+                   "calendar": "Calendar", "spot_schedule": "Spot Schedule"},
+    "calendars": {"code": "Calendar Label", "description": "Description", "day": "Holiday Date"},
+    "counterparties": {"code": "Code", "name": "Name", "legal_name": "Legal Name",
+                       "counterparty_type": "Type", "email": "Email", "phone": "Phone",
+                       "city": "City", "country": "Country", "status": "Status",
+                       "risk_category": "Risk Category"},
+}
+
+
+def _export_list(spark: SparkSession, rows: DataFrame, name: str, headers: list[str]) -> str:
+    """Write an ordered list as one CSV file and record one EXPORT event with its row count;
+    returns the file path."""
     run = new_run_id()
-    path = export_csv(spark, rows, work_dir(spark, "exports", kind, run), headers, f"{kind}.csv")
-    audit_event_store(spark, "exports").commit(export_event(spark, kind, rows.count(), run), run)
+    path = export_csv(spark, rows, work_dir(spark, "exports", name, run), headers, f"{name}.csv")
+    audit_event_store(spark, "exports").commit(export_event(spark, name, rows.count(), run), run)
     return path
 
 
 def export_countries_csv(spark: SparkSession, data_dir: str, search: str | None = None) -> str:
     """The country list (code, name) as one CSV file."""
-    return export_reference_csv(spark, country_list(spark, data_dir, search).select("code", "name"),
-                                "countries", COUNTRY_CSV_HEADERS)
-
-
-def export_currencies_csv(spark: SparkSession, staging: DataFrame, search: str | None = None) -> str:
-    rows = R.currency_list(staging, search).select("code", "name", "full_name", "symbol",
-                                                   "decimal_places", "rate_precision",
-                                                   "calendar", "spot_schedule")
-    return export_reference_csv(spark, rows, "currencies", CURRENCY_CSV_HEADERS)
-
-
-def export_calendars_csv(spark: SparkSession, staging: DataFrame, label: str | None = None) -> str:
-    rows = R.holiday_calendar_list(staging, label).select(
-        "calendar_label", "calendar_description", "holiday_date")
-    return export_reference_csv(spark, rows, "calendars", CALENDAR_CSV_HEADERS)
-
-
-def export_counterparties_csv(spark: SparkSession, cp: DataFrame) -> str:
-    rows = R.counterparty_list(cp).select("code", "name", "counterparty_type", "status",
-                                          "risk_category", F.col("is_active").cast("string"),
-                                          "display_label")
-    return export_reference_csv(spark, rows, "counterparties", COUNTERPARTY_CSV_HEADERS)
+    return _export_list(spark, country_list(spark, data_dir, search).select("code", "name"),
+                        "countries", ["Code", "Name"])
+
+
+def export_reference_csv(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+    """Currencies, exchange holidays and active counterparties as three CSV files; returns their
+    data lines."""
+    static = _static(spark, data_dir).withColumn("day", R.parse_yyyymmdd(F.col("holiday_date")))
+    kind = F.col("kind")
+    ordered = {
+        "currencies": static.where(kind == "CURRENCY").orderBy("code", "record_id"),
+        "calendars": static.where(kind == "HOLIDAY").orderBy(F.col("day").desc_nulls_last(),
+                                                             "code", "record_id"),
+        "counterparties": static.where((kind == "COUNTERPARTY") & F.col("is_active"))
+        .orderBy("code", "record_id"),
+    }
+    lines = []
+    for name, columns in REFERENCE_CSV.items():
+        rows = ordered[name].select(*columns)
+        if write:
+            _export_list(spark, rows, name, list(columns.values()))
+        lines.append(csv_lines(rows).select(F.lit(name).alias("file"), F.col("value").alias("line")))
+    return reduce(DataFrame.unionByName, lines)
+
+
+def _csv_line_sql(columns: list[str]) -> str:
+    def field(c: str) -> str:
+        v = f"coalesce(CAST({c} AS VARCHAR), '')"
+        return (f"CASE WHEN regexp_matches({v}, '[,\"\\r\\n]') "
+                f"THEN '\"' || replace({v}, '\"', '\"\"') || '\"' ELSE {v} END")
+    return " || ',' || ".join(field(c) for c in columns)
+
+
+EXPORT_REFERENCE_CSV_SQL = f"""
+WITH s AS (SELECT *, {_DAY_SQL} AS day FROM static_data)
+SELECT 'currencies' AS file, {_csv_line_sql(list(REFERENCE_CSV["currencies"]))} AS line
+  FROM s WHERE kind = 'CURRENCY'
+UNION ALL
+SELECT 'calendars', {_csv_line_sql(list(REFERENCE_CSV["calendars"]))} FROM s WHERE kind = 'HOLIDAY'
+UNION ALL
+SELECT 'counterparties', {_csv_line_sql(list(REFERENCE_CSV["counterparties"]))}
+  FROM s WHERE kind = 'COUNTERPARTY' AND is_active
+"""

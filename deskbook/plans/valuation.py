@@ -106,34 +106,30 @@ FROM (SELECT *, row_number() OVER (PARTITION BY portfolio_id, symbol
       FROM holdings) WHERE rn = 1
 """
 
-DEFAULT_AS_OF = dt.datetime(2025, 7, 1, tzinfo=UTC)
+DEFAULT_AS_OF = dt.date(2025, 7, 1)
 
 
-def positions_as_of(spark: SparkSession, data_dir: str,
-                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Latest recorded position at or before ``as_of`` per portfolio and symbol."""
-    return V.positions_as_of(read_table(spark, data_dir, "holdings"), as_of)
+def positions_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Latest position snapshot at or before ``as_of`` per portfolio and symbol."""
+    return V.positions_as_of(read_table(spark, data_dir, "position_snapshots"), as_of)
 
 
 POSITIONS_AS_OF_SQL = """
-SELECT portfolio_id, symbol, TIMESTAMPTZ '2025-07-01 00:00:00+00' AS as_of, quantity,
-       average_buy_price AS average_price, last_price AS market_price,
-       updated_at AS recorded_at, quantity * last_price AS market_value
-FROM (SELECT *, row_number() OVER (PARTITION BY portfolio_id, symbol
-                                   ORDER BY updated_at DESC, quantity DESC,
-                                            average_buy_price DESC) AS rn
-      FROM holdings WHERE updated_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00') WHERE rn = 1
+SELECT DISTINCT portfolio_id, symbol, snapshot_date, quantity, average_price, market_price,
+       quantity * market_price AS market_value
+FROM position_snapshots WHERE snapshot_date <= DATE '2025-07-01'
+QUALIFY rank() OVER (PARTITION BY portfolio_id, symbol ORDER BY snapshot_date DESC) = 1
 """
 
-DEFAULT_PNL_FROM = dt.datetime(2025, 1, 1, tzinfo=UTC)
-DEFAULT_PNL_TO = dt.datetime(2025, 12, 31, 23, 59, 59, tzinfo=UTC)
+DEFAULT_PNL_FROM = dt.date(2025, 1, 1)
+DEFAULT_PNL_TO = dt.date(2025, 12, 31)
 
 
-def pnl_report(spark: SparkSession, data_dir: str,
-               date_from: dt.datetime = DEFAULT_PNL_FROM,
-               date_to: dt.datetime = DEFAULT_PNL_TO) -> DataFrame:
+def pnl_report(spark: SparkSession, data_dir: str, date_from: dt.date = DEFAULT_PNL_FROM,
+               date_to: dt.date = DEFAULT_PNL_TO) -> DataFrame:
     """Profit and loss per portfolio: unrealized now plus realized in the window."""
-    return V.pnl_statement(read_table(spark, data_dir, "holdings"), date_from, date_to)
+    return V.pnl_statement(read_table(spark, data_dir, "holdings"),
+                           read_table(spark, data_dir, "position_snapshots"), date_from, date_to)
 
 
 def symbol_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,22 +151,13 @@ FROM s, t
 
 PNL_REPORT_SQL = """
 WITH cur AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY portfolio_id, symbol
-                                              ORDER BY updated_at DESC, quantity DESC,
-                                                       average_buy_price DESC) AS rn
-                 FROM holdings) WHERE rn = 1),
+  SELECT * FROM holdings
+  QUALIFY row_number() OVER (PARTITION BY portfolio_id, symbol
+                             ORDER BY updated_at DESC, quantity DESC, average_buy_price DESC) = 1),
 u AS (SELECT portfolio_id, count(*) AS positions,
              sum(quantity * (last_price - average_buy_price)) AS u FROM cur GROUP BY portfolio_id),
-v AS (SELECT *, lag(quantity) OVER w AS prev_qty, lag(average_buy_price) OVER w AS prev_avg
-      FROM holdings
-      WINDOW w AS (PARTITION BY portfolio_id, symbol
-                   ORDER BY updated_at NULLS FIRST, quantity NULLS FIRST,
-                            average_buy_price NULLS FIRST, last_price NULLS FIRST)),
-r AS (SELECT portfolio_id, sum((prev_qty - quantity) * (last_price - prev_avg)) AS r FROM v
-      WHERE updated_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
-        AND updated_at <= TIMESTAMPTZ '2025-12-31 23:59:59+00'
-        AND prev_qty - quantity > 0 AND last_price IS NOT NULL
-      GROUP BY portfolio_id)
+r AS (SELECT portfolio_id, sum(realized_pnl) AS r FROM (SELECT DISTINCT * FROM position_snapshots)
+      WHERE snapshot_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' GROUP BY portfolio_id)
 SELECT coalesce(u.portfolio_id, r.portfolio_id) AS portfolio_id,
        coalesce(u.positions, 0) AS positions,
        CAST(coalesce(u.u, 0) AS DECIMAL(38,2)) AS unrealized_pnl,

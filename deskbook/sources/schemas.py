@@ -107,6 +107,35 @@ FIELD_VALUES = _struct(
     ("updated_by", _L),
 )
 
+# Delivered reference data, classification and field commands; ``kind`` says what a row is.
+STATIC_DATA = _struct(
+    ("record_id", _L), ("kind", _S), ("parent_id", _L), ("code", _S), ("name", _S),
+    ("is_active", _B), ("display_order", _I), ("updated_at", _TS), ("full_name", _S),
+    ("symbol", _S), ("precision", _I), ("rate_precision", _I), ("calendar", _S),
+    ("spot_schedule", _S), ("description", _S), ("holiday_date", _S), ("legal_name", _S),
+    ("counterparty_type", _S), ("email", _S), ("phone", _S), ("city", _S), ("country", _S),
+    ("status", _S), ("risk_category", _S), ("is_required", _B), ("is_default", _B),
+    ("action", _S), ("changes", _STR_MAP), ("actor", _L),
+)
+
+TRANSACTIONS = _struct(
+    ("transaction_id", _S), ("portfolio_id", _L), ("transaction_type", _S), ("symbol", _S),
+    ("quantity", _I), ("price", T.DecimalType(12, 2)), ("amount", T.DecimalType(15, 2)),
+    ("reference_id", _S), ("transaction_date", _TS),
+)
+
+POSITION_SNAPSHOTS = _struct(
+    ("portfolio_id", _L), ("symbol", _S), ("snapshot_date", _D), ("quantity", _I),
+    ("average_price", T.DecimalType(12, 2)), ("market_price", T.DecimalType(12, 2)),
+    ("realized_pnl", T.DecimalType(15, 2)), ("unrealized_pnl", T.DecimalType(15, 2)),
+)
+
+CHANGE_HISTORY = _struct(
+    ("history_id", _L), ("kind", _S), ("entity_type", _S), ("entity_id", _L), ("udf_id", _L),
+    ("action", _S), ("status", _S), ("changes", _S), ("comments", _S), ("old_value", _S),
+    ("new_value", _S), ("changed_by", _L), ("changed_at", _TS),
+)
+
 NATION = _struct(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I))
 REGION = _struct(("r_regionkey", _I), ("r_name", _S))
 
@@ -123,11 +152,15 @@ SCHEMAS: dict[str, T.StructType] = {
     "request_log": REQUEST_LOG,
     "workflow_commands": WORKFLOW_COMMANDS,
     "field_values": FIELD_VALUES,
+    "static_data": STATIC_DATA,
+    "transactions": TRANSACTIONS,
+    "position_snapshots": POSITION_SNAPSHOTS,
+    "change_history": CHANGE_HISTORY,
     "nation": NATION,
     "region": REGION,
 }
 
-# The twelve back-office tables, in load order (configuration first).
+# The back-office tables whose loads are reconciled, in load order (configuration first).
 BACK_OFFICE_TABLES = [
     "desk_users", "group_members", "group_rights", "field_definitions",
     "portfolios", "holdings", "trade_orders", "fills", "audit_trail",

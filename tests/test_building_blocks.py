@@ -117,12 +117,11 @@ def test_permission_and_role_checks_match_brute_force(spark, sf001):
     for r in A.effective_permissions(members, rights).collect():
         held.setdefault(r["user_id"], set()).add(r["code"])
     uids = [r["user_id"] for r in users.collect()]
-    checks = spark.createDataFrame([(i, u, ["approve_order", "view_report"])
-                                    for i, u in enumerate(uids)],
-                                   "check_id int, user_id bigint, codes array<string>")
     got = {r["user_id"]: r["allowed"]
-           for r in A.has_any_permission(checks, members, rights).collect()}
+           for r in A.has_any_permission(users, members, rights, ["approve_order", "view_report"])
+           .collect()}
     assert got == {u: bool(held.get(u, set()) & {"approve_order", "view_report"}) for u in uids}
+    assert not any(r["allowed"] for r in A.has_any_permission(users, members, rights, []).collect())
     rc = spark.createDataFrame([(i, u, ["Checkers"]) for i, u in enumerate(uids)],
                                "check_id int, user_id bigint, roles array<string>")
     checkers = {r["user_id"] for r in A.user_groups(users, members)

@@ -1,5 +1,6 @@
 import pytest
 
+from deskbook.operators import fields as C
 from deskbook.plans import fields as P
 from tests.oracle import assert_same, duck
 
@@ -38,3 +39,28 @@ def test_wide_has_one_column_per_field(spark, odd):
 def test_field_history_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(P.field_history(spark, d), duck(d), P.FIELD_HISTORY_SQL)
+
+
+def test_definition_commands_apply_in_order(spark, sf001):
+    # made-up commands for the test, delivered out of order
+    rows = [(4, "f", "UPDATE", {"label": "C", "field_type": "DATE"}, 3), (1, "f", "CREATE", {
+                "label": "A", "field_type": "DROPDOWN", "entity_type": "TRADE", "dropdown_options": "x, y"}, 1),
+            (3, "f", "UPDATE", {"description": "b", "max_length": "9"}, 2), (5, "f", "UPDATE", {"dropdown_options": " , "}, 4),
+            (6, "f", "UPDATE", {"min_value": "2", "max_value": "1"}, 5), (7, "f", "UPDATE", {"max_length": "long"}, 6),
+            (8, "f", "CREATE", {"label": "A"}, 7), (9, "f", "DELETE", None, 8), (10, "g", "UPDATE", {"label": "G"}, 1),
+            (11, "h", "CREATE", {"label": "H", "field_type": "NONSENSE", "entity_type": "TRADE"}, 1),
+            (12, "h", "erase", None, 2)]
+    commands = spark.createDataFrame(rows, "record_id long, code string, action string, "
+                                           "changes map<string,string>, day int").selectExpr(
+        "*", "'FIELD_COMMAND' AS kind", "make_timestamp(2025, 1, day, 0, 0, 0) AS updated_at")
+    defs = spark.read.parquet(f"{sf001}/field_definitions.parquet")
+    out = C.apply_definition_commands(defs, commands)
+    got = {r["command_id"]: r["reason"] or r["changes_text"] for r in out["results"].collect()}
+    assert got == {1: None, 3: "description:  -> b; max_length: None -> 9", 4: "label: A -> C",
+                   5: "options are missing", 6: "minimum above maximum", 7: "value of the wrong type",
+                   8: "field name in use", 9: None, 10: "no such field", 11: "unknown field type",
+                   12: "unknown action"}
+    new = out["definitions"].join(defs, "udf_id", "left_anti").collect()
+    assert [(r["field_name"], r["label"], r["description"], r["field_type"], r["dropdown_options"],
+             r["max_length"], r["is_active"]) for r in new] == [("f", "C", "b", "DROPDOWN", ["x", "y"], 9, False)]
+    assert out["definitions"].count() == defs.count() + 1

@@ -1,5 +1,7 @@
 import pytest
 
+from deskbook.plans import access as A
+from deskbook.plans import fields as C
 from deskbook.plans import orders as O
 from deskbook.plans import portfolios as P
 from tests.oracle import assert_same, duck
@@ -47,12 +49,9 @@ def test_matches_sql(spark, request, which, job, sql, ordered):
     assert_same(job(spark, d), duck(d), sql, ordered=ordered)
 
 
-def test_portfolio_history_rows(spark, odd):
-    h = P.portfolio_history(spark, odd)
-    pf = spark.read.parquet(f"{odd}/portfolios.parquet")
-    assert h.where("event = 'CREATED'").count() == pf.where("created_at IS NOT NULL").count()
-    rows = h.collect()
-    assert all(rows[i]["at"] >= rows[i + 1]["at"] for i in range(len(rows) - 1))
+def test_portfolio_history_is_newest_first(spark, odd):
+    rows = P.portfolio_history(spark, odd).collect()
+    assert rows and all(a["changed_at"] >= b["changed_at"] for a, b in zip(rows, rows[1:]))
 
 
 def test_portfolio_update_diffs_text(spark, odd):
@@ -71,7 +70,12 @@ def test_broker_activity_matches_sql(spark, request, which):
 @pytest.mark.parametrize("job,sql", [
     (P.portfolio_update_diffs, P.PORTFOLIO_UPDATE_DIFFS_SQL),
     (P.portfolio_history, P.PORTFOLIO_HISTORY_SQL),
-], ids=["portfolio_update_diffs", "portfolio_history"])
+    (P.editable_portfolios, P.EDITABLE_PORTFOLIOS_SQL),
+    (O.record_stable_ids, O.RECORD_STABLE_IDS_SQL),
+    (O.order_detail, O.ORDER_DETAIL_SQL),
+    (A.has_any_permission, A.HAS_ANY_PERMISSION_SQL),
+    (C.cf_value, C.CF_VALUE_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
 def test_history_and_diffs_match_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), duck(d), sql)

@@ -1,11 +1,17 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from deskbook.operators import ledger as L
 from deskbook.operators import reference as RO
 from deskbook.plans import batch as B
+from deskbook.plans import ledger as LP
 from deskbook.plans import reference as R
 from deskbook.plans import reports as P
+from deskbook.plans.workflow import report_lifecycle
+from deskbook.sources.schemas import SCHEMAS
+from deskbook.sources.store import CommittedStore
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -13,6 +19,15 @@ CASES = [
     (R.sync_country_reference, R.SYNC_COUNTRY_REFERENCE_SQL, False),
     (R.generate_trading_calendar, R.GENERATE_TRADING_CALENDAR_SQL, False),
     (R.reference_checks, R.REFERENCE_CHECKS_SQL, False),
+    (R.currency_list, R.CURRENCY_LIST_SQL, False),
+    (R.holiday_calendar_list, R.HOLIDAY_CALENDAR_LIST_SQL, False),
+    (R.counterparty_list, R.COUNTERPARTY_LIST_SQL, False),
+    (R.refresh_reference_data, R.REFRESH_REFERENCE_DATA_SQL, False),
+    (R.export_reference_csv, R.EXPORT_REFERENCE_CSV_SQL, False),
+    (LP.reconcile_ledger, LP.RECONCILE_LEDGER_SQL, False),
+    (LP.settlement_schedule, LP.SETTLEMENT_SCHEDULE_SQL, False),
+    (P.taxonomy_choices, P.TAXONOMY_CHOICES_SQL, False),
+    (P.taxonomy_counts, P.TAXONOMY_COUNTS_SQL, False),
     (P.portfolio_summary_report, P.PORTFOLIO_SUMMARY_REPORT_SQL, False),
     (B.record_counts, B.RECORD_COUNTS_SQL, False),
     (B.audit_completeness, B.AUDIT_COMPLETENESS_SQL, False),
@@ -33,19 +48,67 @@ def test_country_search_treats_percent_as_wildcard(spark, sf001):
 
 
 def test_holiday_dates_bad_text_reads_as_missing(spark):
-    # made-up staging rows for the test: padded, blank, missing, bad and impossible dates
+    # made-up delivered rows for the test: padded, blank, missing, bad and impossible dates
     rows = [("X", "a", " 20250101 "), ("X", "b", ""), ("X", "c", None), ("X", "d", "bad"),
-            ("X", "e", "20250230"), ("Y", "f", "20250102")]
-    st = spark.createDataFrame(rows, "calendar_label string, calendar_description string, "
-                                     "holiday_date string")
+            ("X", "e", "20250230"), ("X", "f", "202501011"), ("Y", "g", "20250102")]
+    st = spark.createDataFrame(rows, "code string, description string, holiday_date string") \
+        .withColumn("kind", F.lit("HOLIDAY"))
     got = [(r["calendar_description"], r["parsed_date"])
            for r in RO.holiday_calendar_list(st, label="X").collect()]
     assert got[-1] == ("a", dt.date(2025, 1, 1))
-    assert {d for d, p in got[:-1]} == {"b", "c", "d", "e"} and all(p is None for _, p in got[:-1])
+    assert {d for d, p in got[:-1]} == set("bcdef") and all(p is None for _, p in got[:-1])
     ranged = RO.holiday_calendar_list(st, start=dt.date(2025, 1, 1), end=dt.date(2025, 1, 1))
     assert [r["calendar_description"] for r in ranged.collect()] == ["a"]
 
 
+def test_reference_tables_keep_keys_that_a_delivery_lacks(spark, tmp_path):
+    # made-up deliveries for the test: the second one lacks AAA, changes BBB and has a bad code
+    def deliver(day, rows):
+        df = spark.createDataFrame(rows, "record_id long, code string, name string")
+        have = set(df.columns) | {"kind"}
+        df.withColumn("kind", F.lit("CURRENCY")).select("*", *[
+            F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["static_data"]
+            if f.name not in have]).write.parquet(f"{tmp_path}/{day}/static_data.parquet")
+        return f"{tmp_path}/{day}"
+
+    root = f"{tmp_path}/reference"
+    first = deliver("mon", [(1, "AAA", "a"), (2, "BBB", "b"), (3, "BBB", "later b")])
+    second = deliver("tue", [(4, "BBB", "new b"), (5, "bbb", "bad")])
+    assert R.refresh_reference_data(spark, first, reference_root=root).first()[1:] == (3, 0, 2)
+    for _ in range(2):
+        assert R.refresh_reference_data(spark, second, reference_root=root).first()[1:] == (2, 1, 1)
+    store = CommittedStore(spark, f"{root}/currency")
+    assert len(store.keys()) == 2
+    got = {r["code"]: (r["name"], r["source_id"]) for r in store.read_batch(store.keys()[-1]).collect()}
+    assert got == {"AAA": ("a", "1"), "BBB": ("new b", "4")}
+    bad = CommittedStore(spark, f"{root}/quarantine").read().collect()
+    assert [(r["code"], r["reject_reason"]) for r in bad] == [("bbb", RO.BAD_CURRENCY)]
+
+
+def test_settlement_skips_weekends_and_holidays(spark):
+    # made-up calendar for the test: Monday 6 January 2025 is closed
+    st = spark.createDataFrame(
+        [(1, "CURRENCY", "AAA", "CAL", "T+2", None), (2, "CURRENCY", "BBB", None, "T+1", None),
+         (3, "CURRENCY", "CCC", "CAL", "T+0", None), (4, "HOLIDAY", "CAL", None, None, "20250106"),
+         (5, "HOLIDAY", "CAL", None, None, "20250106")],
+        "record_id long, kind string, code string, calendar string, spot_schedule string, holiday_date string")
+    fills = spark.createDataFrame([(dt.datetime(2025, 1, 3, 9),)], "executed_at timestamp")
+    got = {r["currency"]: r["settlement_date"] for r in L.settlement_days(st, fills).collect()}
+    assert got == {"AAA": dt.date(2025, 1, 8), "BBB": dt.date(2025, 1, 6)}
+
+
+def test_report_queue_serves_each_request_once(spark, sf001):
+    waiting = {r["report_id"]: r for r in report_lifecycle(spark, sf001).where("status = 'PENDING'").collect()}
+    for _ in range(2):
+        served = {r["report_id"]: r for r in P.run_report_queue(spark, sf001).collect()}
+        assert served.keys() == waiting.keys()
+    events = P._queue(spark, sf001).read().where("status <> 'STARTED'")
+    assert events.count() == len(waiting)
+    for i, r in served.items():
+        known = r["report_type"] in P.REPORT_JOBS and r["report_format"] in ("CSV", "JSON")
+        assert (r["status"], r["row_count"] is not None) == (("COMPLETED", True) if known else ("FAILED", False))
+
+
 def test_calendar_keeps_existing_rows(spark, sf001, tmp_path):
     root = str(tmp_path / "cal")
     first = R.generate_trading_calendar(spark, sf001, start=dt.date(2025, 1, 1), n=10,
@@ -91,17 +154,12 @@ def test_country_csv_export_bytes(spark, sf001):
 
 
 def test_lookups_by_key(spark, sf001):
-    from deskbook.operators import orders as OO
     from deskbook.operators import portfolios as PO
     pf = spark.read.parquet(f"{sf001}/portfolios.parquet")
     users = spark.read.parquet(f"{sf001}/desk_users.parquet")
     one = pf.orderBy("portfolio_id").first()
     assert PO.portfolio_by_code(pf, users, one["code"]).count() >= 1
     assert PO.portfolio_by_id(pf, users, one["portfolio_id"]).count() == 1
-    orders = spark.read.parquet(f"{sf001}/trade_orders.parquet")
-    oid = orders.orderBy("order_id").first()["order_id"]
-    d = OO.order_detail(orders, users, oid)
-    assert d.count() == 1 and "maker_display" in d.columns
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
