@@ -134,8 +134,9 @@ def _refuse_unless(checks: list[tuple[Column, str]]) -> tuple[Column, Column]:
 
 # --------------------------------------------------------- portfolio rules
 
+# ``is_new`` marks objects that a command created, also in place of a deleted one.
 PORTFOLIO_STATE = [
-    StateField("exists", "boolean"), StateField("status", "string"),
+    StateField("exists", "boolean"), StateField("is_new", "boolean"), StateField("status", "string"),
     StateField("created_by", "bigint"), StateField("is_active", "boolean"),
     StateField("submitted_by", "bigint"), StateField("submitted_at", "timestamp"),
     StateField("reviewed_by", "bigint"), StateField("reviewed_at", "timestamp"),
@@ -160,7 +161,7 @@ def portfolio_initial(portfolios: DataFrame) -> DataFrame:
                         F.col("portfolio_id"))
                 .alias("p")))
     return one.select(
-        F.col("code").alias("object_id"), F.lit(True).alias("exists"), "p.status",
+        F.col("code").alias("object_id"), F.lit(True).alias("exists"), F.lit(False).alias("is_new"), "p.status",
         "p.created_by", "p.is_active", "p.submitted_by",
         F.col("p.submitted_for_approval_at").alias("submitted_at"), "p.reviewed_by",
         "p.reviewed_at", "p.review_comments", "p.updated_at", "p.created_at",
@@ -191,6 +192,7 @@ def portfolio_step(acc: Column, x: Column):
               .when(a == "CLOSE", "CLOSED").otherwise(st))
     new = {
         "exists": F.lit(True),
+        "is_new": is_create | acc["is_new"],
         "status": status,
         "created_by": F.when(is_create, x["actor"]).otherwise(acc["created_by"]),
         "is_active": F.when(a == "APPROVE", True).when(a.isin("CREATE", "REJECT", "CLOSE"), False)
@@ -226,23 +228,23 @@ def portfolio_strict_step(acc: Column, x: Column):
         ((a != "REJECT") | ~blank(x["comment"]), "rejection needs a reason"),
         ((a != "DELETE") | st.isin("DRAFT", "REJECTED"), "only DRAFT or REJECTED can be deleted"),
     ])
-    gone = a == "DELETE"
+    gone, reviewed = a == "DELETE", a.isin("APPROVE", "REJECT")
     status = (F.when(is_create, "DRAFT").when(a == "SUBMIT", "PENDING_APPROVAL")
               .when(a == "APPROVE", "ACTIVE").when(a == "REJECT", "REJECTED")
               .when(gone, F.lit(None)).otherwise(st))
     new = {
         "exists": ~gone,
+        "is_new": is_create | acc["is_new"],
         "status": status,
         "created_by": F.when(is_create, x["actor"]).when(gone, F.lit(None))
         .otherwise(acc["created_by"]),
         "is_active": F.when(a == "APPROVE", True).when(a.isin("CREATE", "REJECT"), False)
         .otherwise(acc["is_active"]),
-        "submitted_by": F.when(a == "SUBMIT", x["actor"]).otherwise(acc["submitted_by"]),
-        "submitted_at": F.when(a == "SUBMIT", x["ts"]).otherwise(acc["submitted_at"]),
-        "reviewed_by": F.when(a.isin("APPROVE", "REJECT"), x["actor"]).otherwise(acc["reviewed_by"]),
-        "reviewed_at": F.when(a.isin("APPROVE", "REJECT"), x["ts"]).otherwise(acc["reviewed_at"]),
-        "review_comments": F.when(a.isin("APPROVE", "REJECT"), x["comment"])
-        .otherwise(acc["review_comments"]),
+        "submitted_by": F.when(a == "SUBMIT", x["actor"]).when(~gone, acc["submitted_by"]),
+        "submitted_at": F.when(a == "SUBMIT", x["ts"]).when(~gone, acc["submitted_at"]),
+        "reviewed_by": F.when(reviewed, x["actor"]).when(~gone, acc["reviewed_by"]),
+        "reviewed_at": F.when(reviewed, x["ts"]).when(~gone, acc["reviewed_at"]),
+        "review_comments": F.when(reviewed, x["comment"]).when(~gone, acc["review_comments"]),
         "updated_at": x["ts"],
         "created_at": F.when(is_create, x["ts"]).otherwise(acc["created_at"]),
         "fields": F.when(is_create, x["fields"])
@@ -255,7 +257,7 @@ def portfolio_strict_step(acc: Column, x: Column):
 # ------------------------------------------------------------- order rules
 
 ORDER_STATE = [
-    StateField("exists", "boolean"), StateField("status", "string"),
+    StateField("exists", "boolean"), StateField("is_new", "boolean"), StateField("status", "string"),
     StateField("created_by", "bigint"), StateField("approved_by", "bigint"),
     StateField("approved_at", "timestamp"), StateField("rejection_reason", "string"),
     StateField("created_at", "timestamp"), StateField("updated_at", "timestamp"),
@@ -269,7 +271,7 @@ REJECT_REASON_MIN, REJECT_REASON_MAX = 10, 1000
 
 def order_initial(orders: DataFrame) -> DataFrame:
     return orders.select(
-        F.col("order_id").alias("object_id"), F.lit(True).alias("exists"), "status",
+        F.col("order_id").alias("object_id"), F.lit(True).alias("exists"), F.lit(False).alias("is_new"), "status",
         "created_by", "approved_by", "approved_at", "rejection_reason", "created_at",
         "updated_at", F.lit(None).cast("map<string,string>").alias("fields"))
 
@@ -298,6 +300,7 @@ def order_step(acc: Column, x: Column):
               .when(gone, F.lit(None)).otherwise(st))
     new = {
         "exists": ~gone,
+        "is_new": is_create | acc["is_new"],
         "status": status,
         "created_by": F.when(is_create, x["actor"]).when(gone, F.lit(None))
         .otherwise(acc["created_by"]),

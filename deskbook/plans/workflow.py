@@ -72,7 +72,8 @@ def _new_portfolio_table(portfolios: DataFrame, folded: DataFrame) -> DataFrame:
 
     cols = {c: F.col(c) for c in portfolios.columns}
     cols.update({
-        "name": fld("name"), "currency": fld("currency"), "manager": fld("manager"),
+        **{c: fld(c) for c in ("name", "description", "currency", "manager", "portfolio_client",
+                               "portfolio_group")},
         "cash_balance": fld("cash_balance", "decimal(20,2)"),
         "status": upd("status", "status"), "is_active": upd("is_active", "is_active"),
         "submitted_by": upd("submitted_by", "submitted_by"),
@@ -82,18 +83,18 @@ def _new_portfolio_table(portfolios: DataFrame, folded: DataFrame) -> DataFrame:
         "review_comments": upd("review_comments", "review_comments"),
         "updated_at": upd("updated_at", "updated_at"),
     })
-    kept = j.where(~touched | F.col("_exists")).select(
+    kept = j.where(~touched | (F.col("_exists") & ~F.coalesce("_is_new", F.lit(False)))).select(
         *[cols[c].cast(portfolios.schema[c].dataType).alias(c) for c in portfolios.columns])
-    existing = portfolios.select("code").distinct()
-    created = folded.where(F.col("exists")).join(
-        existing.withColumnRenamed("code", "object_id"), "object_id", "left_anti")
+    created = folded.where("exists AND is_new")
     f = F.col("fields")
     cash = F.coalesce(_dec(f["cash_balance"], "decimal(20,2)"), F.lit(0).cast("decimal(20,2)"))
     new_rows = created.select(
         F.abs(F.xxhash64("object_id")).alias("portfolio_id"), F.col("object_id").alias("code"),
-        f["name"].alias("name"), F.lit("").alias("description"), f["currency"].alias("currency"),
-        f["manager"].alias("manager"), F.lit("").alias("portfolio_client"),
-        F.lit(None).cast("string").alias("portfolio_group"),
+        f["name"].alias("name"),
+        F.coalesce(f["description"], F.lit("")).alias("description"), f["currency"].alias("currency"),
+        f["manager"].alias("manager"),
+        F.coalesce(f["portfolio_client"], F.lit("")).alias("portfolio_client"),
+        f["portfolio_group"].alias("portfolio_group"),
         cash.cast("decimal(15,2)").alias("initial_capital"), cash.alias("cash_balance"),
         "status", "is_active", "created_by", "submitted_by",
         F.col("reviewed_by"), F.col("created_at"),
@@ -167,10 +168,9 @@ def _new_order_table(orders: DataFrame, folded: DataFrame) -> DataFrame:
     cols.update({"quantity": fld("quantity", "int"), "price": fld("price", "decimal(12,2)")})
     cols.update({c: upd(c) for c in ("status", "approved_by", "approved_at", "rejection_reason",
                                      "updated_at")})
-    kept = j.where(~touched | F.col("_exists")).select(
+    kept = j.where(~touched | (F.col("_exists") & ~F.coalesce("_is_new", F.lit(False)))).select(
         *[cols[c].cast(orders.schema[c].dataType).alias(c) for c in orders.columns])
-    created = folded.where(F.col("exists")).join(
-        orders.select(F.col("order_id").alias("object_id")), "object_id", "left_anti")
+    created = folded.where("exists AND is_new")
     f = F.col("fields")
     new_rows = created.select(
         F.col("object_id").alias("order_id"), F.lit(None).cast("bigint").alias("portfolio_id"),

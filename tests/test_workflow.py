@@ -221,3 +221,33 @@ def test_chunked_fold_final_state_matches(spark, odd):
                       max_per_object=2)
     cols = ["object_id", "exists", "status", "created_by", "is_active", "reviewed_by"]
     assert sorted(a.select(*cols).collect()) == sorted(b.select(*cols).collect())
+
+
+def test_written_tables_hold_new_and_changed_objects(spark, sf001):
+    # made-up commands for the test: one object deleted and created again, one changed
+    t = dt.datetime(2026, 1, 1)
+    schema = ("command_id bigint, object_id string, seq int, action string, actor bigint, "
+              "comment string, fields map<string,string>, ts timestamp, may_approve boolean")
+    orders = spark.read.parquet(f"{sf001}/trade_orders.parquet")
+    old = orders.where("status = 'DRAFT'").orderBy("order_id").first()
+    cmds = spark.createDataFrame(
+        [(1, old["order_id"], 1, "DELETE", old["created_by"], None, None, t, False),
+         (2, old["order_id"], 2, "CREATE", -5, None, {"symbol": "NEW", "quantity": "7"}, t, False),
+         (3, old["order_id"], 3, "SUBMIT", -5, None, None, t, False)], schema)
+    folded, v = W.run_fold(cmds, W.order_initial(orders), "object_id", W.ORDER_STATE, W.order_step,
+                           extra=[F.col("may_approve")])
+    assert all(r["accepted"] for r in v.collect())
+    new = P._new_order_table(orders, folded)
+    row = new.where(F.col("order_id") == old["order_id"]).collect()
+    assert [(r["created_by"], r["created_at"], r["symbol"], r["quantity"], r["price"], r["client_id"],
+             r["status"]) for r in row] == [(-5, t, "NEW", 7, None, "", "PENDING_APPROVAL")]
+    assert new.count() == orders.count() and new.exceptAll(orders).count() == 1
+
+    pf = spark.read.parquet(f"{sf001}/portfolios.parquet")
+    code = pf.where("status = 'DRAFT'").groupBy("code").count().where("count = 1").orderBy("code").first()["code"]
+    fields = {"description": "d", "portfolio_group": "g", "portfolio_client": "c"}
+    cmds = spark.createDataFrame([(1, code, 1, "UPDATE", 1, None, fields, t, False)], schema)
+    folded, _ = W.run_fold(cmds, W.portfolio_initial(pf), "object_id", W.PORTFOLIO_STATE, W.portfolio_step)
+    row = P._new_portfolio_table(pf, folded).where(F.col("code") == code).first().asDict()
+    before = pf.where(F.col("code") == code).first().asDict()
+    assert row == before | fields | {"updated_at": t}
