@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskbook.operators import audit as A
 from deskbook.operators import requests as R
+from deskbook.sources.audit_table import append_events, append_export_event, appended_events
 from deskbook.sources.schemas import AUDIT_TRAIL
 from deskbook.sources.sinks import export_csv
 from deskbook.sources.store import CommittedStore, data_namespace, input_fingerprint
@@ -27,9 +28,13 @@ def _log(spark, d):
 
 def audit_search(spark: SparkSession, data_dir: str, search: str | None = None,
                  action: str | None = None, date_from: dt.date | None = None,
-                 date_to: dt.date | None = None) -> DataFrame:
-    """Search the audit log by text, action and dates, newest first."""
-    return A.audit_search(_log(spark, data_dir), search, action, date_from, date_to)
+                 date_to: dt.date | None = None, with_appended: bool = False) -> DataFrame:
+    """Search the audit log by text, action and dates, newest first. ``with_appended`` also
+    searches the events that jobs and streams have appended to the audit table."""
+    log = _log(spark, data_dir)
+    if with_appended:
+        log = log.unionByName(appended_events(spark, data_dir))
+    return A.audit_search(log, search, action, date_from, date_to)
 
 
 AUDIT_SEARCH_SQL = """
@@ -152,21 +157,6 @@ SELECT 'day', CAST(ts AS DATE), count(*) FROM e GROUP BY 2
 
 # ------------------------------------------------- events appended to the log
 
-def audit_event_store(spark: SparkSession, source: str) -> CommittedStore:
-    """The audit table this library appends to, one store per event source."""
-    return CommittedStore.named(spark, "audit_events", source)
-
-
-def export_event(spark: SparkSession, object_type: str, rows: int, batch_key: str) -> DataFrame:
-    """One EXPORT audit event carrying the exported row count."""
-    return spark.createDataFrame(
-        [(f"export-{batch_key}", dt.datetime.now(UTC), "svc_batch_loader", "EXPORT",
-          "INFO", object_type, "", f"Exported {rows} {object_type} rows", {"rows": str(rows)})],
-        "id string, ts timestamp, username string, action string, severity string, "
-        "object_type string, object_id string, description string, "
-        "new_value map<string,string>")
-
-
 def audit_events_from_commands(spark: SparkSession, data_dir: str,
                                append: bool = True) -> DataFrame:
     """Audit events for a batch of workflow commands, appended once to the
@@ -175,7 +165,8 @@ def audit_events_from_commands(spark: SparkSession, data_dir: str,
     ev = A.audit_events_from_commands(cmds, read_table(spark, data_dir, "desk_users"))
     if append:
         key = "commands-" + input_fingerprint(spark, table_path(data_dir, "workflow_commands"))
-        audit_event_store(spark, "commands").commit(ev, key)
+        event_id = F.concat(F.lit("command-"), F.col("command_id").cast("string"))
+        append_events(spark, data_dir, ev.withColumn("id", event_id), key)
     return ev
 
 
@@ -199,7 +190,7 @@ def audit_from_requests(spark: SparkSession, data_dir: str, append: bool = True)
     ev = R.audit_from_requests(read_table(spark, data_dir, "request_log"))
     if append:
         key = "requests-" + input_fingerprint(spark, table_path(data_dir, "request_log"))
-        audit_event_store(spark, "requests").commit(ev, key)
+        append_events(spark, data_dir, R.with_event_id(ev), key)
     return ev
 
 
@@ -263,10 +254,7 @@ def audit_retention(spark: SparkSession, data_dir: str,
             store.commit(split.where(~F.col("keep")).drop("keep"), archive_key, ["month"])
         if not store.is_committed(keep_key):
             store.commit(split.where(F.col("keep")).drop("keep", "month"), keep_key)
-        if not audit_event_store(spark, "exports").is_committed(key):
-            archived = store.read_batch(archive_key).count()
-            audit_event_store(spark, "exports").commit(
-                export_event(spark, "audit_archive", archived, key), key)
+        append_export_event(spark, data_dir, "audit_archive", store.read_batch(archive_key).count(), key)
     return split.select("id", "ts", "month", "keep")
 
 
@@ -292,8 +280,7 @@ def export_audit_csv(spark: SparkSession, data_dir: str, action: str | None = No
         run = new_run_id()
         folder = work_dir(spark, "exports", "audit", run)
         export_csv(spark, rows.drop("id"), folder, AUDIT_CSV_HEADERS, "audit_log.csv")
-        n = rows.count()
-        audit_event_store(spark, "exports").commit(export_event(spark, "audit_log", n, run), run)
+        append_export_event(spark, data_dir, "audit_log", rows.count(), run)
     return rows
 
 

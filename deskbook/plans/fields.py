@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.operators import fields as C
-from deskbook.plans.audit import audit_event_store, export_event
 from deskbook.session import new_run_id, work_dir
+from deskbook.sources.audit_table import append_events, append_export_event
 from deskbook.sources.sinks import export_csv
 from deskbook.sources.store import CommittedStore, data_namespace, input_fingerprint
 from deskbook.sources.tables import read_table, table_path
@@ -246,16 +246,18 @@ def field_value_upsert(spark: SparkSession, data_dir: str,
     out = C.upsert_values(store, incoming, defs)
     if write:
         audit = out["history"].select(
-            F.concat_ws("-", F.lit("cf"), "udf_id", "entity_type", "entity_id").alias("id"),
+            F.concat_ws("-", F.lit("cf"), "udf_id", "entity_type", "entity_id",
+                        F.unix_micros("changed_at").cast("string")).alias("id"),
             F.col("changed_at").alias("ts"), F.col("changed_by").alias("user_id"), "action",
             F.lit("custom_field_value").alias("object_type"),
             F.concat_ws(":", "udf_id", "entity_type", "entity_id").alias("object_id"))
         key = "upsert-" + input_fingerprint(spark, table_path(data_dir, "field_values"),
                                             table_path(data_dir, "field_definitions"),
                                             extra=cutoff.isoformat())
-        CommittedStore.named(spark, "field_values", data_namespace(data_dir)).commit_many(
-            {"field_values": out["merged"], "history": out["history"], "errors": out["errors"],
-             "audit": audit}, key)
+        merged = CommittedStore.named(spark, "field_values", data_namespace(data_dir))
+        merged.commit_many({"field_values": out["merged"], "history": out["history"],
+                            "errors": out["errors"], "audit": audit}, key)
+        append_events(spark, data_dir, merged.read_part(key, "audit"), key)
     return out["actions"]
 
 
@@ -283,14 +285,17 @@ def field_value_purge(spark: SparkSession, data_dir: str, write: bool = True) ->
     out = C.purge_values(values, defs)
     if write:
         audit = out["deleted"].select(
-            F.concat_ws("-", F.lit("cf-del"), "udf_id", "entity_type", "entity_id").alias("id"),
-            "action", F.lit("custom_field_value").alias("object_type"),
+            # values may repeat, and each deleted one has its own event
+            F.concat(F.lit("cf-del-"), F.expr("uuid()")).alias("id"),
+            F.current_timestamp().alias("ts"), "action", F.lit("custom_field_value").alias("object_type"),
             F.concat_ws(":", "udf_id", "entity_type", "entity_id").alias("object_id"),
-            "old_value")
+            F.create_map(F.lit("value"), "old_value").alias("old_value"))
         key = "purge-" + input_fingerprint(spark, table_path(data_dir, "field_values"),
                                            table_path(data_dir, "field_definitions"))
-        CommittedStore.named(spark, "field_values_purge", data_namespace(data_dir)).commit_many(
-            {"field_values": out["remaining"], "history": out["deleted"], "audit": audit}, key)
+        purged = CommittedStore.named(spark, "field_values_purge", data_namespace(data_dir))
+        purged.commit_many({"field_values": out["remaining"], "history": out["deleted"],
+                            "audit": audit}, key)
+        append_events(spark, data_dir, purged.read_part(key, "audit"), key)
     return out["deleted"]
 
 
@@ -315,8 +320,7 @@ def export_field_definitions_csv(spark: SparkSession, data_dir: str,
         run = new_run_id()
         export_csv(spark, rows, work_dir(spark, "exports", "field_definitions", run),
                    DEFINITION_CSV_HEADERS, "field_definitions.csv")
-        audit_event_store(spark, "exports").commit(
-            export_event(spark, "custom_field", rows.count(), run), run)
+        append_export_event(spark, data_dir, "custom_field", rows.count(), run)
     return rows
 
 

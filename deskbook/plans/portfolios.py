@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskbook.operators import portfolios as P
-from deskbook.plans.audit import audit_event_store, export_event
 from deskbook.session import new_run_id, work_dir
+from deskbook.sources.audit_table import append_export_event
 from deskbook.sources.sinks import export_csv
 from deskbook.sources.tables import read_table
 
@@ -268,8 +268,7 @@ def export_portfolios_csv(spark: SparkSession, data_dir: str, write: bool = True
         run = new_run_id()
         export_csv(spark, rows, work_dir(spark, "exports", "portfolios", run),
                    PORTFOLIO_CSV_HEADERS, "portfolios.csv")
-        audit_event_store(spark, "exports").commit(
-            export_event(spark, "portfolio", rows.count(), run), run)
+        append_export_event(spark, data_dir, "portfolio", rows.count(), run)
     return rows
 
 

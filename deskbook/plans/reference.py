@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.operators import reference as R
-from deskbook.plans.audit import audit_event_store, export_event
 from deskbook.session import new_run_id, work_dir
+from deskbook.sources.audit_table import append_export_event
 from deskbook.sources.sinks import csv_lines, export_csv
 from deskbook.sources.store import CommittedStore, data_namespace, input_fingerprint
 from deskbook.sources.tables import read_table, table_path
@@ -267,18 +267,19 @@ REFERENCE_CSV = {
 }
 
 
-def _export_list(spark: SparkSession, rows: DataFrame, name: str, headers: list[str]) -> str:
+def _export_list(spark: SparkSession, data_dir: str, rows: DataFrame, name: str,
+                 headers: list[str]) -> str:
     """Write an ordered list as one CSV file and record one EXPORT event with its row count;
     returns the file path."""
     run = new_run_id()
     path = export_csv(spark, rows, work_dir(spark, "exports", name, run), headers, f"{name}.csv")
-    audit_event_store(spark, "exports").commit(export_event(spark, name, rows.count(), run), run)
+    append_export_event(spark, data_dir, name, rows.count(), run)
     return path
 
 
 def export_countries_csv(spark: SparkSession, data_dir: str, search: str | None = None) -> str:
     """The country list (code, name) as one CSV file."""
-    return _export_list(spark, country_list(spark, data_dir, search).select("code", "name"),
+    return _export_list(spark, data_dir, country_list(spark, data_dir, search).select("code", "name"),
                         "countries", ["Code", "Name"])
 
 
@@ -298,7 +299,7 @@ def export_reference_csv(spark: SparkSession, data_dir: str, write: bool = True)
     for name, columns in REFERENCE_CSV.items():
         rows = ordered[name].select(*columns)
         if write:
-            _export_list(spark, rows, name, list(columns.values()))
+            _export_list(spark, data_dir, rows, name, list(columns.values()))
         lines.append(csv_lines(rows).select(F.lit(name).alias("file"), F.col("value").alias("line")))
     return reduce(DataFrame.unionByName, lines)
 

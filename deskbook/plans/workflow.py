@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deskbook.functions.columns import contains_ci, given
 from deskbook.operators import workflow as W
 from deskbook.operators.access import holders
+from deskbook.sources.audit_table import append_events
 from deskbook.sources.store import CommittedStore, data_namespace, input_fingerprint
 from deskbook.sources.tables import read_table, table_path
 
@@ -48,8 +49,12 @@ def _audit_rows(v: DataFrame, object_type: str, only_accepted: bool,
 
 def _commit(spark, data_dir, name, frames: dict[str, DataFrame], *inputs: str) -> None:
     key = name + "-" + input_fingerprint(spark, *[table_path(data_dir, t) for t in inputs])
-    CommittedStore.named(spark, "workflow", name, data_namespace(data_dir)) \
-        .commit_many(frames, key)
+    store = CommittedStore.named(spark, "workflow", name, data_namespace(data_dir))
+    store.commit_many(frames, key)
+    if "audit" in frames:
+        # each job judges the commands by its own rules, so its events have ids of their own
+        events = store.read_part(key, "audit").withColumn("id", F.concat(F.lit(f"{name}-"), "id"))
+        append_events(spark, data_dir, events, key)
 
 
 # -------------------------------------------------------------- portfolios

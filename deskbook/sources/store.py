@@ -129,6 +129,13 @@ class CommittedStore:
             r = r.schema(schema)
         return reduce(DataFrame.unionByName, [r.parquet(p) for p in paths])
 
+    def read_flat(self, schema: StructType | str) -> DataFrame:
+        """All committed batches in one scan, for stores whose batches aren't partitioned."""
+        paths = self.paths()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read_batch(self, key: str) -> DataFrame | None:
         path = self.committed_path(key)
         return self.spark.read.parquet(path) if path else None

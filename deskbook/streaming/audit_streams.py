@@ -1,35 +1,35 @@
 """Structured Streaming jobs over delivered audit, request and command files.
 
-Each job reads its table as a file stream, runs with an ``availableNow``
-trigger into an append-only Parquet sink with its own checkpoint under the
-shared work folder, and returns the sink read back as a batch frame. A
-restart resumes from the checkpoint: nothing is lost and nothing is written
-twice (the file sink commits each micro-batch once).
-
-Windowed aggregations emit a window once the watermark has passed it. At the
-end of the available input the windows still open are not final yet; the
-jobs read them from the query's state store (the ``statestore`` source) and
-report them as provisional rows next to the final ones, without appending
-them, so each final row is still appended exactly once.
+Each job reads its table as a file stream with an ``availableNow`` trigger, keeps its
+checkpoint under the shared work folder, and returns what it has written so far as a batch
+frame. Micro-batches are committed once under their number, so a restart loses and repeats
+nothing.
+
+Hourly counts and sign-in sessions append a window once the watermark has passed it. At the
+end of the available input the windows still open are not final yet; these jobs read them
+from the query's state store (the ``statestore`` source) and report them as provisional rows
+next to the final ones, without appending them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskbook.operators import requests as R
 from deskbook.session import work_dir
+from deskbook.sources.audit_table import append_events
 from deskbook.sources.schemas import SCHEMAS
 from deskbook.sources.sinks import hadoop_fs
-from deskbook.sources.store import data_namespace
+from deskbook.sources.store import CommittedStore, data_namespace
 from deskbook.sources.tables import table_path
 
 # Bumped whenever a stream's query changes, so a changed query starts from a
 # fresh checkpoint instead of an incompatible one.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 
-# Open windows read back from state carry the count buffer, named "count".
 # Lateness accepted by the audit streams that must count every row.
 FULL_LATENESS = "30 days"
 # Lateness after which an event is dropped from hourly action counts.
@@ -71,18 +71,24 @@ def run_to_sink(df: DataFrame, base: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(f"{base}/out")
 
 
-def open_state(spark: SparkSession, base: str, key_field: str) -> DataFrame | None:
-    """State rows of the stateful operator whose key has ``key_field``, at the
-    last committed batch; None when the query kept no such state."""
-    for op in range(4):
-        try:
-            st = (spark.read.format("statestore").option("operatorId", op)
-                  .load(f"{base}/checkpoint"))
-        except Exception:
-            return None
-        if key_field in st.schema["key"].dataType.fieldNames():
-            return st
-    return None
+def run_batches(df: DataFrame, base: str, apply: Callable[[DataFrame, str], None],
+                mode: str = "append") -> None:
+    """Hand every micro-batch of the available input to ``apply`` with a key that names it.
+    Spark hands a batch over again when its run was stopped, under the same key."""
+    (df.writeStream.outputMode(mode).foreachBatch(lambda batch, number: apply(batch, f"{number:012d}"))
+     .option("checkpointLocation", f"{base}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def open_state(spark: SparkSession, base: str, key_field: str) -> DataFrame:
+    """State rows of the stateful operator whose key has ``key_field``, at the last committed batch."""
+    checkpoint = f"{base}/checkpoint"
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId").distinct()
+    for row in operators.collect():
+        state = spark.read.format("statestore").option("operatorId", row.operatorId).load(checkpoint)
+        if key_field in state.schema["key"].dataType.fieldNames():
+            return state
+    raise LookupError(f"no stateful operator in {checkpoint} has the key {key_field}")
 
 
 def _dedup_events(df: DataFrame, lateness: str) -> DataFrame:
@@ -92,18 +98,43 @@ def _dedup_events(df: DataFrame, lateness: str) -> DataFrame:
 
 
 def stream_request_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Incoming requests turned into audit events under the newer rules."""
+    """Incoming requests turned into audit events under the newer rules and appended to the
+    audit table."""
     rows = R.stream_request_audit_rows(stream_table(spark, data_dir, "request_log"))
-    return run_to_sink(rows, _stream_dir(spark, "request_audit", data_dir, root))
+    base = _stream_dir(spark, "request_audit", data_dir, root)
+    out = CommittedStore(spark, f"{base}/out")
+
+    def append(batch: DataFrame, key: str) -> None:
+        out.commit(batch, key)
+        events = R.with_event_id(out.read_batch(key).withColumnRenamed("path", "object_id"))
+        append_events(spark, data_dir, events, f"request-stream-{key}")
+
+    run_batches(rows, base, append)
+    return out.read_flat(rows.schema)
+
+
+def stream_dedup_audit(spark: SparkSession, data_dir: str, root: str | None = None,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The audit stream without repeated deliveries, however late they come.
 
+    Each micro-batch is compared with the clean table. All deliveries of an event have the same
+    time, so only the months that the batch touches are read.
+    """
+    events = stream_table(spark, data_dir, "audit_trail", files_per_batch) \
+        .select("id", "ts", "user_id", "username", "action", "object_id",
+                F.coalesce(F.date_format("ts", "yyyy-MM"), F.lit("none")).alias("month"))
+    base = _stream_dir(spark, "dedup_audit", data_dir, root)
+    clean = CommittedStore(spark, f"{base}/out")
 
-def stream_dedup_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The audit stream without repeated deliveries: the first delivery of
-    each id, with the dedup state kept for the accepted lateness."""
-    s = stream_table(spark, data_dir, "audit_trail")
-    clean = (s.withWatermark("ts", FULL_LATENESS).dropDuplicatesWithinWatermark(["id"])
-             .select("id", "ts", "user_id", "username", "action", "object_id"))
-    return run_to_sink(clean, _stream_dir(spark, "dedup_audit", data_dir, root))
+    def append(batch: DataFrame, key: str) -> None:
+        months = [r.month for r in batch.select("month").distinct().collect()]
+        stored = (clean.read_flat(events.schema).where(F.col("month").isin(months))
+                  .select(F.col("id").alias("stored_id")))
+        new = batch.dropDuplicates(["id"]).join(stored, F.col("id").eqNullSafe(F.col("stored_id")), "left_anti")
+        clean.commit(new, key)
+
+    run_batches(events, base, append)
+    return clean.read_flat(events.schema).drop("month")
 
 
 def stream_action_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -115,8 +146,6 @@ def stream_action_counts(spark: SparkSession, data_dir: str, root: str | None =
     base = _stream_dir(spark, "action_counts", data_dir, root)
     final = run_to_sink(agg, base)
     st = open_state(spark, base, "window")
-    if st is None:
-        return final
     pending = st.select(F.col("key.window.start").alias("window_start"),
                         F.col("key.window.end").alias("window_end"),
                         F.col("key.action").alias("action"),
@@ -125,27 +154,33 @@ def stream_action_counts(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stream_mass_delete_alerts(spark: SparkSession, data_dir: str, threshold: int = 5,
-                              root: str | None = None) -> DataFrame:
-    """Alerts for users with at least ``threshold`` deletions in a 10-minute
-    window sliding every 5 minutes; every row counts (30 days lateness)."""
-    s = _dedup_events(stream_table(spark, data_dir, "audit_trail")
+                              root: str | None = None,
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Users with at least ``threshold`` deletions in a 10-minute window sliding every 5 minutes;
+    every row counts (30 days lateness).
+
+    An alert is sent in the micro-batch that reaches the threshold, and once: it is a row of the
+    ``alerts`` folder. Later deletions in the same window only raise the returned count.
+    """
+    s = _dedup_events(stream_table(spark, data_dir, "audit_trail", files_per_batch)
                       .where(F.col("action") == "DELETE"), FULL_LATENESS)
-    agg = (s.groupBy("username", F.window("ts", "10 minutes", "5 minutes"))
-           .agg(F.count(F.lit(1)).alias("deletes"))
-           .where(F.col("deletes") >= threshold)
-           .select("username", F.col("window.start").alias("window_start"),
-                   F.col("window.end").alias("window_end"), "deletes"))
+    counts = (s.groupBy("username", F.window("ts", "10 minutes", "5 minutes"))
+              .agg(F.count(F.lit(1)).alias("deletes"))
+              .select("username", F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "deletes"))
     base = _stream_dir(spark, f"mass_delete_alerts_{int(threshold)}", data_dir, root)
-    final = run_to_sink(agg, base)
-    st = open_state(spark, base, "window")
-    if st is None:
-        return final
-    pending = (st.select(F.col("key.username").alias("username"),
-                         F.col("key.window.start").alias("window_start"),
-                         F.col("key.window.end").alias("window_end"),
-                         F.col("value.count").alias("deletes"))
-               .where(F.col("deletes") >= threshold))
-    return final.unionByName(pending.join(final, ["username", "window_start"], "left_anti"))
+    reached, alerts = CommittedStore(spark, f"{base}/reached"), CommittedStore(spark, f"{base}/alerts")
+
+    def alert(batch: DataFrame, key: str) -> None:
+        reached.commit(batch.where(F.col("deletes") >= threshold), key)
+        sent = alerts.read_flat(counts.schema).select(
+            F.col("username").alias("sent_to"), F.col("window_start").alias("sent_start"))
+        known = F.col("username").eqNullSafe(F.col("sent_to")) & (F.col("window_start") == F.col("sent_start"))
+        alerts.commit(reached.read_batch(key).join(sent, known, "left_anti"), key)
+
+    run_batches(counts, base, alert, mode="update")
+    return (reached.read_flat(counts.schema).groupBy("username", "window_start", "window_end")
+            .agg(F.max("deletes").alias("deletes")))
 
 
 def stream_failed_login_sessions(spark: SparkSession, data_dir: str,
@@ -161,8 +196,6 @@ def stream_failed_login_sessions(spark: SparkSession, data_dir: str,
     base = _stream_dir(spark, "failed_login_sessions", data_dir, root)
     final = run_to_sink(agg, base)
     st = open_state(spark, base, "sessionStartTime")
-    if st is None:
-        return final
     pending = st.select(F.col("value.username").alias("username"),
                         F.col("value.session_window.start").alias("session_start"),
                         F.col("value.session_window.end").alias("session_end"),

@@ -1,7 +1,16 @@
+import datetime as dt
+import os
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from deskbook.plans import audit as A
+from deskbook.plans import fields as F
 from deskbook.plans import workflow as WF
+from deskbook.sources.audit_table import appended_events
+from deskbook.sources.store import CommittedStore
 from deskbook.streaming import audit_streams as S
 from deskbook.streaming import workflow_stream as WS
 from tests.oracle import duck, rows_of
@@ -93,3 +102,79 @@ def test_workflow_stream_equals_batch(spark, odd, fresh):
     want.update({("ORDER", r["command_id"]): (r["accepted"], r["status_after"])
                  for r in WF.order_commands(spark, odd, write=False).collect()})
     assert got == want
+
+
+def _delivered(data_dir, folder, name, parts):
+    """A copy of ``data_dir`` in which ``parts``, in this order, are the delivered files of one table."""
+    for table in os.listdir(data_dir):
+        if table != f"{name}.parquet":
+            os.symlink(os.path.join(data_dir, table), folder / table)
+    out = folder / f"{name}.parquet"
+    out.mkdir()
+    for i, part in enumerate(parts):
+        path = out / f"part-{i}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i * 60,) * 2)
+    return str(folder)
+
+
+def test_workflow_state_carries_over_between_batches(spark, odd, tmp_path):
+    commands = pq.read_table(os.path.join(odd, "workflow_commands.parquet"))
+    seq = commands["seq"].to_numpy()
+    middle = int(np.median(seq))
+    data_dir = _delivered(odd, tmp_path, "workflow_commands",
+                          [commands.filter(seq <= middle), commands.filter(seq == middle + 1),
+                           commands.filter(seq > middle + 1)])
+    out = WS.stream_workflow(spark, data_dir, root=str(tmp_path / "run"), files_per_batch=1)
+    assert out.select("batch_id").distinct().count() == 3
+    assert _bag(out.select("command_id", "accepted", "status_after")) == _bag(
+        WF.portfolio_commands(spark, odd, write=False)
+        .unionByName(WF.order_commands(spark, odd, write=False)).select("command_id", "accepted", "status_after"))
+
+
+def _events(rows):
+    """Made-up audit events: (id, minutes after a fixed time)."""
+    start = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    return pa.table({"id": [r[0] for r in rows],
+                     "ts": pa.array([start + dt.timedelta(minutes=r[1]) for r in rows], pa.timestamp("us", "UTC")),
+                     "username": ["ann"] * len(rows), "action": ["DELETE"] * len(rows)})
+
+
+def test_late_first_deliveries_are_kept_and_repeats_dropped(spark, tmp_path):
+    year = 365 * 24 * 60
+    (tmp_path / "in").mkdir()
+    data_dir = _delivered(str(tmp_path / "in"), tmp_path, "audit_trail",
+                          [_events([("a", year), ("a", year)]), _events([("b", 0), ("a", year)]),
+                           _events([("b", 0), ("c", 1)])])
+    for _ in range(2):
+        out = S.stream_dedup_audit(spark, data_dir, root=str(tmp_path / "run"), files_per_batch=1)
+        assert sorted(r["id"] for r in out.collect()) == ["a", "b", "c"]
+
+
+def test_alert_goes_out_at_the_threshold_and_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    data_dir = _delivered(str(tmp_path / "in"), tmp_path, "audit_trail",
+                          [_events([("a", 5), ("b", 5)]), _events([("b", 5), ("c", 6)]), _events([("d", 7)])])
+    for _ in range(2):
+        out = S.stream_mass_delete_alerts(spark, data_dir, 3, root=str(tmp_path / "run"), files_per_batch=1)
+        assert [r["deletes"] for r in out.collect()] == [4, 4]
+    alerts = CommittedStore(spark, str(tmp_path / "run" / "mass_delete_alerts_3" / "alerts"))
+    assert [r["deletes"] for r in alerts.read_flat(out.schema).collect()] == [3, 3]
+    assert alerts.read_batch("000000000001").count() == 2
+
+
+def test_search_covers_events_of_every_source(spark, odd, tmp_path):
+    data_dir = _delivered(odd, tmp_path, "change_history", [])
+    A.audit_events_from_commands(spark, data_dir)
+    A.audit_from_requests(spark, data_dir)
+    A.export_audit_csv(spark, data_dir)
+    F.field_value_purge(spark, data_dir)
+    F.field_value_upsert(spark, data_dir)
+    WF.order_commands(spark, data_dir)
+    S.stream_request_audit(spark, data_dir, root=str(tmp_path / "run"))
+    events = appended_events(spark, data_dir)
+    assert events.where("id IS NULL OR action IS NULL").count() == 0
+    assert events.count() == events.select("id").distinct().count()
+    found = {r["id"].split("-")[0] for r in A.audit_search(spark, data_dir, with_appended=True)
+             .join(events.select("id"), "id", "left_semi").collect()}
+    assert found == {"command", "request", "export", "cf", "order_commands"}
