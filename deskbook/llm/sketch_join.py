@@ -242,8 +242,28 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b").distinct())
 
 
-def _close(rows: pd.DataFrame, size: int) -> pd.DataFrame:
-    """The pairs between two blocks of one key's texts that sizes and sketches do not rule out."""
+def _joining(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Of ``pairs``, nearest first, those that join two groups which no earlier one has joined."""
+    up, joins = {}, []
+
+    def top(group: int) -> int:
+        while up.setdefault(group, group) != group:
+            up[group] = up.setdefault(up[group], up[group])
+            group = up[group]
+        return group
+
+    pairs = pairs.sort_values("differ")
+    for x, y in zip(pairs.root_a.tolist(), pairs.root_b.tolist()):
+        x, y = top(x), top(y)
+        joins.append(x != y)
+        up[x] = y
+    return pairs[joins]
+
+
+def _close(rows: pd.DataFrame, size: int, every: bool) -> pd.DataFrame:
+    """The pairs between two blocks of one key's texts that sizes and sketches do not rule out.
+    Unless ``every`` one is wanted, more pairs than texts are thinned to those that join groups;
+    ``thinned`` marks them."""
     x, y = (rows[rows.part == p] for p in (0, 1)) if (rows.part == 1).any() else (rows, rows)
     bits = [np.stack(t.sketch.to_numpy()).view(np.uint64) for t in (x, y)]
     found = []
@@ -256,12 +276,17 @@ def _close(rows: pd.DataFrame, size: int) -> pd.DataFrame:
                 & (100 * np.minimum(n, m) >= SIMILAR_PERCENT * np.maximum(n, m))
                 & (some.root.to_numpy()[:, None] != y.root.to_numpy()[None, :]))
         a, b = np.nonzero(near)
-        found.append(pd.DataFrame({"a": some.node.to_numpy()[a], "b": y.node.to_numpy()[b]}))
-    return pd.concat(found)
+        found.append(pd.DataFrame({"a": some.node.to_numpy()[a], "b": y.node.to_numpy()[b], "differ": differ[a, b],
+                                   "root_a": some.root.to_numpy()[a], "root_b": y.root.to_numpy()[b]}))
+    pairs = pd.concat(found)
+    thin = not every and len(pairs) > len(rows)
+    return (_joining(pairs) if thin else pairs)[["a", "b"]].assign(key=rows.key.iloc[0], thinned=thin)
 
 
-def _still_apart(rows: DataFrame, roots: DataFrame, nodes: DataFrame, few: int = 32, block: int = 1000) -> DataFrame:
-    """Pairs (a, b) of texts that share a key but no group.
+def _still_apart(rows: DataFrame, roots: DataFrame, nodes: DataFrame, every: bool,
+                 few: int = 32, block: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of texts that share a key but no group, and the keys whose pairs were thinned
+    (none if ``every`` pair is wanted).
 
     Keys of up to ``few`` texts are joined with themselves. Larger ones are cut into blocks, and
     each pair of blocks is compared by sketches in one task, which returns only what may be near.
@@ -281,8 +306,11 @@ def _still_apart(rows: DataFrame, roots: DataFrame, nodes: DataFrame, few: int =
     large = (large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root",
                      "n_shingles", "sketch", (F.col("own") > F.col("other")).cast("int").alias("part")))
-    near = large.groupBy("key", "i", "j").applyInPandas(lambda rows: _close(rows, block // 4), "a long, b long")
-    return pairs.unionAll(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
+    near = (large.groupBy("key", "i", "j")
+            .applyInPandas(lambda rows: _close(rows, block // 4, every), "a long, b long, key long, thinned boolean")
+            .checkpoint())
+    pairs = pairs.unionAll(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
+    return pairs, near.where("thinned").select("key").distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -317,8 +345,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
              .select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct())
     links = _linked(tries, nodes, docs).checkpoint()
     # then all texts that share a key and are still in different groups
-    rest = _linked(_still_apart(open_rows.select("key", "node"), components(links), nodes), nodes, docs)
-    roots = components(links.unionAll(rest).checkpoint())
+    rest = open_rows.select("key", "node")
+    pairs, thinned = _still_apart(rest, components(links), nodes, every=False)
+    links = links.unionAll(_linked(pairs, nodes, docs)).checkpoint()
+    roots = components(links)
+    if not thinned.isEmpty():
+        # the pairs left out count only where their texts' groups have not been joined by now
+        pairs, _ = _still_apart(rest.join(thinned, "key", "left_semi"), roots, nodes, every=True)
+        roots = components(links.unionAll(_linked(pairs, nodes, docs)).checkpoint())
 
     rows = (sketches.select("doc_id", "text_hash", "n_shingles", "node").join(roots, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))

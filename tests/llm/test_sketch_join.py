@@ -3,6 +3,9 @@
 import random
 import re
 
+import numpy as np
+import pandas as pd
+
 from deskbook.llm import sketch_join
 
 SCHEMA = "doc_id long, text string"
@@ -94,3 +97,30 @@ def test_bitmap_lets_all_wanted_texts_through(spark):
     got = {r.id for r in sketch_join._likely_in(texts, wanted).collect()}
     assert {r.id for r in wanted.collect()} <= got
     assert len(got) < 700
+
+
+def test_copies_that_meet_only_each_other_are_found_in_blocks(spark):
+    # two chains of copies: each text is near the next few only, and no text is near all others
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(700)]
+    other = [f"v{i}" for i in range(700)]
+    texts = [" ".join(w[i:i + 200]) for w in (words, other) for i in range(0, 500, 3)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    assert grouped(spark, rows) == expected_groups(rows)
+
+
+def test_thinned_pairs_join_the_same_groups():
+    rng = np.random.default_rng(6)
+    pairs = pd.DataFrame(rng.integers(0, 60, (90, 2)), columns=["root_a", "root_b"]).assign(differ=rng.integers(0, 9, 90))
+    thinned = sketch_join._joining(pairs)
+
+    def groups(links):
+        low = list(range(60))
+        for _ in low:
+            for a, b in zip(links.root_a, links.root_b):
+                low[a] = low[b] = min(low[a], low[b])
+        return low
+
+    assert groups(thinned) == groups(pairs)
+    assert len(thinned) == 60 - len(set(groups(pairs)))
