@@ -1,20 +1,23 @@
 """Score texts by a small language model that sees both sides of every word.
 
 A window network predicts a masked word from the two words before and the two after it.
-Every task trains a copy on its own documents; Spark averages the copies. A document's
-score is the sum of the log-probabilities of all its words.
+Every task trains a copy on its own documents; Spark averages the copies. The network
+knows rare words by their class; how often each occurs in the corpus tells the words of a
+class apart. A document's score is the sum of the log-probabilities of all its words.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskbook.llm.text import read, words
+from deskbook.llm.text import read
 
 FREQUENT = 223           # words with an entry of their own
 RARE = 32                # classes that all other words share, by their ending
@@ -26,6 +29,7 @@ ROUNDS = 2               # of training and averaging
 MASKED = 0.08            # share of words predicted in each round, in every document
 BATCH = 512
 RATE = 0.1
+COMMON_ONE_IN = 1_000_000  # tasks hold the counts of words at least so frequent; the others are joined
 
 SHAPES = {"context": (len(OFFSETS), VOCABULARY, HIDDEN), "hidden": (HIDDEN,),
           "output": (HIDDEN, VOCABULARY), "bias": (VOCABULARY,)}
@@ -41,11 +45,19 @@ def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
     return out
 
 
+def tokens(text: str | None) -> list[str]:
+    return (text or "").lower().split()
+
+
+def rare_class(word: str) -> int:
+    """The number that a word outside the vocabulary shares with others, by its last letter."""
+    return FREQUENT + ord(word[-1]) % RARE
+
+
 def word_ids(text: str | None, known: dict[str, int]) -> np.ndarray:
-    """A number per word; words outside ``known`` fall into classes by their last letter."""
-    tokens = (text or "").lower().split()
-    return np.fromiter((known[w] if w in known else FREQUENT + ord(w[-1]) % RARE for w in tokens),
-                       np.int64, len(tokens))
+    """A number per word; words outside ``known`` have that of their class."""
+    found = tokens(text)
+    return np.fromiter((known[w] if w in known else rare_class(w) for w in found), np.int64, len(found))
 
 
 def _contexts(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,12 +76,12 @@ def _forward(p: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray,
 
 def log_probabilities(flat: np.ndarray, target: np.ndarray, around: np.ndarray) -> np.ndarray:
     p, out = unpack(flat), np.empty(len(target), np.float32)
-    for i in range(0, len(target), 4096):
-        part = slice(i, i + 4096)
+    for i in range(0, len(target), BATCH):
+        part = slice(i, i + BATCH)
         _, logits = _forward(p, around[:, part])
+        logits -= logits.max()
         chosen = logits[np.arange(len(logits)), target[part]]
-        top = logits.max()
-        out[part] = chosen - top - np.log(np.exp(logits - top).sum(axis=1))
+        out[part] = chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
     return out
 
 
@@ -91,12 +103,27 @@ def _step(flat: np.ndarray, seen: np.ndarray, target: np.ndarray, around: np.nda
     flat -= RATE * grad / np.sqrt(seen + 1e-6)
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """word, class (what it would have as a rare word) and n of every word in all texts."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter(chain.from_iterable(map(tokens, batch.text)))
+            if found:
+                yield pd.DataFrame({"word": list(found), "class": [rare_class(w) for w in found], "n": list(found.values())})
+
+    return (docs.select("text").mapInPandas(count, "word string, class int, n long")
+            .groupBy("word", "class").agg(F.sum("n").alias("n")).checkpoint())
+
+
+def most_frequent(counts: DataFrame) -> dict[str, int]:
+    """The FREQUENT most frequent words, numbered."""
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    return {r.word: i for i, r in enumerate(top)}
+
+
 def vocabulary(docs: DataFrame) -> dict[str, int]:
     """The FREQUENT most frequent words, counted over all texts."""
-    counts = (docs.select(F.explode_outer(words(F.lower("text"))).alias("word"))
-              .where("word is not null").groupBy("word").count())
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
-    return {r.word: i for i, r in enumerate(top)}
+    return most_frequent(word_counts(docs))
 
 
 def train(docs: DataFrame, known: dict[str, int]) -> np.ndarray:
@@ -126,24 +153,56 @@ def train(docs: DataFrame, known: dict[str, int]) -> np.ndarray:
     return flat
 
 
-def score_texts(docs: DataFrame, known: dict[str, int], flat: np.ndarray) -> DataFrame:
+def score_texts(docs: DataFrame, known: dict[str, int], flat: np.ndarray, counts: DataFrame | None = None) -> DataFrame:
     """doc_id, n_words, log_prob (the sum over all words) and perplexity of every document.
 
+    A rare word has the probability of its class times its share of the class in ``counts``,
+    by default the word counts of ``docs``; a word that is not in there counts as seen once.
     A null or empty text has no words, log_prob 0 and a null perplexity."""
+    counts = word_counts(docs) if counts is None else counts
+    rare = counts.where(~F.col("word").isin(list(known)))
+    sizes = np.ones(VOCABULARY)
+    for r in rare.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        sizes[r["class"]] = r.n
+    least = (counts.agg(F.sum("n")).first()[0] or 0) / COMMON_ONE_IN
+    common = rare.where(F.col("n") >= least).select("word", "class", "n").toPandas()
+    # all words that tasks hold, with the number and the logarithm of the share of each
+    held = {w: i for i, w in enumerate(chain(known, common["word"]))}
+    number = np.r_[np.array(list(known.values()), np.int64), common["class"].to_numpy(np.int64)]
+    share = np.r_[np.zeros(len(known)), np.log(common["n"].to_numpy(float))] - np.log(sizes[number])
+
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [word_ids(t, known) for t in batch.text]
+            ids, shares, others = [], [], []
+            for found in map(tokens, batch.text):
+                at = np.fromiter(map(held.get, found, repeat(-1)), np.int64, len(found))
+                other = np.flatnonzero(at < 0)
+                others.append([found[i] for i in other])
+                classes = np.array([rare_class(w) for w in others[-1]], np.int64)
+                own = np.empty(len(found), np.int64)
+                own[at >= 0], own[other] = number[at[at >= 0]], classes
+                ids.append(own)
+                shares.append(share[at[at >= 0]].sum() - np.log(sizes[classes]).sum())
             ends = np.cumsum([len(x) for x in ids])
             total = np.r_[0.0, np.cumsum(log_probabilities(flat, *_contexts(ids)), dtype=float)]
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_words": [len(x) for x in ids],
-                                "log_prob": total[ends] - total[np.r_[0, ends[:-1]]]})
-
-    out = docs.select("doc_id", "text").mapInPandas(scored, "doc_id long, n_words long, log_prob double")
+                                "log_prob": total[ends] - total[np.r_[0, ends[:-1]]] + shares, "others": others})
+
+    # the checkpoint fixes the row numbers
+    out = (docs.select("doc_id", "text")
+           .mapInPandas(scored, "doc_id long, n_words long, log_prob double, others array<string>")
+           .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    # a word seen once adds log 1 = 0
+    seen = (out.select("row", F.explode("others").alias("word")).join(counts.where("n > 1"), "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("seen")))
+    out = (out.select("row", "doc_id", "n_words", "log_prob").join(seen, "row", "left")
+           .select("doc_id", "n_words", (F.col("log_prob") + F.coalesce("seen", F.lit(0.0))).alias("log_prob")))
     return out.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_prob") / F.col("n_words"))))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all documents and score each of them."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    known = vocabulary(docs)
-    return score_texts(docs, known, train(docs, known))
+    counts = word_counts(docs)
+    known = most_frequent(counts)
+    return score_texts(docs, known, train(docs, known), counts)

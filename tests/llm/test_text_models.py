@@ -42,6 +42,24 @@ def test_masked_model_on_odd_rows(spark):
     assert lm.score_texts(empty, {}, lm.train(empty, lm.vocabulary(empty))).count() == 0
 
 
+def test_every_rare_word_has_its_own_probability(spark, monkeypatch):
+    # made-up words: 300 frequent ones, then two of one class that differ only in how often they occur
+    filler = " ".join(f"f{i}" for i in range(300))
+    rows = [(i, f"{filler} {filler}") for i in range(5)] + [(10, "seldom"), (11, "custom"), (11, "custom"), (12, "custom seldom")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = lm.vocabulary(docs)
+    flat = np.zeros(lm.SIZE, np.float32)
+    for one_in in (lm.COMMON_ONE_IN, 1):  # counts held by the tasks, and joined
+        monkeypatch.setattr(lm, "COMMON_ONE_IN", one_in)
+        got = [(r.doc_id, r.log_prob) for r in lm.score_texts(docs, known, flat).where("doc_id >= 10").collect()]
+        # each class is as likely as any other; custom occurs three times, seldom twice
+        size = sum(t.split().count(w) for _, t in rows for w in set(t.split()) - set(known) if lm.rare_class(w) == lm.rare_class("m"))
+        seldom, custom = (np.log(n / size / lm.VOCABULARY) for n in (2, 3))
+        want = [(10, seldom), (11, custom), (11, custom), (12, seldom + custom)]
+        assert [d for d, _ in sorted(got)] == [d for d, _ in want]
+        assert np.allclose([p for _, p in sorted(got)], [p for _, p in want], atol=1e-4)
+
+
 def test_score_is_the_sum_over_words():
     flat = np.random.default_rng(0).normal(0, 0.3, lm.SIZE).astype(np.float32)
     ids = [np.array([3, 5, 7]), np.array([9])]
