@@ -1,9 +1,10 @@
 """Find benchmark questions in documents, also with other names and numbers.
 
 Texts become templates: numbers, names and units turn into typed placeholders. Windows
-of eight template words are hash-joined with those of the benchmark. Where a window has
-placeholders, the values must map one to one: a question whose Ann became Bob everywhere is
-found, a text that merely has numbers in the same places is not.
+of eight template words are hash-joined with those of the benchmark. Numbers and units may
+differ in every place. Names must map one to one: a question whose Ann became Bob everywhere
+is found, one whose Ann became two people is not. Where Ann stays but for some mentions, only
+the windows with those are left out.
 """
 
 from __future__ import annotations
@@ -48,12 +49,13 @@ def with_windows(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Each item's windows: item_id, item_at, window, slots (offset and value) and
-    item_windows. Windows of which more than half is placeholders say too little and are left out."""
+    """Each item's windows: item_id, item_at, window, slots (offset, value and whether
+    it is a name) and item_windows. Windows of which more than half is placeholders say too little and are left out."""
     w = with_windows(benchmark, "item_id").select("item_id", "values", "template",
                                                   F.posexplode_outer("windows").alias("item_at", "window"))
     in_window = F.transform(F.slice("template", F.col("item_at") + 1, WINDOW), lambda t, k: F.when(
-        t.isin(*SLOTS), F.struct(k.alias("offset"), F.get("values", F.col("item_at") + k).alias("value"))))
+        t.isin(*SLOTS), F.struct(k.alias("offset"), F.get("values", F.col("item_at") + k).alias("value"),
+                                  (t == MARK).alias("name"))))
     w = (w.select("item_id", "item_at", "window", F.filter(in_window, lambda s: s.isNotNull()).alias("slots"))
          .where(F.col("window").isNotNull() & (F.size("slots") <= WINDOW // 2)).distinct())
     totals = w.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
@@ -79,17 +81,26 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         found = texts.join(part, "window").select(
             "doc_id", "text_hash", "item_id", "item_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
             F.transform("slots", lambda s: F.struct(
-                s["value"].alias("item"), F.get("values", F.col("at") + s["offset"]).alias("doc"))).alias("pairs"))
+                s["value"].alias("item"), F.get("values", F.col("at") + s["offset"]).alias("doc"), s["name"].alias("name"))).alias("pairs"))
         hits = found if hits is None else hits.unionAll(found)
-    # one shift is one copy of the item, whose values must map one to one
+    # one shift is one copy of the item
     copies = hits.groupBy("doc_id", "text_hash", "item_id", "item_windows", "shift").agg(
-        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    one_to_one = ((F.size(F.array_distinct(F.col("pairs")["item"])) == F.size("pairs"))
-                  & (F.size(F.array_distinct(F.col("pairs")["doc"])) == F.size("pairs")))
+        F.collect_set(F.struct("item_at", "pairs")).alias("found"))
+    names = F.array_distinct(F.filter(F.flatten(F.col("found")["pairs"]), lambda p: p["name"]))
+    copies = (copies.withColumn("changed", F.filter(names, lambda p: p["item"] != p["doc"]))
+              .withColumn("same", F.filter(names, lambda p: p["item"] == p["doc"])["item"]))
+    one_to_one = ((F.size(F.array_distinct(F.col("changed")["item"])) == F.size("changed"))
+                  & (F.size(F.array_distinct(F.col("changed")["doc"])) == F.size("changed")))
+
+    def conflicts(p: Column) -> Column:
+        return (p["name"] & (p["item"] != p["doc"])
+                & (F.array_contains("same", p["item"]) | F.array_contains("same", p["doc"])))
+
     return (copies.where(one_to_one)
+            .withColumn("found", F.filter("found", lambda w: ~F.exists(w["pairs"], conflicts)))
             .groupBy("doc_id", "text_hash", "item_id", "item_windows")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("windows"),
-                 F.max(F.exists("pairs", lambda p: p["item"] != p["doc"])).alias("reworded"))
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list(F.col("found")["item_at"])))).alias("windows"),
+                 F.max(F.exists(F.flatten(F.col("found")["pairs"]), lambda p: p["item"] != p["doc"])).alias("reworded"))
             .where(F.col("windows") >= min_share * F.col("item_windows"))
             .select("doc_id", "text_hash", "item_id", "windows", "item_windows", "reworded"))
 

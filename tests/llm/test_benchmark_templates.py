@@ -31,6 +31,17 @@ def test_exact_and_reworded_questions(spark):
     assert not {d for d, _, _ in hits} & {0, 4, 5, 6}
 
 
+def test_one_changed_mention_and_numbers_that_map_freely(spark):
+    one_name = QUESTION.replace("then Anna", "then Clara")
+    # 12 baskets appear twice in the second item, for different things
+    twice = QUESTION.replace("bought 7", "bought 12")
+    items = spark.createDataFrame([(1, QUESTION), (2, twice)], "item_id long, text string")
+    equal = QUESTION.replace("12", "5").replace("bought 7", "bought 5")
+    apart = twice.replace("sold 12", "sold 4").replace("bought 12", "bought 9")
+    docs = spark.createDataFrame(list(enumerate([one_name, equal, apart])), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in b.find_items(docs, items).collect()} == {(d, i) for d in range(3) for i in (1, 2)}
+
+
 def test_drop_keeps_the_rest_whole(spark):
     docs = spark.createDataFrame([(1, QUESTION, "x"), (2, FILLER, "y"), (2, FILLER, "y"), (None, None, "z"), (None, QUESTION, "x")],
                                  "doc_id long, text string, window string")
