@@ -1,7 +1,7 @@
 """Remove passages of lines that repeat across documents.
 
-The hashes of two neighbouring lines decide where a chunk ends, so a passage is cut
-alike wherever it stands. Chunks are compared by their bytes over all documents; all but
+A line of some length is a chunk by itself. Between shorter ones the hashes of two neighbouring
+lines decide where a chunk ends, so a passage is cut alike wherever it stands. Chunks are compared by their bytes over all documents; all but
 the first document that holds one lose it.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from deskbook.llm.text import bind, read
 
 CUT_ONE_IN = 2      # a chunk ends after one in so many lines
-LONG_LINE = 200     # characters: such a line is a passage, and so a chunk, by itself
+OWN_CHUNK = 80      # characters: such a line is a chunk by itself
+LONG_LINE = 200     # characters: such a line is a passage by itself
 MIN_CHUNK = 40      # characters: shorter chunks are never removed
 
 
@@ -22,7 +23,7 @@ def line_chunks(text: Column) -> Column:
     def cut(lines: Column) -> Column:
         def ends(line: Column, i: Column) -> Column:
             after = F.get(lines, i + 1)
-            return (after.isNull() | (F.length(line) >= LONG_LINE) | (F.length(after) >= LONG_LINE)
+            return (after.isNull() | (F.length(line) >= OWN_CHUNK) | (F.length(after) >= OWN_CHUNK)
                     | (F.pmod(F.xxhash64(F.get(lines, i - 1), line), F.lit(CUT_ONE_IN)) == 0))
 
         return F.filter(F.transform(lines, lambda x, i: F.when(ends(x, i), i + 1)), lambda e: e.isNotNull())

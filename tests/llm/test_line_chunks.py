@@ -43,6 +43,16 @@ def test_a_shared_passage_stays_in_the_first_document_only(spark):
     assert sum(out[i].lines_removed for i in range(1, 40)) > 39 * 8
 
 
+def test_passages_of_two_or_three_lines_match_among_short_lines(spark):
+    rng = random.Random(3)
+    for sizes in ([179, 162], [199, 199, 137], [90, 120, 100]):
+        shared = ["".join(rng.choices("abcdefgh ", k=n - 2)).join("xy") for n in sizes]
+        own = {i: (lines(rng, 3), lines(rng, 3)) for i in range(20)}
+        out = cleaned(spark, [(i, "\n".join([*a, *shared, *b])) for i, (a, b) in own.items()])
+        assert out[0].lines_removed == 0
+        assert all(out[i].text.split("\n") == own[i][0] + own[i][1] for i in range(1, 20))
+
+
 def test_long_paragraph_and_exact_copies(spark):
     rng = random.Random(5)
     passage = " ".join(f"word{rng.randrange(999)}" for _ in range(60))
