@@ -33,17 +33,25 @@ ASIDE = re.compile(
     r"comments?|disqus|repl(?:y|ies)|sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|toolbar|"
     r"related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|widget|navigation|"
     r"complementary|contentinfo|alert)(?:$|[\s_-])", re.I)
+# Of these, the parts that are never the article, however much text they hold.
+EXTRA = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|comments?|disqus|repl(?:y|ies)|"
+    r"related|recommended|newsletter)(?:$|[\s_-])", re.I)
+# Names that tell of a layout, such as no-sidebar, and those of an article's own header.
+LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)[_-]\S+", re.I)
+OWN_HEADER = re.compile(r"(?<!\S)(?:entry|post|article|page|content|story)[_-]+header(?!\S)", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 SPACE = re.compile(r"\s+")
 OPEN_END = re.compile(r"<[A-Za-z/!?][^<>]*$")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "skipped", "article", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "skipped", "aside", "article", "weight", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool, aside: bool = False):
+        self.tag, self.parent, self.skipped, self.aside = tag, parent, skipped, aside
         self.article = tag in ("article", "main") or bool(parent and parent.article)
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.weight, self.points, self.chars, self.linked = 0.0, 0.0, 0, 0
 
 
 class PageReader(HTMLParser):
@@ -77,9 +85,13 @@ class PageReader(HTMLParser):
             self.leave(CLOSES[tag])
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
-        skipped = (self.at.skipped or hidden or tag in SKIPPED or (tag == "header" and not self.at.article)
-                   or (tag not in ("html", "body", "article", "main") and bool(names and ASIDE.search(names))))
-        self.at = Node(tag, self.at, skipped)
+        own_header = bool(OWN_HEADER.search(names))
+        names = OWN_HEADER.sub("", LAYOUT.sub("", names))
+        aside = tag not in ("html", "body", "article", "main") and bool(names and ASIDE.search(names))
+        skipped = (self.at.skipped or hidden or tag in SKIPPED
+                   or (tag == "header" and not self.at.article and not own_header)
+                   or (aside and (tag in INLINE or bool(EXTRA.search(names)))))
+        self.at = Node(tag, self.at, skipped, aside)
 
     def leave(self, tags: set[str]) -> None:
         """Close the open elements of these kinds, up to the next block of another kind."""
@@ -122,14 +134,37 @@ class PageReader(HTMLParser):
             node = node.parent
 
 
+def points_of(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def without_asides(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """The blocks outside elements named like the parts around an article. An element that
+    holds most of the page's text is no such part, whatever its name."""
+    def asides(node: Node | None) -> Iterator[Node]:
+        while node:
+            if node.aside:
+                yield node
+            node = node.parent
+
+    total = 0.0
+    for holder, text, _ in blocks:
+        weight = points_of(text) * (3 if holder.article else 1)
+        total += weight
+        for node in asides(holder):
+            node.weight += weight
+    return [b for b in blocks if all(node.weight > total / 2 for node in asides(b[0]))]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, a line per block; empty if there is none."""
     page = PageReader()
     page.feed(OPEN_END.sub("", html or ""))
     page.close()
     page.end_block()
-    for holder, text, linked in page.blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+    blocks = without_asides(page.blocks)
+    for holder, text, linked in blocks:
+        points = points_of(text)
         # the element around a paragraph gets its points, the next ones less
         node, share = holder.parent if holder.tag == "p" and holder.parent else holder, 1.0
         while node:
@@ -138,7 +173,7 @@ def main_text(html: str | None) -> str:
             node.linked += linked
             node, share = node.parent, share / 2
     best, most = None, 0.0
-    for holder, _, _ in page.blocks:
+    for holder, _, _ in blocks:
         node = holder
         while node:
             score = node.points * (1 - min(1.0, node.linked / max(node.chars, 1)))
@@ -155,11 +190,15 @@ def main_text(html: str | None) -> str:
             if node is best:
                 return True
             if node.parent is best.parent and node is not holder:
+                # the headline, or a list that is no menu
+                if holder.tag == "h1" or (node.tag in ("ul", "ol") and node.linked < node.chars / 4):
+                    return True
                 return node.points * (1 - node.linked / max(node.chars, 1)) >= most / 5
             node = node.parent
-        return holder.parent is best.parent and holder.tag == "p" and len(text) > 80 and linked < len(text) / 4
+        return holder.parent is best.parent and (
+            holder.tag in HEADINGS or (holder.tag == "p" and len(text) > 80 and linked < len(text) / 4))
 
-    return "\n".join(text for holder, text, linked in page.blocks if belongs(holder, text, linked))
+    return "\n".join(text for holder, text, linked in blocks if belongs(holder, text, linked))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

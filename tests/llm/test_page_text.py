@@ -21,6 +21,19 @@ def test_article_without_what_surrounds_it():
         assert main_text(page(inner, before, after)) == want
 
 
+def test_layout_names_do_not_hide_the_article():
+    paragraphs = "".join(f"<p>{p}</p>" for p in BODY)
+    want = "\n".join(BODY).replace("<a href='/x'>", "").replace("</a>", "")
+    side = "<div class='sidebar'><p>Other things, in short.</p></div>"
+    for name in ("content no-sidebar", "layout has-sidebar", "layout-sidebar-right"):
+        for inner in (f"<article>{paragraphs}</article>", f"<div>{paragraphs}</div>"):
+            assert main_text(page(f"<div class='{name}'>{inner}{side}</div>")) == want
+    for head in ("<div class='entry-header'><h1>A title</h1></div>", "<header class='entry-header'><h1>A title</h1></header>",
+                 "<h1>A title</h1>"):
+        assert main_text(page(f"{head}<div>{paragraphs}</div>{side}")) == "A title\n" + want
+    assert main_text(page(f"<div>{paragraphs}</div><ul><li>Salt<li>Water</ul>{side}")) == want + "\nSalt\nWater"
+
+
 def test_character_references_space_and_unclosed_tags():
     html = page("<article><p>Caf&eacute; &amp;  bar,\n\n open &#8212; now<br>and later<p>Next <b>bold<p>Last</article>")
     assert main_text(html) == "Café & bar, open — now and later\nNext bold\nLast"
