@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskbook.operators.orders import distinct_fills
+from deskbook.operators.temporal import as_of_join, running_total
+
 
 def _pct(numerator, denominator):
     """numerator × 100 / denominator, rounded half up to 2 decimals, as double;
@@ -154,3 +157,86 @@ def symbol_exposure(holdings: DataFrame) -> DataFrame:
     share = F.when(total > 0, F.round((F.col("market_value") * 100).cast("decimal(38,2)")
                                       / total, 2).cast("double"))
     return per.select("symbol", "portfolios", "quantity", "market_value", share.alias("share_pct"))
+
+
+def fill_positions(fills: DataFrame, orders: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each fill with the position snapshot that was valid on its day; NULL where there is none."""
+    trades = distinct_fills(fills.select("trade_id", "order_id", "symbol", "executed_at")) \
+        .join(orders.select("order_id", "portfolio_id"), "order_id", "left") \
+        .withColumn("day", F.to_date("executed_at"))
+    joined = as_of_join(trades, snapshots, ["portfolio_id", "symbol"], "day", "snapshot_date",
+                        ["snapshot_date", "quantity", "average_price"], "position")
+    return joined.select("trade_id", "portfolio_id", "symbol", "executed_at", "position.snapshot_date",
+                         F.col("position.quantity").alias("position_quantity"), "position.average_price")
+
+
+def closed_shares(trades: DataFrame) -> DataFrame:
+    """Per fill, how many of its shares are closed when the first bought is the first sold.
+
+    Bought shares of a portfolio and symbol are numbered in the order of execution, and so are
+    sold ones; the k-th share sold closes the k-th share bought, whichever came first. So the
+    closed shares of either side are those numbered up to the smaller of the two totals, and no
+    purchase has to be compared with a sale.
+    """
+    pair = ["portfolio_id", "symbol"]
+    bought, sold = (F.sum(F.when(F.col("side") == s, F.col("quantity").cast("long")).otherwise(0))
+                    for s in ("BUY", "SELL"))
+    both = trades.groupBy(*pair).agg(F.least(bought, sold).alias("_both"))
+    numbered = running_total(trades, [*pair, "side"], ["executed_at", "trade_id"], "quantity", "last_share")
+    rest = F.col("_both") - F.col("last_share") + F.col("quantity")
+    return (numbered.join(both, pair)
+            .select(*trades.columns, F.greatest(F.lit(0), F.least(F.col("quantity"), rest)).alias("closed")))
+
+
+def realized_profit(fills: DataFrame, orders: DataFrame, snapshots: DataFrame, as_of: dt.date) -> DataFrame:
+    """Profit of closed shares per portfolio and symbol, against what the snapshots recorded.
+
+    Fills and snapshots after ``as_of``, fills without a portfolio and quantities below 1 do not
+    count. Shares sold and not bought yet make ``open_quantity`` negative.
+    """
+    trades = distinct_fills(
+        fills.where((F.to_date("executed_at") <= F.lit(as_of)) & (F.col("quantity") >= 1))
+        .select("trade_id", "order_id", "symbol", "side", "quantity", "price", "executed_at")) \
+        .join(orders.where(F.col("portfolio_id").isNotNull()).select("order_id", "portfolio_id"), "order_id")
+    sign = F.when(F.col("side") == "BUY", 1).otherwise(-1)
+    money = "decimal(38,2)"
+    executed = closed_shares(trades).select(
+        "portfolio_id", "symbol", (sign * F.col("quantity")).cast("long").alias("shares"),
+        (-sign * F.col("closed") * F.col("price")).cast(money).alias("profit"))
+    recorded = (snapshots.where(F.col("snapshot_date") <= F.lit(as_of))
+                .select("portfolio_id", "symbol", "snapshot_date", "realized_pnl").distinct()
+                .select("portfolio_id", "symbol", F.col("realized_pnl").alias("recorded")))
+    sums = executed.unionByName(recorded, allowMissingColumns=True).groupBy("portfolio_id", "symbol").agg(
+        F.coalesce(F.sum("shares"), F.lit(0)).alias("open_quantity"),
+        F.coalesce(F.sum("profit"), F.lit(0)).cast(money).alias("realized"),
+        F.coalesce(F.sum("recorded"), F.lit(0)).cast("decimal(25,2)").alias("recorded"))
+    return sums.withColumn("difference", (F.col("realized") - F.col("recorded")).cast(money))
+
+
+def portfolio_value_history(snapshots: DataFrame) -> DataFrame:
+    """Value of each portfolio's positions at every month end, the latest snapshots carried forward.
+
+    A position changes the value only in the months in which it has a snapshot. So each such month
+    gets the difference to the snapshot before, and the running sum of a portfolio's differences is
+    its value; months without a snapshot need no copies of the positions.
+    """
+    value = F.coalesce(F.col("r.quantity") * F.col("r.market_price"), F.lit(0)).cast("decimal(33,2)")
+    held = (F.col("r.quantity") != 0).cast("long")
+    row = F.struct("snapshot_date", "quantity", "market_price")
+    monthly = (snapshots.groupBy("portfolio_id", "symbol", F.last_day("snapshot_date").alias("month_end"))
+               .agg(F.max(row).alias("r"))
+               .select("portfolio_id", "symbol", "month_end", value.alias("value"), held.alias("held")))
+    before = Window.partitionBy("portfolio_id", "symbol").orderBy("month_end")
+    changes = monthly.select("portfolio_id", "month_end", *[
+        (F.col(c) - F.coalesce(F.lag(c).over(before), F.lit(0))).alias(c) for c in ("value", "held")])
+    changes = changes.groupBy("portfolio_id", "month_end").agg(F.sum("value").alias("value"),
+                                                               F.sum("held").alias("held"))
+    last = snapshots.select(F.last_day(F.max("snapshot_date"))).scalar()
+    # last_day, as a month after 31 January is 28 February
+    months = (changes.groupBy("portfolio_id").agg(F.min("month_end").alias("first"))
+              .select("portfolio_id", F.explode(F.sequence(F.trunc("first", "month"), last, F.expr("INTERVAL 1 MONTH")))
+                      .alias("month")).select("portfolio_id", F.last_day("month").alias("month_end")))
+    so_far = Window.partitionBy("portfolio_id").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
+    return months.join(changes, ["portfolio_id", "month_end"], "left").select(
+        "portfolio_id", "month_end", F.sum("held").over(so_far).alias("positions"),
+        F.sum("value").over(so_far).cast("decimal(33,2)").alias("market_value"))

@@ -165,3 +165,71 @@ SELECT coalesce(u.portfolio_id, r.portfolio_id) AS portfolio_id,
        CAST(coalesce(u.u, 0) + coalesce(r.r, 0) AS DECIMAL(38,2)) AS total_pnl
 FROM u FULL JOIN r USING (portfolio_id)
 """
+
+
+def fill_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fill, the position snapshot that was valid when it was executed."""
+    return V.fill_positions(*[read_table(spark, data_dir, t)
+                              for t in ("fills", "trade_orders", "position_snapshots")])
+
+
+FILL_POSITIONS_SQL = """
+WITH f AS (SELECT DISTINCT f.trade_id, o.portfolio_id, f.symbol, f.executed_at, CAST(f.executed_at AS DATE) AS day
+           FROM fills f LEFT JOIN trade_orders o USING (order_id)),
+s AS (SELECT DISTINCT portfolio_id, symbol, snapshot_date, quantity, average_price FROM position_snapshots)
+SELECT f.trade_id, f.portfolio_id, f.symbol, f.executed_at, s.snapshot_date,
+       s.quantity AS position_quantity, s.average_price
+FROM f ASOF LEFT JOIN s
+  ON f.portfolio_id = s.portfolio_id AND f.symbol = s.symbol AND f.day >= s.snapshot_date
+"""
+
+
+def realized_profit(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+    """Realized profit from the fills, first bought first sold, against the snapshots' record."""
+    return V.realized_profit(*[read_table(spark, data_dir, t)
+                               for t in ("fills", "trade_orders", "position_snapshots")], as_of)
+
+
+REALIZED_PROFIT_SQL = """
+WITH f AS (SELECT DISTINCT f.trade_id, f.side, f.symbol, f.quantity, f.price, f.executed_at, o.portfolio_id
+           FROM fills f JOIN trade_orders o USING (order_id)
+           WHERE o.portfolio_id IS NOT NULL AND f.quantity >= 1
+             AND CAST(f.executed_at AS DATE) <= DATE '2025-12-31'),
+n AS (SELECT *, sum(quantity) OVER (PARTITION BY portfolio_id, symbol, side ORDER BY executed_at, trade_id) AS upto
+      FROM f),
+lots AS (SELECT b.portfolio_id, b.symbol,
+                sum((least(b.upto, s.upto) - greatest(b.upto - b.quantity, s.upto - s.quantity))
+                    * (s.price - b.price)) AS realized
+         FROM n b JOIN n s ON b.portfolio_id = s.portfolio_id AND b.symbol = s.symbol
+           AND b.side = 'BUY' AND s.side = 'SELL'
+           AND b.upto - b.quantity < s.upto AND s.upto - s.quantity < b.upto
+         GROUP BY ALL),
+o AS (SELECT portfolio_id, symbol, sum(CASE side WHEN 'BUY' THEN quantity ELSE -quantity END) AS open_quantity
+      FROM f GROUP BY ALL),
+r AS (SELECT portfolio_id, symbol, sum(realized_pnl) AS recorded
+      FROM (SELECT DISTINCT portfolio_id, symbol, snapshot_date, realized_pnl FROM position_snapshots
+            WHERE snapshot_date <= DATE '2025-12-31') GROUP BY ALL)
+SELECT portfolio_id, symbol, coalesce(open_quantity, 0) AS open_quantity, coalesce(realized, 0) AS realized,
+       coalesce(recorded, 0) AS recorded, coalesce(realized, 0) - coalesce(recorded, 0) AS difference
+FROM o FULL JOIN r USING (portfolio_id, symbol) LEFT JOIN lots USING (portfolio_id, symbol)
+"""
+
+
+def portfolio_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of each portfolio's positions at every month end."""
+    return V.portfolio_value_history(read_table(spark, data_dir, "position_snapshots"))
+
+
+PORTFOLIO_VALUE_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT portfolio_id, symbol, snapshot_date, quantity, market_price FROM position_snapshots),
+m AS (SELECT portfolio_id, CAST(unnest(generate_series(date_trunc('month', min(snapshot_date)),
+                                (SELECT max(snapshot_date) FROM s), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM s GROUP BY portfolio_id),
+e AS (SELECT m.portfolio_id, last_day(m.month) AS month_end, s.quantity, s.market_price
+      FROM m JOIN s ON s.portfolio_id = m.portfolio_id AND s.snapshot_date <= last_day(m.month)
+      QUALIFY row_number() OVER (PARTITION BY m.portfolio_id, m.month, s.symbol
+                                 ORDER BY s.snapshot_date DESC) = 1)
+SELECT portfolio_id, month_end, count(*) FILTER (quantity <> 0) AS positions,
+       coalesce(sum(quantity * market_price), 0) AS market_value
+FROM e GROUP BY ALL
+"""
