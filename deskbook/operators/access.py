@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskbook.functions.columns import blank, display_name, full_name
+from deskbook.operators.temporal import outside_intervals
 
 # The objects rights are granted on, and the five actions of each right.
 OBJECTS = ["portfolio", "order", "trade", "holding", "report", "audit_log",
@@ -210,11 +211,6 @@ def rbac_checks(users: DataFrame, members: DataFrame, rights: DataFrame) -> Data
         .unionByName(dup_r).distinct()
 
 
-def access_denied(matrix: DataFrame) -> DataFrame:
-    """The failing checks of a permission matrix, with their message."""
-    return matrix.where(~F.col("allowed"))
-
-
 def has_any_permission(users: DataFrame, members: DataFrame, rights: DataFrame,
                        codes: list[str]) -> DataFrame:
     """Per user, whether they hold any of the permission ``codes``, such as approve_order."""
@@ -224,24 +220,45 @@ def has_any_permission(users: DataFrame, members: DataFrame, rights: DataFrame,
         "user_id", F.coalesce("_held", F.lit(False)).alias("allowed"))
 
 
-def has_any_role(checks: DataFrame, users: DataFrame, members: DataFrame) -> DataFrame:
-    """``checks`` (check_id, user_id, roles array of group names): true when
-    the active user has an active membership in any listed group."""
-    roles = (user_groups(users, members).groupBy("user_id")
-             .agg(F.collect_set("group_name").alias("_roles")))
-    return checks.join(roles, "user_id", "left").select(
-        *checks.columns,
-        F.coalesce(F.arrays_overlap(F.col("roles"), F.col("_roles")), F.lit(False)).alias("allowed"))
-
-
-def can_view_portfolio(viewer: Column) -> Column:
-    """A portfolio is visible to its creator, its reviewer, and to anyone
-    when ACTIVE."""
-    return (F.coalesce(F.col("created_by") == viewer, F.lit(False))
-            | F.coalesce(F.col("reviewed_by") == viewer, F.lit(False))
-            | (F.col("status") == "ACTIVE"))
+def has_any_role(users: DataFrame, members: DataFrame, roles: list[str]) -> DataFrame:
+    """Per user, whether an active membership puts them in any of the groups named ``roles``."""
+    held = (active_memberships(members).where(F.col("group_name").isin(*roles))
+            .select("user_id").distinct().withColumn("_held", F.lit(True)))
+    return users.select("user_id").join(held, "user_id", "left").select(
+        "user_id", F.coalesce("_held", F.lit(False)).alias("allowed"))
 
 
-def approval_status_label(action: Column, status: Column) -> Column:
-    """'N/A' for actions outside the approval flow, else the status."""
-    return F.when(action.isin("SUBMIT", "APPROVE", "REJECT"), status).otherwise(F.lit("N/A"))
+def lapsed_approvals(log: DataFrame, members: DataFrame, role: str) -> DataFrame:
+    """Approvals by users whose membership of the group ``role`` was not in force at that moment.
+
+    Flags of a membership tell today's state and don't count. Events are made distinct last, when
+    only the findings are left of the log.
+    """
+    approvals = log.where((F.col("action") == "APPROVE") & F.col("user_id").isNotNull()) \
+        .select("id", "ts", "user_id", "object_type", "object_id")
+    held = members.where(F.col("group_name") == role)
+    found = outside_intervals(approvals, held, "user_id", "ts", "valid_from", "valid_until").distinct()
+    ever = held.select("user_id").distinct().withColumn("_ever", F.lit(True))
+    return found.join(ever, "user_id", "left").select(
+        "id", "ts", "user_id", "object_type", "object_id",
+        F.when(F.col("_ever"), F.lit("NOT_IN_FORCE")).otherwise(F.lit("NEVER_MEMBER")).alias("finding"))
+
+
+def forbidden_portfolio_views(requests: DataFrame, portfolios: DataFrame, users: DataFrame,
+                              members: DataFrame, rights: DataFrame) -> DataFrame:
+    """Users who opened pages of portfolios that are neither active nor their own, without the
+    right to approve portfolios.
+
+    Requests are counted per user name and page before they meet any other table, so a busy user
+    is a row per page by then.
+    """
+    pages = (requests.where((F.col("method") == "GET") & (F.col("status_code") == 200)
+                            & F.col("path").startswith("/portfolio/"))
+             .groupBy("username", "path")
+             .agg(F.count(F.lit(1)).alias("views"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    closed = portfolios.where(~F.col("status").eqNullSafe("ACTIVE")).select(
+        "portfolio_id", "created_by", F.concat(F.lit("/portfolio/"), "code", F.lit("/")).alias("path"))
+    return (pages.join(closed, "path").join(users.select("user_id", "username"), "username")
+            .where(~F.col("created_by").eqNullSafe(F.col("user_id")))
+            .join(holders(users, members, rights, "portfolio", "approve"), "user_id", "left_anti")
+            .select("user_id", "portfolio_id", "views", "first_ts", "last_ts"))

@@ -129,6 +129,28 @@ def approval_latency(log: DataFrame) -> DataFrame:
         F.percentile_approx("latency", 0.95, 10000).alias("p95_seconds"))
 
 
+# Size of the stored quantile sketches. Their error in rank is about 2.3 / size, here a tenth of a
+# percent; a sketch of fewer values is exact.
+SKETCH_SIZE = 2000
+
+
+def daily_latency(log: DataFrame) -> DataFrame:
+    """Per day of submission and category: the number of decided submissions, and a quantile
+    sketch of the seconds that they waited. Sketches of several days merge."""
+    return approval_pairs(log).groupBy(F.to_date("submitted_at").alias("day"), "category").agg(
+        F.count(F.lit(1)).alias("pairs"), F.kll_sketch_agg_double("latency", SKETCH_SIZE).alias("sketch"))
+
+
+def latency_of_span(daily: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
+    """Median and 95th percentile of the waiting time per category, from the daily summaries of
+    ``date_from`` to ``date_to``, both included."""
+    merged = (daily.where(F.col("day").between(F.lit(date_from), F.lit(date_to))).groupBy("category")
+              .agg(F.sum("pairs").alias("pairs"), F.kll_merge_agg_double("sketch").alias("_all")))
+    return merged.select("category", "pairs", *[
+        F.kll_sketch_get_quantile_double("_all", F.lit(q)).alias(name)
+        for q, name in ((0.5, "median_seconds"), (0.95, "p95_seconds"))])
+
+
 def user_activity(log: DataFrame) -> DataFrame:
     ev = distinct_events(log.select("id", "username", "ts"))
     return (ev.groupBy("username", F.to_date("ts").alias("day"))

@@ -10,6 +10,7 @@ from deskbook.functions.columns import blank, contains_ci, given
 from deskbook.functions.maps import ARROW
 from deskbook.operators.access import holders
 from deskbook.operators.orders import group_member_ids, viewer_holds
+from deskbook.operators.valuation import holding_totals
 
 # Checker sets up to this many users are broadcast to pair with pending
 # portfolios; larger sets are paired through a bucketed, shuffled product.
@@ -310,3 +311,23 @@ def portfolio_by_code(portfolios: DataFrame, users: DataFrame, code: str) -> Dat
 
 def portfolio_by_id(portfolios: DataFrame, users: DataFrame, portfolio_id: int) -> DataFrame:
     return portfolio_list(portfolios.where(F.col("portfolio_id") == portfolio_id), users)
+
+
+def portfolio_detail(portfolios: DataFrame, holdings: DataFrame, static: DataFrame, users: DataFrame,
+                     portfolio_id: int | None = None, code: str | None = None) -> DataFrame:
+    """Portfolios (or one, by id or code) with client and actors by name and holding totals.
+    When counterparties share a code, the first delivered one names it."""
+    df = portfolios
+    if portfolio_id is not None:
+        df = df.where(F.col("portfolio_id") == portfolio_id)
+    if code is not None:
+        df = df.where(F.col("code") == code)
+    parties = static.where(F.col("kind") == "COUNTERPARTY").groupBy(F.col("code").alias("portfolio_client")).agg(
+        F.min_by("name", "record_id").alias("client_name"))
+    for key, name in (("created_by", "creator"), ("submitted_by", "submitter"), ("reviewed_by", "reviewer")):
+        df = df.join(_names(users, key, name), key, "left")
+    totals = holding_totals(holdings)
+    return (df.join(parties, "portfolio_client", "left").join(totals, "portfolio_id", "left")
+            .select("portfolio_id", "code", "name", "status", "client_name", "creator", "submitter", "reviewer", *[
+                F.coalesce(c, F.lit(0)).cast(totals.schema[c].dataType).alias(c)
+                for c in ("holdings", "total_value", "total_cost", "total_pnl")]))

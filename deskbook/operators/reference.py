@@ -224,30 +224,40 @@ def country_by_code(nation: DataFrame, region: DataFrame, code: str) -> DataFram
         .select("code", "name", "region").limit(1)
 
 
-def distinct_calendars(static: DataFrame) -> DataFrame:
-    """Labels of the delivered holiday calendars, sorted; '' dropped."""
-    return (static.where((F.col("kind") == "HOLIDAY") & (F.col("code") != ""))
-            .select(F.col("code").alias("calendar_label")).distinct().orderBy("calendar_label"))
-
-
-def holidays_for_year(static: DataFrame, label: str, year: int) -> DataFrame:
-    """A calendar's holidays between 1 January and 31 December of ``year``."""
-    return holiday_calendar_list(static, label, dt.date(year, 1, 1), dt.date(year, 12, 31))
+def calendar_years(static: DataFrame, label: str | None = None, year: int | None = None) -> DataFrame:
+    """Per holiday calendar and year, its distinct holidays in order. A calendar without a
+    readable date has one row without a year, unless a year is asked for."""
+    df = static.where((F.col("kind") == "HOLIDAY") & (F.col("code") != ""))
+    if label is not None:
+        df = df.where(F.col("code") == label)
+    days = df.groupBy(F.col("code").alias("calendar_label")).agg(
+        F.array_sort(F.collect_set(parse_yyyymmdd(F.col("holiday_date")))).alias("_days"))
+    years = days.select("*", F.explode_outer(F.array_distinct(F.transform("_days", F.year))).alias("year"))
+    if year is not None:
+        years = years.where(F.col("year") == year)
+    return years.select("calendar_label", "year",
+                        F.filter("_days", lambda d: F.year(d) == F.col("year")).alias("holidays"))
+
+
+def code_lookup(portfolios: DataFrame, orders: DataFrame, static: DataFrame,
+                kind: str | None = None, code: str | None = None) -> DataFrame:
+    """Currency, broker and client codes in use, how often, and the record that describes each;
+    codes without a currency or active counterparty have none."""
+    used = (portfolios.select(F.lit("CURRENCY").alias("kind"), F.col("currency").alias("code"))
+            .unionByName(orders.select(F.lit("COUNTERPARTY").alias("kind"),
+                                       F.explode(F.array("broker_code", "client_id")).alias("code")))
+            .where(F.col("code").isNotNull()))
+    known = static.where((F.col("kind") == "CURRENCY") | ((F.col("kind") == "COUNTERPARTY") & F.col("is_active")))
+    if kind is not None:
+        used = used.where(F.col("kind") == kind)
+    if code is not None:
+        used = used.where(F.col("code") == code)
+    return (used.groupBy("kind", "code").agg(F.count(F.lit(1)).alias("uses"))
+            .join(known.groupBy("kind", "code").agg(F.max("record_id").alias("record_id"),
+                                                    F.max_by("name", "record_id").alias("name")),
+                  ["kind", "code"], "left"))
 
 
 def display_label(name: Column, code: Column) -> Column:
     """'name (code)' for a counterparty or client."""
     return F.concat(name, F.lit(" ("), code, F.lit(")"))
-
-
-def calendar_facets(calendar: DataFrame, exchange: str | None = None, year: int | None = None,
-                    day_type: str | None = None) -> DataFrame:
-    """Calendar rows by exchange, year and day type."""
-    df = calendar
-    if given(exchange):
-        df = df.where(F.col("exchange") == exchange)
-    if year is not None:
-        df = df.where(F.year("day") == year)
-    if given(day_type):
-        df = df.where(F.col("day_type") == day_type)
-    return df

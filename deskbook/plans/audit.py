@@ -128,6 +128,23 @@ def approval_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approval_latency(_log(spark, data_dir))
 
 
+SPAN_FROM, SPAN_TO = dt.date(2025, 4, 1), dt.date(2025, 6, 30)
+
+
+def approval_latency_span(spark: SparkSession, data_dir: str, date_from: dt.date = SPAN_FROM,
+                          date_to: dt.date = SPAN_TO) -> DataFrame:
+    """Approval latency per category over any span of days.
+
+    The log is read once: it leaves one summary per day and category, and every span is
+    answered from these. A changed log is summarised again.
+    """
+    days = CommittedStore.named(spark, "approval_latency", data_namespace(data_dir))
+    key = input_fingerprint(spark, table_path(data_dir, "audit_trail"))
+    if not days.is_committed(key):
+        days.commit(A.daily_latency(_log(spark, data_dir)), key)
+    return A.latency_of_span(days.read_batch(key), date_from, date_to)
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per user name and day."""
     return A.user_activity(_log(spark, data_dir))

@@ -338,3 +338,24 @@ FROM change_history h LEFT JOIN portfolios p ON p.portfolio_id = h.entity_id
 LEFT JOIN desk_users u ON u.user_id = h.changed_by
 WHERE h.kind = 'PORTFOLIO'
 """
+
+
+def portfolio_detail(spark: SparkSession, data_dir: str, portfolio_id: int | None = None,
+                     code: str | None = None) -> DataFrame:
+    """Portfolios with all that their page shows; one by id or code."""
+    return P.portfolio_detail(*_r(spark, data_dir, "portfolios", "holdings", "static_data", "desk_users"),
+                              portfolio_id, code)
+
+
+PORTFOLIO_DETAIL_SQL = """
+WITH h AS (SELECT portfolio_id, count(*) AS holdings, coalesce(sum(quantity * last_price), 0) AS total_value,
+                  sum(quantity * average_buy_price) AS total_cost FROM holdings GROUP BY portfolio_id),
+k AS (SELECT code, arg_min(name, record_id) AS name FROM static_data WHERE kind = 'COUNTERPARTY' GROUP BY code)
+SELECT p.portfolio_id, p.code, p.name, p.status, k.name AS client_name, c.username AS creator,
+       s.username AS submitter, r.username AS reviewer, coalesce(h.holdings, 0) AS holdings,
+       coalesce(h.total_value, 0) AS total_value, coalesce(h.total_cost, 0) AS total_cost,
+       coalesce(h.total_value - h.total_cost, 0) AS total_pnl
+FROM portfolios p LEFT JOIN k ON k.code = p.portfolio_client LEFT JOIN h USING (portfolio_id)
+LEFT JOIN desk_users c ON c.user_id = p.created_by LEFT JOIN desk_users s ON s.user_id = p.submitted_by
+LEFT JOIN desk_users r ON r.user_id = p.reviewed_by
+"""

@@ -277,12 +277,18 @@ def _export_list(spark: SparkSession, data_dir: str, rows: DataFrame, name: str,
     return path
 
 
-def export_countries_csv(spark: SparkSession, data_dir: str, search: str | None = None) -> str:
-    """The country list (code, name) as one CSV file."""
+def write_countries_csv(spark: SparkSession, data_dir: str, search: str | None = None) -> str:
+    """Write the country list (code, name) as one CSV file; returns its path."""
     return _export_list(spark, data_dir, country_list(spark, data_dir, search).select("code", "name"),
                         "countries", ["Code", "Name"])
 
 
+def export_countries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country list as a CSV file; returns its data lines."""
+    write_countries_csv(spark, data_dir)
+    return csv_lines(country_list(spark, data_dir).select("code", "name")).withColumnRenamed("value", "line")
+
+
 def export_reference_csv(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Currencies, exchange holidays and active counterparties as three CSV files; returns their
     data lines."""
@@ -322,3 +328,43 @@ UNION ALL
 SELECT 'counterparties', {_csv_line_sql(list(REFERENCE_CSV["counterparties"]))}
   FROM s WHERE kind = 'COUNTERPARTY' AND is_active
 """
+
+EXPORT_COUNTRIES_CSV_SQL = f"""
+SELECT {_csv_line_sql(["code", "name"])} AS line
+FROM (SELECT CAST(n_nationkey AS VARCHAR) AS code, n_name AS name
+      FROM nation JOIN region ON n_regionkey = r_regionkey)
+ORDER BY code
+"""
+
+
+def calendar_years(spark: SparkSession, data_dir: str, calendar_label: str | None = None,
+                   year: int | None = None) -> DataFrame:
+    """Every holiday calendar with its holidays in each year."""
+    return R.calendar_years(_static(spark, data_dir), calendar_label, year)
+
+
+CALENDAR_YEARS_SQL = f"""
+WITH h AS (SELECT code, {_DAY_SQL} AS day FROM static_data WHERE kind = 'HOLIDAY' AND code <> '')
+SELECT code AS calendar_label, CAST(year(day) AS INTEGER) AS year, list_sort(list(DISTINCT day)) AS holidays
+FROM h WHERE day IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT code, NULL, [] FROM h GROUP BY code HAVING count(day) = 0
+"""
+
+
+def code_lookup(spark: SparkSession, data_dir: str, kind: str | None = None, code: str | None = None) -> DataFrame:
+    """Currency, broker and client codes in use, with the reference record of each."""
+    return R.code_lookup(read_table(spark, data_dir, "portfolios"), read_table(spark, data_dir, "trade_orders"),
+                         _static(spark, data_dir), kind, code)
+
+
+CODE_LOOKUP_SQL = """
+WITH u AS (SELECT 'CURRENCY' AS kind, currency AS code FROM portfolios
+           UNION ALL SELECT 'COUNTERPARTY', broker_code FROM trade_orders
+           UNION ALL SELECT 'COUNTERPARTY', client_id FROM trade_orders),
+s AS (SELECT * FROM static_data WHERE kind = 'CURRENCY' OR (kind = 'COUNTERPARTY' AND is_active)
+      QUALIFY row_number() OVER (PARTITION BY kind, code ORDER BY record_id DESC) = 1)
+SELECT u.kind, u.code, count(*) AS uses, s.record_id, s.name
+FROM u LEFT JOIN s ON s.kind = u.kind AND s.code = u.code
+WHERE u.code IS NOT NULL GROUP BY ALL
+"""

@@ -5,17 +5,17 @@ checkpoint under the shared work folder, and returns what it has written so far
 frame. Micro-batches are committed once under their number, so a restart loses and repeats
 nothing.
 
-Hourly counts and sign-in sessions append a window once the watermark has passed it. At the
-end of the available input the windows still open are not final yet; these jobs read them
-from the query's state store (the ``statestore`` source) and report them as provisional rows
-next to the final ones, without appending them.
+Hourly counts append a window once the watermark has passed it. At the end of the available
+input the windows still open are not final yet; the job reads them from the query's state
+store (the ``statestore`` source) and reports them as provisional rows next to the final ones,
+without appending them. Commands that still wait for their audit event are read the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskbook.operators import requests as R
@@ -183,21 +183,72 @@ def stream_mass_delete_alerts(spark: SparkSession, data_dir: str, threshold: int
             .agg(F.max("deletes").alias("deletes")))
 
 
-def stream_failed_login_sessions(spark: SparkSession, data_dir: str,
-                                 gap: str = "5 minutes", root: str | None = None) -> DataFrame:
+def stream_failed_login_sessions(spark: SparkSession, data_dir: str, gap: str = "5 minutes",
+                                 root: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Failed sign-ins per user name grouped into bursts separated by more
-    than ``gap``; every row counts (30 days lateness)."""
-    s = _dedup_events(stream_table(spark, data_dir, "audit_trail")
+    than ``gap``; every row counts (30 days lateness).
+
+    The stream keeps partial bursts: one per user name and time slot of the length of the gap.
+    Attempts in one slot always belong together, and slots sum up before they are shuffled, so a
+    user name under attack does not gather in one task. Bursts are partial ones that follow each
+    other within the gap.
+    """
+    s = _dedup_events(stream_table(spark, data_dir, "audit_trail", files_per_batch)
                       .where(F.col("action") == "LOGIN_FAILED"), FULL_LATENESS)
-    agg = (s.groupBy("username", F.session_window("ts", gap))
-           .agg(F.count(F.lit(1)).alias("attempts"))
-           .select("username", F.col("session_window.start").alias("session_start"),
-                   F.col("session_window.end").alias("session_end"), "attempts"))
-    base = _stream_dir(spark, "failed_login_sessions", data_dir, root)
-    final = run_to_sink(agg, base)
-    st = open_state(spark, base, "sessionStartTime")
-    pending = st.select(F.col("value.username").alias("username"),
-                        F.col("value.session_window.start").alias("session_start"),
-                        F.col("value.session_window.end").alias("session_end"),
-                        F.col("value.count").alias("attempts"))
-    return final.unionByName(pending.join(final, ["username", "session_start"], "left_anti"))
+    parts = (s.groupBy("username", F.window("ts", gap))
+             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("attempts"))
+             .select("username", F.col("window.start").alias("slot"), "first_ts", "last_ts", "attempts"))
+    base = _stream_dir(spark, "failed_login_slots", data_dir, root)
+    slots = CommittedStore(spark, f"{base}/slots")
+    run_batches(parts, base, slots.commit, mode="update")
+    # a slot is written again whenever it grows
+    grown = slots.read_flat(parts.schema).groupBy("username", "slot").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("attempts").alias("attempts"))
+    return join_bursts(grown, gap)
+
+
+def join_bursts(slots: DataFrame, gap: str) -> DataFrame:
+    """Bursts from partial ones. A user name has at most one row per slot, however many attempts."""
+    line = Window.partitionBy("username").orderBy("slot")
+    length = F.expr(f"INTERVAL {gap}")
+    begins = F.coalesce(F.col("first_ts") > F.lag("last_ts").over(line) + length, F.lit(True))
+    return (slots.withColumn("_begins", begins.cast("int")).withColumn("_burst", F.sum("_begins").over(line))
+            .groupBy("username", "_burst")
+            .agg(F.min("first_ts").alias("session_start"), (F.max("last_ts") + length).alias("session_end"),
+                 F.sum("attempts").alias("attempts"))
+            .drop("_burst"))
+
+
+def stream_unaudited_commands(spark: SparkSession, data_dir: str, within: str = "1 hour",
+                              root: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Workflow commands that no audit event of their action and object confirms in time.
+
+    Commands and audit events are joined as streams; both may be 30 days late, after which a
+    command without an event is reported for good. Commands for which an event may still come
+    wait in the join's state. They are added from there to the result, and not written.
+    """
+    commands = stream_table(spark, data_dir, "workflow_commands", files_per_batch) \
+        .select("command_id", "object_type", "object_id", "action", "ts").withWatermark("ts", FULL_LATENESS)
+    events = stream_table(spark, data_dir, "audit_trail", files_per_batch) \
+        .select(F.col("object_id").alias("event_object"), F.col("action").alias("event_action"),
+                F.col("ts").alias("event_ts")).withWatermark("event_ts", FULL_LATENESS)
+    confirms = ((F.col("action") == F.col("event_action")) & (F.col("object_id") == F.col("event_object"))
+                & (F.col("event_ts") >= F.col("ts"))
+                & (F.col("event_ts") <= F.col("ts") + F.expr(f"INTERVAL {within}")))
+    judged = commands.join(events, confirms, "left_outer").select(
+        *commands.columns, F.col("event_ts").isNotNull().alias("confirmed"))
+    base = _stream_dir(spark, "unaudited_commands", data_dir, root)
+    verdicts = CommittedStore(spark, f"{base}/verdicts")
+    run_batches(judged, base, lambda batch, key: verdicts.commit(batch.distinct(), key))
+    known = verdicts.read_flat(judged.schema)
+    waiting = (spark.read.format("statestore").option("joinSide", "left").load(f"{base}/checkpoint")
+               .select("value.*"))
+    return (known.where(~F.col("confirmed")).drop("confirmed")
+            .unionByName(waiting.select(*commands.columns).join(known, "command_id", "left_anti")))
+
+
+UNAUDITED_COMMANDS_SQL = """
+SELECT command_id, object_type, object_id, action, ts FROM workflow_commands c
+WHERE NOT EXISTS (SELECT 1 FROM audit_trail a WHERE a.action = c.action AND a.object_id = c.object_id
+                    AND a.ts BETWEEN c.ts AND c.ts + INTERVAL 1 HOUR)
+"""

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pytest
@@ -50,16 +51,26 @@ def test_audit_search_filters(spark, odd):
     assert got.count() >= want
 
 
-def test_approval_latency_within_rank_bounds(spark, odd):
-    got = {r["category"]: r for r in P.approval_latency(spark, odd).collect()}
-    con = duck(odd)
-    pairs = con.execute("""
+@pytest.mark.parametrize("job,span", [
+    (P.approval_latency, None),
+    (P.approval_latency_span, (P.SPAN_FROM, P.SPAN_TO)),
+    # answered from the summaries that the first span left
+    (lambda s, d: P.approval_latency_span(s, d, dt.date(2025, 1, 1), dt.date(2025, 12, 31)),
+     (dt.date(2025, 1, 1), dt.date(2025, 12, 31))),
+], ids=["whole log", "one quarter", "one year"])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_approval_latency_within_rank_bounds(spark, request, which, job, span):
+    d = request.getfixturevalue(which)
+    got = {r["category"]: r for r in job(spark, d).collect()}
+    within = f"AND CAST(ts AS DATE) BETWEEN DATE '{span[0]}' AND DATE '{span[1]}'" if span else ""
+    con = duck(d)
+    pairs = con.execute(f"""
       WITH e AS (SELECT DISTINCT ON (id) * FROM audit_trail
                  WHERE object_id IS NOT NULL AND action IN ('SUBMIT','APPROVE','REJECT')),
       n AS (SELECT *, lead(action) OVER w AS na, lead(ts) OVER w AS nts FROM e
             WINDOW w AS (PARTITION BY object_type, object_id ORDER BY ts, id))
       SELECT category, epoch_us(nts) - epoch_us(ts) FROM n
-      WHERE action = 'SUBMIT' AND na IN ('APPROVE', 'REJECT')""").fetchall()
+      WHERE action = 'SUBMIT' AND na IN ('APPROVE', 'REJECT') {within}""").fetchall()
     by = {}
     for c, us in pairs:
         by.setdefault(c, []).append(us / 1e6)

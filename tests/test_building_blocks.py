@@ -122,12 +122,11 @@ def test_permission_and_role_checks_match_brute_force(spark, sf001):
            .collect()}
     assert got == {u: bool(held.get(u, set()) & {"approve_order", "view_report"}) for u in uids}
     assert not any(r["allowed"] for r in A.has_any_permission(users, members, rights, []).collect())
-    rc = spark.createDataFrame([(i, u, ["Checkers"]) for i, u in enumerate(uids)],
-                               "check_id int, user_id bigint, roles array<string>")
-    checkers = {r["user_id"] for r in A.user_groups(users, members)
+    checkers = {r["user_id"] for r in A.active_memberships(members)
                 .where("group_name = 'Checkers'").collect()}
-    got = {r["user_id"]: r["allowed"] for r in A.has_any_role(rc, users, members).collect()}
+    got = {r["user_id"]: r["allowed"] for r in A.has_any_role(users, members, ["Checkers", "Checkers"]).collect()}
     assert got == {u: u in checkers for u in uids}
+    assert not any(r["allowed"] for r in A.has_any_role(users, members, []).collect())
 
 
 def test_text_helpers(spark):
@@ -147,13 +146,14 @@ def test_reference_lookups(spark, sf001):
     region = spark.read.parquet(f"{sf001}/region.parquet")
     assert R.country_by_code(nation, region, "7").count() == 1
     assert R.country_by_code(nation, region, "zz").count() == 0
-    st = spark.createDataFrame([("B", "x", "20250101"), ("", "y", "20250102"), (None, "z", "bad"),
-                                ("A", "w", "20241231")],
-                               "calendar_label string, calendar_description string, "
-                               "holiday_date string")
-    assert [r[0] for r in R.distinct_calendars(st).collect()] == ["A", "B"]
-    assert R.holidays_for_year(st, "B", 2025).count() == 1
-    assert R.holidays_for_year(st, "A", 2025).count() == 0
+    st = spark.createDataFrame([("B", " 20250101"), ("B", "20250101"), ("B", "bad"), ("", "20250102"),
+                                (None, "20250103"), ("A", "20241231"), ("C", "20250230")],
+                               "code string, holiday_date string").withColumn("kind", F.lit("HOLIDAY"))
+    days = {"A": (2024, [dt.date(2024, 12, 31)]), "B": (2025, [dt.date(2025, 1, 1)]), "C": (None, [])}
+    assert {r[0]: (r[1], r[2]) for r in R.calendar_years(st).collect()} == days
+    assert [r[0] for r in R.calendar_years(st, year=2025).collect()] == ["B"]
+    assert [r[0] for r in R.calendar_years(st, label="C").collect()] == ["C"]
+    assert R.calendar_years(st, label="C", year=2025).count() == 0
 
 
 def test_next_in_sequence_matches_lead_across_buckets(spark):

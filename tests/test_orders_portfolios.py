@@ -38,6 +38,7 @@ CASES = [
     (P.portfolio_checks, P.PORTFOLIO_CHECKS_SQL, False),
     (P.export_portfolios_csv, P.EXPORT_PORTFOLIOS_CSV_SQL, True),
     (P.new_portfolio_checks, P.NEW_PORTFOLIO_CHECKS_SQL, False),
+    (P.portfolio_detail, P.PORTFOLIO_DETAIL_SQL, False),
 ]
 
 

@@ -145,7 +145,7 @@ def test_end_of_day_batch_resumes(spark, odd, tmp_path):
 
 
 def test_country_csv_export_bytes(spark, sf001):
-    path = R.export_countries_csv(spark, sf001)
+    path = R.write_countries_csv(spark, sf001)
     data = open(path.replace("file:", ""), "rb").read()
     lines = data.split(b"\r\n")
     assert lines[0] == b"Code,Name"
@@ -185,3 +185,20 @@ def test_csv_export_quoting_bytes(spark, tmp_path):
                     b'"say ""hi""",\r\n'
                     b',"line\nbreak"\r\n'
                     b' padded ,x\r\n')
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (R.export_countries_csv, R.EXPORT_COUNTRIES_CSV_SQL),
+    (R.calendar_years, R.CALENDAR_YEARS_SQL),
+    (R.code_lookup, R.CODE_LOOKUP_SQL),
+], ids=["export_countries_csv", "calendar_years", "code_lookup"])
+def test_reference_lookups_match_sql(spark, request, which, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), duck(d), sql)
+
+
+def test_one_code_can_be_looked_up(spark, sf001):
+    every = {(r.kind, r.code): r for r in R.code_lookup(spark, sf001).collect()}
+    kind, code = max(every)
+    assert R.code_lookup(spark, sf001, kind, code).collect() == [every[kind, code]]

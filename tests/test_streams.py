@@ -1,19 +1,21 @@
 import datetime as dt
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from deskbook.plans import audit as A
-from deskbook.plans import fields as F
+from deskbook.plans import fields as C
 from deskbook.plans import workflow as WF
 from deskbook.sources.audit_table import appended_events
 from deskbook.sources.store import CommittedStore
 from deskbook.streaming import audit_streams as S
 from deskbook.streaming import workflow_stream as WS
-from tests.oracle import duck, rows_of
+from tests.oracle import assert_same, duck, rows_of
 
 
 def _bag(df):
@@ -168,8 +170,8 @@ def test_search_covers_events_of_every_source(spark, odd, tmp_path):
     A.audit_events_from_commands(spark, data_dir)
     A.audit_from_requests(spark, data_dir)
     A.export_audit_csv(spark, data_dir)
-    F.field_value_purge(spark, data_dir)
-    F.field_value_upsert(spark, data_dir)
+    C.field_value_purge(spark, data_dir)
+    C.field_value_upsert(spark, data_dir)
     WF.order_commands(spark, data_dir)
     S.stream_request_audit(spark, data_dir, root=str(tmp_path / "run"))
     events = appended_events(spark, data_dir)
@@ -178,3 +180,63 @@ def test_search_covers_events_of_every_source(spark, odd, tmp_path):
     found = {r["id"].split("-")[0] for r in A.audit_search(spark, data_dir, with_appended=True)
              .join(events.select("id"), "id", "left_semi").collect()}
     assert found == {"command", "request", "export", "cf", "order_commands"}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_unaudited_commands_match_sql(spark, request, which, fresh):
+    d = request.getfixturevalue(which)
+    root = f"{fresh}/{which}"
+    assert_same(S.stream_unaudited_commands(spark, d, root=root), duck(d), S.UNAUDITED_COMMANDS_SQL)
+    # a restart finds nothing new and reports the same
+    assert_same(S.stream_unaudited_commands(spark, d, root=root), duck(d), S.UNAUDITED_COMMANDS_SQL)
+
+
+def _deliver(spark, folder, table, rows):
+    """One more file of rows (dicts) in a table's folder; other columns stay NULL."""
+    schema = S.SCHEMAS[table]
+    df = spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
+    df.coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
+@pytest.mark.parametrize("commands_first", [True, False])
+def test_confirmation_may_come_in_a_later_run(spark, tmp_path, commands_first):
+    at, folder, root = dt.datetime(2025, 5, 1, 12), str(tmp_path / "in"), str(tmp_path / "out")
+
+    def minutes(n):
+        return at + dt.timedelta(minutes=n)
+
+    commands = [{"command_id": n, "object_type": "ORDER", "object_id": f"o{n}", "action": "APPROVE", "ts": at}
+                for n in range(5)]
+    # in time, at the last moment, too late, too early; the last command has no event
+    events = [{"id": f"e{n}", "object_id": f"o{n}", "action": "APPROVE", "ts": minutes(m)}
+              for n, m in enumerate((5, 60, 61, -1))] * 2
+    deliveries = [("workflow_commands", commands), ("audit_trail", events)]
+    first, second = deliveries if commands_first else deliveries[::-1]
+    _deliver(spark, folder, *first)
+    _deliver(spark, folder, second[0], [])
+    S.stream_unaudited_commands(spark, folder, root=root).count()
+    _deliver(spark, folder, *second)
+    # much later rows close the windows, so what was waiting is reported for good
+    _deliver(spark, folder, "workflow_commands", [commands[0] | {"command_id": 9, "ts": minutes(99999)}])
+    _deliver(spark, folder, "audit_trail", [events[0] | {"ts": minutes(99999)}])
+    for _ in range(2):
+        got = S.stream_unaudited_commands(spark, folder, root=root)
+        assert sorted(r.command_id for r in got.collect()) == [2, 3, 4]
+
+
+def test_bursts_join_across_slots(spark):
+    pick, start = random.Random(1), dt.datetime(2025, 1, 1)
+    times = {u: sorted({start + dt.timedelta(seconds=pick.randrange(90000)) for _ in range(300)}) for u in "ab"}
+    want = []
+    for u, line in times.items():
+        for t in line:
+            if want and want[-1][0] == u and t - want[-1][2] <= dt.timedelta(minutes=5):
+                want[-1][2:] = [t, want[-1][3] + 1]
+            else:
+                want.append([u, t, t, 1])
+    df = spark.createDataFrame([(u, t) for u in times for t in times[u]], "username string, ts timestamp")
+    slots = df.groupBy("username", F.window("ts", "5 minutes").start.alias("slot")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("attempts"))
+    got = S.join_bursts(slots, "5 minutes").collect()
+    assert sorted([r.username, r.session_start, r.session_end - dt.timedelta(minutes=5), r.attempts]
+                  for r in got) == sorted(want)
