@@ -6,7 +6,7 @@ over partitions; each task sends its counts of a partition as one row, and these
 summary that holds only so many counters. When it is full, all counters lose the same amount.
 A partition with m phrases and more than m / threshold counters can't lose a phrase that occurs
 as often as the threshold. What survives is marked in a bitmap, and a last pass over the texts
-counts the marked phrases exactly, by their words.
+counts the marked phrases exactly.
 
 A phrase is only as frequent as its parts, so words are sifted first, then pairs of the words that
 survive, then longer phrases.
@@ -14,9 +14,11 @@ survive, then longer phrases.
 
 from __future__ import annotations
 
+import re
 import string
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from deskbook.llm.text import read
 
-LONGEST = 3             # words in the longest phrase; their numbers fill 64 bits
+LONGEST = 3             # words in the longest phrase
 MIN_COUNT = 10          # occurrences of a phrase
 COVERED_PERCENT = 50    # a phrase goes when a longer one accounts for that much of it
 BEST = 2000             # phrases reported per language
@@ -37,64 +39,88 @@ SLOT_BYTES = 8 << 20
 # The bitmap of frequent phrases has this size at most. When more phrases are frequent than fit
 # well, more rare ones pass and are counted; the result stays the same.
 MAX_BITMAP_BYTES = 32 << 20
-# Words that a task counts at once.
-CHUNK_WORDS = 1 << 20
-_NUMBER_BITS = 21
+# Text that a task looks at in one step, and phrases that it counts before it sends them.
+BLOCK_BYTES = 2 << 20
+CHUNK_PHRASES = 1 << 20
 
 _BREAKS = ".,;:!?\n\v\f\r"
 # Lower-cases A-Z, turns breaks between pieces into full stops and tabs into spaces.
 _PIECE_BYTES = bytes(ord(".") if c < 128 and chr(c) in _BREAKS else 32 if c == 9
                      else c + 32 if c < 128 and chr(c) in string.ascii_uppercase else c for c in range(256))
+_GAP = re.compile(rb"[ .]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-class _Numbers(dict):
-    """Numbers the words of one language as they come, and keeps them and their hashes."""
-
-    def __init__(self, lang: str, chunk: _Chunk):
-        super().__init__({b".": 0})
-        self.lang, self.chunk, self.seed = lang, chunk, xxhash.xxh32_intdigest(lang)
-
-    def __missing__(self, word: bytes) -> int:
-        self.chunk.words.append(word)
-        self.chunk.langs.append(self.lang)
-        self.chunk.hashes.append(xxhash.xxh3_64_intdigest(word, self.seed))
-        self[word] = number = len(self.chunk.words) - 1
-        return number
-
-
-class _Chunk:
-    """Some texts as a line of word numbers; 0 stands between pieces and texts."""
-
-    def __init__(self) -> None:
-        self.words, self.langs, self.hashes = [b""], [""], [0]
-        self.numbers: dict[str, _Numbers] = {}
-        self.lines: list[np.ndarray] = []
-        self.starts: list[np.ndarray] = []
-        self.size = 0
-
-    def add(self, lang: str, words: list[bytes], starts: int) -> None:
-        """Take some words. Phrases that begin after the first ``starts`` are counted elsewhere."""
-        number = self.numbers.get(lang) or self.numbers.setdefault(lang, _Numbers(lang, self))
-        line = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        self.lines += [line, np.zeros(1, np.int64)]
-        self.starts.append(np.arange(len(words) + 1) < starts)
-        self.size += len(words) + 1
-
-    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length: the length, where phrases of that length begin, all hashes and all keys
-        by place. Equal keys mean equal words."""
-        line = np.concatenate(self.lines)
-        full, starts = line != 0, np.concatenate(self.starts)
-        own = np.array(self.hashes, np.uint64)[line]
-        whole, hashes, keys = full, own, line
-        for n in range(1, longest + 1):
-            if n > 1:
-                size = max(len(line) - n + 1, 0)
-                whole = whole[:size] & full[n - 1:]
-                hashes = (hashes[:size] ^ (hashes[:size] >> np.uint64(29))) * _MIX + own[n - 1:]
-                keys = (keys[:size] << _NUMBER_BITS) | line[n - 1:]
-            yield n, np.flatnonzero(whole & starts[:len(whole)]), _spread(hashes), keys
+# Two independent random numbers for each byte; a word's hash sums them by place.
+_BYTE_HASHES = np.random.default_rng(1).integers(0, 1 << 64, (2, 256), np.uint64)
+
+
+class _Block(NamedTuple):
+    """A stretch of text of one language; its first words may repeat the end of the one before."""
+    lang: str
+    text: bytes
+    begins: np.ndarray
+    ends: np.ndarray
+    repeated: int
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    """Short texts put together, and long ones cut between words."""
+    def cut(lang: str, text: bytes) -> Iterator[_Block]:
+        at = repeated = 0
+        while at < len(text):
+            begins, end = [], at
+            while len(begins) < LONGEST and end < len(text):
+                gap = _GAP.search(text, end + BLOCK_BYTES)
+                end = gap.start() if gap else len(text)
+                data = np.frombuffer(text, np.uint8, end - at, at)
+                edges = np.flatnonzero(np.diff((data != 32) & (data != 46), prepend=False, append=False))
+                begins, ends = edges[::2], edges[1::2]
+            if len(begins):
+                yield _Block(lang, text[at:end], begins, ends, repeated)
+            if end == len(text):
+                return
+            # phrases across the cut are found in the next block
+            repeated = LONGEST - 1
+            at += int(begins[-repeated])
+
+    waiting: dict[str, list[bytes]] = {}
+    sizes: Counter[str] = Counter()
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            text = (text.as_py() or b"").translate(_PIECE_BYTES) + b"."
+            if len(text) > BLOCK_BYTES:
+                yield from cut(lang, text)
+                continue
+            waiting.setdefault(lang, []).append(text)
+            sizes[lang] += len(text)
+            if sizes[lang] >= BLOCK_BYTES:
+                yield from cut(lang, b"".join(waiting.pop(lang)))
+                del sizes[lang]
+    for lang, texts in waiting.items():
+        yield from cut(lang, b"".join(texts))
+
+
+def _word_hashes(block: _Block, kind: int) -> np.ndarray:
+    lengths = block.ends - block.begins
+    data = np.frombuffer(block.text, np.uint8)
+    data = data[(data != 32) & (data != 46)]
+    first = np.cumsum(lengths) - lengths
+    powers = np.multiply.accumulate(np.full(lengths.max(), _MIX))
+    place = np.arange(len(data)) - np.repeat(first, lengths)
+    return (np.add.reduceat(_BYTE_HASHES[kind][data] * powers[place], first)
+            + np.uint64(xxhash.xxh3_64_intdigest(block.lang)))
+
+
+def _phrases(block: _Block, longest: int, kind: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1: the words where a new phrase begins, and the hash at every word."""
+    piece = np.cumsum(np.frombuffer(block.text, np.uint8) == 46, dtype=np.int32)[block.begins]
+    own = hashes = _word_hashes(block, kind)
+    for n in range(1, longest + 1):
+        size = max(len(own) - n + 1, 0)
+        if n > 1:
+            hashes = (hashes[:size] ^ (hashes[:size] >> np.uint64(29))) * _MIX + own[n - 1:]
+        new = piece[:size] == piece[n - 1:]
+        new[:max(block.repeated - n + 1, 0)] = False
+        yield np.flatnonzero(new), _spread(hashes)
 
 
 def _spread(hashes: np.ndarray) -> np.ndarray:
@@ -103,21 +129,6 @@ def _spread(hashes: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * _MIX
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
-    chunk, step = _Chunk(), CHUNK_WORDS // 2
-    for batch in batches:
-        for lang, text in zip(batch.column("lang"), batch.column("text")):
-            words = (text.as_py() or b"").translate(_PIECE_BYTES).replace(b".", b" . ").split()
-            # a very long text is taken in steps that overlap by the rest of a phrase
-            for at in range(0, len(words), step):
-                chunk.add(lang.as_py(), words[at:at + step + LONGEST - 1], step)
-                if chunk.size >= CHUNK_WORDS:
-                    yield chunk
-                    chunk = _Chunk()
-    if chunk.size:
-        yield chunk
-
-
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes are in the bitmap. The first bits of a hash are its place."""
     place = hashes >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
@@ -164,22 +175,30 @@ def frequent_bitmap(docs: DataFrame, length: int, known: Broadcast, slots: int,
     """
     slot_bits = np.uint64(64 - slots.bit_length() + 1)
 
+    def summary(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        slot = keys >> slot_bits if slots > 1 else np.zeros(len(keys), np.uint64)
+        cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1), len(keys)] if len(keys) else [0]
+        parts = list(zip(cuts, cuts[1:]))
+        return pa.RecordBatch.from_pydict({
+            "slot": pa.array([int(slot[a]) for a, _ in parts], pa.int64()),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
+            "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shorter = None
-        for chunk in _chunks(batches):
-            for n, begins, hashes, _ in chunk.phrases(length):
-                if n == length - 1:
-                    shorter = _marked(known.value, hashes)
-            if length > 1:
-                begins = begins[shorter[begins] & shorter[begins + 1]]
-            keys, counts = np.unique(hashes[begins], return_counts=True)
-            slot = keys >> slot_bits if slots > 1 else np.zeros(len(keys), np.uint64)
-            cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1), len(keys)] if len(keys) else [0]
-            parts = list(zip(cuts, cuts[1:]))
-            yield pa.RecordBatch.from_pydict({
-                "slot": pa.array([int(slot[a]) for a, _ in parts], pa.int64()),
-                "keys": pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
-                "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary())})
+        waiting, size = [], 0
+        for block in _blocks(batches):
+            *shorter, (begins, hashes) = _phrases(block, length)
+            if shorter:
+                marked = _marked(known.value, shorter[-1][1])
+                begins = begins[marked[begins] & marked[begins + 1]]
+            waiting.append(hashes[begins])
+            size += len(begins)
+            if size >= CHUNK_PHRASES:
+                yield summary(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield summary(waiting)
 
     size = len(known.value) // slots
 
@@ -206,27 +225,29 @@ def count_marked(docs: DataFrame, known: Broadcast) -> DataFrame:
     """Exact counts per language of the phrases in the bitmap: lang, phrase, words, n.
     The empty phrase, of 0 words, counts all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            words, langs = np.array(chunk.words, object), np.array(chunk.langs, object)
-            for n, begins, hashes, keys in chunk.phrases(LONGEST):
-                if n == 1:
-                    totals: Counter[str] = Counter()
-                    for lang, uses in zip(chunk.langs, np.bincount(keys[begins]).tolist()):
-                        totals[lang] += uses
-                    yield _rows(list(totals), [b""] * len(totals), 0, np.array(list(totals.values())))
-                found = keys[begins[_marked(known.value, hashes[begins])]]
-                found, counts = np.unique(found, return_counts=True)
-                parts = [(found >> (_NUMBER_BITS * k)) & ((1 << _NUMBER_BITS) - 1) for k in reversed(range(n))]
-                yield _rows(langs[parts[0]], list(map(b" ".join, zip(*[words[p] for p in parts]))), n, counts)
+        for block in _blocks(batches):
+            yield _rows(block.lang, [b""], 0, np.array([len(block.begins) - block.repeated]))
+            both = zip(_phrases(block, LONGEST), _phrases(block, LONGEST, 1))
+            for n, ((begins, hashes), (_, others)) in enumerate(both, 1):
+                begins = begins[_marked(known.value, hashes[begins])]
+                begins = begins[np.argsort(hashes[begins])]
+                # phrases are equal when both of their hashes are
+                first = np.flatnonzero(np.diff(hashes[begins], prepend=~hashes[begins[:1]]).astype(bool)
+                                       | np.diff(others[begins], prepend=~others[begins[:1]]).astype(bool))
+                named = begins[first]
+                phrases = [b" ".join(block.text[a:b].split())
+                           for a, b in zip(block.begins[named].tolist(), block.ends[named + n - 1].tolist())]
+                yield _rows(block.lang, phrases, n, np.diff(first, append=len(begins)))
 
     return (_texts(docs).mapInArrow(count, "lang string, phrase string, words int, n long")
             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
 
 
-def _rows(langs: list[str] | np.ndarray, phrases: list[bytes], words: int, counts: np.ndarray) -> pa.RecordBatch:
+def _rows(lang: str, phrases: list[bytes], words: int, counts: np.ndarray) -> pa.RecordBatch:
+    size = len(phrases)
     return pa.RecordBatch.from_pydict({
-        "lang": pa.array(list(langs), pa.string()), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-        "words": pa.array(np.full(len(phrases), words, np.int32)), "n": pa.array(counts.astype(np.int64))})
+        "lang": pa.repeat(lang, size), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+        "words": pa.repeat(pa.scalar(words, pa.int32()), size), "n": pa.array(counts, pa.int64())})
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

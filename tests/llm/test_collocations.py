@@ -47,11 +47,12 @@ def _texts(n):
     return [(pick.choice(["en", "en", "en", "de", None, "und"]), text()) for _ in range(n)]
 
 
-@pytest.mark.parametrize("slot_bytes,chunk_words", [(8 << 20, 1 << 20), (1 << 10, 64)])
-def test_phrases_match_plain_python(spark, monkeypatch, slot_bytes, chunk_words):
-    # small partitions and chunks: summaries overflow, and texts are cut between their words
+@pytest.mark.parametrize("slot_bytes,block_bytes", [(8 << 20, 2 << 20), (1 << 10, 64)])
+def test_phrases_match_plain_python(spark, monkeypatch, slot_bytes, block_bytes):
+    # small partitions and blocks: summaries overflow, and texts are cut between their words
     monkeypatch.setattr(C, "SLOT_BYTES", slot_bytes)
-    monkeypatch.setattr(C, "CHUNK_WORDS", chunk_words)
+    monkeypatch.setattr(C, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(C, "CHUNK_PHRASES", block_bytes)
     docs = _texts(300) + [("en", None), ("en", ""), ("xx", " . "), ("fr", "again and again " * 2000), ("de", "b a " * 9)]
     # an extra column named like one of the result
     df = spark.createDataFrame([(*d, 1) for d in docs], "lang string, text string, score int").repartition(3)
