@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,8 @@ MAX_BITMAP_BYTES = 32 << 20
 # Text that a task looks at in one step, and phrases that it counts before it sends them.
 BLOCK_BYTES = 2 << 20
 CHUNK_PHRASES = 1 << 20
+# Hashes that a merge gathers before it cuts a summary; each cut makes the counts less certain.
+MERGED_AT_ONCE = 4 << 20
 
 _BREAKS = ".,;:!?\n\v\f\r"
 # Lower-cases A-Z, turns breaks between pieces into full stops and tabs into spaces.
@@ -139,13 +141,27 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
 
 
-def merge_summaries(summaries: Iterator[tuple[np.ndarray, np.ndarray]], counters: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The first 32 bits of each hash and its count, in five bytes; larger counts take more."""
+    times = (counts + 254) // 255
+    small = np.full(times.sum(), 255, np.uint8)
+    small[np.cumsum(times) - 1] = counts - 255 * (times - 1)
+    return np.repeat((keys >> np.uint64(32)).astype(np.uint32), times).tobytes() + small.tobytes()
+
+
+def _unpacked(summary: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    size = len(summary) // 5
+    return np.frombuffer(summary, np.uint32, size), np.frombuffer(summary, np.uint8, size, 4 * size)
+
+
+def merge_summaries(summaries: Iterable[tuple[np.ndarray, np.ndarray]],
+                    counters: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Merge hashes and counts into at most ``counters`` of them.
 
     Returns them with the most that a count may lack. This is at most the sum of all counts divided
     by ``counters`` + 1, in whatever order the summaries come.
     """
-    keys, counts, lost = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+    keys, counts, lost = np.zeros(0, np.uint32), np.zeros(0, np.int64), 0
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
     size = 0
 
@@ -161,7 +177,7 @@ def merge_summaries(summaries: Iterator[tuple[np.ndarray, np.ndarray]], counters
     for summary in summaries:
         waiting.append(summary)
         size += len(summary[0])
-        if size > counters:
+        if size > max(counters, MERGED_AT_ONCE):
             keys, counts, lost = merged()
             waiting, size = [], 0
     return merged()
@@ -173,17 +189,16 @@ def frequent_bitmap(docs: DataFrame, length: int, known: Broadcast, slots: int,
     ``known`` marks the frequent phrases that are a word shorter. Each of the ``slots`` partitions
     holds the hashes with the same first bits and returns its own part of the bitmap.
     """
-    slot_bits = np.uint64(64 - slots.bit_length() + 1)
+    slot_shift = np.uint64(slots.bit_length() - 1)
 
     def summary(hashes: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        slot = keys >> slot_bits if slots > 1 else np.zeros(len(keys), np.uint64)
+        slot = keys >> (np.uint64(64) - slot_shift) if slots > 1 else np.zeros(len(keys), np.uint64)
         cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1), len(keys)] if len(keys) else [0]
         parts = list(zip(cuts, cuts[1:]))
         return pa.RecordBatch.from_pydict({
             "slot": pa.array([int(slot[a]) for a, _ in parts], pa.int64()),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
-            "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary())})
+            "summary": pa.array([_packed(keys[a:b] << slot_shift, counts[a:b]) for a, b in parts], pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -203,18 +218,13 @@ def frequent_bitmap(docs: DataFrame, length: int, known: Broadcast, slots: int,
     size = len(known.value) // slots
 
     def merge(table: pa.Table) -> pa.Table:
-        def summaries() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for k, n in zip(table["keys"], table["counts"]):
-                yield np.frombuffer(k.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.uint32)
-
-        mass = sum(int(n.sum(dtype=np.int64)) for _, n in summaries())
-        keys, counts, lost = merge_summaries(summaries(), mass // min_count)
-        place = keys[counts + lost >= min_count] >> np.uint64(64 - (size * slots * 8).bit_length() + 1)
+        mass = sum(int(_unpacked(x.as_buffer())[1].sum(dtype=np.int64)) for x in table["summary"])
+        keys, counts, lost = merge_summaries((_unpacked(x.as_buffer()) for x in table["summary"]), mass // min_count)
         bits = np.zeros(size * 8, np.uint8)
-        bits[place.astype(np.int64) % (size * 8)] = 1
+        bits[keys[counts + lost >= min_count] >> np.uint32(32 - (size * 8).bit_length() + 1)] = 1
         return pa.table({"slot": table["slot"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    sent = _texts(docs).mapInArrow(count, "slot long, keys binary, counts binary")
+    sent = _texts(docs).mapInArrow(count, "slot long, summary binary")
     bitmap = np.zeros(len(known.value), np.uint8)
     for row in sent.groupBy("slot").applyInArrow(merge, "slot long, bits binary").collect():
         bitmap[row.slot * size:(row.slot + 1) * size] = np.frombuffer(row.bits, np.uint8)

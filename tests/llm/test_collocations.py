@@ -53,6 +53,7 @@ def test_phrases_match_plain_python(spark, monkeypatch, slot_bytes, block_bytes)
     monkeypatch.setattr(C, "SLOT_BYTES", slot_bytes)
     monkeypatch.setattr(C, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(C, "CHUNK_PHRASES", block_bytes)
+    monkeypatch.setattr(C, "MERGED_AT_ONCE", block_bytes)
     docs = _texts(300) + [("en", None), ("en", ""), ("xx", " . "), ("fr", "again and again " * 2000), ("de", "b a " * 9)]
     # an extra column named like one of the result
     df = spark.createDataFrame([(*d, 1) for d in docs], "lang string, text string, score int").repartition(3)
@@ -67,10 +68,11 @@ def test_no_documents(spark):
     assert C.best_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
-def test_summaries_keep_every_frequent_key():
+def test_summaries_keep_every_frequent_key(monkeypatch):
+    monkeypatch.setattr(C, "MERGED_AT_ONCE", 100)
     pick = np.random.default_rng(1)
     for least in (5, 10, 50):
-        items = (pick.zipf(1.3, 20_000) % 5000).astype(np.uint64)
+        items = (pick.zipf(1.3, 20_000) % 5000).astype(np.uint32)
         summaries = [np.unique(part, return_counts=True) for part in np.array_split(items, 40)]
         counters = len(items) // least
         keys, counts, lost = C.merge_summaries(iter(summaries), counters)
@@ -79,3 +81,9 @@ def test_summaries_keep_every_frequent_key():
         kept = dict(zip(keys.tolist(), counts.tolist()))
         assert {k for k, n in true.items() if n >= least} <= set(kept)
         assert all(n <= true[k] <= n + lost for k, n in kept.items())
+
+
+def test_packed_summaries_keep_large_counts():
+    counts = np.array([1, 255, 256, 1000])
+    keys, parts = C._unpacked(C._packed(np.arange(4, dtype=np.uint64) << np.uint64(32), counts))
+    assert np.bincount(keys, parts).tolist() == counts.tolist()
