@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskbook.llm.text import read
+from deskbook.llm.text import read, shuffles_removed
 
 LONGEST = 3             # words in the longest phrase
 MIN_COUNT = 10          # occurrences of a phrase
@@ -318,10 +318,12 @@ def best_phrases(docs: DataFrame, best: int = BEST) -> DataFrame:
     A null text has no words; a null language is ``und``. Phrases don't cross punctuation or line
     ends, and repeated texts count each time.
     """
-    counts = phrase_counts(docs).checkpoint()
+    with shuffles_removed(docs.sparkSession):
+        counts = phrase_counts(docs).checkpoint()
+        scored = score_phrases(counts).checkpoint()
     totals = counts.where(F.col("words") == 0).select("lang", "n")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = drop_covered(score_phrases(counts).checkpoint()) \
+    ranked = drop_covered(scored) \
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

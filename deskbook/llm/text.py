@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,3 +45,19 @@ def word_windows(hashes: Column, length: int) -> Column:
     return bind(hashes, lambda hs: F.slice(
         F.transform(hs, lambda h, i: F.xxhash64(h, *[F.get(hs, i + k) for k in range(1, length)])),
         F.lit(1), F.greatest(F.size(hs) - (length - 1), F.lit(0))))
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside remove their shuffle files when they end.
+
+    For jobs of several passes over a corpus: otherwise the files of all passes stay on the
+    executors' disks until the driver happens to collect its garbage. Don't run a query twice.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
