@@ -17,6 +17,7 @@ drop out, and the intervals of the last round are the repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,9 @@ WIDTH = 200     # bytes of a repeated string
 BLOCK = 25      # bytes of a symbol; WIDTH is a multiple of it
 ANCHOR = 24     # bytes of an anchor
 
-# Bytes of stretches that one group merges; its memory is about 50 times as much.
-GROUP_BYTES = 4 << 20
+# Bytes of text for each group of stretches. A group merges about half as much, or all of it when
+# every text is repeated in part, and needs some 50 times that memory.
+GROUP_BYTES = 8 << 20
 # A task hashes texts in batches of about a megabyte. Longer texts are cut; places fit in 21 bits.
 BATCH_BYTES = 1 << 20
 _PLACE = np.uint64(21)
@@ -127,42 +129,66 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def anchored_stretches(docs: DataFrame, repeated: Broadcast) -> DataFrame:
-    """The stretches of all texts with a repeated anchor: the text's key, the place in it, anchor,
-    a digest of the bytes, and the bytes, which a task sends only once."""
-    schema = docs.select("key").schema.add("place", "long").add("anchor", "long") \
-        .add("stretch", "binary").add("bytes", "binary")
+class _Stretches(NamedTuple):
+    """Stretches with a repeated anchor, and their text's row and place in it."""
+    rows: np.ndarray
+    places: np.ndarray
+    anchors: np.ndarray
+    pieces: list[bytes]
+    digests: list[bytes]
+
+
+def _stretches(rows: pa.RecordBatch, repeated: np.ndarray) -> Iterator[_Stretches]:
+    for texts in _batches(rows):
+        found, ends = texts.anchors()
+        anchors = np.where(found == _NONE, found, found >> _PLACE)
+        first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
+        last = np.append(first[1:], len(anchors))
+        first, last = first[anchors[first] != _NONE], last[anchors[first] != _NONE]
+        bit = anchors[first] >> np.uint64(64 - 21 - BITMAP_BITS)
+        known = (repeated[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        first, last = first[known], last[known]
+        part = np.searchsorted(ends, first, "right")
+        begins = ends - [len(p) for p in texts.parts]
+        data = b"".join(texts.parts)
+        pieces = [data[a:b + WIDTH - 1] for a, b in zip(first.tolist(), last.tolist())]
+        yield _Stretches(np.array(texts.rows, np.int64)[part],
+                         np.array(texts.places, np.int64)[part] + first - begins[part],
+                         anchors[first].astype(np.int64), pieces, [xxhash.xxh3_128_digest(p) for p in pieces])
+
+
+def different_stretches(texts: DataFrame, repeated: Broadcast) -> DataFrame:
+    """Anchor, digest and bytes of each stretch with a repeated anchor, once for each task that
+    has it. ``twice`` marks those that a task has more than once; such a row has no bytes."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, bool] = {}
+        for batch in batches:
+            for found in _stretches(batch, repeated.value):
+                send = []
+                for anchor, digest, piece in zip(found.anchors.tolist(), found.digests, found.pieces):
+                    if digest not in sent:
+                        send.append((anchor, digest, False, piece))
+                    elif not sent[digest]:
+                        send.append((anchor, digest, True, None))
+                    sent[digest] = digest in sent
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
+                    zip(*send) if send else [[]] * 4, (pa.int64(), pa.binary(), pa.bool_(), pa.binary()))],
+                    ["anchor", "stretch", "twice", "bytes"])
+
+    return texts.select("text").mapInArrow(cut, "anchor long, stretch binary, twice boolean, bytes binary")
+
+
+def stretch_places(texts: DataFrame, repeated: Broadcast) -> DataFrame:
+    """Where the stretches with a repeated anchor stand: key of the text, place and digest."""
+    schema = texts.select("key").schema.add("place", "long").add("stretch", "binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[bytes] = set()
         for batch in batches:
-            for texts in _batches(batch):
-                found, ends = texts.anchors()
-                anchors = np.where(found == _NONE, found, found >> _PLACE)
-                first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
-                last = np.append(first[1:], len(anchors))
-                bit = anchors[first] >> np.uint64(64 - 21 - BITMAP_BITS)
-                known = anchors[first] != _NONE
-                bit[~known] = 0
-                known &= (repeated.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                first, last = first[known], last[known]
-                part = np.searchsorted(ends, first, "right")
-                begins = ends - [len(p) for p in texts.parts]
-                data = b"".join(texts.parts)
-                pieces = [data[a:b + WIDTH - 1] for a, b in zip(first.tolist(), last.tolist())]
-                digests = [xxhash.xxh3_128_digest(p) for p in pieces]
-                new = []
-                for digest, piece in zip(digests, pieces):
-                    new.append(None if digest in sent else piece)
-                    sent.add(digest)
-                rows = np.array(texts.rows, np.int64)[part]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("key").take(pa.array(rows)),
-                    pa.array(np.array(texts.places, np.int64)[part] + first - begins[part]),
-                    pa.array(anchors[first].astype(np.int64)),
-                    pa.array(digests, pa.binary()), pa.array(new, pa.binary())], schema.names)
-
-    return docs.select("key", "text").mapInArrow(cut, schema)
+            for found in _stretches(batch, repeated.value):
+                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(found.rows)), pa.array(found.places),
+                                                  pa.array(found.digests, pa.binary())], schema.names)
+
+    return texts.select("key", "text").mapInArrow(cut, schema)
 
 
 def common_windows(stretches: list[bytes]) -> np.ndarray:
@@ -190,35 +216,35 @@ def common_windows(stretches: list[bytes]) -> np.ndarray:
     return np.sort(order)
 
 
-def repeated_parts(stretches: DataFrame) -> DataFrame:
+def repeated_parts(stretches: DataFrame, groups: int) -> DataFrame:
     """For each different stretch, its parts that are covered by repeated windows: begin and end."""
-    size = stretches.select(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    different = (stretches.groupBy("anchor", "stretch")
-                 .agg(F.count(F.lit(1)).alias("n"), F.first("bytes", ignorenulls=True).alias("bytes")))
-
     def merge(group: pa.Table) -> pa.Table:
-        anchors, n = group["anchor"].to_numpy(), group["n"].to_numpy()
+        # copies of a stretch come from several tasks, or are marked by one
+        digests, copies = group["stretch"].combine_chunks().dictionary_encode(), group["twice"].to_numpy()
+        code = digests.indices.to_numpy()
+        with_bytes = np.flatnonzero(~copies)
+        repeated = np.bincount(code) > 1
+        _, row = np.unique(code[with_bytes], return_index=True)
+        row = with_bytes[row]
+        anchors = group["anchor"].to_numpy()[row]
         _, place, of_anchor = np.unique(anchors, return_inverse=True, return_counts=True)
-        # a stretch that is there twice is repeated as a whole; it is compared only for the others' sake
-        compared = np.flatnonzero((of_anchor[place] > 1) | (n == 1))
-        stretches = group["bytes"].take(pa.array(compared)).to_pylist()
-        begins = np.cumsum([0, *map(len, stretches)])
-        windows = common_windows(stretches)
+        pieces = group["bytes"].take(pa.array(row)).to_pylist()
+        # a repeated stretch is repeated as a whole; it is compared only for the sake of others
+        compared = np.flatnonzero((of_anchor[place] > 1) | ~repeated)
+        begins = np.cumsum([0, *(len(pieces[i]) for i in compared)])
+        windows = common_windows([pieces[i] for i in compared])
         owner = np.searchsorted(begins, windows, "right") - 1
-        windows -= begins[owner]
-        owner = compared[owner]
-        once = n[owner] == 1
-        windows, owner = windows[once], owner[once]
+        windows, owner = windows - begins[owner], compared[owner]
+        windows, owner = windows[~repeated[owner]], owner[~repeated[owner]]
         first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(windows, prepend=-1) != 1))
         last = np.append(first[1:], len(windows))[:len(first)] - 1
-        whole = np.flatnonzero(n > 1)
-        lengths = np.array([len(x.as_buffer()) for x in group["bytes"]], np.int64)
+        whole = np.flatnonzero(repeated)
         return pa.table({
-            "stretch": group["stretch"].take(pa.array(np.concatenate([owner[first], whole]))),
+            "stretch": digests.dictionary.take(pa.array(np.concatenate([owner[first], whole]))),
             "begin": np.concatenate([windows[first], np.zeros(len(whole), np.int64)]),
-            "end": np.concatenate([windows[last] + WIDTH, lengths[whole]])})
+            "end": np.concatenate([windows[last] + WIDTH, np.array([len(pieces[i]) for i in whole], np.int64)])})
 
-    return (different.groupBy((F.col("anchor") % (size // GROUP_BYTES + 1)).alias("group"))
+    return (stretches.groupBy((F.col("anchor") % groups).alias("group"))
             .applyInArrow(merge, "stretch binary, begin long, end long"))
 
 
@@ -247,11 +273,11 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"),
                         F.col("text").cast("binary").alias("text"))
+    size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     with shuffles_removed(spark):
         repeated = spark.sparkContext.broadcast(repeated_anchors(texts))
-        stretches = anchored_stretches(texts, repeated).checkpoint()
-        parts = repeated_parts(stretches).checkpoint()
-    cut = (stretches.select("key", "place", "stretch").join(parts, "stretch")
+        parts = repeated_parts(different_stretches(texts, repeated), size // GROUP_BYTES + 1).checkpoint()
+    cut = (stretch_places(texts, repeated).join(parts, "stretch")
            .groupBy("key").agg(F.collect_set(F.struct(
                (F.col("place") + F.col("begin")).alias("begin"), (F.col("place") + F.col("end")).alias("end")))
                .alias("parts")))
