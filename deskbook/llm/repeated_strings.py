@@ -33,9 +33,11 @@ WIDTH = 200     # bytes of a repeated string
 BLOCK = 25      # bytes of a symbol; WIDTH is a multiple of it
 ANCHOR = 24     # bytes of an anchor
 
-# Bytes of text for each group of stretches. A group merges about half as much, or all of it when
-# every text is repeated in part, and needs some 50 times that memory.
+# Bytes of text for each group of stretches that a task gets at once.
 GROUP_BYTES = 8 << 20
+# Bytes of stretches that a task merges at once, and more only if they have the same anchor. A
+# merge needs about a hundred times that memory.
+MERGED_BYTES = 1 << 20
 # A task hashes texts in batches of about a megabyte. Longer texts are cut; places fit in 21 bits.
 BATCH_BYTES = 1 << 20
 _PLACE = np.uint64(21)
@@ -216,6 +218,13 @@ def common_windows(stretches: list[bytes]) -> np.ndarray:
     return np.sort(order)
 
 
+def _by_anchor(stretches: np.ndarray, anchors: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Split stretches in the order of their anchors into parts of MERGED_BYTES that share none."""
+    _, first, place = np.unique(anchors[stretches], return_index=True, return_inverse=True)
+    part = (np.cumsum(lengths[stretches])[first] // MERGED_BYTES)[place]
+    return np.split(stretches, np.flatnonzero(np.diff(part)) + 1)
+
+
 def repeated_parts(stretches: DataFrame, groups: int) -> DataFrame:
     """For each different stretch, its parts that are covered by repeated windows: begin and end."""
     def merge(group: pa.Table) -> pa.Table:
@@ -231,11 +240,16 @@ def repeated_parts(stretches: DataFrame, groups: int) -> DataFrame:
         pieces = group["bytes"].take(pa.array(row)).to_pylist()
         # a repeated stretch is repeated as a whole; it is compared only for the sake of others
         compared = np.flatnonzero((of_anchor[place] > 1) | ~repeated)
-        begins = np.cumsum([0, *(len(pieces[i]) for i in compared)])
-        windows = common_windows([pieces[i] for i in compared])
-        owner = np.searchsorted(begins, windows, "right") - 1
-        windows, owner = windows - begins[owner], compared[owner]
-        windows, owner = windows[~repeated[owner]], owner[~repeated[owner]]
+        compared = compared[np.argsort(anchors[compared], kind="stable")]
+        windows, owner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for some in _by_anchor(compared, anchors, np.array([len(p) for p in pieces])):
+            begins = np.cumsum([0, *(len(pieces[i]) for i in some)])
+            found = common_windows([pieces[i] for i in some])
+            of = np.searchsorted(begins, found, "right") - 1
+            wanted = ~repeated[some[of]]
+            windows.append((found - begins[of])[wanted])
+            owner.append(some[of][wanted])
+        windows, owner = np.concatenate(windows), np.concatenate(owner)
         first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(windows, prepend=-1) != 1))
         last = np.append(first[1:], len(windows))[:len(first)] - 1
         whole = np.flatnonzero(repeated)

@@ -47,6 +47,7 @@ def test_matches_a_count_of_all_windows(spark, monkeypatch, tmp_path, batch_byte
     # small batches cut long texts, small groups deal the stretches out
     monkeypatch.setattr(R, "BATCH_BYTES", batch_bytes)
     monkeypatch.setattr(R, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(R, "MERGED_BYTES", group_bytes // 4)
     docs = _docs()
     # extra columns named like those of the result
     spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, kept string, key int") \
