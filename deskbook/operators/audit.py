@@ -38,6 +38,10 @@ def _midnight(d) -> F.Column:
     return F.to_timestamp(F.lit(d.isoformat() if isinstance(d, dt.date) else str(d)))
 
 
+# The columns that a text search looks at, next to the change text.
+SEARCHED = ["username", "object_type", "description"]
+
+
 def audit_search(log: DataFrame, search: str | None = None, action: str | None = None,
                  date_from=None, date_to=None) -> DataFrame:
     """Search by text, action and date range, newest first, each event once.
@@ -54,9 +58,7 @@ def audit_search(log: DataFrame, search: str | None = None, action: str | None =
     if given(date_to):
         df = df.where(F.col("ts") <= _midnight(date_to))
     if given(search):
-        df = df.where(contains_ci(
-            ["username", "object_type", "description", change_text("old_value", "new_value")],
-            search))
+        df = df.where(contains_ci([*SEARCHED, change_text("old_value", "new_value")], search))
     out = distinct_events(df.select("id", "ts", "username", "action", "object_type",
                                     "object_id", "description"))
     return out.orderBy(F.col("ts").desc(), F.col("id"))

@@ -187,8 +187,8 @@ def trade_list(fills: DataFrame, side=None, date_from=None, date_to=None,
     df = _day_window(df, "executed_at", date_from, date_to)
     if given(search):
         df = df.where(contains_ci(["trade_id", "symbol", "executed_by_name"], search))
-    return (distinct_fills(df).select("trade_id", "order_id", "symbol", "side", "quantity", "price",
-                                      "executed_at", "executed_by_name")
+    return (distinct_fills(df.select("trade_id", "order_id", "symbol", "side", "quantity", "price",
+                                     "executed_at", "executed_by_name"))
             .orderBy(F.col("executed_at").desc(), F.col("trade_id")))
 
 
@@ -284,7 +284,7 @@ def admin_overview(orders: DataFrame, portfolios: DataFrame, users: DataFrame) -
 
 def fill_rollup(orders: DataFrame, fills: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per-order roll-up, fills whose order does not exist)."""
-    f = distinct_fills(fills)
+    f = distinct_fills(fills.select("trade_id", "order_id", "quantity", "price", "commission"))
     per = f.groupBy("order_id").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("fq"),
         F.sum(trade_value()).alias("fv"),
@@ -300,7 +300,7 @@ def fill_rollup(orders: DataFrame, fills: DataFrame) -> tuple[DataFrame, DataFra
                       avg.alias("average_price"),
                       F.coalesce("fc", F.lit(0).cast("decimal(20,2)")).alias("commission"),
                       state.alias("fill_state"))
-    orphans = f.join(orders.select("order_id"), "order_id", "left_anti")
+    orphans = distinct_fills(fills.join(orders.select("order_id"), "order_id", "left_anti"))
     return rollup, orphans
 
 
@@ -309,7 +309,9 @@ def order_status_breakdown(orders: DataFrame) -> DataFrame:
 
 
 def trade_history(fills: DataFrame, orders: DataFrame, date_from=None, date_to=None) -> DataFrame:
-    f = _day_window(distinct_fills(fills), "executed_at", date_from, date_to)
+    used = fills.select("trade_id", "order_id", "symbol", "side", "quantity", "price", "commission", "tax",
+                        "other_charges", "executed_at")
+    f = distinct_fills(_day_window(used, "executed_at", date_from, date_to))
     o = orders.select("order_id", "portfolio_id", "client_id")
     return (f.join(o, "order_id", "left")
             .select("trade_id", "order_id", "portfolio_id", "client_id", "symbol", "side",
@@ -428,7 +430,8 @@ def broker_activity(orders: DataFrame, fills: DataFrame) -> DataFrame:
     """Per broker and UTC month of execution: orders filled, fills, filled
     quantity, gross notional, commission and all charges. Fills of unknown
     orders count under a NULL broker."""
-    f = distinct_fills(fills).join(orders.select("order_id", "broker_code"), "order_id", "left")
+    used = fills.select("trade_id", "order_id", "quantity", "price", "commission", "tax", "other_charges", "executed_at")
+    f = distinct_fills(used).join(orders.select("order_id", "broker_code"), "order_id", "left")
     return f.groupBy("broker_code", F.trunc(F.to_date("executed_at"), "month").alias("month")).agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("fills"),

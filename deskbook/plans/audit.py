@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskbook.functions.maps import change_text
 from deskbook.operators import audit as A
 from deskbook.operators import requests as R
 from deskbook.sources.audit_table import append_events, append_export_event, appended_events
@@ -15,6 +16,7 @@ from deskbook.sources.schemas import AUDIT_TRAIL
 from deskbook.sources.sinks import export_csv
 from deskbook.sources.store import CommittedStore, data_namespace, input_fingerprint
 from deskbook.sources.tables import read_table, table_path
+from deskbook.sources.text_index import files_with, index_files
 from deskbook.session import new_run_id, work_dir
 
 UTC = dt.timezone.utc
@@ -44,6 +46,20 @@ ORDER BY ts DESC, id
 """
 
 
+def audit_text_search(spark: SparkSession, data_dir: str, search: str = "reject") -> DataFrame:
+    """Search the audit log by text like ``audit_search``, but open only files that can match.
+
+    An index of the log's files is kept and extended when files were delivered.
+    """
+    path = table_path(data_dir, "audit_trail")
+    index = CommittedStore.named(spark, "audit_text_index", data_namespace(data_dir))
+    text = F.concat_ws("\n", *A.SEARCHED, change_text("old_value", "new_value"))
+    index_files(index, _log(spark, data_dir), text, input_fingerprint(spark, path))
+    files = files_with(spark, index, search)
+    log = spark.read.schema(AUDIT_TRAIL).parquet(*files) if files else spark.createDataFrame([], AUDIT_TRAIL)
+    return A.audit_search(log, search)
+
+
 def audit_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct actions in the log, sorted (the action filter's choices)."""
     return A.audit_actions(_log(spark, data_dir))
@@ -258,20 +274,18 @@ DEFAULT_RETENTION_AS_OF = dt.datetime(2026, 3, 1, tzinfo=UTC)
 def audit_retention(spark: SparkSession, data_dir: str,
                     as_of: dt.datetime = DEFAULT_RETENTION_AS_OF, days: int = 365,
                     write: bool = True) -> DataFrame:
-    """Split the log at ``as_of`` − ``days``: archived rows are written by month,
-    kept rows become the new audit table, and an EXPORT event records the
-    archived count. Returns the per-event keep decision."""
+    """Split the log at ``as_of`` − ``days`` into archived and kept rows.
+
+    Both are partitions of one table, ``keep`` and then the month, so the log is read and made
+    distinct once. An EXPORT event records the archived count. Returns the per-event keep decision."""
     split = A.retention_split(_log(spark, data_dir), as_of, days)
     if write:
         key = "retention-" + input_fingerprint(
             spark, table_path(data_dir, "audit_trail"), extra=f"{as_of.isoformat()}|{days}")
         store = CommittedStore.named(spark, "audit_retention", data_namespace(data_dir))
-        archive_key, keep_key = f"{key}-archive", f"{key}-keep"
-        if not store.is_committed(archive_key):
-            store.commit(split.where(~F.col("keep")).drop("keep"), archive_key, ["month"])
-        if not store.is_committed(keep_key):
-            store.commit(split.where(F.col("keep")).drop("keep", "month"), keep_key)
-        append_export_event(spark, data_dir, "audit_archive", store.read_batch(archive_key).count(), key)
+        path = store.commit(split, key, ["keep", "month"])
+        split = spark.read.schema(split.schema).parquet(path)
+        append_export_event(spark, data_dir, "audit_archive", split.where(~F.col("keep")).count(), key)
     return split.select("id", "ts", "month", "keep")
 
 

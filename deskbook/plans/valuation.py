@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskbook.operators import valuation as V
 from deskbook.session import work_dir
 from deskbook.sources.sinks import replace_partitions
+from deskbook.sources.store import data_namespace
 from deskbook.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -85,11 +86,11 @@ def snapshot_positions(spark: SparkSession, data_dir: str,
                        positions_path: str | None = None) -> DataFrame:
     """Write the dated position snapshot from current holdings and return it.
 
-    The position table is partitioned by ``snapshot_date``; a rerun for the
+    Each data set has its own position table, partitioned by ``snapshot_date``; a rerun for the
     same date replaces only that date's partition.
     """
     snap = V.snapshot_positions(read_table(spark, data_dir, "holdings"), snapshot_date)
-    path = positions_path or work_dir(spark, "positions")
+    path = positions_path or work_dir(spark, "positions", data_namespace(data_dir))
     replace_partitions(snap, path, ["snapshot_date"])
     written = spark.read.parquet(path).where(f"snapshot_date = DATE'{snapshot_date.isoformat()}'")
     return written.select(*snap.columns)

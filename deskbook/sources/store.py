@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -72,7 +71,7 @@ class CommittedStore:
         done = self.committed_path(key)
         if done:
             return done
-        path = f"{self.root}/data/{_safe(key)}-{new_run_id()}"
+        path = f"{self.root}/data/batch={_safe(key)}-{new_run_id()}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -87,7 +86,7 @@ class CommittedStore:
         done = self.committed_path(key)
         if done:
             return done
-        path = f"{self.root}/data/{_safe(key)}-{new_run_id()}"
+        path = f"{self.root}/data/batch={_safe(key)}-{new_run_id()}"
         for name, df in frames.items():
             w = df.write.mode("errorifexists")
             parts = (partition_by or {}).get(name)
@@ -117,17 +116,17 @@ class CommittedStore:
         return out
 
     def read(self, schema: StructType | None = None) -> DataFrame | None:
-        """All committed batches as one frame (None when nothing is committed). Each batch is
-        read by itself, as batches may be partitioned. With ``schema``, batches may be empty."""
+        """All committed batches in one scan, however many there are (None when nothing is committed).
+
+        Batches are folders of one partitioned table and may be partitioned further. With
+        ``schema``, batches may be empty."""
         paths = self.paths()
         if not paths:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        r = self.spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return reduce(DataFrame.unionByName, [r.parquet(p) for p in paths])
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        r = self.spark.read.option("basePath", f"{self.root}/data")
+        if schema is None:
+            return r.parquet(*paths).drop("batch")
+        return r.schema(schema).parquet(*paths).select(*schema.names)
 
     def read_flat(self, schema: StructType | str) -> DataFrame:
         """All committed batches in one scan, for stores whose batches aren't partitioned."""

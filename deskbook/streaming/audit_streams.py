@@ -173,7 +173,9 @@ def stream_mass_delete_alerts(spark: SparkSession, data_dir: str, threshold: int
 
     def alert(batch: DataFrame, key: str) -> None:
         reached.commit(batch.where(F.col("deletes") >= threshold), key)
-        sent = alerts.read_flat(counts.schema).select(
+        first, last = reached.read_batch(key).select(F.min("window_start"), F.max("window_start")).first()
+        # of the alerts sent before, only those for the same time are looked up
+        sent = alerts.read_flat(counts.schema).where(F.col("window_start").between(first, last)).select(
             F.col("username").alias("sent_to"), F.col("window_start").alias("sent_start"))
         known = F.col("username").eqNullSafe(F.col("sent_to")) & (F.col("window_start") == F.col("sent_start"))
         alerts.commit(reached.read_batch(key).join(sent, known, "left_anti"), key)

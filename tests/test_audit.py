@@ -2,8 +2,10 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskbook.plans import audit as P
+from deskbook.sources.text_index import character_runs
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -111,3 +113,39 @@ def test_deliveries_with_shared_ids_give_one_row_per_id(spark, odd, tmp_path):
     whole = P.ingest_audit_trail(spark, odd, store_root=str(tmp_path / "whole"))
     stored = P.CommittedStore(spark, root).read(whole.schema)
     assert sorted(r.id for r in stored.collect()) == sorted(r.id for r in whole.collect())
+
+
+def test_store_of_many_deliveries_is_one_scan(spark, tmp_path):
+    store = P.CommittedStore(spark, str(tmp_path / "store"))
+    for n in range(12):
+        day = dt.date(2025, 1 + n % 3, 1)
+        store.commit(spark.createDataFrame([(n, day)], "id int, month date"), f"night-{n}", ["month"])
+    whole = store.read(store.read_batch("night-0").schema)
+    assert sorted(r.id for r in whole.collect()) == list(range(12))
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 1
+    assert whole.where("month = DATE'2025-02-01'").count() == 4
+    assert store.read().columns == ["id", "month"]
+
+
+def test_text_search_opens_only_files_that_can_match(spark, odd, tmp_path):
+    log = spark.read.parquet(f"{odd}/audit_trail.parquet")
+    folder = str(tmp_path)
+    # one file per action, and the last one comes after the first search
+    actions = sorted(r.action for r in log.select("action").distinct().collect())
+    for action in actions[:-1]:
+        log.where(F.col("action") == action).coalesce(1).write.mode("append").parquet(f"{folder}/audit_trail.parquet")
+    for late in (False, True):
+        if late:
+            log.where(F.col("action") == actions[-1]).coalesce(1).write.mode("append").parquet(f"{folder}/audit_trail.parquet")
+        for text in ("REJECT", "reject", "%", "zz no such text", "e"):
+            got = P.audit_text_search(spark, folder, text)
+            assert got.collect() == P.audit_search(spark, folder, text).collect(), text
+        files = len(spark.read.parquet(f"{folder}/audit_trail.parquet").inputFiles())
+        assert files == len(actions) - (not late)
+        assert len(P.audit_text_search(spark, folder, "login_failed").inputFiles()) < files
+
+
+def test_character_runs(spark):
+    texts = {"abcab": ["abc", "bca", "cab"], "ÄBC": ["äbc"], "ab": [], "": [], None: [], "aaaa": ["aaa"]}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.runs for r in df.select("t", character_runs(F.col("t")).alias("runs")).collect()} == texts

@@ -1,5 +1,6 @@
 import pytest
 
+from deskbook.operators import orders as OO
 from deskbook.plans import access as A
 from deskbook.plans import fields as C
 from deskbook.plans import orders as O
@@ -80,3 +81,25 @@ def test_broker_activity_matches_sql(spark, request, which):
 def test_history_and_diffs_match_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_first_broken_rule_denies_an_order_action(spark):
+    orders = spark.createDataFrame([("d", "DRAFT", 1), ("p", "PENDING_APPROVAL", 1), ("f", "FILLED", 1)],
+                                   "order_id string, status string, created_by bigint")
+    users = spark.createDataFrame([(1, False), (2, False), (3, True), (4, False)], "user_id bigint, is_superuser boolean")
+    members = spark.createDataFrame([(2, 7, True, False), (4, 7, False, False)],
+                                    "user_id bigint, group_id bigint, is_active boolean, is_deleted boolean")
+    rights = spark.createDataFrame([(7, "order", True, True, False)], "group_id bigint, permission_name string, "
+                                   "can_approve boolean, is_active boolean, is_deleted boolean")
+    asked = [("d", "EDIT", 1, None), ("d", "EDIT", 2, "only the creator may do this"),
+             ("f", "DELETE", 2, "order is FILLED, not DRAFT"), ("x", "SUBMIT", 1, "order not found"),
+             ("p", "APPROVE", 2, None), ("p", "REJECT", 3, None),
+             ("p", "APPROVE", 1, "the creator may not approve or reject"),
+             # the membership is not active
+             ("p", "APPROVE", 4, "no approve right on orders"),
+             ("d", "REJECT", 1, "order is DRAFT, not PENDING_APPROVAL")]
+    commands = spark.createDataFrame(
+        [(i, "ORDER", o, a, u) for i, (o, a, u, _) in enumerate(asked)] + [(99, "PORTFOLIO", "d", "EDIT", 1)],
+        "command_id int, object_type string, object_id string, action string, actor bigint")
+    got = OO.order_denial_reasons(commands, orders, users, members, rights).collect()
+    assert {r.command_id: (r.allowed, r.reason) for r in got} == {i: (x[3] is None, x[3]) for i, x in enumerate(asked)}

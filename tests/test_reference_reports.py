@@ -202,3 +202,18 @@ def test_one_code_can_be_looked_up(spark, sf001):
     every = {(r.kind, r.code): r for r in R.code_lookup(spark, sf001).collect()}
     kind, code = max(every)
     assert R.code_lookup(spark, sf001, kind, code).collect() == [every[kind, code]]
+
+
+def test_taxonomy_findings_name_codes_that_are_not_active(spark):
+    from deskbook.operators.reports import taxonomy_findings
+    static = spark.createDataFrame([
+        (1, "TAXONOMY_TYPE", None, "PORTFOLIO", True), (2, "TAXONOMY_TYPE", None, "OTHER", True),
+        (3, "TAXONOMY_SUBTYPE", 1, "GROUP", True), (4, "TAXONOMY_SUBTYPE", 1, "MANAGER", True),
+        (5, "TAXONOMY_SUBTYPE", 2, "GROUP", True),
+        (6, "TAXONOMY_VALUE", 3, "EQ", True), (7, "TAXONOMY_VALUE", 3, "FX", False),
+        (8, "TAXONOMY_VALUE", 4, "ann", True), (9, "TAXONOMY_VALUE", 5, "XX", True), (10, "TAXONOMY_VALUE", 4, "ann", True),
+    ], "record_id bigint, kind string, parent_id bigint, code string, is_active boolean")
+    portfolios = spark.createDataFrame([(1, "EQ", "ann"), (2, "FX", "Ann"), (3, "XX", None), (4, "eq", "ann")],
+                                       "portfolio_id bigint, portfolio_group string, manager string")
+    assert sorted(tuple(r) for r in taxonomy_findings(portfolios, static).collect() if r.value is not None) == [
+        (2, "GROUP", "FX"), (2, "MANAGER", "Ann"), (3, "GROUP", "XX"), (4, "GROUP", "eq")]

@@ -35,3 +35,9 @@ def test_symbol_exposure_matches_sql(spark, request, which):
 def test_pnl_report_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(P.pnl_report(spark, d), duck(d), P.PNL_REPORT_SQL)
+
+
+def test_snapshots_of_two_data_sets_stand_side_by_side(spark, sf001, odd):
+    first, second = P.snapshot_positions(spark, sf001), P.snapshot_positions(spark, odd)
+    assert_same(first, duck(sf001), P.SNAPSHOT_POSITIONS_SQL)
+    assert_same(second, duck(odd), P.SNAPSHOT_POSITIONS_SQL)
