@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 
 from deskbook.sources.store import CommittedStore
 
-RUN = 3
 # Folders of the index. A search opens those of its own runs.
 BUCKETS = 64
 
 
 def character_runs(text: Column) -> Column:
     """The different runs of three characters of a text in lower case; none for shorter texts."""
-    t = F.lower(F.coalesce(text, F.lit("")))
-    starts = F.when(F.length(t) >= RUN, F.sequence(F.lit(1), F.length(t) - (RUN - 1)))
-    return F.array_distinct(F.transform(F.coalesce(starts, F.array().cast("array<int>")),
-                                        lambda i: t.substr(i, F.lit(RUN))))
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    # a match of no length at every place, which looks ahead
+    return F.array_distinct(F.regexp_extract_all(lower, F.lit("(?s)(?=(...))"), F.lit(1)))
 
 
 def _bucket() -> Column:
