@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskbook.operators.orders import distinct_fills, trade_value
@@ -60,26 +60,31 @@ def reconcile_ledger(fills: DataFrame, orders: DataFrame, transactions: DataFram
 def settlement_days(static: DataFrame, fills: DataFrame) -> DataFrame:
     """(currency, trade_date, settlement_date) for every day that the fills span.
 
-    The table is small, currencies times days, so that the calendar work is done once a day and
-    not once a fill. Among ``n`` plus all holidays' number of weekdays, ``n`` must be free.
+    The open days of each currency are numbered once, and a trade settles on the open day whose
+    number is ``n`` more than that of the trade date. The table is small, currencies times days.
     """
-    holidays = (static.where((F.col("kind") == "HOLIDAY") & (F.col("code") != ""))
-                .groupBy(F.col("code").alias("calendar"))
-                .agg(F.collect_set(parse_yyyymmdd(F.col("holiday_date"))).alias("closed")))
+    closed = (static.where((F.col("kind") == "HOLIDAY") & (F.col("code") != ""))
+              .select(F.col("code").alias("calendar"), parse_yyyymmdd(F.col("holiday_date")).alias("day"))
+              .where(F.col("day").isNotNull()).distinct())
     currencies = (static.where(F.col("kind") == "CURRENCY").groupBy(F.col("code").alias("currency"))
                   .agg(F.max_by(F.struct("calendar", "spot_schedule"), "record_id").alias("c"))
                   .select("currency", "c.calendar",
                           F.regexp_extract("c.spot_schedule", SPOT_SCHEDULE, 1).try_cast("int").alias("n"))
                   .where(F.col("n").isNotNull()))
     span = fills.select(F.min(F.to_date("executed_at")).alias("lo"), F.max(F.to_date("executed_at")).alias("hi"))
-    days = (currencies.join(holidays, "calendar", "left")
-            .withColumn("closed", F.coalesce("closed", F.array().cast("array<date>")))
-            .withColumn("trade_date", F.explode(F.sequence(span.select("lo").scalar(),
-                                                           span.select("hi").scalar()))))
-    weeks = F.ceil((F.col("n") + F.size("closed")) / 5).cast("int")
-    ahead = F.sequence(F.date_add("trade_date", 1), F.date_add("trade_date", weeks * 7))
-    free = F.filter(ahead, lambda d: (F.weekday(d) < 5) & ~F.array_contains(F.col("closed"), d))
-    return days.select("currency", "trade_date", F.get(free, F.col("n") - 1).alias("settlement_date"))
+    last = span.select("hi").scalar()
+    # so many weeks hold n open days, even if every holiday of the calendar falls into them
+    weeks = F.ceil((F.col("n") + F.coalesce("holidays", F.lit(0))) / 5).cast("int")
+    days = (currencies.join(closed.groupBy("calendar").agg(F.count(F.lit(1)).alias("holidays")), "calendar", "left")
+            .select("currency", "calendar", "n", F.explode(
+                F.sequence(span.select("lo").scalar(), F.date_add(last, weeks * 7))).alias("day"))
+            .join(closed.withColumn("closed", F.lit(True)), ["calendar", "day"], "left")
+            .withColumn("open", (F.weekday("day") < 5) & F.col("closed").isNull())
+            .withColumn("number", F.sum(F.col("open").cast("int")).over(Window.partitionBy("currency").orderBy("day"))))
+    return (days.where(F.col("day") <= last)
+            .select("currency", F.col("day").alias("trade_date"), (F.col("number") + F.col("n")).alias("number"))
+            .join(days.where("open").select("currency", "number", F.col("day").alias("settlement_date")),
+                  ["currency", "number"], "left").drop("number"))
 
 
 def settlement_schedule(fills: DataFrame, orders: DataFrame, portfolios: DataFrame,
