@@ -30,12 +30,6 @@ def blank(c: ColumnOrName) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def empty_text(c: ColumnOrName) -> Column:
-    """NULL or exactly ''."""
-    c = col(c)
-    return c.isNull() | (c == "")
-
-
 def any_of(preds: Iterable[Column]) -> Column:
     preds = list(preds)
     return reduce(lambda a, b: a | b, preds) if preds else F.lit(False)
@@ -80,16 +74,6 @@ def display_name(first: ColumnOrName, middle: ColumnOrName, last: ColumnOrName,
     return F.when(fn == "", col(username)).otherwise(with_emp)
 
 
-def utc_text(c: ColumnOrName, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Timestamp as text; the session time zone is UTC."""
-    return F.date_format(col(c), fmt)
-
-
-def round_half_up_double(c: Column, digits: int) -> Column:
-    """Round a decimal half up and return a double."""
-    return F.round(c, digits).cast("double")
-
-
 def value_text(number: ColumnOrName = "value_number", date: ColumnOrName = "value_date",
                datetime: ColumnOrName = "value_datetime", boolean: ColumnOrName = "value_boolean",
                json: ColumnOrName = "value_json", text: ColumnOrName = "value_text") -> Column:

@@ -85,16 +85,6 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: list[str],
     raise ValueError(f"unknown upsert mode: {mode}")
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per named table with its row count (one aggregate per table)."""
-    out = None
-    for name, df in tables.items():
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def truncate_text(c: Column, n: int) -> Column:
     """Text cut to ``n`` characters with '...' when longer."""
     return F.when(F.length(c) > n, F.concat(F.substring(c, 1, n), F.lit("..."))).otherwise(c)
@@ -113,12 +103,3 @@ def text_before_paren(c: Column) -> Column:
 def default_dash(c: Column) -> Column:
     """'-' for NULL or '' text."""
     return F.coalesce(F.nullif(c, F.lit("")), F.lit("-"))
-
-
-def seconds_since(ts: Column, now: Column) -> Column:
-    return F.timestampdiff("SECOND", ts, now)
-
-
-def thousands(c: Column) -> Column:
-    """A number with thousands separators and two decimals."""
-    return F.format_number(c, 2)

@@ -1,4 +1,4 @@
-"""Writers: snapshots, partition replacement, appends and CSV/JSON exports.
+"""Writers: partition replacement and CSV or JSON exports.
 
 Parquet on a shared file system has no row update, so every state change is
 written as a new snapshot folder and never over the folder being read.
@@ -19,11 +19,6 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small write-once marker file: written under a unique name, then
     renamed into place. An existing marker is never replaced; the rename
@@ -58,15 +53,6 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a complete new snapshot at ``path`` (which must not exist)."""
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -74,14 +60,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str
     return path
 
 
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
-
-
 def csv_field(c: Column) -> Column:
     """One CSV field with minimal quoting: quoted only when it holds a comma,
     a quote, CR or LF; quotes inside are doubled; NULL is written empty. The

@@ -18,19 +18,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     read is a plain ``spark.read.parquet``; operators select only what they use.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-class Tables:
-    """Lazy accessor: ``Tables(spark, dir).portfolios`` scans on first use."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
-            raise AttributeError(name)
-        if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
-        return self._cache[name]
