@@ -16,15 +16,47 @@ def cleaned(spark, rows):
     return {r.doc_id: r for r in line_chunks.drop_repeated_lines(docs).collect()}
 
 
-def test_chunks_give_back_the_text(spark):
+def test_lines_give_back_the_text(spark):
     rng = random.Random(1)
-    texts = [None, "", "\n", "\n\n\n", "one line", "x" * 5000, "\n".join(lines(rng, 500)), "a\r\nb\n", "\n".join(["same"] * 50)]
+    texts = [None, "", "\n", "\n\n\n", "one line", "x" * 5000, "\n".join(lines(rng, 500)), "a\r\nb\n", "\n".join(["same"] * 50),
+             "\n \nfirst\n\n\t\nlast \n"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
-    got = df.select("text", F.array_join(line_chunks.line_chunks(df.text)["text"], "\n").alias("back"),
-                    F.aggregate(line_chunks.line_chunks(df.text)["lines"], F.lit(0), lambda a, n: a + n).alias("n")).collect()
-    for r in got:
-        assert r.back == (r.text or "")
-        assert r.n == len((r.text or "").split("\n"))
+    for r in df.select("text", line_chunks.text_lines(df.text).alias("lines")).collect():
+        assert "\n".join(r.lines) == (r.text or "")
+        assert [x.strip() for x in r.lines if x.strip()] == [x.strip() for x in (r.text or "").split("\n") if x.strip()]
+
+
+def test_passages_of_short_lines_against_brute_force(spark):
+    """Nine in ten of the lines in repeated pairs go from all documents but the first, and no others."""
+    rng = random.Random(4)
+
+    def short(n):
+        return ["".join(rng.choices("abcdefgh", k=rng.randint(30, 70))) for _ in range(n)]
+
+    texts = []
+    for i in range(150):
+        shared = short(3 + i % 6)
+        texts += [[*short(4), *shared, *short(4)], [*short(3), *shared, *short(5)]]
+    seen, repeated = set(), {}
+    for doc, text in enumerate(texts):
+        pairs = list(zip(text, text[1:]))
+        repeated[doc] = {x for p in pairs if p in seen for x in p}
+        seen.update(pairs)
+    out = cleaned(spark, [(i, "\n".join(t)) for i, t in enumerate(texts)])
+    gone = {i: set(t) - set(out[i].text.split("\n")) for i, t in enumerate(texts)}
+    assert all(gone[i] <= repeated[i] for i in gone)
+    assert sum(map(len, gone.values())) >= 0.9 * sum(map(len, repeated.values())) > 0
+
+
+def test_blank_lines_make_no_passage(spark):
+    """A short line that many documents hold between blank lines stays; a passage with blank lines goes."""
+    rng = random.Random(6)
+    heading, shared = "A heading of some length that every document has, on one line", lines(rng, 6)
+    rows = [(i, "\n\n".join([*lines(rng, 2), heading, *lines(rng, 2)])) for i in range(5)]
+    rows += [(i, "\n\n".join([f"own {i}", *shared, f"end {i}"])) for i in range(5, 8)]
+    out = cleaned(spark, rows)
+    assert all(out[i].text == text for i, text in rows[:6])
+    assert [out[i].text for i in (6, 7)] == ["own 6\n\nend 6", "own 7\n\nend 7"]
 
 
 def test_a_shared_passage_stays_in_the_first_document_only(spark):
