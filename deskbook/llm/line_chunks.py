@@ -68,7 +68,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     # sorted by hash and place, so the first of a hash is the first in the document
     spots = chunks.select("doc_id", "text_hash", F.inline(F.transform("chunks", lambda c, i: F.struct(
         c["hash"].alias("hash"), c["at"].alias("at"), c["lines"].alias("lines"),
-        (~F.get("chunks", i - 1)["hash"].eqNullSafe(c["hash"])).alias("first_here")))))
+        (~F.get("chunks", i - 1)["hash"].eqNullSafe(c["hash"])).alias("first_here"))))).checkpoint()
     repeated = (spots.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
                 .where("n > 1").drop("n"))
     return spots.join(repeated, "hash").select(
