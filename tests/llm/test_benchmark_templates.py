@@ -57,3 +57,20 @@ def test_blocks_of_the_benchmark_give_the_same(spark, monkeypatch):
     whole = found(spark, texts)
     monkeypatch.setattr(b, "BLOCK_WINDOWS", 7)
     assert found(spark, texts) == whole != set()
+
+
+def test_every_word_for_word_copy_is_found(spark, sf001):
+    """All items of the benchmark, and short, numeric and named ones, in any case, within other text."""
+    given = [r.text for r in spark.read.parquet(f"{sf001}/benchmark.parquet").select("text").distinct().collect()]
+    own = ["Who wrote the book of songs?", "3 14 15 92 65 35 89 79 32 38 46 26", "Is water wet?", QUESTION]
+    texts = sorted(t for t in given if t) + own
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    forms = [str, str.upper, str.lower, str.title]
+    docs = spark.createDataFrame(
+        [(4 * i + k, f"{FILLER} {form(t)} {FILLER}") for i, t in enumerate(texts) for k, form in enumerate(forms)]
+        + [(-1, FILLER), (-2, "Who wrote the song of books?"), (-3, "3 14 15 92 and 65 35 89 79 or 32 38 46 26")],
+        "doc_id long, text string")
+    hits = {(r.doc_id, r.item_id) for r in b.find_items(docs, items).collect()}
+    short = texts.index("Is water wet?")
+    assert {(4 * i + k, i) for i in range(len(texts)) if i != short for k in range(4)} <= hits
+    assert not [h for h in hits if h[0] < 0 or h[1] == short]
