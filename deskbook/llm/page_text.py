@@ -8,6 +8,7 @@ like a part of it are kept with it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,7 +20,7 @@ from deskbook.llm.text import read
 
 # Elements that never hold article text.
 SKIPPED = {"script", "style", "noscript", "template", "iframe", "svg", "canvas", "object", "head", "title",
-           "nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
+           "nav", "footer", "aside", "button", "select", "textarea", "dialog", "menu"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -37,6 +38,8 @@ ASIDE = re.compile(
 EXTRA = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|comments?|disqus|repl(?:y|ies)|"
     r"related|recommended|newsletter)(?:$|[\s_-])", re.I)
+# Inside an article, a paragraph of this name may be part of the text, if it is no list of links.
+READ_ON = re.compile(r"(?<!\S)(?:related|recommended)(?!\S)", re.I)
 # Names that tell of a layout, such as no-sidebar, and those of an article's own header.
 LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)[_-]\S+", re.I)
 OWN_HEADER = re.compile(r"(?<!\S)(?:entry|post|article|page|content|story)[_-]+header(?!\S)", re.I)
@@ -46,12 +49,23 @@ OPEN_END = re.compile(r"<[A-Za-z/!?][^<>]*$")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "skipped", "aside", "article", "weight", "points", "chars", "linked")
+    """An element. ``block`` is the nearest one that is not inline, ``beside`` the one next to the best."""
+    __slots__ = ("tag", "parent", "skipped", "aside", "article", "block", "link", "weight", "points", "chars", "linked",
+                 "dropped", "inside", "beside", "in_text")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool, aside: bool = False):
         self.tag, self.parent, self.skipped, self.aside = tag, parent, skipped, aside
         self.article = tag in ("article", "main") or bool(parent and parent.article)
+        inline = parent is not None and tag in INLINE
+        self.block = parent.block if inline else self
+        self.link = tag == "a" or (inline and parent.link)
         self.weight, self.points, self.chars, self.linked = 0.0, 0.0, 0, 0
+        self.dropped, self.inside, self.beside, self.in_text = False, False, None, False
+
+    def density(self) -> float:
+        """The share of the text outside links. An article counts even if it is all link."""
+        outside = 1 - min(1.0, self.linked / max(self.chars, 1))
+        return max(outside, 0.1) if self.article else outside
 
 
 class PageReader(HTMLParser):
@@ -60,6 +74,8 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = Node("", None, False)
+        self.nodes = [self.at]      # each after its parent
+        self.open = Counter()       # open elements by tag
         self.blocks: list[tuple[Node, str, int]] = []
         self.pieces: list[str] = []
         self.linked = 0
@@ -88,72 +104,70 @@ class PageReader(HTMLParser):
         own_header = bool(OWN_HEADER.search(names))
         names = OWN_HEADER.sub("", LAYOUT.sub("", names))
         aside = tag not in ("html", "body", "article", "main") and bool(names and ASIDE.search(names))
+        in_text = tag == "p" and self.at.article and bool(READ_ON.search(names))
+        aside = (aside or tag == "form") and not in_text
         skipped = (self.at.skipped or hidden or tag in SKIPPED
                    or (tag == "header" and not self.at.article and not own_header)
                    or (aside and (tag in INLINE or bool(EXTRA.search(names)))))
         self.at = Node(tag, self.at, skipped, aside)
+        self.at.in_text = in_text
+        self.nodes.append(self.at)
+        self.open[tag] += 1
 
     def leave(self, tags: set[str]) -> None:
         """Close the open elements of these kinds, up to the next block of another kind."""
-        node = self.at
+        if not any(self.open[t] for t in tags):
+            return
+        node, top = self.at, None
         while node.parent and (node.tag in tags or node.tag in INLINE):
+            if node.tag in tags:
+                top = node
             node = node.parent
-        if any(n.tag in tags for n in self.open_until(node)):
-            self.at = node
+        if top:
+            self.close_until(node)
 
-    def open_until(self, top: Node) -> Iterator[Node]:
-        node = self.at
-        while node is not top:
-            yield node
-            node = node.parent
+    def close_until(self, node: Node) -> None:
+        while self.at is not node:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_endtag(self, tag):
         if tag in VOID:
             return
-        node = self.at
-        while node.parent and node.tag != tag:
-            node = node.parent
         if tag not in INLINE:
             self.end_block()
-        if node.parent:
-            self.at = node.parent
+        if self.open[tag]:
+            node = self.at
+            while node.tag != tag:
+                node = node.parent
+            self.close_until(node.parent)
 
     def handle_data(self, data):
         if self.at.skipped:
             return
         if not self.pieces:
-            self.holder = self.at
-            while self.holder.parent and self.holder.tag in INLINE:
-                self.holder = self.holder.parent
+            self.holder = self.at.block
         self.pieces.append(data)
-        node = self.at
-        while node.parent and node.tag in INLINE:
-            if node.tag == "a":
-                self.linked += len(data)
-                break
-            node = node.parent
+        if self.at.link:
+            self.linked += len(data)
 
 
 def points_of(text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
-def without_asides(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+def without_asides(page: PageReader) -> list[tuple[Node, str, int]]:
     """The blocks outside elements named like the parts around an article. An element that
     holds most of the page's text is no such part, whatever its name."""
-    def asides(node: Node | None) -> Iterator[Node]:
-        while node:
-            if node.aside:
-                yield node
-            node = node.parent
-
-    total = 0.0
-    for holder, text, _ in blocks:
-        weight = points_of(text) * (3 if holder.article else 1)
-        total += weight
-        for node in asides(holder):
-            node.weight += weight
-    return [b for b in blocks if all(node.weight > total / 2 for node in asides(b[0]))]
+    for holder, text, _ in page.blocks:
+        holder.weight += points_of(text) * (3 if holder.article else 1)
+    for node in reversed(page.nodes[1:]):
+        node.parent.weight += node.weight
+    total = page.nodes[0].weight
+    for node in page.nodes[1:]:
+        node.dropped = node.parent.dropped or (node.aside and node.weight <= total / 2)
+    return [(holder, text, linked) for holder, text, linked in page.blocks
+            if not holder.dropped and not (holder.in_text and linked >= len(text) / 4)]
 
 
 def main_text(html: str | None) -> str:
@@ -162,40 +176,43 @@ def main_text(html: str | None) -> str:
     page.feed(OPEN_END.sub("", html or ""))
     page.close()
     page.end_block()
-    blocks = without_asides(page.blocks)
+    blocks = without_asides(page)
     for holder, text, linked in blocks:
-        points = points_of(text)
-        # the element around a paragraph gets its points, the next ones less
-        node, share = holder.parent if holder.tag == "p" and holder.parent else holder, 1.0
-        while node:
-            node.points += points * share
-            node.chars += len(text)
-            node.linked += linked
-            node, share = node.parent, share / 2
-    best, most = None, 0.0
+        node = holder.parent if holder.tag == "p" and holder.parent else holder
+        node.points += points_of(text)
+        node.chars += len(text)
+        node.linked += linked
+    # the element around a paragraph gets its points, the next ones less
+    for node in reversed(page.nodes[1:]):
+        node.parent.points += node.points / 2
+        node.parent.chars += node.chars
+        node.parent.linked += node.linked
+    best, most, seen = None, 0.0, set()
     for holder, _, _ in blocks:
         node = holder
-        while node:
-            score = node.points * (1 - min(1.0, node.linked / max(node.chars, 1)))
-            score *= 3 if node.tag in ("article", "main") else 1
+        while node and node not in seen:
+            seen.add(node)
+            score = node.points * node.density() * (3 if node.tag in ("article", "main") else 1)
             if score > most:
                 best, most = node, score
             node = node.parent
     if best is None:
         return ""
+    for node in page.nodes:
+        node.inside = node is best or bool(node.parent and node.parent.inside)
+        if node.parent:
+            node.beside = node if node.parent is best.parent else node.parent.beside
 
     def belongs(holder: Node, text: str, linked: int) -> bool:
-        node = holder
-        while node:
-            if node is best:
+        node = holder.beside
+        if holder.inside:
+            return True
+        if node and node is not holder:
+            # the headline, or a list that is no menu
+            if holder.tag == "h1" or (node.tag in ("ul", "ol") and node.linked < node.chars / 4):
                 return True
-            if node.parent is best.parent and node is not holder:
-                # the headline, or a list that is no menu
-                if holder.tag == "h1" or (node.tag in ("ul", "ol") and node.linked < node.chars / 4):
-                    return True
-                return node.points * (1 - node.linked / max(node.chars, 1)) >= most / 5
-            node = node.parent
-        return holder.parent is best.parent and (
+            return node.points * (1 - node.linked / max(node.chars, 1)) >= most / 5
+        return node is holder and (
             holder.tag in HEADINGS or (holder.tag == "p" and len(text) > 80 and linked < len(text) / 4))
 
     return "\n".join(text for holder, text, linked in blocks if belongs(holder, text, linked))

@@ -1,5 +1,7 @@
 """Article text of made-up pages."""
 
+import time
+
 from deskbook.llm.page_text import extract_text, main_text
 
 BODY = ["The first paragraph, which is long enough, tells a story of some length about the sea.",
@@ -48,3 +50,28 @@ def test_odd_pages(spark):
     assert len(got) == len(rows) and (texts[1], texts[2], texts[3], texts[4]) == ("", "", "plain words", "cut off")
     assert texts[6] == "deep, text" and len(texts[7]) == 50000 * 6 - 1
     assert extract_text(pages.where("false")).count() == 0
+
+
+def test_forms_links_and_names_keep_the_article():
+    paragraphs = "".join(f"<p>{p}</p>" for p in BODY)
+    want = "\n".join(BODY).replace("<a href='/x'>", "").replace("</a>", "")
+    search = "<form><label>Search</label><input name='q'><p>Type here</p></form>"
+    for inner in (f"<article>{paragraphs}</article>", f"<div>{paragraphs}</div>"):
+        assert main_text(page(f"<form action='/page'>{inner}</form>")) == want
+        assert main_text(page(search + inner)) == want
+    assert main_text(page(f"<article><a href='/all'>{BODY[0]}</a></article>", "<nav><a>One</a></nav>")) == BODY[0]
+    more = "<p class='related'>A related event took place at sea in the same year.</p>"
+    links = "<p class='related'><a href='/1'>Read this too</a></p>"
+    assert main_text(page(f"<article>{paragraphs}{more}{links}</article>")) == (
+        want + "\nA related event took place at sea in the same year.")
+
+
+def test_time_grows_with_the_length_of_nested_pages():
+    def seconds(html):
+        start = time.process_time()
+        assert main_text(html)
+        return time.process_time() - start
+
+    for piece in ("<div>some text, ", "<b>bold</i> ", "<div class='menu'>x</span>"):
+        short, long = (min(seconds(piece * n) for _ in range(3)) for n in (4000, 32000))
+        assert long < 24 * short + 0.1
