@@ -363,7 +363,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the least doc_id.
-    Documents without words all stay. All columns stay."""
+    Of rows that repeat its id and text, one stays. Documents without words all stay. All columns stay."""
     groups = near_copies(docs)
     key = F.xxhash64("text")
     first = (groups.where("n_shingles > 0").groupBy("component_id")
@@ -371,7 +371,15 @@ def one_of_each(docs: DataFrame) -> DataFrame:
              .select(F.col("first.doc_id").alias("keep_id"), F.col("first.text_hash").alias("keep_text")))
     empty = groups.where("n_shingles = 0").select(F.col("doc_id").alias("keep_id"), F.col("text_hash").alias("keep_text"))
     kept = first.unionAll(empty.distinct())
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["keep_id"]) & key.eqNullSafe(kept["keep_text"]), "left_semi")
+    repeated = (groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("again_id"), F.col("text_hash").alias("again_text"))
+                .count().where("count > 1"))
+    kept = kept.join(repeated, F.col("keep_id").eqNullSafe(F.col("again_id"))
+                     & F.col("keep_text").eqNullSafe(F.col("again_text")), "left")
+    # only rows that are there several times are moved once more
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["keep_id"]) & key.eqNullSafe(kept["keep_text"]))
+    once, several = (found.where(which).select(*[docs[c] for c in docs.columns])
+                     for which in (kept["count"].isNull(), kept["count"].isNotNull()))
+    return once.unionAll(several.dropDuplicates(["doc_id", "text"]))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

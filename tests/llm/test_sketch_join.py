@@ -76,14 +76,14 @@ def test_a_large_group_and_passages_in_every_text(spark):
     assert grouped(spark, rows) == expected_groups(rows)
 
 
-def test_one_of_each_keeps_all_columns_and_texts_without_words(spark):
+def test_one_of_each_keeps_all_columns_and_texts_without_words_and_one_of_repeated_rows(spark):
     text = "the quick brown fox jumps over the lazy dog"
     rows = [(4, text, "a"), (2, text.upper(), "b"), (2, text.upper(), "b"), (7, None, "c"), (8, "", "d"),
             (9, "another text of more than five words", "e"), (None, "a row without any id at all", "f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, node string")
     kept = sketch_join.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.node for r in kept.collect()) == ["b", "b", "c", "d", "e", "f"]
+    assert sorted(r.node for r in kept.collect()) == ["b", "c", "d", "e", "f"]
 
 
 def test_no_rows(spark):
