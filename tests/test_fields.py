@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from deskbook.operators import fields as C
@@ -64,3 +66,30 @@ def test_definition_commands_apply_in_order(spark, sf001):
     assert [(r["field_name"], r["label"], r["description"], r["field_type"], r["dropdown_options"],
              r["max_length"], r["is_active"]) for r in new] == [("f", "C", "b", "DROPDOWN", ["x", "y"], 9, False)]
     assert out["definitions"].count() == defs.count() + 1
+
+
+def test_field_maps_shuffle_stored_values_only_and_keep_names_shared_by_definitions(spark, sf001, capsys):
+    defs = spark.read.parquet(f"{sf001}/field_definitions.parquet")
+    values = spark.read.parquet(f"{sf001}/field_values.parquet")
+
+    def rows(like, *given):
+        return spark.createDataFrame([tuple(g.get(c) for c in like.columns) for g in given], like.schema)
+
+    t = [dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+    fields = rows(defs, *[dict(zip(("udf_id", "field_name", "default_value", "is_active", "entity_type"), r),
+                               is_required=True) for r in [
+        (1, "a", "d1", True, "TRADE"), (2, "a", "d2", True, "TRADE"), (3, "b", "d3", True, "TRADE"),
+        (4, "c", "d4", False, "TRADE"), (5, "_corrupt_record", 'say "é"\n', True, "TRADE"), (6, "A", None, True, "POSITION")]])
+    stored = rows(values, *[dict(zip(("udf_id", "entity_type", "entity_id", "updated_at", "value_text"), r)) for r in [
+        (1, "TRADE", 1, t[1], "new"), (2, "TRADE", 1, t[0], "old"), (3, "TRADE", 1, t[0], "x"), (3, "TRADE", 1, t[1], None),
+        (4, "TRADE", 1, t[0], "off"), (99, "TRADE", 2, t[0], "unknown"), (99, "COUNTERPARTY", 3, t[0], "unknown")]])
+    maps = C.entity_field_values(stored, fields)
+    odd = 'say "é"\n'
+    assert {r.entity_id: r.fields for r in maps.collect()} == {
+        1: {"a": "new", "b": None, "c": "off", "_corrupt_record": odd},
+        2: {"a": "d2", "b": "d3", "_corrupt_record": odd}, 3: {}}
+    missing = C.value_checks(stored, fields).where("rule = 'required_missing'")
+    assert sorted((r.entity_id, r.udf_id) for r in missing.collect()) == [(1, 5), (2, 1), (2, 2), (2, 3), (2, 5)]
+    # no step makes a row of each entity and default before a shuffle
+    maps.explain()
+    assert "LeftAnti" not in capsys.readouterr().out
