@@ -88,6 +88,11 @@ def test_field_maps_shuffle_stored_values_only_and_keep_names_shared_by_definiti
     assert {r.entity_id: r.fields for r in maps.collect()} == {
         1: {"a": "new", "b": None, "c": "off", "_corrupt_record": odd},
         2: {"a": "d2", "b": "d3", "_corrupt_record": odd}, 3: {}}
+    wide = C.values_wide(maps, ["A", "_corrupt_record", "a", "b", "c"])
+    assert sorted(tuple(r)[1:] for r in wide.collect()) == [
+        (1, None, odd, "new", None, "off"), (2, None, odd, "d2", "d3", None), (3, None, None, None, None, None)]
+    wide.explain()
+    assert "fields[" not in capsys.readouterr().out  # no search of the map for each column
     missing = C.value_checks(stored, fields).where("rule = 'required_missing'")
     assert sorted((r.entity_id, r.udf_id) for r in missing.collect()) == [(1, 5), (2, 1), (2, 2), (2, 3), (2, 5)]
     # no step makes a row of each entity and default before a shuffle
