@@ -8,7 +8,7 @@ pair over the threshold is missed, and every candidate is then checked on its fu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from deskbook.llm.text import read
+from deskbook.llm.text import read, shuffles_removed
 from deskbook.session import new_run_id, work_dir
 
 SHINGLE = 5          # words
@@ -217,6 +217,15 @@ def _likely_in(texts: DataFrame, hashes: DataFrame) -> DataFrame:
             .where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*texts.columns))
 
 
+def _sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle set of each node in ``wanted``."""
+    wanted = wanted.distinct().join(nodes, "node").select("node", "text_hash").checkpoint()
+    # equal texts would each bring the same set
+    return (_likely_in(docs.select(F.xxhash64("text").alias("text_hash"), "text"), wanted)
+            .join(wanted, "text_hash").select("node", "text").distinct()
+            .select("node", _shingles("text").alias("set")).checkpoint())
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets reach the threshold. The sketches rule out most
     others; the rest are compared on their full sets."""
@@ -230,11 +239,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                         & ((100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * both))
             .select("a", "b").checkpoint())
 
-    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").checkpoint()
-    # equal texts would each bring the same set
-    sets = (_likely_in(docs.select(F.xxhash64("text").alias("text_hash"), "text"), wanted)
-            .join(wanted.select("node", "text_hash"), "text_hash").select("node", "text").distinct()
-            .select("node", _shingles("text").alias("set")).checkpoint())
+    sets = _sets(near.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs)
     compared = (near.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
                 .join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -242,8 +247,9 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b").distinct())
 
 
-def _joining(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Of ``pairs``, nearest first, those that join two groups which no earlier one has joined."""
+def _joining(pairs: pd.DataFrame, linked: Callable[[tuple], bool] = lambda pair: True) -> pd.DataFrame:
+    """Of ``pairs``, nearest first, those that are ``linked`` and join two groups which no earlier
+    one has joined. Pairs within a group are not looked at."""
     up, joins = {}, []
 
     def top(group: int) -> int:
@@ -253,20 +259,20 @@ def _joining(pairs: pd.DataFrame) -> pd.DataFrame:
         return group
 
     pairs = pairs.sort_values("differ")
-    for x, y in zip(pairs.root_a.tolist(), pairs.root_b.tolist()):
-        x, y = top(x), top(y)
-        joins.append(x != y)
-        up[x] = y
-    return pairs[joins]
+    for pair in pairs.itertuples(index=False):
+        x, y = top(pair.root_a), top(pair.root_b)
+        joins.append(x != y and linked(pair))
+        if joins[-1]:
+            up[x] = y
+    return pairs[np.array(joins, bool)]
 
 
-def _close(rows: pd.DataFrame, size: int, every: bool) -> pd.DataFrame:
-    """The pairs between two blocks of one key's texts that sizes and sketches do not rule out.
-    Unless ``every`` one is wanted, more pairs than texts are thinned to those that join groups;
-    ``thinned`` marks them."""
+def _close(rows: pd.DataFrame, size: int) -> pd.DataFrame:
+    """The pairs between two blocks of one key's texts, in different groups, that sizes and
+    sketches do not rule out."""
     x, y = (rows[rows.part == p] for p in (0, 1)) if (rows.part == 1).any() else (rows, rows)
-    bits = [np.stack(t.sketch.to_numpy()).view(np.uint64) for t in (x, y)]
-    found = []
+    bits = [np.array(t.sketch.tolist(), np.int64).reshape(-1, SKETCH_WORDS).view(np.uint64) for t in (x, y)]
+    found = [pd.DataFrame({c: np.zeros(0, np.int64) for c in ("a", "b", "differ", "root_a", "root_b")})]
     for i in range(0, len(x), size):
         some = x.iloc[i:i + size]
         differ = sum(np.bitwise_count(bits[0][i:i + size, None, w] ^ bits[1][None, :, w]).astype(np.int32)
@@ -278,18 +284,35 @@ def _close(rows: pd.DataFrame, size: int, every: bool) -> pd.DataFrame:
         a, b = np.nonzero(near)
         found.append(pd.DataFrame({"a": some.node.to_numpy()[a], "b": y.node.to_numpy()[b], "differ": differ[a, b],
                                    "root_a": some.root.to_numpy()[a], "root_b": y.root.to_numpy()[b]}))
-    pairs = pd.concat(found)
-    thin = not every and len(pairs) > len(rows)
-    return (_joining(pairs) if thin else pairs)[["a", "b"]].assign(key=rows.key.iloc[0], thinned=thin)
+    return pd.concat(found)
+
+
+def _with_partner(rows: pd.DataFrame, size: int) -> pd.DataFrame:
+    """Those of two blocks' texts that may be near one of another group."""
+    pairs = _close(rows, size)
+    return rows[rows.node.isin(np.union1d(pairs.a, pairs.b))]
+
+
+def _joining_links(rows: pd.DataFrame, size: int) -> pd.DataFrame:
+    """Links between two blocks' texts, compared on their full sets: enough to join all groups that
+    any link joins, so fewer than there are texts."""
+    sets = dict(zip(rows.node, rows.set))
+
+    def linked(pair: tuple) -> bool:
+        x, y = sets[pair.a], sets[pair.b]
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared)
+
+    return _joining(_close(rows, size), linked)[["a", "b"]]
 
 
-def _still_apart(rows: DataFrame, roots: DataFrame, nodes: DataFrame, every: bool,
+def _still_apart(rows: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame,
                  few: int = 32, block: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of texts that share a key but no group, and the keys whose pairs were thinned
-    (none if ``every`` pair is wanted).
+    """For texts that share a key but no group: pairs (a, b) to compare, and links (a, b) found.
 
-    Keys of up to ``few`` texts are joined with themselves. Larger ones are cut into blocks, and
-    each pair of blocks is compared by sketches in one task, which returns only what may be near.
+    Keys of up to ``few`` texts are joined with themselves, which gives the pairs. Larger ones are
+    cut into blocks. Each pair of blocks is compared in one task, first by sketches, then by the
+    full sets of the texts that are left, and returns only links that join groups.
     """
     placed = (rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     mixed = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("r0"), F.max("root").alias("r1"))
@@ -298,7 +321,7 @@ def _still_apart(rows: DataFrame, roots: DataFrame, nodes: DataFrame, every: boo
     small = placed.where(F.col("n") <= few).select("key", "node", "root")
     pairs = (small.withColumnRenamed("node", "a")
              .join(small.select("key", F.col("node").alias("b"), F.col("root").alias("root_b")), "key")
-             .where("a < b and root <> root_b").select("a", "b"))
+             .where("a < b and root <> root_b").select("a", "b").distinct())
 
     large = placed.where(F.col("n") > few).join(nodes.select("node", "n_shingles", "sketch"), "node")
     blocks = F.ceil(F.col("n") / block)
@@ -306,11 +329,11 @@ def _still_apart(rows: DataFrame, roots: DataFrame, nodes: DataFrame, every: boo
     large = (large.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root",
                      "n_shingles", "sketch", (F.col("own") > F.col("other")).cast("int").alias("part")))
-    near = (large.groupBy("key", "i", "j")
-            .applyInPandas(lambda rows: _close(rows, block // 4, every), "a long, b long, key long, thinned boolean")
+    near = (large.groupBy("key", "i", "j").applyInPandas(lambda rows: _with_partner(rows, block // 4), large.schema)
             .checkpoint())
-    pairs = pairs.unionAll(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
-    return pairs, near.where("thinned").select("key").distinct()
+    links = (near.join(_sets(near.select("node"), nodes, docs), "node").groupBy("key", "i", "j")
+             .applyInPandas(lambda rows: _joining_links(rows, block // 4), "a long, b long").distinct())
+    return pairs, links
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -346,13 +369,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = _linked(tries, nodes, docs).checkpoint()
     # then all texts that share a key and are still in different groups
     rest = open_rows.select("key", "node")
-    pairs, thinned = _still_apart(rest, components(links), nodes, every=False)
-    links = links.unionAll(_linked(pairs, nodes, docs)).checkpoint()
-    roots = components(links)
-    if not thinned.isEmpty():
-        # the pairs left out count only where their texts' groups have not been joined by now
-        pairs, _ = _still_apart(rest.join(thinned, "key", "left_semi"), roots, nodes, every=True)
-        roots = components(links.unionAll(_linked(pairs, nodes, docs)).checkpoint())
+    pairs, found = _still_apart(rest, components(links), nodes, docs)
+    roots = components(links.unionAll(_linked(pairs, nodes, docs)).unionAll(found).checkpoint())
 
     rows = (sketches.select("doc_id", "text_hash", "n_shingles", "node").join(roots, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
@@ -384,4 +402,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of shingles and group of near copies."""
-    return near_copies(read(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    with shuffles_removed(spark):
+        groups = near_copies(read(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")

@@ -124,3 +124,25 @@ def test_thinned_pairs_join_the_same_groups():
 
     assert groups(thinned) == groups(pairs)
     assert len(thinned) == 60 - len(set(groups(pairs)))
+
+
+def test_blocks_return_fewer_links_than_texts_however_many_pairs_are_close():
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(300)]
+    sets = [sketch_join.shingle_set(edited(rng, base, e)) for e in (2, 4, 8, 12) * 20]
+    rows = pd.DataFrame({"node": range(80), "root": range(80), "n_shingles": [len(s) for s in sets], "part": 0,
+                         "sketch": [sketch_join.parity_sketch(s) for s in sets], "set": [s.view(np.int64) for s in sets]})
+    alike = [(a, b) for a in range(80) for b in range(a)
+             if 100 * len(set(sets[a]) & set(sets[b])) >= 80 * len(set(sets[a]) | set(sets[b]))]
+    links = [(max(pair), min(pair)) for pair in sketch_join._joining_links(rows, 250).itertuples(index=False, name=None)]
+    assert len(sketch_join._close(rows, 250)) > len(alike) > 80 > len(links)
+    assert set(links) <= set(alike)
+
+    def groups(pairs):
+        low = list(range(80))
+        for _ in low:
+            for a, b in pairs:
+                low[a] = low[b] = min(low[a], low[b])
+        return low
+
+    assert groups(links) == groups(alike)
