op11_repeated_strings: only strings made of repeated blocks are interleaved

Symptom: Merging stretches with a common anchor took most of the CPU time, nearly all of it in Python.
Evidence: At 0.51 GB the merge stage took 119 of about 285 task seconds; every suffix was sorted up to eight times, also those with a block of 25 bytes that occurs once.
Fix: Windows with a block that occurs once are left out before the interleaving, and stretches are merged 128 KB at a time, which also needs less memory.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 966 -> 623 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 13021 -> 7118 s, shuffle 35.28 -> 35.28 GB, spill 0.00 -> 0.00 GB, read 30.16 -> 30.16 GB, longest task 98 -> 48 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 449 -> 414 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -37,7 +37,7 @@ ANCHOR = 24     # bytes of an anchor
 GROUP_BYTES = 8 << 20
 # Bytes of stretches that a task merges at once, and more only if they have the same anchor. A
 # merge needs about a hundred times that memory.
-MERGED_BYTES = 1 << 20
+MERGED_BYTES = 1 << 17
 # A task hashes texts in batches of about a megabyte. Longer texts are cut; places fit in 21 bits.
 BATCH_BYTES = 1 << 20
 _PLACE = np.uint64(21)
@@ -198,17 +198,20 @@ def common_windows(stretches: list[bytes]) -> np.ndarray:
     if not stretches:
         return np.zeros(0, np.int64)
     data = np.frombuffer(b"".join(stretches), np.uint8)
-    lengths = np.array([len(s) for s in stretches])
-    inside = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    symbols = np.unique(_hashes(data, BLOCK), return_inverse=True)[1].astype(np.uint64)
+    _, symbols, counts = np.unique(_hashes(data, BLOCK), return_inverse=True, return_counts=True)
+    symbols, repeated = symbols.astype(np.uint64), counts[symbols] > 1
+    # the last windows of a stretch would reach into the next one
+    inside = np.array([(len(s) - WIDTH + 1, WIDTH - 1) for s in stretches]).ravel()
+    begins = np.repeat(np.tile([True, False], len(stretches)), inside)[:len(data) - WIDTH + 1]
+    # only windows made of repeated symbols can be repeated; the others are not interleaved
+    for at in range(0, WIDTH, BLOCK):
+        begins &= repeated[at:at + len(begins)]
     # the suffixes in the order of the symbols settled so far, and the interval of each
-    order = np.flatnonzero(np.repeat(lengths, lengths) - inside >= BLOCK)
+    order = np.flatnonzero(begins) + WIDTH
     interval = np.zeros(len(order), np.int64)
-    for settled in range(WIDTH // BLOCK):
-        if settled:
-            longer = inside[order] >= BLOCK
-            order, interval = order[longer] - BLOCK, interval[longer]
+    for _ in range(WIDTH // BLOCK):
         # the entries in front of the suffixes, dealt out in their present order
+        order = order - BLOCK
         dealt = np.sort((symbols[order] << np.uint64(32)) | np.arange(len(order), dtype=np.uint64))
         place = (dealt & np.uint64(0xFFFFFFFF)).astype(np.int64)
         order, interval = order[place], interval[place]

@@ -71,3 +71,10 @@ def test_common_windows_of_random_stretches():
     places = [i for a, b in zip(begins, begins[1:]) for i in range(a, b - 199)]
     seen = Counter(whole[i:i + 200] for i in places)
     assert R.common_windows(stretches).tolist() == [i for i in places if seen[whole[i:i + 200]] > 1]
+
+
+def test_windows_across_stretches_are_not_common():
+    pick = random.Random(4)
+    end, begin = (bytes(pick.choices(b"abcdefgh", k=150)) for _ in range(2))
+    other = [bytes(pick.choices(b"abcdefgh", k=150)) for _ in range(4)]
+    assert not len(R.common_windows([other[0] + end, begin + other[1], other[2] + end, begin + other[3]]))
