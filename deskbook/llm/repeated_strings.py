op11_repeated_strings: texts are hashed in small steps that reuse their memory

Symptom: Three passes over the texts look for anchors, and each spent much of its time on getting memory, not on hashing.
Evidence: Every array of a one-megabyte batch took 8 MB of fresh memory, about 150,000 page faults for 40 MB of text; the passes took 39, 52 and 42 task seconds at 0.51 GB.
Fix: Anchors are found for 32,768 windows at a time, and hashes are mixed in place.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 966 -> 623 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 13021 -> 7118 s, shuffle 35.28 -> 35.28 GB, spill 0.00 -> 0.00 GB, read 30.16 -> 30.16 GB, longest task 98 -> 48 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 449 -> 414 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -40,6 +40,9 @@ GROUP_BYTES = 8 << 20
 MERGED_BYTES = 1 << 17
 # A task hashes texts in batches of about a megabyte. Longer texts are cut; places fit in 21 bits.
 BATCH_BYTES = 1 << 20
+# Windows whose anchors are found in one step. The arrays of a step have eight bytes for each; small
+# ones are reused from step to step, while large ones would get fresh memory every time.
+STEP_WINDOWS = 1 << 15
 _PLACE = np.uint64(21)
 # The bitmap of repeated anchors. If it fills up, more text is compared; the result stays the same.
 BITMAP_BITS = 28
@@ -55,7 +58,8 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     words = np.ndarray((len(data),), np.uint64, padded, 0, (1,)).copy()
     mixed = np.zeros(size, np.uint64)
     for at in [*range(0, length - 7, 8), *([length - 8] if length % 8 else [])]:
-        mixed = (mixed ^ words[at:at + size]) * _MIX
+        mixed ^= words[at:at + size]
+        mixed *= _MIX
         mixed ^= mixed >> np.uint64(29)
     return (mixed * _MIX) ^ (mixed >> np.uint64(32))
 
@@ -69,6 +73,14 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - width + span], values[width - span:])
 
 
+def _anchors(data: np.ndarray, at: int) -> np.ndarray:
+    """The anchors of the next STEP_WINDOWS windows: the first bits of the hash, then the place."""
+    hashes = _hashes(data[at:at + STEP_WINDOWS + WIDTH - 1], ANCHOR)
+    # the first of equal hashes is the anchor
+    hashes = (hashes >> _PLACE << _PLACE) | np.arange(at, at + len(hashes), dtype=np.uint64)
+    return _smallest(hashes, WIDTH - ANCHOR + 1)
+
+
 class _Texts:
     """Some texts, or parts of long ones, next to each other."""
 
@@ -86,10 +98,8 @@ class _Texts:
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """The anchor of each window and its place, as one number. Windows across texts have none."""
-        hashes = _hashes(np.frombuffer(b"".join(self.parts), np.uint8), ANCHOR)
-        # the first of equal hashes is the anchor
-        hashes = (hashes >> _PLACE << _PLACE) | np.arange(len(hashes), dtype=np.uint64)
-        found = _smallest(hashes, WIDTH - ANCHOR + 1)
+        data = np.frombuffer(b"".join(self.parts), np.uint8)
+        found = np.concatenate([_anchors(data, at) for at in range(0, len(data) - WIDTH + 1, STEP_WINDOWS)])
         ends = np.cumsum([len(p) for p in self.parts])
         for end in ends[:-1].tolist():
             found[end - WIDTH + 1:end] = _NONE

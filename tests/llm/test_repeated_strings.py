@@ -48,6 +48,7 @@ def test_matches_a_count_of_all_windows(spark, monkeypatch, tmp_path, batch_byte
     monkeypatch.setattr(R, "BATCH_BYTES", batch_bytes)
     monkeypatch.setattr(R, "GROUP_BYTES", group_bytes)
     monkeypatch.setattr(R, "MERGED_BYTES", group_bytes // 4)
+    monkeypatch.setattr(R, "STEP_WINDOWS", batch_bytes // 32)
     docs = _docs()
     # extra columns named like those of the result
     spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, kept string, key int") \
@@ -73,6 +74,18 @@ def test_common_windows_of_random_stretches():
     assert R.common_windows(stretches).tolist() == [i for i in places if seen[whole[i:i + 200]] > 1]
 
 
+def test_anchors_dont_depend_on_steps(monkeypatch):
+    pick = random.Random(3)
+    texts = R._Texts()
+    for row, size in enumerate((200, 201, 700, 1500)):
+        texts.add(row, 0, bytes(pick.choices(b"abc", k=size)))
+    whole, ends = texts.anchors()
+    for step in (1, 37, 200, 2401, 2402):
+        monkeypatch.setattr(R, "STEP_WINDOWS", step)
+        found, same_ends = texts.anchors()
+        assert found.tolist() == whole.tolist() and same_ends.tolist() == ends.tolist()
+
+
 def test_windows_across_stretches_are_not_common():
     pick = random.Random(4)
     end, begin = (bytes(pick.choices(b"abcdefgh", k=150)) for _ in range(2))
