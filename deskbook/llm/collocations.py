@@ -236,7 +236,9 @@ def count_marked(docs: DataFrame, known: Broadcast) -> DataFrame:
     The empty phrase, of 0 words, counts all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            yield _rows(block.lang, [b""], 0, np.array([len(block.begins) - block.repeated]))
+            yield _rows(block.lang, [b""], np.array([len(block.begins) - block.repeated]))
+            # for each word, how many of the gaps up to it are wider than a space
+            wide = np.cumsum(np.append(0, block.begins[1:] - block.ends[:-1]) > 1)
             both = zip(_phrases(block, LONGEST), _phrases(block, LONGEST, 1))
             for n, ((begins, hashes), (_, others)) in enumerate(both, 1):
                 begins = begins[_marked(known.value, hashes[begins])]
@@ -244,20 +246,21 @@ def count_marked(docs: DataFrame, known: Broadcast) -> DataFrame:
                 # phrases are equal when both of their hashes are
                 first = np.flatnonzero(np.diff(hashes[begins], prepend=~hashes[begins[:1]]).astype(bool)
                                        | np.diff(others[begins], prepend=~others[begins[:1]]).astype(bool))
-                named = begins[first]
-                phrases = [b" ".join(block.text[a:b].split())
-                           for a, b in zip(block.begins[named].tolist(), block.ends[named + n - 1].tolist())]
-                yield _rows(block.lang, phrases, n, np.diff(first, append=len(begins)))
+                named, last = begins[first], begins[first] + n - 1
+                phrases = [block.text[a:b] for a, b in zip(block.begins[named].tolist(), block.ends[last].tolist())]
+                for i in np.flatnonzero(wide[last] > wide[named]).tolist():
+                    phrases[i] = b" ".join(phrases[i].split())
+                yield _rows(block.lang, phrases, np.diff(first, append=len(begins)))
 
-    return (_texts(docs).mapInArrow(count, "lang string, phrase string, words int, n long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return (_texts(docs).mapInArrow(count, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).select("lang", "phrase", words.alias("words"), "n"))
 
 
-def _rows(lang: str, phrases: list[bytes], words: int, counts: np.ndarray) -> pa.RecordBatch:
-    size = len(phrases)
+def _rows(lang: str, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
-        "lang": pa.repeat(lang, size), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-        "words": pa.repeat(pa.scalar(words, pa.int32()), size), "n": pa.array(counts, pa.int64())})
+        "lang": pa.repeat(lang, len(phrases)), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+        "n": pa.array(counts, pa.int64())})
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

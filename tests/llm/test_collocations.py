@@ -87,3 +87,18 @@ def test_packed_summaries_keep_large_counts():
     counts = np.array([1, 255, 256, 1000])
     keys, parts = C._unpacked(C._packed(np.arange(4, dtype=np.uint64) << np.uint64(32), counts))
     assert np.bincount(keys, parts).tolist() == counts.tolist()
+
+
+def test_exact_counts_join_words_by_one_space(spark):
+    docs = spark.createDataFrame([("en", "a  b\t c. a b"), ("en", "a b c"), (None, "a b"), ("de", None)], "lang string, text string")
+    everything = spark.sparkContext.broadcast(np.full(1024, 255, np.uint8))
+    counts = C.count_marked(docs, everything)
+    assert dict(counts.dtypes) == {"lang": "string", "phrase": "string", "words": "int", "n": "bigint"}
+    assert sorted(map(tuple, counts.where("lang = 'en'").collect())) == [
+        ("en", "", 0, 8), ("en", "a", 1, 3), ("en", "a b", 2, 3), ("en", "a b c", 3, 2), ("en", "b", 1, 3),
+        ("en", "b c", 2, 2), ("en", "c", 1, 2)]
+    assert sorted(map(tuple, counts.where("lang = 'und'").collect())) == [
+        ("und", "", 0, 2), ("und", "a", 1, 1), ("und", "a b", 2, 1), ("und", "b", 1, 1)]
+    # the partial counts are sent without the number of words, which follows from the phrase
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "words" not in plan.split("Exchange hashpartitioning(")[1]
