op11_repeated_strings: anchors are kept where they change, not for every byte

Symptom: The three passes over the texts were still half of the CPU time.
Evidence: They took 35, 42 and 37 task seconds at 0.51 GB. Each wrote the anchor of every window to an array eight times as large as the text and searched it several times, although an anchor holds for dozens of windows.
Fix: Each step of the hashing gives back only the windows where the anchor changes, and all that follows works on those.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 966 -> 623 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 13021 -> 7118 s, shuffle 35.28 -> 35.28 GB, spill 0.00 -> 0.00 GB, read 30.16 -> 30.16 GB, longest task 98 -> 48 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 449 -> 414 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -81,6 +81,11 @@ def _anchors(data: np.ndarray, at: int) -> np.ndarray:
     return _smallest(hashes, WIDTH - ANCHOR + 1)
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before."""
+    return np.flatnonzero(np.diff(values, prepend=~values[:1]))
+
+
 class _Texts:
     """Some texts, or parts of long ones, next to each other."""
 
@@ -96,14 +101,23 @@ class _Texts:
         self.places.append(place)
         self.size += len(part)
 
+    def ends(self) -> np.ndarray:
+        return np.cumsum([len(p) for p in self.parts])
+
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The anchor of each window and its place, as one number. Windows across texts have none."""
+        """The windows that have another anchor than the one before, and their anchors with the
+        place as one number. Windows across texts have none."""
         data = np.frombuffer(b"".join(self.parts), np.uint8)
-        found = np.concatenate([_anchors(data, at) for at in range(0, len(data) - WIDTH + 1, STEP_WINDOWS)])
-        ends = np.cumsum([len(p) for p in self.parts])
-        for end in ends[:-1].tolist():
-            found[end - WIDTH + 1:end] = _NONE
-        return found, ends
+        ends = self.ends()
+        windows, anchors = [], []
+        for at in range(0, len(data) - WIDTH + 1, STEP_WINDOWS):
+            found = _anchors(data, at)
+            for end in ends[(ends > at) & (ends < at + len(found) + WIDTH)].tolist():
+                found[max(end - WIDTH + 1 - at, 0):end - at] = _NONE
+            new = _changes(found)
+            windows.append(new + at)
+            anchors.append(found[new])
+        return np.concatenate(windows), np.concatenate(anchors)
 
 
 def _batches(rows: pa.RecordBatch) -> Iterator[_Texts]:
@@ -124,8 +138,8 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in _batches(batch):
-                found, _ = texts.anchors()
-                found = found[np.flatnonzero(np.diff(found, prepend=~found[:1]))]
+                _, found = texts.anchors()
+                found = found[_changes(found)]
                 anchors, counts = np.unique(found[found != _NONE] >> _PLACE, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"anchor": anchors.astype(np.int64), "n": counts})
 
@@ -152,21 +166,24 @@ class _Stretches(NamedTuple):
 
 def _stretches(rows: pa.RecordBatch, repeated: np.ndarray) -> Iterator[_Stretches]:
     for texts in _batches(rows):
-        found, ends = texts.anchors()
+        windows, found = texts.anchors()
         anchors = np.where(found == _NONE, found, found >> _PLACE)
-        first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
-        last = np.append(first[1:], len(anchors))
-        first, last = first[anchors[first] != _NONE], last[anchors[first] != _NONE]
-        bit = anchors[first] >> np.uint64(64 - 21 - BITMAP_BITS)
+        new = _changes(anchors)
+        first, anchors = windows[new], anchors[new]
+        last = np.append(first[1:], texts.size - WIDTH + 1)
+        inside = anchors != _NONE
+        first, last, anchors = first[inside], last[inside], anchors[inside]
+        bit = anchors >> np.uint64(64 - 21 - BITMAP_BITS)
         known = (repeated[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        first, last = first[known], last[known]
+        first, last, anchors = first[known], last[known], anchors[known]
+        ends = texts.ends()
         part = np.searchsorted(ends, first, "right")
         begins = ends - [len(p) for p in texts.parts]
         data = b"".join(texts.parts)
         pieces = [data[a:b + WIDTH - 1] for a, b in zip(first.tolist(), last.tolist())]
         yield _Stretches(np.array(texts.rows, np.int64)[part],
                          np.array(texts.places, np.int64)[part] + first - begins[part],
-                         anchors[first].astype(np.int64), pieces, [xxhash.xxh3_128_digest(p) for p in pieces])
+                         anchors.astype(np.int64), pieces, [xxhash.xxh3_128_digest(p) for p in pieces])
 
 
 def different_stretches(texts: DataFrame, repeated: Broadcast) -> DataFrame:

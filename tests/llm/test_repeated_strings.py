@@ -79,11 +79,18 @@ def test_anchors_dont_depend_on_steps(monkeypatch):
     texts = R._Texts()
     for row, size in enumerate((200, 201, 700, 1500)):
         texts.add(row, 0, bytes(pick.choices(b"abc", k=size)))
-    whole, ends = texts.anchors()
+
+    def by_window():
+        windows, anchors = texts.anchors()
+        return np.repeat(anchors, np.diff(windows, append=texts.size - 199)).tolist()
+
+    whole = by_window()
+    begins = np.cumsum([0, 200, 201, 700])
+    assert [i for i, a in enumerate(whole) if a != R._NONE] == [
+        i for a, b in zip(begins, texts.ends()) for i in range(a, b - 199)]
     for step in (1, 37, 200, 2401, 2402):
         monkeypatch.setattr(R, "STEP_WINDOWS", step)
-        found, same_ends = texts.anchors()
-        assert found.tolist() == whole.tolist() and same_ends.tolist() == ends.tolist()
+        assert by_window() == whole
 
 
 def test_windows_across_stretches_are_not_common():
